@@ -11,7 +11,7 @@ from tradeloom.operators.landing import parse_delivery
 from tradeloom.plans.updates import ingest_delivery
 from tradeloom.queries.harmonisation import AMOUNT_SQL
 from tradeloom.sources.inputs import Inputs
-from tradeloom.sources.outputs import scratch_outputs
+from tradeloom.sources.outputs import Layout, scratch_outputs
 
 
 def ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,8 @@ FROM hs92_landing
 def scan_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw HS92 records as a tree of `name=value` folders, and read all of it back."""
     inputs = Inputs(spark, folder)
-    return scratch_outputs(inputs).raw(HS92.name).write(inputs.raw(HS92.name)).read()
+    tree = scratch_outputs(inputs, if_small=Layout.BY_FLOW).raw(HS92.name)
+    return tree.write(inputs.raw(HS92.name)).read()
 
 
 SCAN_PARTITIONED_SQL = "SELECT * FROM trade_hs92"

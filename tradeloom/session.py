@@ -1,20 +1,20 @@
-"""Starting a Spark session and sharing it between independent jobs."""
+"""Starting a Spark session, tuning it for a while, and sharing it between independent jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
-# Applied by `build_session` unless the caller or spark-submit has chosen a value.
+# Settings that suit tables of many folders and long-lived streams. None of them changes a result.
 TUNING = {
-    "spark.sql.session.timeZone": "UTC",
     # Sixty year folders are listed faster in place than by launching a job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # Writing costs per folder as well as per byte, so small shuffles stay spread out.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     # The streams remember every revision id, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,23 +26,32 @@ TUNING = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session tuned for these jobs. Any other session gives the same results."""
-    builder = SparkSession.builder.appName("tradeloom").config("spark.ui.enabled", "false")
+    """Start a session in UTC and without a web page. The jobs run in any other session too."""
+    builder = SparkSession.builder.appName("tradeloom")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply `TUNING` within a block, where the session has made no choice of its own."""
+    unset = [name for name in TUNING if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, TUNING[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Submit independent actions at once, so that one's last tasks leave no executor idle.
 
-    All of them are waited for; the first failure is then raised.
+    All of them are waited for. Then their results are returned, or the first failure is raised.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with tuned(spark), ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in running:
-        job.result()
+    return [job.result() for job in running]

@@ -1,11 +1,13 @@
 """The input folder: raw records, deliveries, corrections and lookups."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import schemas
 from tradeloom.classifications import SOURCES
+from tradeloom.session import run_together
 from tradeloom.sources.locations import Location
 from tradeloom.sources.reading import FORMATS, read_checked, read_stream
 
@@ -16,7 +18,7 @@ _RELEASE_SCHEMAS = {
     "hs_product_names": schemas.PRODUCT_NAMES,
     "countries": schemas.COUNTRIES,
 }
-_SCHEMAS = {
+INPUT_SCHEMAS = {
     **_RELEASE_SCHEMAS,
     "hs92_landing": schemas.LANDING,
     "trade_revisions": schemas.REVISIONS,
@@ -39,9 +41,10 @@ class Inputs:
         """The raw records of one classification."""
         return self._read(f"trade_{source}")
 
-    def records(self, sources: Iterable[str] = SOURCES) -> dict[str, DataFrame]:
+    def records(self, sources: Sequence[str] = SOURCES) -> dict[str, DataFrame]:
         """The raw records of each classification, by source name."""
-        return {source: self.raw(source) for source in sources}
+        opened = run_together(self.spark, [partial(self.raw, source) for source in sources])
+        return dict(zip(sources, opened))
 
     def landing(self) -> DataFrame:
         """An HS92 delivery whose folder names are still unparsed."""
@@ -77,23 +80,22 @@ class Inputs:
 
     def check_release_tables(self) -> None:
         """Fail unless the raw records and all lookups are present and fit their schemas."""
-        for name in _RELEASE_SCHEMAS:
-            self._read(name)
+        run_together(self.spark, [partial(self._read, name) for name in _RELEASE_SCHEMAS])
 
     def size_in_bytes(self) -> int:
         """The stored size of all input tables that the folder holds."""
-        names = self._folder.glob("{" + ",".join(_SCHEMAS) + "}*")
+        names = self._folder.glob("{" + ",".join(INPUT_SCHEMAS) + "}*")
         return sum((self._folder / name).size_in_bytes() for name in names)
 
     def _read(self, name: str) -> DataFrame:
         if name not in self._opened:
             location, file_format = self._find(name)
-            self._opened[name] = read_checked(location, _SCHEMAS[name], file_format)
+            self._opened[name] = read_checked(location, INPUT_SCHEMAS[name], file_format)
         return self._opened[name]
 
     def _stream(self, name: str, files_per_batch: int | None) -> DataFrame:
         location, file_format = self._find(name)
-        return read_stream(location, _SCHEMAS[name], file_format, files_per_batch)
+        return read_stream(location, INPUT_SCHEMAS[name], file_format, files_per_batch)
 
     def _find(self, name: str) -> tuple[Location, str]:
         candidates = [(f"{name}.{file_format}", file_format) for file_format in FORMATS]

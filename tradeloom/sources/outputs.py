@@ -1,5 +1,7 @@
 """The output root: where each table lies and how its folders are laid out."""
 
+from enum import Enum
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,18 +20,28 @@ MIN_BYTES_FOR_REPORTER_FOLDERS = 4 * 1024**3
 _FACTS_BY_REPORTER = ("yrpc", "yrp", "yrc")
 
 
+class Layout(Enum):
+    """How fine the folders are. The value lists the columns that are sorted within files instead."""
+
+    BY_REPORTER = ()
+    BY_FLOW = ("reporter_iso",)
+    BY_YEAR = ("aggregate_level", "trade_flow", "reporter_iso")
+
+    def folders(self, finest: tuple[str, ...]) -> tuple[str, ...]:
+        return tuple(name for name in finest if name not in self.value)
+
+
 class Outputs:
     """The tables under one root.
 
     By default, trade tables have a folder per level, flow, year and reporter, and the large fact
-    tables one per year and reporter. Without `reporter_folders`, the last level is left out and
-    each file is sorted by reporter instead.
+    tables one per year and reporter. A coarser `layout` spares small data thousands of tiny files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, reporter_folders: bool = True):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout = Layout.BY_REPORTER):
         self.spark = spark
         self.root = Location(spark, str(root))
-        self._reporter_folders = reporter_folders
+        self.layout = layout
 
     def raw(self, source: str) -> Table:
         """One source's raw records as a folder tree. Such a root can serve as an input folder."""
@@ -78,20 +90,18 @@ class Outputs:
 
     def snapshots(self, name: str, schema: StructType, *folders: str) -> SnapshotTable:
         """A table that is updated in place, such as the result of a stream."""
-        return SnapshotTable(self.root / name, schema, self._layout(folders))
+        return SnapshotTable(self.root / name, schema, self.layout.folders(folders))
 
     def finished_years(self) -> Journal:
         """The record of which years the harmonisation job has completely stored."""
         return Journal(self.root / "_finished_years")
 
     def _table(self, name: str, schema: StructType, *folders: str) -> Table:
-        return Table(self.root / name, schema, self._layout(folders))
-
-    def _layout(self, folders: tuple[str, ...]) -> tuple[str, ...]:
-        return tuple(name for name in folders if self._reporter_folders or name != "reporter_iso")
+        return Table(self.root / name, schema, self.layout.folders(folders))
 
 
-def scratch_outputs(inputs: Inputs) -> Outputs:
-    """A fresh root in the shared folder, with reporter folders if the inputs would fill them."""
-    large = inputs.size_in_bytes() >= MIN_BYTES_FOR_REPORTER_FOLDERS
-    return Outputs(inputs.spark, scratch_path(inputs.spark), reporter_folders=large)
+def scratch_outputs(inputs: Inputs, if_small: Layout = Layout.BY_YEAR) -> Outputs:
+    """A fresh root in the shared folder, in the default layout if the inputs would fill it."""
+    small = inputs.size_in_bytes() < MIN_BYTES_FOR_REPORTER_FOLDERS
+    layout = if_small if small else Layout.BY_REPORTER
+    return Outputs(inputs.spark, scratch_path(inputs.spark), layout)

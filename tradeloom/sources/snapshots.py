@@ -6,10 +6,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tradeloom.session import tuned
 from tradeloom.sources.journal import Journal
 from tradeloom.sources.locations import Location, folder_values
 from tradeloom.sources.reading import empty_frame
-from tradeloom.sources.tables import folder_writer, restore_columns
+from tradeloom.sources.tables import restore_columns, write_folders
 
 # The values of a table's folder columns, as text.
 Partition = tuple[str, ...]
@@ -47,7 +48,8 @@ class SnapshotTable:
         if not paths:
             return empty_frame(spark, self.schema)
         reader = spark.read.schema(self.schema).option("basePath", self.location.path)
-        return restore_columns(reader.parquet(*paths), self.schema, self.folders)
+        with tuned(spark):
+            return restore_columns(reader.parquet(*paths), self.schema, self.folders)
 
     def write(self, frame: DataFrame) -> None:
         """Replace all rows."""
@@ -74,8 +76,7 @@ class SnapshotTable:
 
     def _commit(self, frame: DataFrame, kept: list[str], batch_id: int | None) -> None:
         snapshot = f"{self._journal.entry_count + 1}-{uuid4().hex}"
-        target = self.location / f"snapshot={snapshot}"
-        folder_writer(frame, self.schema, self.folders).parquet(target.path)
+        write_folders(frame, self.location / f"snapshot={snapshot}", self.schema, self.folders)
         paths = kept + self.location.glob(self._pattern(snapshot))
         progress = {} if batch_id is None else {"batch_id": batch_id}
         state = {"folders": self.folders, "paths": paths}

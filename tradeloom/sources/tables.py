@@ -6,25 +6,36 @@ import posixpath
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from tradeloom.functions.codes import in_years
-from tradeloom.session import run_together
+from tradeloom.session import run_together, tuned
 from tradeloom.sources.locations import Location, folder_values
 from tradeloom.sources.reading import conform, empty_frame, read_checked
 
 
-def folder_writer(frame: DataFrame, schema: StructType, folders: tuple[str, ...]) -> DataFrameWriter:
-    """A writer that gives few files per folder, sorted so that readers can skip row groups.
+def write_folders(
+    frame: DataFrame,
+    location: Location,
+    schema: StructType,
+    folders: tuple[str, ...],
+    overwrite: Literal["static", "dynamic"] | None = None,
+) -> None:
+    """Write few files per folder, sorted so that readers can skip row groups.
 
     Rebalancing sends a folder's rows to one task but lets Spark split the folders that are too
     large for one, so a dominant reporter or year does not hold up the write.
     """
     keys = [f.name for f in schema if f.name not in folders and f.dataType != DoubleType()]
     rows = conform(frame, schema).hint("rebalance", *folders)
-    return rows.sortWithinPartitions(*folders, *keys).write.partitionBy(*folders)
+    writer = rows.sortWithinPartitions(*folders, *keys).write.partitionBy(*folders)
+    if overwrite:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    with tuned(location.spark):
+        writer.parquet(location.path)
 
 
 def restore_columns(stored: DataFrame, schema: StructType, folders: tuple[str, ...]) -> DataFrame:
@@ -55,18 +66,19 @@ class Table:
 
         Ask for the schema `check` if the table may have been written by something else.
         """
-        if check:
-            stored = read_checked(self.location, self.schema)
-        else:
-            stored = self.location.spark.read.schema(self.schema).parquet(self.location.path)
+        spark = self.location.spark
+        with tuned(spark):
+            if check:
+                stored = read_checked(self.location, self.schema)
+            else:
+                stored = spark.read.schema(self.schema).parquet(self.location.path)
         rows = restore_columns(stored, self.schema, self.folders)
         return rows if years is None else rows.where(in_years(years))
 
     def write(self, frame: DataFrame, years: Collection[int] | None = None) -> Table:
         """Replace the whole table or, given `years`, those years and no other file."""
         if years is None:
-            writer = folder_writer(frame, self.schema, self.folders)
-            writer.option("partitionOverwriteMode", "static").parquet(self.location.path, "overwrite")
+            write_folders(frame, self.location, self.schema, self.folders, overwrite="static")
         elif years:
             self._write_years(frame.where(in_years(years)), years)
         return self
@@ -80,8 +92,7 @@ class Table:
         data_files = "/".join([*levels, "[^_.]*"])
 
         earlier = set(self.location.glob(data_files))
-        writer = folder_writer(frame, self.schema, folders)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location.path, "overwrite")
+        write_folders(frame, self.location, self.schema, folders, overwrite="dynamic")
 
         # Spark rewrites only the folders that receive rows. Those of a reporter or flow that has
         # vanished from a year still hold their earlier files, and now get their empty contents.

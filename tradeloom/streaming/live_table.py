@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tradeloom.session import tuned
 from tradeloom.sources.snapshots import SnapshotTable
 
 
@@ -24,12 +25,9 @@ class LiveTable:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as "5 minutes", or only until none are left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.changes.writeStream.foreachBatch(self._apply)
-            .option("checkpointLocation", (self.table.location / "_stream").path)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.changes.writeStream.foreachBatch(self._apply).trigger(**trigger)
+        with tuned(self.changes.sparkSession):
+            return writer.start(checkpointLocation=(self.table.location / "_stream").path)
 
     def catch_up(self) -> DataFrame:
         """Take in all files that have arrived, and return the stored table."""
