@@ -54,9 +54,9 @@ def run_sql(folder, sql):
         return database.sql(sql).to_arrow_table().to_pandas()
 
 
-def assert_same_table(actual, expected):
+def assert_same_table(actual, expected, tolerance=1e-11):
     """Equal names, types and rows, in any order and up to floating-point error."""
-    pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-11, atol=1e-11)
+    pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=tolerance, atol=1e-11)
 
 
 def _sorted(table):

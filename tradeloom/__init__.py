@@ -1,3 +1,10 @@
 """Harmonise, publish and analyse decades of international trade records on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside tasks travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

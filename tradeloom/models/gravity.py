@@ -11,29 +11,27 @@ from tradeloom.operators.totals import fact_totals
 from tradeloom.schemas import EXPORTS, FILING, IMPORTS
 from tradeloom.sources.scratch import materialize
 
-_REGRESSORS = ("log_supply", "log_demand", "same_continent")
-# A combination of regressors with less variance than this is constant but for floating-point error.
-_MIN_VARIANCE = 1e-12
+_REGRESSORS = ["constant", "log_supply", "log_demand", "same_continent"]
+_VARIABLES = [*_REGRESSORS, "log_exports"]
+# A singular value below this share of the largest is floating-point error: regressors coincide.
+_RANK_TOLERANCE = 1e-12
 
 
 def gravity_model(yrp: DataFrame, countries: DataFrame) -> DataFrame:
     """Each pair's `expected_usd` of exports, and its `performance`: actual over expected.
 
     Logarithmic exports are fitted by least squares on the logarithms of the exporter's total
-    exports and the importer's total imports, and on whether they share a continent. The fit needs
-    only each year's means and covariances, which one aggregation gives for all years at once.
+    exports and the importer's total imports, and on whether they share a continent. Each task
+    reduces its pairs to five equivalent rows per year by QR decomposition, and only those are
+    shuffled. Unlike the normal equations, this stays accurate when regressors nearly coincide.
     """
     pairs = materialize(_observations(yrp, countries))
-    variables = (*_REGRESSORS, F.ln(EXPORTS))
-    covariances = [F.covar_pop(first, second) for first in _REGRESSORS for second in variables]
-    moments = pairs.groupBy("year").agg(
-        F.array(*map(F.avg, variables)).alias("means"), F.array(*covariances).alias("covariances")
-    )
-    fits = moments.mapInPandas(_solve, "year int, means array<double>, slopes array<double>")
+    rows = pairs.withColumn("log_exports", F.ln(EXPORTS)).select("year", *_VARIABLES)
+    reduced = rows.mapInPandas(_triangular_factors, rows.schema)
+    fits = reduced.groupBy("year").applyInPandas(_solve, "year int, slopes array<double>")
 
-    means, slopes = F.col("means"), F.col("slopes")
-    effects = [slopes[at] * (F.col(name) - means[at]) for at, name in enumerate(_REGRESSORS)]
-    expected = F.exp(sum(effects, means[len(_REGRESSORS)]))
+    effects = [F.col("slopes")[position] * F.col(name) for position, name in enumerate(_REGRESSORS)]
+    expected = F.exp(sum(effects))
     return pairs.join(fits, "year").select(
         *FILING,
         "partner_iso",
@@ -57,20 +55,21 @@ def _observations(yrp: DataFrame, countries: DataFrame) -> DataFrame:
         yrp.where((F.col(EXPORTS) > 0) & (F.col("reporter_iso") != F.col("partner_iso")))
         .join(sellers, list(FILING))
         .join(buyers, ["year", "partner_iso"])
-        .withColumn("same_continent", same_continent)
+        .withColumns({"constant": F.lit(1.0), "same_continent": same_continent})
         .select(*FILING, "partner_iso", EXPORTS, *_REGRESSORS)
     )
 
 
-def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for moments in batches:
-        yield moments[["year", "means"]].assign(slopes=moments["covariances"].map(_slopes))
+def _triangular_factors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    factors = {}
+    for batch in batches:
+        for year, rows in batch.groupby("year"):
+            stacked = np.vstack([*factors.get(year, []), rows[_VARIABLES].to_numpy()])
+            factors[year] = np.linalg.qr(stacked, mode="r")
+    for year, factor in factors.items():
+        yield pd.DataFrame(factor, columns=_VARIABLES).assign(year=year)
 
 
-def _slopes(covariances: np.ndarray) -> np.ndarray:
-    """Solve the normal equations along the directions in which the regressors vary."""
-    table = covariances.reshape(len(_REGRESSORS), -1)
-    variances, directions = np.linalg.eigh(table[:, :-1])
-    varying = variances > _MIN_VARIANCE
-    basis = directions[:, varying]
-    return basis @ (basis.T @ table[:, -1] / variances[varying])
+def _solve(rows: pd.DataFrame) -> pd.DataFrame:
+    slopes = np.linalg.lstsq(rows[_REGRESSORS], rows["log_exports"], _RANK_TOLERANCE)[0]
+    return pd.DataFrame({"year": [rows["year"].iloc[0]], "slopes": [slopes]})

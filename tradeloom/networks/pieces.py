@@ -4,16 +4,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import tradeloom
 from tradeloom.sources.scratch import materialize
 
-# Functions that run inside tasks travel with them, so executors need not have this package.
-cloudpickle.register_pickle_by_value(tradeloom)
-
 # The most links that one task holds in memory: some hundreds of megabytes in pandas.
 MAX_TASK_LINKS = 1_000_000
 

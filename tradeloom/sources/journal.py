@@ -14,13 +14,13 @@ class Journal:
     """
 
     def __init__(self, folder: Location):
-        self._folder = folder
+        self.folder = folder
         names = folder.glob("*.json")
         self.entry_count = int(names[-1].removesuffix(".json")) if names else 0
         self.latest: dict = json.loads((folder / names[-1]).read_text()) if names else {}
 
     def record(self, state: dict) -> None:
         """Make `state` the one that counts."""
-        (self._folder / f"{self.entry_count + 1:012d}.json").create_text(json.dumps(state))
+        (self.folder / f"{self.entry_count + 1:012d}.json").create_text(json.dumps(state))
         self.entry_count += 1
         self.latest = state
