@@ -40,10 +40,11 @@ def write_inputs(folder, tables):
 def bag(records):
     """Rows in a form that ignores their order but not their number, and equates NaN with NaN."""
     records = records.collect() if hasattr(records, "collect") else records
-    return Counter(
-        tuple("NaN" if isinstance(value, float) and math.isnan(value) else value for value in record)
-        for record in records
-    )
+    return Counter(tuple(map(_comparable, record)) for record in records)
+
+
+def _comparable(value):
+    return "NaN" if isinstance(value, float) and math.isnan(value) else value
 
 
 def run_sql(folder, sql):
@@ -69,8 +70,8 @@ def _sorted(table):
 
 def data_files(folder):
     """Each Parquet file below a folder, by relative path, with its time of last change."""
-    root = Path(folder)
-    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
+    paths = Path(folder).rglob("*.parquet")
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
 
 
 def physical_plan(result):

@@ -176,6 +176,6 @@ def untidy_tables(seed=7):
         ],
     }
     lookups = {name: WORKED_EXAMPLE[name] + rows for name, rows in more_lookups.items()}
-    contents = [("bbb", "010111", 5.0), ("bbb", "010111", 5.0), (None, None, NAN), ("a=b", "", None)]
+    contents = 2 * [("bbb", "010111", 5.0)] + [(None, None, NAN), ("a=b", "", None)]
     landing = [(*keys, *content) for keys, _ in LANDED_KEYS for content in contents]
     return {**tables, **lookups, "trade_revisions": feed, "hs92_landing": landing}

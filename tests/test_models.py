@@ -193,7 +193,8 @@ def candidates_with_outcomes(folder):
     def pairs(rows):
         return set(zip(rows["reporter_iso"], rows[CODE]))
 
-    held, gained = pairs(base.query("advantaged")), pairs(advantage.query("advantaged & year > 2015"))
+    held = pairs(base.query("advantaged"))
+    gained = pairs(advantage.query("advantaged & year > 2015"))
     everything = {(who, what) for who in set(base["reporter_iso"]) for what in set(base[CODE])}
     return {pair: pair in gained for pair in everything - held}
 

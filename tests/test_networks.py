@@ -66,7 +66,7 @@ def test_overlaps_do_not_depend_on_the_blocks(spark, block_items):
     dice = random.Random(1)
     items = ["", "Z", "a", "é", "￿", "\U0001f6e2", *map(str, range(8))]
     baskets = {
-        (year, item): {feature: dice.randrange(1, 9) / 8 for feature in dice.sample("pqrstuvw", size)}
+        (year, item): {trait: dice.randrange(1, 9) / 8 for trait in dice.sample("pqrstuvw", size)}
         for year in (1990, 1991)
         for item, size in zip(items, dice.choices([1, 2, 5], k=len(items)))
     }
@@ -166,7 +166,8 @@ def assert_good_blocs(found, yrp):
     assert links.keys() == answers.keys()
     for year, rows in answers.items():
         bloc_of = {country: bloc for country, bloc, _ in rows}
-        assert sorted(row[0] for row in rows) == sorted({n for *ends, _ in links[year] for n in ends})
+        linked = {country for *ends, _ in links[year] for country in ends}
+        assert sorted(row[0] for row in rows) == sorted(linked)
         assert all(bloc_of[bloc] == bloc <= country for country, bloc in bloc_of.items())
         reached = brute_force.modularity(links[year], bloc_of)
         assert [row[2] for row in rows] == pytest.approx([reached] * len(rows), abs=1e-12)

@@ -1,15 +1,36 @@
-"""The history of revisions, when one record holds much of the feed."""
+"""Revisions and their history, when one record holds much of the data."""
 
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_table, bag, run_sql, write_inputs
+from tests.helpers import assert_same_table, bag, frame, physical_plan, run_sql, write_inputs
 from tests.samples import NEW_YEAR, revision, untidy_tables
-from tradeloom.operators.revisions import latest_revisions, revision_history, valid_at
+from tradeloom.operators.revisions import (
+    apply_revisions,
+    latest_revisions,
+    revision_history,
+    valid_at,
+)
 from tradeloom.queries.corrections import REVISION_HISTORY_SQL
+from tradeloom.schemas import REVISIONS, SOURCED_TRADE, VALUE
 from tradeloom.sources.inputs import Inputs
+from tradeloom.sources.scratch import materialize
+
+
+def test_a_much_repeated_record_is_split_when_winners_cannot_be_broadcast(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    record = ("hs92", 6, "export", 2019, "aaa", "bbb", "010111")
+    copies = spark.range(0, 100_000, 1, 8).select(*map(F.lit, record), F.col("id").cast("double"))
+    winners = latest_revisions(frame(spark, [revision(1, record, 5.0, 0)], REVISIONS))
+
+    merged = apply_revisions(materialize(copies.toDF(*SOURCED_TRADE.names)), winners)
+
+    assert [row[VALUE] for row in merged.collect()] == [5]
+    assert "skew=true" in physical_plan(merged)
 
 
 @pytest.mark.parametrize("slices", [1, 16])

@@ -55,7 +55,7 @@ class Site:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path, monkeypatch, name):
+def test_stops_around_a_commit_lose_and_double_nothing(spark, tmp_path, monkeypatch, name):
     job, streamed, sql = JOBS[name]
     tables = untidy_tables()
     site = Site(spark, tmp_path, job, streamed, tables)
@@ -119,7 +119,8 @@ def test_a_late_revision_joins_two_sessions(spark, tmp_path):
 def test_days_are_utc_in_any_session(spark, tmp_path, setting):
     setting("spark.sql.session.timeZone", "America/Santiago")
     site = Site(spark, tmp_path, feed.revision_activity, FEED, {})
-    site.deliver(*FEED, [revision(1, RECORD, 1.0, 0, delay=60), revision(2, RECORD, 1.0, -1, True, 61)])
+    on_time = revision(1, RECORD, 1.0, minute=0, delay=60)
+    site.deliver(*FEED, [on_time, revision(2, RECORD, 1.0, minute=-1, withdrawn=True, delay=61)])
     assert bag(site.catch_up()) == bag(
         [(date(2022, 1, 1), "hs92", 1990, 1, 0, 0), (date(2021, 12, 31), "hs92", 1990, 1, 1, 1)]
     )

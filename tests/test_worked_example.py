@@ -154,7 +154,7 @@ def test_dimension_tables(release, name):
 @pytest.mark.parametrize(
     "folder",
     [
-        "six_digit_trade/source=sitc1/aggregate_level=6/trade_flow=export/year=1970/reporter_iso=chl",
+        "six_digit_trade/source=sitc1/aggregate_level=6/trade_flow=export/year=1970/reporter_iso=*",
         "staged_hs92/aggregate_level=4/trade_flow=re-import/year=1990/reporter_iso=chl",
         "consolidated_trade/aggregate_level=4/trade_flow=export/year=1990/reporter_iso=chl",
         *(f"{name}/year=1990/reporter_iso=chl" for name in ("yrpc", "yrp", "yrc")),

@@ -35,7 +35,7 @@ def top_export_products(
     )
 
 
-def _largest(totals: DataFrame, keys: Sequence[str], item: str, value: str, count: int) -> DataFrame:
+def _largest(sums: DataFrame, keys: Sequence[str], item: str, value: str, count: int) -> DataFrame:
     """Add `rank` and `share` among the positive values of each group, and keep the first few.
 
     The input is already summed per item, so a group is no longer than a code list.
@@ -43,7 +43,7 @@ def _largest(totals: DataFrame, keys: Sequence[str], item: str, value: str, coun
     group = Window.partitionBy(*keys)
     rank = F.row_number().over(group.orderBy(F.desc(value), F.asc_nulls_last(item)))
     return (
-        totals.where(F.col(value) > 0)
+        sums.where(F.col(value) > 0)
         .withColumns({"rank": rank, "share": F.col(value) / F.sum(value).over(group)})
         .where(F.col("rank") <= count)
     )

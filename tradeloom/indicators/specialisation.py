@@ -40,7 +40,7 @@ def strengths(advantage: DataFrame) -> DataFrame:
 
 
 def product_proximity(strong: DataFrame) -> DataFrame:
-    """The product space: the smaller of the chances that one of two `strengths` implies the other."""
+    """The product space: the lower chance that either of two `strengths` comes with the other."""
     pairs = overlaps(strong, item=CODE, feature="reporter_iso")
     return pairs.select(
         "year",

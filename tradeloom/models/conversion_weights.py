@@ -13,13 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.classifications import (
-    CATCH_ALL_HEADING,
-    HEADING_DIGITS,
-    HS92,
-    SERIES_YEARS,
-    SITC2,
-)
+from tradeloom.classifications import CATCH_ALL_HEADING, HEADING_DIGITS, HS92, SERIES_YEARS, SITC2
 from tradeloom.functions.codes import heading_of
 from tradeloom.functions.values import missing_to_zero, total
 from tradeloom.networks.components import connected_components
@@ -50,13 +44,11 @@ def learn_weights(
     listed = correlation.select("sitc2", heading_of("hs92").alias("heading")).dropna().distinct()
     products = materialize(_sums_of_products(hs92, sitc2, listed, years))
 
-    traded = products.select(
-        F.concat(F.lit("sitc2:"), "sitc2").alias("a"), F.concat(F.lit("hs92:"), "heading").alias("b")
-    )
-    groups = connected_components(traded).select("node", "component")
+    code, heading = F.concat(F.lit("sitc2:"), "sitc2"), F.concat(F.lit("hs92:"), "heading")
+    groups = connected_components(products.select(code.alias("a"), heading.alias("b")))
     problems = (
         products.unionByName(listed, allowMissingColumns=True)
-        .withColumn("node", F.concat(F.lit("sitc2:"), "sitc2"))
+        .withColumn("node", code)
         .join(groups, "node")
     )
     learned = problems.groupBy("component").applyInPandas(_solve, CONVERSION_WEIGHTS)

@@ -41,7 +41,9 @@ def supplier_rank(
     small, large = split_by_size(edges, _NETWORK, max_task_links)
     in_memory = partial(_rank_in_memory, iterations=iterations, damping=damping)
     scores = map_whole_groups(small, _NETWORK, in_memory, _SCORES)
-    return scores if large is None else scores.unionByName(_rank_by_joins(large, iterations, damping))
+    if large is None:
+        return scores
+    return scores.unionByName(_rank_by_joins(large, iterations, damping))
 
 
 def _rank_in_memory(edges: pd.DataFrame, iterations: int, damping: float) -> pd.DataFrame:

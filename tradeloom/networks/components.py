@@ -23,9 +23,10 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
     Nodes are non-null text. A link from a node to itself makes it appear without connecting it.
     """
     merges = []
+    ordered_ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     min_buckets = links.sparkSession.sparkContext.defaultParallelism
     for seed in count():
-        links = materialize(links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
+        links = materialize(links.select(*ordered_ends).distinct())
         buckets = max(min_buckets, math.ceil(links.count() / max_task_links))
         merge, links = _contract(links, buckets, seed)
         merges.append(merge)
@@ -71,6 +72,6 @@ def _bucket_stars(links: pd.DataFrame) -> pd.DataFrame:
     nodes["priority"] = 0
     nodes.loc[left, "priority"] = links["a_priority"].to_numpy()
     nodes.loc[right, "priority"] = links["b_priority"].to_numpy()
-    by_priority = nodes.assign(root=component_roots(len(nodes), left, right)).sort_values("priority")
-    centres = by_priority.groupby("root").transform("first")
+    nodes["root"] = component_roots(len(nodes), left, right)
+    centres = nodes.sort_values("priority").groupby("root").transform("first")
     return centres.rename(columns={"node": "centre"}).assign(node=nodes["node"])

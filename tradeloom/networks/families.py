@@ -19,7 +19,7 @@ def code_families(correlation: DataFrame) -> DataFrame:
     """Each code with its `family`, which is named by its smallest `classification:code` label."""
     labels = [F.concat(F.lit(f"{source}:"), source) for source in SOURCES]
     # Tying each code of a row to the row's first connects them all, and keeps a lone code.
-    links = correlation.select(F.coalesce(*labels).alias("a"), F.explode(F.array(*labels)).alias("b"))
+    links = correlation.select(F.coalesce(*labels), F.explode(F.array(*labels))).toDF("a", "b")
     label = F.split("node", ":", 2)
     return connected_components(links.dropna()).select(
         label[0].alias("classification"),

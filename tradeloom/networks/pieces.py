@@ -54,7 +54,7 @@ def map_whole_groups(
 def number_nodes(
     links: pd.DataFrame, ends: tuple[str, str], scope: Sequence[str] = ()
 ) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
-    """List the distinct nodes of each `scope`, and give both ends of each link as positions in it."""
+    """The distinct nodes of each `scope`, and both ends of each link as positions among them."""
     named = pd.concat([links[list(scope)].assign(node=links[end]) for end in ends])
     numbers = named.groupby([*scope, "node"], sort=False).ngroup().to_numpy()
     first_mention = np.unique(numbers, return_index=True)[1]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tradeloom.classifications import SERIES_YEARS, WORLD, classification
 from tradeloom.functions.codes import in_years
-from tradeloom.schemas import TRADE_COLUMNS
 
 # Tables of trade rows, by the name of the classification they were reported in.
 Records = Mapping[str, DataFrame]
@@ -42,8 +41,7 @@ def in_source_years(source: str, years: Collection[int] = SERIES_YEARS) -> Colum
 
 def extract(raw: DataFrame, source: str, years: Collection[int] = SERIES_YEARS) -> DataFrame:
     """A source's bilateral detail rows for the given years, unchanged."""
-    kept = in_source_years(source, years) & is_detail(source) & has_partner()
-    return raw.where(kept).select(*TRADE_COLUMNS)
+    return raw.where(in_source_years(source, years) & is_detail(source) & has_partner())
 
 
 def extract_all(records: Records, years: Collection[int] = SERIES_YEARS) -> DataFrame:

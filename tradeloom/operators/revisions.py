@@ -13,16 +13,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.classifications import SERIES_YEARS, SOURCES
 from tradeloom.functions.codes import in_years
+from tradeloom.functions.values import total
 from tradeloom.operators.consolidation import heading_rows, largest_source_sum
 from tradeloom.operators.extraction import Records, stack
-from tradeloom.schemas import (
-    FILING,
-    FLOW_CELL,
-    RECORD,
-    REVISION_HISTORY,
-    TRADE_COLUMNS,
-    VALUE,
-)
+from tradeloom.schemas import FILING, FLOW_CELL, RECORD, REVISION_HISTORY, TRADE_COLUMNS, VALUE
 from tradeloom.sources.scratch import materialize
 
 _ORDER = ("revised_at", "revision_id")
@@ -53,7 +47,11 @@ def of_known_sources(revisions: DataFrame) -> DataFrame:
 
 
 def apply_revisions(stacked: DataFrame, winners: DataFrame) -> DataFrame:
-    """Replace all rows of each revised record by its one winning row, or by none if withdrawn."""
+    """Replace all rows of each revised record by its one winning row, or by none if withdrawn.
+
+    Other rows must come out one by one, so they are joined as they are. If the winners are too many
+    to broadcast, Spark's adaptive execution splits the partition of a much repeated record.
+    """
     unrevised = _join_on(stacked, winners, RECORD, "left_anti").select(*RECORD, VALUE)
     return unrevised.unionByName(winners.where(~F.col("withdrawn")).select(*RECORD, VALUE))
 
@@ -67,10 +65,38 @@ def correct_records(records: Records, winners: DataFrame) -> dict[str, DataFrame
     return corrected
 
 
-def revised_filings(records: Records, revisions: DataFrame) -> dict[str, DataFrame]:
-    """The raw rows of the reporters and years that revisions name; no other cell can change."""
-    named = revisions.select(*FILING).distinct()
-    return {source: raw.join(named, list(FILING), "left_semi") for source, raw in records.items()}
+def revised_heading_rows(
+    records: Records,
+    winners: DataFrame,
+    correlation: DataFrame,
+    years: Collection[int] = SERIES_YEARS,
+) -> DataFrame:
+    """The `heading_rows` of the filings that revisions name, once as filed and once `corrected`.
+
+    No cell of another filing can change, and only the revised years are read.
+    """
+    named = winners.select(*FILING).distinct()
+    versions = {
+        source: _both_versions(
+            raw.join(named, list(FILING), "left_semi"), winners.where(F.col("source") == source)
+        )
+        for source, raw in records.items()
+    }
+    return heading_rows(versions, correlation, revised_years(winners, years))
+
+
+def _both_versions(raw: DataFrame, winners: DataFrame) -> DataFrame:
+    """Meet each record with its winner in a sum, so that its copies shrink before the shuffle."""
+    keys, withdrawn = ["aggregate_level", *FLOW_CELL], F.col("withdrawn")
+    filed = total(VALUE, withdrawn.isNull())
+    corrected = F.when(F.count(withdrawn) == 0, filed).otherwise(total(VALUE, ~withdrawn))
+    return (
+        raw.unionByName(winners, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.create_map(F.lit(False), filed, F.lit(True), corrected).alias("versions"))
+        .select(*keys, F.explode("versions").alias("corrected", VALUE))
+        .where(F.col(VALUE).isNotNull())
+    )
 
 
 def revision_impact(
@@ -80,14 +106,11 @@ def revision_impact(
     years: Collection[int] = SERIES_YEARS,
 ) -> DataFrame:
     """The consolidated cells that the winning revisions would add, remove or change."""
-    years = revised_years(winners, years)
-    before = revised_filings(records, winners)
-    states = {
-        "old_usd": heading_rows(before, correlation, years),
-        "new_usd": heading_rows(correct_records(before, winners), correlation, years),
-    }
-    values = [largest_source_sum(F.col("state") == state).alias(state) for state in states]
-    cells = stack(states, "state").groupBy(*FLOW_CELL).agg(*values)
+    rows = revised_heading_rows(records, winners, correlation, years)
+    cells = rows.groupBy(*FLOW_CELL).agg(
+        largest_source_sum(~F.col("corrected")).alias("old_usd"),
+        largest_source_sum(F.col("corrected")).alias("new_usd"),
+    )
     old, new = F.col("old_usd"), F.col("new_usd")
     change = (
         F.when(old.isNull(), "added")

@@ -32,7 +32,7 @@ def lookup_totals(yrc: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
 
 
 def label_headings(facts: DataFrame, *dimensions: DataFrame) -> DataFrame:
-    """Flatten the star: add each row's `turnover_usd` and all that dimensions say of its heading."""
+    """Flatten the star: add each row's `turnover_usd` and what dimensions say of its heading."""
     flat = facts.withColumn("turnover_usd", turnover())
     for dimension in dimensions:
         labels = dimension.drop(CODE).columns

@@ -222,11 +222,12 @@ spells AS (
 ),
 counted AS (
     SELECT reporter_iso, duration,
-           (sum(count(*)) OVER (PARTITION BY reporter_iso ORDER BY duration DESC))::BIGINT AS at_risk,
+           (sum(count(*)) OVER (PARTITION BY reporter_iso ORDER BY -duration))::BIGINT AS at_risk,
            count(trade_value_usd_exp) AS ended, count(*) - ended AS censored
     FROM spells LEFT JOIN yr USING (year, reporter_iso) GROUP BY reporter_iso, duration
 )
-SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY reporter_iso ORDER BY duration) AS survival
+SELECT *,
+       product(1 - ended / at_risk) OVER (PARTITION BY reporter_iso ORDER BY duration) AS survival
 FROM counted
 """
 
@@ -284,7 +285,8 @@ def splice_classification_breaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def revealed_advantage(spark: SparkSession, folder: str) -> DataFrame:
     """How specialised each country is in each heading, per year."""
-    return specialisation.revealed_advantage(materialize(derived.fact(Inputs(spark, folder), "yrc")))
+    yrc = materialize(derived.fact(Inputs(spark, folder), "yrc"))
+    return specialisation.revealed_advantage(yrc)
 
 
 REVEALED_ADVANTAGE_SQL = f"""

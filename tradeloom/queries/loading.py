@@ -47,7 +47,7 @@ FROM typed
 
 
 def tidy_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The HS92 delivery for a first look: no folder prefixes, no missing values, nothing rejected."""
+    """The whole HS92 delivery for a first look, without folder prefixes or missing values."""
     stripped = map_columns(Inputs(spark, folder).landing(), StringType, strip_key_prefix)
     return map_columns(stripped, NumericType, missing_to_zero)
 

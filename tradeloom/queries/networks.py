@@ -22,7 +22,8 @@ def code_families(spark: SparkSession, folder: str) -> DataFrame:
 
 CODE_FAMILIES_SQL = """
 WITH RECURSIVE listed AS (
-    SELECT ['sitc1:' || sitc1, 'sitc2:' || sitc2, 'hs92:' || hs92] AS labels FROM product_correlation
+    SELECT ['sitc1:' || sitc1, 'sitc2:' || sitc2, 'hs92:' || hs92] AS labels
+    FROM product_correlation
 ),
 links AS (
     SELECT DISTINCT a, b FROM listed, unnest(labels) one(a), unnest(labels) other(b)

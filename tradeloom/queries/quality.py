@@ -70,7 +70,7 @@ SELECT *, world_usd - partners_usd AS gap_usd FROM sums
 
 
 def heading_total_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Reported four-digit totals against their detail: the trade lost by reading only the detail."""
+    """Reported four-digit totals against their detail: the trade that six digits miss."""
     return records.heading_total_check(Inputs(spark, folder).raw(HS92.name))
 
 
@@ -140,7 +140,8 @@ def conversion_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 CONVERSION_LOSSES_SQL = f"""
 {WITH_HARMONISATION_SQL}
-SELECT source, year, count(*) AS row_count, count(*) FILTER (hs92_code = '999999') AS catch_all_rows,
+SELECT source, year, count(*) AS row_count,
+       count(*) FILTER (hs92_code = '999999') AS catch_all_rows,
        sum(amount) AS trade_value_usd, sum(if(hs92_code = '999999', amount, 0)) AS catch_all_usd
 FROM recoded WHERE source <> 'hs92' GROUP BY ALL
 """

@@ -21,7 +21,7 @@ _FACTS_BY_REPORTER = ("yrpc", "yrp", "yrc")
 
 
 class Layout(Enum):
-    """How fine the folders are. The value lists the columns that are sorted within files instead."""
+    """How fine the folders are. Each value lists the columns that stay inside the files."""
 
     BY_REPORTER = ()
     BY_FLOW = ("reporter_iso",)

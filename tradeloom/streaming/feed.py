@@ -1,13 +1,13 @@
 """Tables that follow the feed of corrections itself."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.operators import revisions
+from tradeloom.operators.extraction import union_all
 from tradeloom.schemas import FILING
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.outputs import Outputs
@@ -24,12 +24,13 @@ def latest_revisions(
 ) -> LiveTable:
     """The revision that counts for each corrected record, withdrawals included."""
     table = outputs.snapshots("live/latest_revisions", schemas.LATEST_REVISIONS, *FILING)
-    return LiveTable(table, inputs.revision_stream(files_per_batch), keep_latest)
+    feed = inputs.revision_stream(files_per_batch)
+    return LiveTable(table, feed, revisions.latest_revisions, keep_latest)
 
 
 def keep_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert revisions: one that is older than the stored one, or the same, changes nothing."""
-    return revisions.latest_revisions(stored.unionByName(batch.select(*stored.columns)))
+    return revisions.latest_revisions(stored.unionByName(batch))
 
 
 def revision_activity(
@@ -39,18 +40,22 @@ def revision_activity(
     late_after: timedelta = LATE_AFTER,
 ) -> LiveTable:
     """Revisions, withdrawals and late arrivals per UTC day of revision, source and trade year."""
-    keys = ("revised_on", "source", "year")
 
-    def add(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.unionByName(batch).groupBy(*keys).agg(*_sums(*_COUNTS, "late_count"))
+    def add_up(*counts: DataFrame) -> DataFrame:
+        by_day = union_all(counts).groupBy("revised_on", "source", "year")
+        return by_day.agg(*_sums(*_COUNTS, "late_count"))
 
     day = _slot("revised_at", timedelta(days=1)).cast("int")
     is_late = _exceeds(F.col("revised_at"), F.col("received_at"), late_after)
-    counted = _counted_once(inputs.revision_stream(files_per_batch)).withColumns(
-        {"revised_on": F.date_from_unix_date(day), "late_count": is_late.cast("long")}
+    counted = _counted_once(
+        inputs.revision_stream(files_per_batch),
+        F.date_from_unix_date(day).alias("revised_on"),
+        "source",
+        "year",
+        is_late.cast("int").alias("late_count"),
     )
     table = outputs.snapshots("live/revision_activity", schemas.REVISION_ACTIVITY, "year")
-    return LiveTable(table, counted.select(*table.schema.names), add)
+    return LiveTable(table, counted, condense=add_up, combine=add_up)
 
 
 def filing_sessions(
@@ -61,40 +66,42 @@ def filing_sessions(
 ) -> LiveTable:
     """Bursts of revisions per reporter and trade year, split at pauses of more than `gap`.
 
-    Every revision starts as a session of its own, so a late one can join two stored sessions.
+    New revisions and stored sessions are merged as spans of time, so a late revision can join two
+    sessions into one.
     """
-    instant = dict.fromkeys(("first_revised_at", "last_revised_at"), F.col("revised_at"))
-    counted = _counted_once(inputs.revision_stream(files_per_batch)).withColumns(instant)
-    table = outputs.snapshots("live/filing_sessions", schemas.FILING_SESSIONS, "year")
-    return LiveTable(table, counted.select(*table.schema.names), partial(_merge_sessions, gap=gap))
-
-
-def _merge_sessions(stored: DataFrame, batch: DataFrame, gap: timedelta) -> DataFrame:
     first, last = F.col("first_revised_at"), F.col("last_revised_at")
-    merged = [
-        F.min(first).alias("first_revised_at"),
-        F.max(last).alias("last_revised_at"),
-        *_sums(*_COUNTS),
-    ]
-    # Revisions in one gap-long slot of time always share a session. Summing them first leaves the
-    # window one row per slot, however many revisions a filing has.
-    slots = batch.groupBy(*FILING, _slot(first, gap).alias("slot")).agg(*merged).drop("slot")
-
-    in_order = Window.partitionBy(*FILING).orderBy(first, last)
-    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        stored.unionByName(slots)
-        .withColumn("after_pause", _exceeds(reached, first, gap))
-        .withColumn("session", F.count_if("after_pause").over(in_order))
-        .groupBy(*FILING, "session")
-        .agg(*merged)
-    )
+
+    def span(start: Column | str, end: Column | str) -> list[Column]:
+        ends = F.min(start).alias("first_revised_at"), F.max(end).alias("last_revised_at")
+        return [*ends, *_sums(*_COUNTS)]
+
+    def sum_slots(batch: DataFrame) -> DataFrame:
+        # Revisions in one gap-long slot of time always share a session. Summing them first leaves
+        # the window below one row per slot, however many revisions a filing has.
+        by_slot = batch.groupBy(*FILING, _slot("revised_at", gap).alias("slot"))
+        return by_slot.agg(*span("revised_at", "revised_at")).drop("slot")
+
+    def merge_spans(sessions: DataFrame, slots: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*FILING).orderBy(first, last)
+        reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            sessions.unionByName(slots)
+            .withColumn("after_pause", _exceeds(reached, first, gap))
+            .withColumn("session", F.count_if("after_pause").over(in_order))
+            .groupBy(*FILING, "session")
+            .agg(*span(first, last))
+        )
+
+    feed = _counted_once(inputs.revision_stream(files_per_batch), *FILING, "revised_at")
+    table = outputs.snapshots("live/filing_sessions", schemas.FILING_SESSIONS, "year")
+    return LiveTable(table, feed, sum_slots, merge_spans)
 
 
-def _counted_once(feed: DataFrame) -> DataFrame:
+def _counted_once(feed: DataFrame, *columns: Column | str) -> DataFrame:
     """Drop repeated deliveries, however far apart they come, and count the revisions left."""
-    ones = F.lit(1).cast("long"), F.col("withdrawn").cast("long")
-    return feed.dropDuplicates(["revision_id"]).withColumns(dict(zip(_COUNTS, ones)))
+    ones = {"revision_count": F.lit(1), "withdrawal_count": F.col("withdrawn").cast("int")}
+    counted = feed.withColumns(ones).select("revision_id", *columns, *ones)
+    return counted.dropDuplicates(["revision_id"])
 
 
 def _sums(*names: str) -> list[Column]:

@@ -12,21 +12,22 @@ from tradeloom.sources.snapshots import SnapshotTable
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stream of `changes`, and how to `combine` stored rows with a batch of them.
+    """A `stream`, how to `condense` a batch of it, and how to `combine` stored rows with that.
 
     The stream's checkpoint lies inside the table's folder, so the two cannot get out of step: the
     same job started on the same root carries on where it stopped.
     """
 
     table: SnapshotTable
-    changes: DataFrame
+    stream: DataFrame
+    condense: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame, DataFrame], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as "5 minutes", or only until none are left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.changes.writeStream.foreachBatch(self._apply).trigger(**trigger)
-        with tuned(self.changes.sparkSession):
+        writer = self.stream.writeStream.foreachBatch(self._apply).trigger(**trigger)
+        with tuned(self.stream.sparkSession):
             return writer.start(checkpointLocation=(self.table.location / "_stream").path)
 
     def catch_up(self) -> DataFrame:
@@ -35,8 +36,8 @@ class LiveTable:
         return self.table.read()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        changes = self.condense(batch).persist()
         try:
-            self.table.merge(batch, self.combine, batch_id)
+            self.table.merge(changes, self.combine, batch_id)
         finally:
-            batch.unpersist()
+            changes.unpersist()

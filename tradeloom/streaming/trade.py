@@ -1,6 +1,7 @@
 """Trade tables that follow arriving records and corrections."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +10,6 @@ from tradeloom.classifications import SERIES_YEARS
 from tradeloom.functions.codes import in_years
 from tradeloom.operators import revisions
 from tradeloom.operators.consolidation import add_source_sums, heading_rows, source_sums
-from tradeloom.operators.extraction import Records
 from tradeloom.operators.netting import consolidated_net_trade
 from tradeloom.operators.totals import fact_totals, filings
 from tradeloom.schemas import FILING, FLOW_CELL
@@ -32,12 +32,12 @@ def consolidated_trade(
     """
     keys = ("aggregate_level", *FLOW_CELL)
 
-    def add(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return add_source_sums(stored.unionByName(source_sums(batch, keys)), keys)
+    def add(stored: DataFrame, sums: DataFrame) -> DataFrame:
+        return add_source_sums(stored.unionByName(sums), keys)
 
     table = outputs.snapshots("live/consolidated_trade", schemas.SOURCE_SUMS, *FILING)
     rows = heading_rows(inputs.record_streams(files_per_batch), inputs.correlation(), years)
-    return LiveTable(table, rows, add)
+    return LiveTable(table, rows, partial(source_sums, keys=keys), add)
 
 
 def revised_totals(
@@ -55,19 +55,19 @@ def revised_totals(
     table = outputs.snapshots("live/revised_totals", schemas.FACTS["yr"], "year")
     winners = outputs.snapshots("live/revised_totals/winners", schemas.LATEST_REVISIONS, *FILING)
 
-    def totals(raw: Records, some_years: Collection[int]) -> DataFrame:
-        return fact_totals(consolidated_net_trade(heading_rows(raw, correlation, some_years)), "yr")
+    def totals(rows: DataFrame) -> DataFrame:
+        return fact_totals(consolidated_net_trade(rows), "yr")
 
     def recompute(stored: DataFrame, batch: DataFrame) -> DataFrame:
         # Should the job stop after this step, doing it again changes nothing.
         winners.merge(batch, keep_latest)
         named = filings(batch)
         current = winners.read(winners.partitions_of(batch)).join(named, list(FILING), "left_semi")
-        corrected = revisions.correct_records(revisions.revised_filings(records, named), current)
-        fresh = totals(corrected, revisions.revised_years(batch, years))
-        return stored.join(named, list(FILING), "left_anti").unionByName(fresh)
+        rows = revisions.revised_heading_rows(records, current, correlation, years)
+        unrevised = stored.join(named, list(FILING), "left_anti")
+        return unrevised.unionByName(totals(rows.where("corrected")))
 
     if not table.exists():
-        table.write(totals(records, years))
+        table.write(totals(heading_rows(records, correlation, years)))
     feed = revisions.of_known_sources(inputs.revision_stream(files_per_batch))
-    return LiveTable(table, feed.where(in_years(years)), recompute)
+    return LiveTable(table, feed.where(in_years(years)), revisions.latest_revisions, recompute)
