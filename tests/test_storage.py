@@ -1,5 +1,6 @@
 """Published tables, snapshot tables and scratch space."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from tests.samples import NAN
 from tradeloom import schemas
 from tradeloom.operators.extraction import select_slice
 from tradeloom.schemas import FILING, VALUE
-from tradeloom.session import TUNING, run_together, tuned
+from tradeloom.session import preferring, run_together
 from tradeloom.sources.outputs import Layout, Outputs, scratch_outputs
 from tradeloom.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 
@@ -72,6 +73,15 @@ def test_a_full_write_replaces_everything_whatever_the_session_prefers(spark, ou
     assert bag(table.read()) == bag(NEW_1991)
 
 
+def test_a_folder_that_something_else_filled_is_never_overwritten(spark, worked, tmp_path):
+    foreign = tmp_path / "countries" / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("not ours")
+    with pytest.raises(FileExistsError, match="no job here wrote"):
+        Outputs(spark, tmp_path).dimension("countries").write(worked.countries())
+    assert foreign.read_text() == "not ours"
+
+
 def test_a_dominant_folder_is_split_among_tasks(spark, outputs, setting):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     one_key = [F.lit(value) for value in ROWS[0][:-1]]
@@ -157,13 +167,14 @@ def test_scratch_roots_get_the_default_layout_once_the_data_fills_it(spark, size
 
 
 def test_tuning_respects_the_session_and_leaves_it_unchanged(spark, setting):
-    chosen, *others = TUNING
-    setting(chosen, "7")
-    with tuned(spark):
-        assert spark.conf.get(chosen) == "7"
-        assert all(spark.conf.get(name) == TUNING[name] for name in others)
-    assert spark.conf.get(chosen) == "7"
-    assert all(spark.conf.get(name, None) is None for name in others)
+    wishes = {"spark.sql.pivotMaxValues": "1", "spark.sql.limit.scaleUpFactor": "2"}
+    setting("spark.sql.pivotMaxValues", "7")
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(preferring(spark, wishes))
+        second.enter_context(preferring(spark, wishes))
+        first.close()
+        assert [spark.conf.get(name, None) for name in wishes] == ["7", "2"]
+    assert [spark.conf.get(name, None) for name in wishes] == ["7", None]
 
 
 def test_concurrent_jobs_all_finish_before_a_failure_is_raised(spark):

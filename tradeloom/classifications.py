@@ -35,7 +35,7 @@ HS92 = Classification("hs92", 6, 1988)
 SITC2 = Classification("sitc2", 5, 1976, (("sitc2", "hs92"),))
 SITC1 = Classification("sitc1", 5, 1962, (("sitc1", "sitc2"), ("sitc2", "hs92")))
 
-# Newest first, which is also the order of preference when sources report equal values.
+# Newest first. When sources report equal values, the first of them counts as the supplier.
 CLASSIFICATIONS = (HS92, SITC2, SITC1)
 SOURCES = tuple(each.name for each in CLASSIFICATIONS)
 CONVERTED_SOURCES = tuple(each.name for each in CLASSIFICATIONS if each.hops)

@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master)
     try:
         _run(options, Inputs(spark, options.input), Outputs(spark, options.output, options.layout))
-    except (SchemaError, FileNotFoundError) as problem:
+    except (SchemaError, FileNotFoundError, FileExistsError) as problem:
         print(f"tradeloom: {problem}", file=sys.stderr)
         return 1
     return 0

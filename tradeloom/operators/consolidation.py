@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tradeloom.classifications import HEADING_DIGITS, SERIES_YEARS, SOURCES
 from tradeloom.functions.codes import chapter_of
 from tradeloom.functions.values import known, total
-from tradeloom.operators.conversion import cut_codes, recode
-from tradeloom.operators.extraction import Records, extract, stack, union_all
+from tradeloom.operators.conversion import cut_codes, recode_all
+from tradeloom.operators.extraction import Records, stack, union_all
 from tradeloom.schemas import CODE, FLOW_CELL, TRADE_COLUMNS, VALUE
 
 SOURCE_COLUMNS = {source: f"{source}_usd" for source in SOURCES}
@@ -23,11 +23,7 @@ def heading_rows(
     records: Records, correlation: DataFrame, years: Collection[int] = SERIES_YEARS
 ) -> DataFrame:
     """The detail rows of all sources under their HS92 headings, stacked and not yet summed."""
-    recoded = {
-        source: recode(extract(raw, source, years), correlation, source)
-        for source, raw in records.items()
-    }
-    return cut_codes(stack(recoded))
+    return cut_codes(stack(recode_all(records, correlation, years)))
 
 
 def consolidate(*staged: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ No join here forces a broadcast. Spark broadcasts a concordance whose size is un
 as any real one is, and otherwise shuffles and splits the hot codes.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,13 @@ from tradeloom.classifications import (
     CATCH_ALL,
     DETAIL_DIGITS,
     HEADING_DIGITS,
+    SERIES_YEARS,
     SITC1,
     classification,
 )
 from tradeloom.functions.codes import code_prefix, required
 from tradeloom.functions.values import total
-from tradeloom.operators.extraction import stack
+from tradeloom.operators.extraction import Records, extract, stack
 from tradeloom.schemas import CODE, FLOW_CELL, VALUE
 
 
@@ -81,6 +84,16 @@ def recode(
     return traced.withColumns(recoded).drop("hs92_code", "via_null_key")
 
 
+def recode_all(
+    records: Records, correlation: DataFrame, years: Collection[int] = SERIES_YEARS
+) -> dict[str, DataFrame]:
+    """Extract each source's detail rows and give them their HS92 codes."""
+    return {
+        source: recode(extract(raw, source, years), correlation, source)
+        for source, raw in records.items()
+    }
+
+
 def convert(
     detail: DataFrame,
     correlation: DataFrame,

@@ -16,6 +16,7 @@ from tradeloom.functions.codes import in_years
 from tradeloom.functions.values import total
 from tradeloom.operators.consolidation import heading_rows, largest_source_sum
 from tradeloom.operators.extraction import Records, stack
+from tradeloom.operators.totals import filings
 from tradeloom.schemas import FILING, FLOW_CELL, RECORD, REVISION_HISTORY, TRADE_COLUMNS, VALUE
 from tradeloom.sources.scratch import materialize
 
@@ -75,14 +76,14 @@ def revised_heading_rows(
 
     No cell of another filing can change, and only the revised years are read.
     """
-    named = winners.select(*FILING).distinct()
+    named = filings(winners)
     versions = {
         source: _both_versions(
             raw.join(named, list(FILING), "left_semi"), winners.where(F.col("source") == source)
         )
         for source, raw in records.items()
     }
-    return heading_rows(versions, correlation, revised_years(winners, years))
+    return heading_rows(versions, correlation, revised_years(named, years))
 
 
 def _both_versions(raw: DataFrame, winners: DataFrame) -> DataFrame:

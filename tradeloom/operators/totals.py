@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.values import total, turnover
 from tradeloom.operators.extraction import stack
 from tradeloom.schemas import CODE, FACT_KEYS, FILING, MEASURES
+from tradeloom.sources.scratch import materialize
 
 _CODE_COLUMNS = (CODE, "group_code", "community_code")
 
@@ -41,8 +42,12 @@ def label_headings(facts: DataFrame, *dimensions: DataFrame) -> DataFrame:
 
 
 def filings(facts: DataFrame) -> DataFrame:
-    """The years in which each reporter has any trade."""
-    return facts.select(*FILING).distinct()
+    """The years in which each reporter has any row.
+
+    The list is stored, so that Spark knows its size in time to broadcast it. Otherwise it would
+    already have shuffled the large table that the list is joined to.
+    """
+    return materialize(facts.select(*FILING).distinct())
 
 
 def stack_facts(facts: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from tradeloom.classifications import CONVERTED_SOURCES, SERIES_YEARS
 from tradeloom.operators.consolidation import consolidate
-from tradeloom.operators.conversion import recode, roll_up, sum_cells
-from tradeloom.operators.extraction import Records, extract
+from tradeloom.operators.conversion import recode_all, roll_up, sum_cells
+from tradeloom.operators.extraction import Records
 from tradeloom.session import run_together
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.outputs import Outputs
@@ -75,16 +75,25 @@ def stage_sources(
     years: Collection[int] = SERIES_YEARS,
     keep_other_years: bool = False,
 ) -> None:
-    """Store the six-digit HS92 rows and four-digit sums of the given sources, leaving others alone.
+    """Store the six-digit HS92 rows and four-digit sums of some sources, leaving others alone.
 
-    Converted rows are summed per new code. Native rows need no `correlation` and are stored as
-    they were reported.
+    The native source needs no `correlation`.
     """
     replaced = years if keep_other_years else None
+    detail = recode_all(records, correlation, years)
+    sums = [
+        partial(outputs.staged(source).write, roll_up(rows), replaced)
+        for source, rows in detail.items()
+    ]
+    run_together(outputs.spark, [partial(write_six_digit, detail, outputs, replaced), *sums])
+
+
+def write_six_digit(
+    detail: Records, outputs: Outputs, years: Collection[int] | None = None
+) -> None:
+    """Store recoded detail: native rows as they were reported, converted ones summed per code."""
     writes = []
-    for source, raw in records.items():
-        detail = recode(extract(raw, source, years), correlation, source)
-        six_digit = sum_cells(detail) if source in CONVERTED_SOURCES else detail
-        writes.append(partial(outputs.six_digit_trade().part(source).write, six_digit, replaced))
-        writes.append(partial(outputs.staged(source).write, roll_up(detail), replaced))
+    for source, rows in detail.items():
+        stored = sum_cells(rows) if source in CONVERTED_SOURCES else rows
+        writes.append(partial(outputs.six_digit_trade().part(source).write, stored, years))
     run_together(outputs.spark, writes)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.classifications import HS92, SITC1, SITC2
 from tradeloom.operators import consolidation, conversion
 from tradeloom.operators.extraction import extract, extract_all, stack
-from tradeloom.plans.harmonisation import harmonise, stage_sources
+from tradeloom.plans.harmonisation import harmonise, stage_sources, write_six_digit
 from tradeloom.queries import derived
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.outputs import scratch_outputs
@@ -79,10 +79,7 @@ EXTRACT_SOURCE_SQL = f"{WITH_HARMONISATION_SQL} SELECT * FROM detail"
 def rollup_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's own four-digit HS92 sums, before the largest is chosen."""
     inputs = Inputs(spark, folder)
-    recoded = {
-        source: conversion.recode(extract(raw, source), inputs.correlation(), source)
-        for source, raw in inputs.records().items()
-    }
+    recoded = conversion.recode_all(inputs.records(), inputs.correlation())
     return stack({source: conversion.roll_up(rows) for source, rows in recoded.items()})
 
 
@@ -104,7 +101,7 @@ def six_digit_trade(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the six-digit HS92 rows of all sources side by side, unconsolidated."""
     inputs = Inputs(spark, folder)
     outputs = scratch_outputs(inputs)
-    stage_sources(inputs.records(), inputs.correlation(), outputs)
+    write_six_digit(conversion.recode_all(inputs.records(), inputs.correlation()), outputs)
     return outputs.six_digit_trade().read()
 
 

@@ -1,26 +1,19 @@
 """Starting a Spark session, tuning it for a while, and sharing it between independent jobs."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
-# Settings that suit tables of many folders and long-lived streams. None of them changes a result.
-TUNING = {
-    # Sixty year folders are listed faster in place than by launching a job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
-    # Writing costs per folder as well as per byte, so small shuffles stay spread out.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    # The streams remember every revision id, which belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# How many `preferring` blocks, in any thread, rely on each setting of each session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = Lock()
 
 
 def build_session(
@@ -35,16 +28,24 @@ def build_session(
 
 
 @contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
-    """Apply `TUNING` within a block, where the session has made no choice of its own."""
-    unset = [name for name in TUNING if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, TUNING[name])
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within a block, except where the session has made a choice of its own."""
+    with _holders_lock:
+        held = [
+            name for name in settings if _holders[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in held:
+            _holders[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
@@ -52,6 +53,6 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> l
 
     All of them are waited for. Then their results are returned, or the first failure is raised.
     """
-    with tuned(spark), ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

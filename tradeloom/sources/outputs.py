@@ -97,7 +97,7 @@ class Outputs:
         return Journal(self.root / "_finished_years")
 
     def _table(self, name: str, schema: StructType, *folders: str) -> Table:
-        return Table(self.root / name, schema, self.layout.folders(folders))
+        return Table(self.root, name, schema, self.layout.folders(folders))
 
 
 def scratch_outputs(inputs: Inputs, if_small: Layout = Layout.BY_YEAR) -> Outputs:

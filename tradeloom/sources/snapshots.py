@@ -6,11 +6,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tradeloom.session import tuned
+from tradeloom.sources.folders import read_folders, write_folders
 from tradeloom.sources.journal import Journal
 from tradeloom.sources.locations import Location, folder_values
 from tradeloom.sources.reading import empty_frame
-from tradeloom.sources.tables import restore_columns, write_folders
 
 # The values of a table's folder columns, as text.
 Partition = tuple[str, ...]
@@ -39,17 +38,12 @@ class SnapshotTable:
 
     def read(self, partitions: set[Partition] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""
-        spark = self.location.spark
-        paths = [
-            (self.location / path).path
-            for path in self._current()
-            if partitions is None or self._partition(path) in partitions
-        ]
+        paths = self._current()
+        if partitions is not None:
+            paths = [path for path in paths if self._partition(path) in partitions]
         if not paths:
-            return empty_frame(spark, self.schema)
-        reader = spark.read.schema(self.schema).option("basePath", self.location.path)
-        with tuned(spark):
-            return restore_columns(reader.parquet(*paths), self.schema, self.folders)
+            return empty_frame(self.location.spark, self.schema)
+        return read_folders(self.location, self.schema, self.folders, only=paths)
 
     def write(self, frame: DataFrame) -> None:
         """Replace all rows."""

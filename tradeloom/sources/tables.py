@@ -6,83 +6,68 @@ import posixpath
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from tradeloom.functions.codes import in_years
-from tradeloom.session import run_together, tuned
+from tradeloom.session import run_together
+from tradeloom.sources.folders import read_folders, restore_columns, write_folders
 from tradeloom.sources.locations import Location, folder_values
-from tradeloom.sources.reading import conform, empty_frame, read_checked
-
-
-def write_folders(
-    frame: DataFrame,
-    location: Location,
-    schema: StructType,
-    folders: tuple[str, ...],
-    overwrite: Literal["static", "dynamic"] | None = None,
-) -> None:
-    """Write few files per folder, sorted so that readers can skip row groups.
-
-    Rebalancing sends a folder's rows to one task but lets Spark split the folders that are too
-    large for one, so a dominant reporter or year does not hold up the write.
-    """
-    keys = [f.name for f in schema if f.name not in folders and f.dataType != DoubleType()]
-    rows = conform(frame, schema).hint("rebalance", *folders)
-    writer = rows.sortWithinPartitions(*folders, *keys).write.partitionBy(*folders)
-    if overwrite:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
-    with tuned(location.spark):
-        writer.parquet(location.path)
-
-
-def restore_columns(stored: DataFrame, schema: StructType, folders: tuple[str, ...]) -> DataFrame:
-    """Undo what folder names do to columns: they move to the end, and empty text turns null."""
-    text_folders = [name for name in folders if schema[name].dataType == StringType()]
-    return stored.select(*schema.names).fillna("", text_folders)
+from tradeloom.sources.reading import empty_frame, read_checked
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place, schema and folder columns. Folder columns hold no nulls."""
+    """A table's place under an output root, its schema and its folder columns."""
 
-    location: Location
+    root: Location
+    name: str
     schema: StructType
     folders: tuple[str, ...] = ()
 
+    @property
+    def location(self) -> Location:
+        return self.root / self.name
+
     def exists(self) -> bool:
         return self.location.exists()
 
     def part(self, value: str) -> Table:
         """The table inside one top-level folder; writing it leaves the other folders intact."""
-        name, *below = self.folders
-        schema = StructType([field for field in self.schema if field.name != name])
-        return Table(self.location / f"{name}={value}", schema, tuple(below))
+        column, *below = self.folders
+        schema = StructType([field for field in self.schema if field.name != column])
+        return Table(self.root, f"{self.name}/{column}={value}", schema, tuple(below))
 
     def read(self, years: Collection[int] | None = None, check: bool = False) -> DataFrame:
         """Read all rows, or the folders of some years.
 
         Ask for the schema `check` if the table may have been written by something else.
         """
-        spark = self.location.spark
-        with tuned(spark):
-            if check:
-                stored = read_checked(self.location, self.schema)
-            else:
-                stored = spark.read.schema(self.schema).parquet(self.location.path)
-        rows = restore_columns(stored, self.schema, self.folders)
+        if check:
+            stored = read_checked(self.location, self.schema)
+            rows = restore_columns(stored, self.schema, self.folders)
+        else:
+            rows = read_folders(self.location, self.schema, self.folders)
         return rows if years is None else rows.where(in_years(years))
 
     def write(self, frame: DataFrame, years: Collection[int] | None = None) -> Table:
         """Replace the whole table or, given `years`, those years and no other file."""
+        self._claim()
         if years is None:
             write_folders(frame, self.location, self.schema, self.folders, overwrite="static")
         elif years:
             self._write_years(frame.where(in_years(years)), years)
         return self
 
+    def _claim(self) -> None:
+        """Note in the root that the table is ours; refuse a folder that something else filled."""
+        note = self.root / "_tables" / self.name
+        if not note.exists():
+            if self.location.is_file() or self.location.glob("*"):
+                raise FileExistsError(f"{self.location.path} holds files that no job here wrote")
+            note.create_text("")
+
     def _write_years(self, frame: DataFrame, years: Collection[int]) -> None:
         folders = self._stored_folders()
         if "year" not in folders:
@@ -93,16 +78,17 @@ class Table:
 
         earlier = set(self.location.glob(data_files))
         write_folders(frame, self.location, self.schema, folders, overwrite="dynamic")
+        if not earlier:
+            return
 
         # Spark rewrites only the folders that receive rows. Those of a reporter or flow that has
         # vanished from a year still hold their earlier files, and now get their empty contents.
-        untouched = earlier and earlier.intersection(self.location.glob(data_files))
-        spark = self.location.spark
+        untouched = earlier.intersection(self.location.glob(data_files))
+        vanished = {(self.location / posixpath.dirname(path)).path for path in untouched}
+        spark = self.root.spark
         nothing = empty_frame(spark, self.schema).drop(*folders)
-        vanished = {self.location / posixpath.dirname(path) for path in untouched}
-        run_together(
-            spark, [partial(nothing.write.parquet, each.path, "overwrite") for each in vanished]
-        )
+        writes = [partial(nothing.write.parquet, path, "overwrite") for path in vanished]
+        run_together(spark, writes)
 
     def _stored_folders(self) -> tuple[str, ...]:
         """The layout in use: a table with folders of mixed depth could not be read."""

@@ -6,9 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeloom.session import tuned
+from tradeloom.session import preferring
 from tradeloom.sources.snapshots import SnapshotTable
 
+# Some streams remember every revision id, which is more than belongs on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -27,7 +35,7 @@ class LiveTable:
         """Look for new files at an interval such as "5 minutes", or only until none are left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.foreachBatch(self._apply).trigger(**trigger)
-        with tuned(self.stream.sparkSession):
+        with preferring(self.stream.sparkSession, _STATE_ON_DISK):
             return writer.start(checkpointLocation=(self.table.location / "_stream").path)
 
     def catch_up(self) -> DataFrame:
