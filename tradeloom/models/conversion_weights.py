@@ -7,6 +7,7 @@ than the conversion table, and falls apart into groups of codes that compete for
 """
 
 from collections.abc import Collection
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -99,15 +100,15 @@ def _multiply(observations: pd.DataFrame) -> pd.DataFrame:
     """Multiply each heading's matrix of cases by codes with itself and with its targets."""
     case = observations.groupby(_CASE, sort=False).ngroup().to_numpy()
     sitc2, value, target = (observations[name].to_numpy() for name in ("sitc2", "value", "target"))
-    rows = []
+    entries = []
     for heading, own in observations.groupby("heading").indices.items():
         (row, cases), (column, codes) = pd.factorize(case[own]), pd.factorize(sitc2[own])
         matrix = np.zeros((len(cases), len(codes) + 1))
         matrix[row, column], matrix[row, -1] = value[own], target[own]
         products = matrix[:, :-1].T @ matrix
-        others = [*codes, None]
-        rows += [(heading, codes[i], others[j], products[i, j]) for i, j in np.argwhere(products)]
-    return pd.DataFrame(rows, columns=["heading", "sitc2", "other", "product"])
+        i, j = np.nonzero(products)
+        entries += zip(repeat(heading), codes[i], np.append(codes, None)[j], products[i, j])
+    return pd.DataFrame(entries, columns=["heading", "sitc2", "other", "product"])
 
 
 def _solve(problem: pd.DataFrame) -> pd.DataFrame:

@@ -49,16 +49,12 @@ def overlaps(
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("blocks", "other")
         # Tiles emit far more than they read, so Spark must not merge partitions by input size.
-        .repartition(_shuffle_partitions(entries), "year", "low", "high")
+        .repartition(entries.sparkSession.sparkContext.defaultParallelism, "year", "low", "high")
         .groupBy("year", "low", "high")
         .applyInPandas(_compare_blocks, _PAIRS)
     )
 
 
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _compare_blocks(key: tuple[int, int, int], tile: pd.DataFrame) -> pd.DataFrame:
     year, low, high = key
     number, items = pd.factorize(tile["item"].to_numpy(), sort=True)

@@ -23,9 +23,9 @@ def stack(frames: Mapping[str, DataFrame], label: str = "source") -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
-def has_partner() -> Column:
+def has_partner(world: str = WORLD) -> Column:
     """Filter that drops world totals, which would double the trade, and null partners."""
-    return F.col("partner_iso") != WORLD
+    return F.col("partner_iso") != world
 
 
 def is_detail(source: str) -> Column:
@@ -39,9 +39,11 @@ def in_source_years(source: str, years: Collection[int] = SERIES_YEARS) -> Colum
     return in_years([year for year in years if year >= first_year])
 
 
-def extract(raw: DataFrame, source: str, years: Collection[int] = SERIES_YEARS) -> DataFrame:
+def extract(
+    raw: DataFrame, source: str, years: Collection[int] = SERIES_YEARS, world: str = WORLD
+) -> DataFrame:
     """A source's bilateral detail rows for the given years, unchanged."""
-    return raw.where(in_source_years(source, years) & is_detail(source) & has_partner())
+    return raw.where(in_source_years(source, years) & is_detail(source) & has_partner(world))
 
 
 def extract_all(records: Records, years: Collection[int] = SERIES_YEARS) -> DataFrame:

@@ -1,47 +1,44 @@
 """Subtracting goods in transit: re-exports from exports, re-imports from imports.
 
 The flows of a cell meet in one conditional aggregate, which takes one shuffle where joining them
-would take four, and which matches null codes without special care.
+would take four, and which matches null codes without special care. Given `heading_rows` and
+`largest_source_sum` as its `flow_value`, an operator consolidates the sources in that same shuffle.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.classifications import FLOWS, REFLOWS
 from tradeloom.functions.values import net_value, total, turnover
-from tradeloom.operators.consolidation import largest_source_sum
 from tradeloom.schemas import CELL, EXPORTS, IMPORTS, VALUE
 
 DIRECTIONS = {"export": EXPORTS, "import": IMPORTS}
 
+# An aggregate giving the value of the rows of a cell that meet a condition.
+FlowValue = Callable[[Column], Column]
 
-def net_trade(trade: DataFrame) -> DataFrame:
+
+def _plain_sum(where: Column) -> Column:
+    return total(VALUE, where)
+
+
+def net_trade(trade: DataFrame, flow_value: FlowValue = _plain_sum) -> DataFrame:
     """Net exports beside net imports per cell, from trade rows of one level.
 
     Both are the reporter's own figures. A side without a gross flow is 0 whatever its re-flow,
     and cells with nothing left on either side are dropped.
     """
-    return _net_sides(trade, partial(total, VALUE))
-
-
-def consolidated_net_trade(rows: DataFrame) -> DataFrame:
-    """`net_trade` of the consolidated table, from `heading_rows` in a single shuffle."""
-    return _net_sides(rows, largest_source_sum)
-
-
-def _net_sides(rows: DataFrame, flow_value: Callable[[Column], Column]) -> DataFrame:
     flows = [flow_value(F.col("trade_flow") == flow).alias(flow) for flow in FLOWS]
     sides = [
         F.coalesce(net_value(gross, REFLOWS[gross]), F.lit(0)).alias(measure)
         for gross, measure in DIRECTIONS.items()
     ]
-    return rows.groupBy(*CELL).agg(*flows).select(*CELL, *sides).where(turnover() > 0)
+    return trade.groupBy(*CELL).agg(*flows).select(*CELL, *sides).where(turnover() > 0)
 
 
-def net_flows(trade: DataFrame) -> DataFrame:
+def net_flows(trade: DataFrame, flow_value: FlowValue = _plain_sum) -> DataFrame:
     """Each gross flow beside its re-flow and net value, with the `outcome` of netting.
 
     An outcome is `orphan` (a re-flow without a gross flow), `floored` (the difference is
@@ -53,7 +50,7 @@ def net_flows(trade: DataFrame) -> DataFrame:
     paired = (
         trade.where(flow.isin(*FLOWS))
         .groupBy(direction.alias("direction"), *CELL)
-        .agg(total(VALUE, is_gross).alias("gross_usd"), total(VALUE, ~is_gross).alias("reflow_usd"))
+        .agg(flow_value(is_gross).alias("gross_usd"), flow_value(~is_gross).alias("reflow_usd"))
     )
     gross, reflow = F.col("gross_usd"), F.col("reflow_usd")
     outcome = (
@@ -65,7 +62,8 @@ def net_flows(trade: DataFrame) -> DataFrame:
     return paired.withColumns({"net_usd": net_value(gross, reflow), "outcome": outcome})
 
 
-def net_direction(trade: DataFrame, direction: str) -> DataFrame:
+def net_side(trade: DataFrame, direction: str, flow_value: FlowValue = _plain_sum) -> DataFrame:
     """Net exports or net imports alone, for every cell that has the gross flow, zeros included."""
-    netted = net_flows(trade.where(F.col("trade_flow").isin(direction, REFLOWS[direction])))
-    return netted.where(F.col("gross_usd").isNotNull()).select(*CELL, F.col("net_usd").alias(VALUE))
+    side = trade.where(F.col("trade_flow").isin(direction, REFLOWS[direction]))
+    netted = net_flows(side, flow_value).where(F.col("gross_usd").isNotNull())
+    return netted.select(*CELL, F.col("net_usd").alias(VALUE))

@@ -133,9 +133,25 @@ def revision_history(revisions: DataFrame, slices: int | None = None) -> DataFra
     # Slice borders come from a sample, so they are fixed by writing them down.
     sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
 
+    within_slice = Window.partitionBy(*RECORD, "slice").orderBy(*_ORDER)
+    version = F.row_number().over(within_slice) + F.coalesce("earlier", F.lit(0))
+    periods = {
+        "version": version.cast("int"),
+        "valid_from": F.col("revised_at"),
+        "valid_to": F.coalesce(F.lead("revised_at").over(within_slice), "next_start"),
+    }
+    stitched = _join_on(sliced, materialize(_slice_borders(sliced)), (*RECORD, "slice"), "left")
+    return stitched.withColumns(periods).select(*REVISION_HISTORY.names)
+
+
+def _slice_borders(sliced: DataFrame) -> DataFrame:
+    """Per slice of a record that may cross a border: its `earlier` versions and `next_start`."""
+    # A record that runs on into a slice is that slice's first.
+    firsts = sliced.groupBy("slice").agg(F.min(F.struct(*RECORD)).alias("first")).select("first.*")
     along_slices = Window.partitionBy(*RECORD).orderBy("slice")
-    borders = (
-        sliced.groupBy(*RECORD, "slice")
+    return (
+        _join_on(sliced, materialize(firsts), RECORD, "left_semi")
+        .groupBy(*RECORD, "slice")
         .agg(F.count("*").alias("versions"), F.min("revised_at").alias("start"))
         .select(
             *RECORD,
@@ -143,19 +159,8 @@ def revision_history(revisions: DataFrame, slices: int | None = None) -> DataFra
             (F.sum("versions").over(along_slices) - F.col("versions")).alias("earlier"),
             F.lead("start").over(along_slices).alias("next_start"),
         )
-        .where((F.col("earlier") > 0) | F.col("next_start").isNotNull())
     )
 
-    within_slice = Window.partitionBy(*RECORD, "slice").orderBy(*_ORDER)
-    version = F.row_number().over(within_slice) + F.coalesce("earlier", F.lit(0))
-    periods = {
-        "version": version.cast("int"),
-        "valid_from": F.col("revised_at"),
-        "valid_to": F.coalesce(F.lead("revised_at").over(within_slice), "next_start"),
-    }
-    stitched = _join_on(sliced, materialize(borders), (*RECORD, "slice"), "left")
-    return stitched.withColumns(periods).select(*REVISION_HISTORY.names)
-
 
 def valid_at(history: DataFrame, moment: datetime) -> DataFrame:
     """The winning revisions as they stood at a moment, to reproduce the release of that time."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tradeloom.operators import consolidation, dimensions
-from tradeloom.operators.netting import consolidated_net_trade
+from tradeloom.operators.netting import net_trade
 from tradeloom.operators.totals import fact_totals, lookup_totals
 from tradeloom.sources.inputs import Inputs
 
@@ -21,7 +21,7 @@ def consolidated(inputs: Inputs) -> DataFrame:
 def fact(inputs: Inputs, name: str) -> DataFrame:
     """One of the seven fact tables."""
     if name == "yrpc":
-        return consolidated_net_trade(heading_rows(inputs))
+        return net_trade(heading_rows(inputs), consolidation.largest_source_sum)
     if name == "yr_groups":
         dimension = dimensions.commodities(inputs.product_codes())
     elif name == "yr_communities":

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.classifications import HS92
 from tradeloom.functions import values
 from tradeloom.operators import dimensions, netting
+from tradeloom.operators.consolidation import largest_source_sum
 from tradeloom.operators.extraction import extract
 from tradeloom.operators.totals import label_headings, stack_facts
 from tradeloom.plans.rebuild import inventory, rebuild
@@ -30,7 +31,7 @@ from tradeloom.sources.outputs import scratch_outputs
 
 def net_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Each gross flow beside its re-flow and net value, with the cells that publication drops."""
-    return netting.net_flows(derived.consolidated(Inputs(spark, folder)))
+    return netting.net_flows(derived.heading_rows(Inputs(spark, folder)), largest_source_sum)
 
 
 # The steps of netting as common table expressions, to follow one that is called `consolidated`.
@@ -82,7 +83,8 @@ FROM netted
 
 def net_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Exports minus re-exports, floored at 0, for every cell that has exports."""
-    return netting.net_direction(derived.consolidated(Inputs(spark, folder)), "export")
+    rows = derived.heading_rows(Inputs(spark, folder))
+    return netting.net_side(rows, "export", largest_source_sum)
 
 
 NET_EXPORTS_SQL = f"""
@@ -94,7 +96,8 @@ FROM netted WHERE direction = 'export' AND gross_usd IS NOT NULL
 
 def net_imports(spark: SparkSession, folder: str) -> DataFrame:
     """Imports minus re-imports, floored at 0, for every cell that has imports."""
-    return netting.net_direction(derived.consolidated(Inputs(spark, folder)), "import")
+    rows = derived.heading_rows(Inputs(spark, folder))
+    return netting.net_side(rows, "import", largest_source_sum)
 
 
 NET_IMPORTS_SQL = f"""

@@ -9,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tradeloom.session import preferring
 from tradeloom.sources.snapshots import SnapshotTable
 
-# Some streams remember every revision id, which is more than belongs on the heap.
-_STATE_ON_DISK = {
+_STREAM_SETTINGS = {
+    # A small batch is cached in few partitions, whatever the session's number for shuffles.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Some streams remember every revision id, which is more than belongs on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,7 +37,7 @@ class LiveTable:
         """Look for new files at an interval such as "5 minutes", or only until none are left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.foreachBatch(self._apply).trigger(**trigger)
-        with preferring(self.stream.sparkSession, _STATE_ON_DISK):
+        with preferring(self.stream.sparkSession, _STREAM_SETTINGS):
             return writer.start(checkpointLocation=(self.table.location / "_stream").path)
 
     def catch_up(self) -> DataFrame:

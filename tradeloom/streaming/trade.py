@@ -9,8 +9,13 @@ from tradeloom import schemas
 from tradeloom.classifications import SERIES_YEARS
 from tradeloom.functions.codes import in_years
 from tradeloom.operators import revisions
-from tradeloom.operators.consolidation import add_source_sums, heading_rows, source_sums
-from tradeloom.operators.netting import consolidated_net_trade
+from tradeloom.operators.consolidation import (
+    add_source_sums,
+    heading_rows,
+    largest_source_sum,
+    source_sums,
+)
+from tradeloom.operators.netting import net_trade
 from tradeloom.operators.totals import fact_totals, filings
 from tradeloom.schemas import FILING, FLOW_CELL
 from tradeloom.sources.inputs import Inputs
@@ -56,7 +61,7 @@ def revised_totals(
     winners = outputs.snapshots("live/revised_totals/winners", schemas.LATEST_REVISIONS, *FILING)
 
     def totals(rows: DataFrame) -> DataFrame:
-        return fact_totals(consolidated_net_trade(rows), "yr")
+        return fact_totals(net_trade(rows, largest_source_sum), "yr")
 
     def recompute(stored: DataFrame, batch: DataFrame) -> DataFrame:
         # Should the job stop after this step, doing it again changes nothing.
