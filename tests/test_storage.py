@@ -13,6 +13,7 @@ from tradeloom import schemas
 from tradeloom.operators.extraction import select_slice
 from tradeloom.schemas import FILING, VALUE
 from tradeloom.session import preferring, run_together
+from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.outputs import Layout, Outputs, scratch_outputs
 from tradeloom.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 
@@ -45,10 +46,20 @@ def test_replacing_a_year_leaves_nothing_stale_and_other_files_alone(spark, tmp_
 
     table.write(trade(spark, [*NEW_1991, ROWS[0]]), years=[1991])
 
-    assert bag(table.read()) == bag(table.read(check=True)) == bag(WITH_NEW_1991)
+    assert bag(table.check().read()) == bag(WITH_NEW_1991)
+    assert bag(table.read([1800, 1991])) == bag(NEW_1991)
+    assert bag(table.read([1800])) == bag(table.read([])) == {}
     assert others <= data_files(tmp_path).items()
 
 
+def test_a_root_may_look_like_a_pattern(spark, tmp_path):
+    root = tmp_path / "release [1] {a,b}"
+    table = Outputs(spark, root, Layout.BY_FLOW).raw("hs92").write(trade(spark, ROWS))
+    table.write(trade(spark, NEW_1991), [1991])
+    assert bag(table.read([1991])) == bag(NEW_1991)
+    assert bag(table.read()) == bag(Inputs(spark, root).raw("hs92")) == bag(WITH_NEW_1991)
+
+
 def test_a_year_can_become_empty(spark, outputs):
     table = outputs.raw("hs92").write(trade(spark, ROWS)).write(trade(spark, []), [1991, 1992])
     assert bag(table.read()) == bag(ROWS[:2])

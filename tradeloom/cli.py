@@ -91,12 +91,14 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", "harmonise and summarise, replacing all tables", years=True)
     command("harmonise", "write the six-digit, staged and consolidated tables", years=True)
     command("summarise", "write the fact and dimension tables from the consolidated one")
-    command("refresh", "rebuild the stored years that revisions name", years=True)
     command("merge-revisions", "keep a corrected copy of the raw tables")
 
     resume = command("resume", "harmonise the years that no earlier run finished", years=True)
     resume.add_argument("--years-per-step", type=int, default=harmonisation.YEARS_PER_STEP)
 
+    refresh = command("refresh", "rebuild the stored years that revisions name")
+    refresh.add_argument("--years", type=_years, help="FIRST-LAST (default: the finished years)")
+
     append = command("append-year", "add or replace one year of the stored tables")
     append.add_argument("year", type=int)
 

@@ -4,11 +4,14 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradeloom.classifications import CONVERTED_SOURCES, SERIES_YEARS
+from tradeloom.functions.values import total
 from tradeloom.operators.consolidation import consolidate
 from tradeloom.operators.conversion import recode_all, roll_up, sum_cells
 from tradeloom.operators.extraction import Records
+from tradeloom.schemas import VALUE
 from tradeloom.session import run_together
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.outputs import Outputs
@@ -19,10 +22,10 @@ YEARS_PER_STEP = 10
 def harmonise(inputs: Inputs, outputs: Outputs, years: Collection[int] = SERIES_YEARS) -> None:
     """Write the six-digit, staged and consolidated tables, replacing whatever they held."""
     records, correlation = inputs.records(), inputs.correlation()
-    journal = outputs.finished_years()
-    journal.record({})
+    finished = outputs.finished_years()
+    finished.clear()
     write_series(records, correlation, outputs, years)
-    journal.record({str(year): 1 for year in years})
+    finished.add(years)
 
 
 def resume(
@@ -39,19 +42,26 @@ def resume(
     if years_per_step < 1:
         raise ValueError("years_per_step must be at least 1")
     records, correlation = inputs.records(), inputs.correlation()
-    journal = outputs.finished_years()
-    run = max(journal.latest.values(), default=0) + 1
-    pending = [year for year in sorted(years) if str(year) not in journal.latest]
+    finished = outputs.finished_years()
+    pending = sorted(set(years).difference(finished.runs()))
     for start in range(0, len(pending), years_per_step):
         step = pending[start : start + years_per_step]
         write_series(records, correlation, outputs, step, keep_other_years=True)
-        journal.record(journal.latest | {str(year): run for year in step})
+        finished.add(step)
     return pending
 
 
-def finished_years(outputs: Outputs) -> dict[int, int]:
-    """Each completely stored year, with the number of the run that finished it."""
-    return {int(year): run for year, run in outputs.finished_years().latest.items()}
+def progress(outputs: Outputs) -> DataFrame:
+    """Stored rows and dollars per year and flow, and the run, if any, that finished the year."""
+    runs = outputs.finished_years().runs()
+    run_of_year = F.map_from_arrays(F.lit([*runs]), F.lit([*runs.values()])).cast("map<int,int>")
+    return (
+        outputs.consolidated_trade()
+        .read()
+        .groupBy("year", "trade_flow")
+        .agg(F.count("*").alias("row_count"), total(VALUE).alias(VALUE))
+        .withColumn("finished_by_run", run_of_year[F.col("year")])
+    )
 
 
 def write_series(

@@ -24,7 +24,7 @@ def summarise(
     inputs: Inputs, outputs: Outputs, palette: Sequence[str] = dimensions.PALETTE
 ) -> None:
     """Publish all eleven tables from the consolidated table that is stored in the root."""
-    consolidated = outputs.consolidated_trade().read(check=True)
+    consolidated = outputs.consolidated_trade().check().read()
     publish_dimensions(inputs, outputs, palette=palette)
     publish_facts(consolidated, outputs)
 

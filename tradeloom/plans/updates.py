@@ -23,9 +23,14 @@ def append_year(inputs: Inputs, outputs: Outputs, year: int) -> None:
 
 
 def refresh_revised_years(
-    inputs: Inputs, outputs: Outputs, years: Collection[int] = SERIES_YEARS
+    inputs: Inputs, outputs: Outputs, years: Collection[int] | None = None
 ) -> list[int]:
-    """Rebuild, from corrected records, those of `years` that revisions name, and return them."""
+    """Rebuild, from corrected records, those of `years` that revisions name, and return them.
+
+    By default these are the years that the root records as finished, or else the whole series.
+    """
+    if years is None:
+        years = outputs.finished_years().runs() or SERIES_YEARS
     winners = materialize(revisions.latest_revisions(inputs.revisions()))
     revised = revisions.revised_years(winners, years)
     corrected = revisions.correct_records(inputs.records(), winners)
@@ -44,10 +49,13 @@ def update_years(
     series, has_facts = outputs.consolidated_trade(), outputs.fact("yrpc").exists()
     if not (series.exists() or has_facts):
         raise FileNotFoundError(f"{outputs.root.path} holds no tables to update")
+    if not years:
+        return
 
     consolidated = consolidate_records(records, correlation, years)
     if outputs.six_digit_trade().exists():
         write_series(records, correlation, outputs, years, keep_other_years=True)
+        outputs.finished_years().add(years)
     elif series.exists():
         series.write(consolidated, years)
     if has_facts:

@@ -42,13 +42,10 @@ def read_folders(
     location: Location, schema: StructType, folders: Sequence[str], only: Sequence[str] = ()
 ) -> DataFrame:
     """Read what `write_folders` wrote: all of it, or `only` some folders by relative path."""
-    paths = [(location / path).path for path in only] or [location.path]
+    paths = [(location / path).escaped for path in only] or [location.escaped]
     reader = location.spark.read.schema(schema).option("basePath", location.path)
     with preferring(location.spark, {} if "reporter_iso" in folders else _LIST_IN_PLACE):
-        return restore_columns(reader.parquet(*paths), schema, folders)
-
-
-def restore_columns(stored: DataFrame, schema: StructType, folders: Sequence[str]) -> DataFrame:
-    """Undo what folder names do to columns: they move to the end, and empty text turns null."""
+        stored = reader.parquet(*paths)
+    # Undo what folder names do to columns: they move to the end, and empty text turns null.
     text_folders = [name for name in folders if schema[name].dataType == StringType()]
     return stored.selectExpr(*schema.names).fillna("", text_folders)

@@ -1,6 +1,7 @@
 """A lasting note of how far a job has come."""
 
 import json
+from collections.abc import Iterable
 
 from tradeloom.sources.locations import Location
 
@@ -24,3 +25,23 @@ class Journal:
         (self.folder / f"{self.entry_count + 1:012d}.json").create_text(json.dumps(state))
         self.entry_count += 1
         self.latest = state
+
+
+class FinishedYears:
+    """The years that harmonisation has completely stored. An instance belongs to one run."""
+
+    def __init__(self, folder: Location):
+        self._journal = Journal(folder)
+        self._run = max(self.runs().values(), default=0) + 1
+
+    def runs(self) -> dict[int, int]:
+        """Each finished year, with the number of the run that finished it."""
+        return {int(year): run for year, run in self._journal.latest.items()}
+
+    def add(self, years: Iterable[int]) -> None:
+        self._journal.record(self._journal.latest | {str(year): self._run for year in years})
+
+    def clear(self) -> None:
+        """Forget all years, and count this run as the first."""
+        self._journal.record({})
+        self._run = 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
@@ -22,8 +23,13 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def escaped(self) -> str:
+        """The path as Spark's readers need it, since they take every path for a pattern."""
+        return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", self.path)
+
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return files, files.makeQualified(path)
 
@@ -41,7 +47,7 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match, relative to it and sorted."""
-        files, path = (self / pattern)._resolve()
+        files, path = (Location(self.spark, self.escaped) / pattern)._resolve()
         depth = pattern.count("/") + 1
         matches = (status.getPath().toString() for status in files.globStatus(path) or ())
         return sorted("/".join(match.split("/")[-depth:]) for match in matches)

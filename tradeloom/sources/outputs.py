@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tradeloom import schemas
 from tradeloom.schemas import FILING, FOLDER_COLUMNS
 from tradeloom.sources.inputs import Inputs
-from tradeloom.sources.journal import Journal
+from tradeloom.sources.journal import FinishedYears
 from tradeloom.sources.locations import Location
 from tradeloom.sources.scratch import scratch_path
 from tradeloom.sources.snapshots import SnapshotTable
@@ -92,9 +92,9 @@ class Outputs:
         """A table that is updated in place, such as the result of a stream."""
         return SnapshotTable(self.root / name, schema, self.layout.folders(folders))
 
-    def finished_years(self) -> Journal:
+    def finished_years(self) -> FinishedYears:
         """The record of which years the harmonisation job has completely stored."""
-        return Journal(self.root / "_finished_years")
+        return FinishedYears(self.root / "_finished_years")
 
     def _table(self, name: str, schema: StructType, *folders: str) -> Table:
         return Table(self.root, name, schema, self.layout.folders(folders))

@@ -44,8 +44,8 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
 
 def read_checked(location: Location, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read a file or a tree of `name=value` folders, failing now if it doesn't fit the schema."""
-    reader = location.spark.read.schema(_schema_to_read(location, schema, file_format))
-    return conform(reader.load(location.path, file_format, **FORMATS[file_format]), schema)
+    reader = location.spark.read.schema(schema_to_read(location, schema, file_format))
+    return conform(reader.load(location.escaped, file_format, **FORMATS[file_format]), schema)
 
 
 def read_stream(
@@ -55,30 +55,34 @@ def read_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Like `read_checked`, as a stream of the files that are there and of those that follow."""
-    reader = location.spark.readStream.schema(_schema_to_read(location, schema, file_format))
+    reader = location.spark.readStream.schema(schema_to_read(location, schema, file_format))
     # By default Spark ignores a file that arrives with a timestamp more than a week old.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = location.path
+    path = location.escaped
     if location.is_file():
         # A stream takes a folder or a pattern, so one file is named by a pattern only it matches.
         path = f"{path[:-1]}[{path[-1]}]"
     return conform(reader.load(path, file_format, **FORMATS[file_format]), schema)
 
 
-def _schema_to_read(location: Location, declared: StructType, file_format: str) -> StructType:
-    """Compare the declared schema with one stored file.
+def schema_to_read(
+    location: Location, declared: StructType, file_format: str = "parquet"
+) -> StructType:
+    """Compare the declared schema with one stored file, and give the schema to read it under.
 
     Spark would fill a missing column with nulls, which sums turn into plausible zeros.
     """
+    if not location.exists():
+        raise FileNotFoundError(f"there is no table at {location.path}")
     sample, folders = location, {}
     if not location.is_file():
         relative_path = location.first_data_file()
         if relative_path is None:
             return declared
         sample, folders = location / relative_path, folder_values(relative_path)
-    stored = location.spark.read.load(sample.path, file_format, **FORMATS[file_format]).schema
+    stored = location.spark.read.load(sample.escaped, file_format, **FORMATS[file_format]).schema
 
     missing = [name for name in declared.names if name not in (*stored.names, *folders)]
     if missing:

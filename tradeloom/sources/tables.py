@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from tradeloom.functions.codes import in_years
 from tradeloom.session import run_together
-from tradeloom.sources.folders import read_folders, restore_columns, write_folders
+from tradeloom.sources.folders import read_folders, write_folders
 from tradeloom.sources.locations import Location, folder_values
-from tradeloom.sources.reading import empty_frame, read_checked
+from tradeloom.sources.reading import empty_frame, schema_to_read
 
 
 @dataclass(frozen=True)
@@ -39,17 +39,20 @@ class Table:
         schema = StructType([field for field in self.schema if field.name != column])
         return Table(self.root, f"{self.name}/{column}={value}", schema, tuple(below))
 
-    def read(self, years: Collection[int] | None = None, check: bool = False) -> DataFrame:
-        """Read all rows, or the folders of some years.
-
-        Ask for the schema `check` if the table may have been written by something else.
-        """
-        if check:
-            stored = read_checked(self.location, self.schema)
-            rows = restore_columns(stored, self.schema, self.folders)
-        else:
-            rows = read_folders(self.location, self.schema, self.folders)
-        return rows if years is None else rows.where(in_years(years))
+    def read(self, years: Collection[int] | None = None) -> DataFrame:
+        """Read all rows, or those of some years without even listing the others' folders."""
+        if years is None:
+            return read_folders(self.location, self.schema, self.folders)
+        folders = self._stored_folders()
+        wanted = self.location.glob(_year_pattern(folders[: folders.index("year") + 1], years))
+        if not wanted:
+            return self.read().limit(0)
+        return read_folders(self.location, self.schema, folders, only=wanted)
+
+    def check(self) -> Table:
+        """Fail unless the stored table fits the schema, in case something else wrote it."""
+        schema_to_read(self.location, self.schema)
+        return self
 
     def write(self, frame: DataFrame, years: Collection[int] | None = None) -> Table:
         """Replace the whole table or, given `years`, those years and no other file."""
@@ -70,12 +73,7 @@ class Table:
 
     def _write_years(self, frame: DataFrame, years: Collection[int]) -> None:
         folders = self._stored_folders()
-        if "year" not in folders:
-            raise ValueError(f"{self.location.path} has no year folders to replace")
-        any_year = "{" + ",".join(map(str, years)) + "}"
-        levels = [f"{name}={any_year if name == 'year' else '*'}" for name in folders]
-        data_files = "/".join([*levels, "[^_.]*"])
-
+        data_files = f"{_year_pattern(folders, years)}/[^_.]*"
         earlier = set(self.location.glob(data_files))
         write_folders(frame, self.location, self.schema, folders, overwrite="dynamic")
         if not earlier:
@@ -91,6 +89,14 @@ class Table:
         run_together(spark, writes)
 
     def _stored_folders(self) -> tuple[str, ...]:
-        """The layout in use: a table with folders of mixed depth could not be read."""
+        """The layout in use, which work on single years must follow whatever was asked for."""
         sample = self.location.first_data_file()
-        return self.folders if sample is None else tuple(folder_values(sample))
+        folders = self.folders if sample is None else tuple(folder_values(sample))
+        if "year" not in folders:
+            raise ValueError(f"{self.location.path} has no year folders")
+        return folders
+
+
+def _year_pattern(folders: tuple[str, ...], years: Collection[int]) -> str:
+    any_year = "{" + ",".join(map(str, years)) + "}"
+    return "/".join(f"{name}={any_year if name == 'year' else '*'}" for name in folders)
