@@ -8,13 +8,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.networks.pieces import MAX_TASK_LINKS, split_by_size
+from tradeloom.networks.pieces import split_by_size
 from tradeloom.operators.extraction import union_all
 from tradeloom.schemas import EXPORTS
 from tradeloom.sources.scratch import materialize
 
+# Greedy merging is sequential, so a task gets fewer links than it could hold: all pairs of some
+# 450 countries, which take seconds.
+MAX_GREEDY_LINKS = 100_000
 
-def trade_blocs(yrp: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
+
+def trade_blocs(yrp: DataFrame, max_task_links: int = MAX_GREEDY_LINKS) -> DataFrame:
     """Each country's `bloc` per year, named by its smallest member, and the year's `modularity`.
 
     Two countries are linked by their exports to each other. A year of up to `max_task_links` is
@@ -98,7 +102,8 @@ def _merge_in_memory(links: pd.DataFrame) -> pd.DataFrame:
 def _merge_by_joins(links: DataFrame, seed: int) -> DataFrame | None:
     """Let blocs join the neighbour they gain most from; None once no merge gains anything.
 
-    A random half of the blocs stays put in each pass, so that merges cannot form chains.
+    Only the lighter half moves, which leaves the weighty decisions for later. Between two light
+    blocs a coin decides which may move, so that they don't just swap places.
     """
     views = _both_ways(links)
     strengths = materialize(views.groupBy("year", "node").agg(F.sum("weight").alias("strength")))
@@ -111,12 +116,17 @@ def _merge_by_joins(links: DataFrame, seed: int) -> DataFrame | None:
         .join(totals, "year")
         .where(gain > 0)
         .groupBy("year", "node")
-        .agg(F.max_by("other", F.struct(gain, "other")).alias("into"))
+        .agg(F.max(F.struct(gain, "other", "other_strength", "strength")).alias("best"))
+        .select("year", "node", "best.other", "best.other_strength", "best.strength")
     )
     if wishes.isEmpty():
         return None
-    stays = {name: F.xxhash64(F.lit(seed), name) < 0 for name in ("node", "into")}
-    return wishes.where(~stays["node"] & stays["into"])
+    medians = wishes.groupBy("year").agg(F.percentile_approx("strength", 0.5).alias("median"))
+    heads = {name: F.xxhash64(F.lit(seed), name) < 0 for name in ("node", "other")}
+    target_stays = (F.col("other_strength") > F.col("median")) | (heads["other"] & ~heads["node"])
+    moves = (F.col("strength") <= F.col("median")) & target_stays
+    movers = wishes.join(medians, "year").where(moves)
+    return materialize(movers.select("year", "node", F.col("other").alias("into")))
 
 
 def _describe(members: DataFrame, links: DataFrame) -> DataFrame:

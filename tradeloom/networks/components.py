@@ -55,9 +55,8 @@ def _contract(links: DataFrame, buckets: int, seed: int) -> tuple[DataFrame, Dat
         .groupBy("bucket")
         .applyInPandas(_bucket_stars, "node string, centre string, priority long")
     )
-    merge = stars.groupBy("node").agg(
-        F.min_by("centre", F.struct("priority", "centre")).alias("leader")
-    )
+    leader = F.min_by("centre", F.struct("priority", "centre")).alias("leader")
+    merge = materialize(stars.groupBy("node").agg(leader))
     remaining = (
         stars.join(merge.toDF("node", "a"), "node")
         .join(merge.toDF("centre", "b"), "centre")
