@@ -6,12 +6,15 @@ from tradeloom.cli import main
 from tradeloom.sources.outputs import Outputs
 
 
-def test_rebuild_lists_what_it_published(spark, worked_folder, tmp_path, capsys):
+def test_rebuild_and_append_list_what_they_published(spark, worked_folder, tmp_path, capsys):
     assert main(["rebuild", worked_folder, str(tmp_path), "--years", "1962-1989"]) == 0
     assert "|consolidated_trade    |2        |16.0" in capsys.readouterr().out
     assert (tmp_path / "yrpc/year=1970/reporter_iso=chl").is_dir()
     assert Outputs(spark, tmp_path).fact("yr").read().collect() == [(1970, "chl", 16, 0)]
 
+    assert main(["append-year", worked_folder, str(tmp_path), "1990"]) == 0
+    assert capsys.readouterr().out.count("112.0|") == 7
+
 
 def test_resume_names_the_years_it_finished(spark, worked_folder, tmp_path, capsys):
     for _ in range(2):
@@ -20,6 +23,11 @@ def test_resume_names_the_years_it_finished(spark, worked_folder, tmp_path, caps
     assert (tmp_path / "consolidated_trade/year=1990").is_dir()
 
 
+def test_a_stream_stops_once_it_has_caught_up(spark, untidy_folder, tmp_path):
+    assert main(["stream", untidy_folder, str(tmp_path), "revision-activity"]) == 0
+    assert list(tmp_path.glob("live/revision_activity/snapshot=*/year=2019"))
+
+
 def test_a_query_is_written_to_a_new_folder(spark, worked_folder, tmp_path):
     assert main(["query", worked_folder, f"{tmp_path}/result", "unmapped_trade"]) == 0
     assert spark.read.parquet(f"{tmp_path}/result").count() == 2

@@ -1,6 +1,7 @@
 """Every query that has a DuckDB statement beside it returns the same table."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,14 +20,25 @@ def _statement(name):
 STATED = [name for name in QUERIES if _statement(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_untidy_rows(spark, untidy_folder, name):
-    assert_same_table(QUERIES[name](spark, untidy_folder), run_sql(untidy_folder, _statement(name)))
+@pytest.fixture(scope="module")
+def pending(request, spark, untidy_folder):
+    """The selected queries, run a few at a time because each alone leaves most cores idle."""
+
+    def run(name):
+        return QUERIES[name](spark, untidy_folder).toArrow().to_pandas()
+
+    selected = [test for test in request.session.items if "pending" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_untidy_rows_give_every_query_something_to_return(untidy_folder, name):
-    assert len(run_sql(untidy_folder, _statement(name))) > 0
+def test_on_untidy_rows(pending, untidy_folder, name):
+    expected = run_sql(untidy_folder, _statement(name))
+    assert len(expected) > 0
+    assert_same_table(pending[name].result(), expected)
 
 
 @pytest.mark.parametrize(

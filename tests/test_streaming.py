@@ -11,7 +11,7 @@ from tests.helpers import assert_same_table, bag, run_sql, write_file, write_inp
 from tests.samples import WORKED_EXAMPLE, revision, untidy_tables
 from tradeloom.queries import streams
 from tradeloom.queries.harmonisation import CONSOLIDATED_TRADE_SQL
-from tradeloom.schemas import VALUE
+from tradeloom.schemas import FOLDER_COLUMNS, TRADE_COLUMNS, VALUE
 from tradeloom.sources.inputs import INPUT_SCHEMAS, Inputs
 from tradeloom.sources.journal import Journal
 from tradeloom.sources.outputs import Layout, Outputs
@@ -96,6 +96,16 @@ def test_a_late_negative_row_hands_a_cell_to_another_source(spark, tmp_path):
     assert site.catch_up().select(VALUE, "hs92_usd").collect() == [(70, 40)]
 
 
+def test_filings_can_arrive_in_folder_trees(spark, worked, worked_folder, tmp_path):
+    site = Site(spark, tmp_path, trade.consolidated_trade, RAW, WORKED_EXAMPLE)
+    for year in (1990, 1970):
+        for source, raw in worked.records().items():
+            filed = raw.where(f"year = {year}").write.partitionBy(*FOLDER_COLUMNS)
+            filed.parquet(f"{tmp_path}/in/trade_{source}", mode="append")
+        stored = site.catch_up()
+    assert_same_table(stored.select(*TRADE_COLUMNS), run_sql(worked_folder, CONSOLIDATED_TRADE_SQL))
+
+
 def test_a_reporter_that_withdraws_everything_loses_its_row_for_good(spark, tmp_path):
     site = Site(spark, tmp_path, trade.revised_totals, FEED, WORKED_EXAMPLE, Layout.BY_REPORTER)
     others = [(1970, "chl", 16, 0), (1990, "chl", 109, 25)]

@@ -6,6 +6,7 @@ import sys
 from collections.abc import Sequence
 
 from tradeloom.classifications import SERIES_YEARS
+from tradeloom.operators.totals import reconcile
 from tradeloom.plans import harmonisation, rebuild, summary, updates
 from tradeloom.queries.catalog import QUERIES
 from tradeloom.session import build_session
@@ -52,6 +53,8 @@ def _run(options: argparse.Namespace, inputs: Inputs, outputs: Outputs) -> None:
             summary.summarise(inputs, outputs)
         case "append-year":
             updates.append_year(inputs, outputs, options.year)
+            if outputs.fact("yrpc").exists():
+                reconcile(summary.stored_facts(outputs, [options.year])).show()
         case "refresh":
             done = updates.refresh_revised_years(inputs, outputs, options.years)
             print("rebuilt:", *done or ["nothing"])

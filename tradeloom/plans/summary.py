@@ -99,6 +99,7 @@ def publish_facts(
     )
 
 
-def stored_facts(outputs: Outputs) -> dict[str, DataFrame]:
-    """The seven fact tables as they are stored, by name."""
-    return {name: outputs.fact(name).read() for name in FACTS}
+def stored_facts(outputs: Outputs, years: Collection[int] | None = None) -> dict[str, DataFrame]:
+    """The seven fact tables as they are stored, whole or for some years, by name."""
+    reads = [partial(outputs.fact(name).read, years) for name in FACTS]
+    return dict(zip(FACTS, run_together(outputs.spark, reads)))
