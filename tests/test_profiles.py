@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import run_sql
-from tradeloom.operators.extraction import stack
+from tradeloom.operators.frames import stack
 from tradeloom.quality import profiles
 from tradeloom.queries import quality
 from tradeloom.queries.harmonisation import EXTRACT_SOURCE_SQL, ROLLUP_CODES_SQL

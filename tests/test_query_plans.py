@@ -41,6 +41,15 @@ def test_each_source_is_scanned_once_and_no_row_enters_python(spark, worked_fold
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["top_partners", "top_export_products"])
+def test_rankings_are_cut_before_the_shuffle_and_share_their_scans(spark, worked_folder, name):
+    result = QUERIES[name](spark, worked_folder)
+    result.collect()
+    final_plan = physical_plan(result).split("Initial Plan")[0]
+    assert re.search("WindowGroupLimit .*Partial", final_plan)
+    assert trade_scans(final_plan) == 3
+
+
 def test_extraction_filters_reach_the_files(spark, worked, tmp_path, setting):
     setting("spark.sql.maxMetadataStringLength", "1000")
     assert "EqualTo(aggregate_level,6)" in physical_plan(extract(worked.raw("hs92"), "hs92"))

@@ -171,7 +171,7 @@ def test_only_a_single_machine_falls_back_to_a_temporary_folder():
         shared_folder(session_without_checkpoints("yarn"))
 
 
-@pytest.mark.parametrize(("size", "layout"), [(1e6, Layout.BY_YEAR), (1e12, Layout.BY_REPORTER)])
+@pytest.mark.parametrize(("size", "layout"), [(1e6, Layout.BY_FLOW), (1e12, Layout.BY_REPORTER)])
 def test_scratch_roots_get_the_default_layout_once_the_data_fills_it(spark, size, layout):
     inputs = SimpleNamespace(spark=spark, size_in_bytes=lambda: size)
     assert scratch_outputs(inputs).layout == layout

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeloom.operators.frames import join_null_safe
 from tradeloom.operators.netting import DIRECTIONS
 from tradeloom.schemas import CODE, EXPORTS, FILING, IMPORTS, VALUE
 
@@ -38,15 +39,16 @@ def top_export_products(
 def _largest(sums: DataFrame, keys: Sequence[str], item: str, value: str, count: int) -> DataFrame:
     """Add `rank` and `share` among the positive values of each group, and keep the first few.
 
-    The input is already summed per item, so a group is no longer than a code list.
+    The totals are summed apart from the ranking. That lets each task pass on only its own first few
+    rows of a group, so no group is ever gathered whole.
     """
-    group = Window.partitionBy(*keys)
-    rank = F.row_number().over(group.orderBy(F.desc(value), F.asc_nulls_last(item)))
-    return (
-        sums.where(F.col(value) > 0)
-        .withColumns({"rank": rank, "share": F.col(value) / F.sum(value).over(group)})
-        .where(F.col("rank") <= count)
-    )
+    positive = sums.where(F.col(value) > 0)
+    totals = positive.groupBy(*keys).agg(F.sum(value).alias("total"))
+    largest_first = Window.partitionBy(*keys).orderBy(F.desc(value), F.asc_nulls_last(item))
+    ranked = positive.withColumn("rank", F.row_number().over(largest_first))
+    # A plain join would add a null filter to one side, and Spark could no longer share their input.
+    first_few = join_null_safe(ranked.where(F.col("rank") <= count), totals, keys, "inner")
+    return first_few.withColumn("share", F.col(value) / F.col("total"))
 
 
 def import_concentration(yrpc: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.networks.pieces import split_by_size
-from tradeloom.operators.extraction import union_all
+from tradeloom.operators.frames import union_all
 from tradeloom.schemas import EXPORTS
 from tradeloom.sources.scratch import materialize
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.networks.pieces import MAX_TASK_LINKS, split_by_size
-from tradeloom.operators.extraction import stack
+from tradeloom.operators.frames import stack
 from tradeloom.schemas import CODE, FILING
 from tradeloom.sources.scratch import materialize
 

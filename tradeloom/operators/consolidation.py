@@ -13,7 +13,8 @@ from tradeloom.classifications import HEADING_DIGITS, SERIES_YEARS, SOURCES
 from tradeloom.functions.codes import chapter_of
 from tradeloom.functions.values import known, total
 from tradeloom.operators.conversion import cut_codes, recode_all
-from tradeloom.operators.extraction import Records, stack, union_all
+from tradeloom.operators.extraction import Records
+from tradeloom.operators.frames import stack, union_all
 from tradeloom.schemas import CODE, FLOW_CELL, TRADE_COLUMNS, VALUE
 
 SOURCE_COLUMNS = {source: f"{source}_usd" for source in SOURCES}

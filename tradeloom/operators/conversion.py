@@ -19,7 +19,8 @@ from tradeloom.classifications import (
 )
 from tradeloom.functions.codes import code_prefix, required
 from tradeloom.functions.values import total
-from tradeloom.operators.extraction import Records, extract, stack
+from tradeloom.operators.extraction import Records, extract
+from tradeloom.operators.frames import stack
 from tradeloom.schemas import CODE, FLOW_CELL, VALUE
 
 

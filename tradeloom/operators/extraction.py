@@ -1,28 +1,18 @@
 """Choosing the raw rows that belong in the series."""
 
-from collections.abc import Collection, Iterable, Mapping
-from functools import reduce
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.classifications import SERIES_YEARS, WORLD, classification
 from tradeloom.functions.codes import in_years
+from tradeloom.operators.frames import stack
 
 # Tables of trade rows, by the name of the classification they were reported in.
 Records = Mapping[str, DataFrame]
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping repeated rows."""
-    return reduce(lambda above, below: above.unionByName(below), frames)
-
-
-def stack(frames: Mapping[str, DataFrame], label: str = "source") -> DataFrame:
-    """Stack named tables, each row carrying its table's name in a first column."""
-    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
-
-
 def has_partner(world: str = WORLD) -> Column:
     """Filter that drops world totals, which would double the trade, and null partners."""
     return F.col("partner_iso") != world

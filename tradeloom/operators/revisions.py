@@ -3,10 +3,8 @@
 A record's revisions are ordered by `revised_at`, then `revision_id`, never by arrival.
 """
 
-import operator
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +13,8 @@ from tradeloom.classifications import SERIES_YEARS, SOURCES
 from tradeloom.functions.codes import in_years
 from tradeloom.functions.values import total
 from tradeloom.operators.consolidation import heading_rows, largest_source_sum
-from tradeloom.operators.extraction import Records, stack
+from tradeloom.operators.extraction import Records
+from tradeloom.operators.frames import join_null_safe, stack
 from tradeloom.operators.totals import filings
 from tradeloom.schemas import FILING, FLOW_CELL, RECORD, REVISION_HISTORY, TRADE_COLUMNS, VALUE
 from tradeloom.sources.scratch import materialize
@@ -53,7 +52,7 @@ def apply_revisions(stacked: DataFrame, winners: DataFrame) -> DataFrame:
     Other rows must come out one by one, so they are joined as they are. If the winners are too many
     to broadcast, Spark's adaptive execution splits the partition of a much repeated record.
     """
-    unrevised = _join_on(stacked, winners, RECORD, "left_anti").select(*RECORD, VALUE)
+    unrevised = join_null_safe(stacked, winners, RECORD, "left_anti").select(*RECORD, VALUE)
     return unrevised.unionByName(winners.where(~F.col("withdrawn")).select(*RECORD, VALUE))
 
 
@@ -140,7 +139,8 @@ def revision_history(revisions: DataFrame, slices: int | None = None) -> DataFra
         "valid_from": F.col("revised_at"),
         "valid_to": F.coalesce(F.lead("revised_at").over(within_slice), "next_start"),
     }
-    stitched = _join_on(sliced, materialize(_slice_borders(sliced)), (*RECORD, "slice"), "left")
+    borders = materialize(_slice_borders(sliced))
+    stitched = join_null_safe(sliced, borders, (*RECORD, "slice"), "left")
     return stitched.withColumns(periods).select(*REVISION_HISTORY.names)
 
 
@@ -150,7 +150,7 @@ def _slice_borders(sliced: DataFrame) -> DataFrame:
     firsts = sliced.groupBy("slice").agg(F.min(F.struct(*RECORD)).alias("first")).select("first.*")
     along_slices = Window.partitionBy(*RECORD).orderBy("slice")
     return (
-        _join_on(sliced, materialize(firsts), RECORD, "left_semi")
+        join_null_safe(sliced, materialize(firsts), RECORD, "left_semi")
         .groupBy(*RECORD, "slice")
         .agg(F.count("*").alias("versions"), F.min("revised_at").alias("start"))
         .select(
@@ -166,10 +166,3 @@ def valid_at(history: DataFrame, moment: datetime) -> DataFrame:
     """The winning revisions as they stood at a moment, to reproduce the release of that time."""
     still_open = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
     return history.where((F.col("valid_from") <= moment) & still_open)
-
-
-def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null matches null, keeping the left side's key columns."""
-    renamed = {key: f"other_{key}" for key in keys}
-    matches = reduce(operator.and_, [F.col(a).eqNullSafe(F.col(b)) for a, b in renamed.items()])
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.values import total, turnover
-from tradeloom.operators.extraction import stack
+from tradeloom.operators.frames import stack
 from tradeloom.schemas import CODE, FACT_KEYS, FILING, MEASURES
 from tradeloom.sources.scratch import materialize
 

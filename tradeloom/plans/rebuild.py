@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.classifications import SERIES_YEARS, SOURCES
 from tradeloom.functions.values import total_or_zero
-from tradeloom.operators.extraction import stack
+from tradeloom.operators.frames import stack
 from tradeloom.plans.harmonisation import harmonise
 from tradeloom.plans.summary import stored_facts, summarise
 from tradeloom.schemas import DIMENSIONS, MEASURES, VALUE

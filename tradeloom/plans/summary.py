@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.classifications import HEADING_DIGITS
 from tradeloom.operators import dimensions
-from tradeloom.operators.extraction import stack
+from tradeloom.operators.frames import stack
 from tradeloom.operators.netting import net_trade
 from tradeloom.operators.totals import fact_totals, lookup_totals
 from tradeloom.schemas import DIMENSIONS, FACTS

@@ -8,7 +8,8 @@ from tradeloom.classifications import SERIES_YEARS
 from tradeloom.functions.codes import in_years
 from tradeloom.operators import landing, revisions
 from tradeloom.operators.consolidation import consolidate_records
-from tradeloom.operators.extraction import Records, stack
+from tradeloom.operators.extraction import Records
+from tradeloom.operators.frames import stack
 from tradeloom.plans.harmonisation import write_series
 from tradeloom.plans.summary import publish_facts
 from tradeloom.session import run_together

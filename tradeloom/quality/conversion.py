@@ -10,7 +10,8 @@ from tradeloom.functions.codes import heading_of
 from tradeloom.functions.series import by_year
 from tradeloom.functions.values import total, total_or_zero
 from tradeloom.operators.conversion import follow_hops
-from tradeloom.operators.extraction import Records, extract, stack
+from tradeloom.operators.extraction import Records, extract
+from tradeloom.operators.frames import stack
 from tradeloom.schemas import CODE, FLOW_CELL, FLOW_LINK, VALUE
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.codes import chapter_of
 from tradeloom.operators import dimensions
-from tradeloom.operators.extraction import stack
+from tradeloom.operators.frames import stack
 from tradeloom.schemas import CODE
 
 

@@ -15,8 +15,8 @@ from tradeloom.operators.extraction import (
     has_partner,
     in_source_years,
     is_detail,
-    stack,
 )
+from tradeloom.operators.frames import stack
 from tradeloom.schemas import CODE, FILING, FLOW_CELL, RECORD, VALUE
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.classifications import HS92, SITC1, SITC2
 from tradeloom.operators import consolidation, conversion
-from tradeloom.operators.extraction import extract, extract_all, stack
+from tradeloom.operators.extraction import extract, extract_all
+from tradeloom.operators.frames import stack
 from tradeloom.plans.harmonisation import harmonise, stage_sources, write_six_digit
 from tradeloom.queries import derived
 from tradeloom.sources.inputs import Inputs

@@ -100,8 +100,8 @@ class Outputs:
         return Table(self.root, name, schema, self.layout.folders(folders))
 
 
-def scratch_outputs(inputs: Inputs, if_small: Layout = Layout.BY_YEAR) -> Outputs:
-    """A fresh root in the shared folder, in the default layout if the inputs would fill it."""
+def scratch_outputs(inputs: Inputs) -> Outputs:
+    """A fresh root in the shared folder, with reporter folders if the inputs would fill them."""
     small = inputs.size_in_bytes() < MIN_BYTES_FOR_REPORTER_FOLDERS
-    layout = if_small if small else Layout.BY_REPORTER
+    layout = Layout.BY_FLOW if small else Layout.BY_REPORTER
     return Outputs(inputs.spark, scratch_path(inputs.spark), layout)

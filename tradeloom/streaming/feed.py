@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.operators import revisions
-from tradeloom.operators.extraction import union_all
+from tradeloom.operators.frames import union_all
 from tradeloom.schemas import FILING
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.outputs import Outputs
