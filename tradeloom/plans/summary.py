@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,10 @@ def publish_dimensions(
 ) -> None:
     """Write the named dimension tables, and warn of keys that their lookups repeat."""
     tables = {name: _build_dimension(inputs, name, palette) for name in names}
-    writes = [partial(outputs.dimension(name).write, rows) for name, rows in tables.items()]
+    writes = [
+        partial(replace(outputs.dimension(name), schema=rows.schema).write, rows)
+        for name, rows in tables.items()
+    ]
     run_together(outputs.spark, [*writes, partial(_report_repeated_keys, inputs, set(tables))])
 
 

@@ -23,6 +23,8 @@ INPUT_SCHEMAS = {
     "hs92_landing": schemas.LANDING,
     "trade_revisions": schemas.REVISIONS,
 }
+# Tables that are published as they were supplied, undeclared columns included.
+_PUBLISHED_WHOLE = ("countries",)
 
 
 class Inputs:
@@ -67,7 +69,7 @@ class Inputs:
         return self._read("hs_product_names")
 
     def countries(self) -> DataFrame:
-        """Country codes with their names and continents."""
+        """Country codes with their names, continents and whatever else the list says of them."""
         return self._read("countries")
 
     def record_streams(self, files_per_batch: int | None = None) -> dict[str, DataFrame]:
@@ -90,7 +92,9 @@ class Inputs:
     def _read(self, name: str) -> DataFrame:
         if name not in self._opened:
             location, file_format = self._find(name)
-            self._opened[name] = read_checked(location, INPUT_SCHEMAS[name], file_format)
+            self._opened[name] = read_checked(
+                location, INPUT_SCHEMAS[name], file_format, keep_others=name in _PUBLISHED_WHOLE
+            )
         return self._opened[name]
 
     def _stream(self, name: str, files_per_batch: int | None) -> DataFrame:

@@ -38,14 +38,21 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """Keep the declared columns, in their declared order and types."""
     return frame.selectExpr(
-        *[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema]
+        *[f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema]
     )
 
 
-def read_checked(location: Location, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Read a file or a tree of `name=value` folders, failing now if it doesn't fit the schema."""
-    reader = location.spark.read.schema(schema_to_read(location, schema, file_format))
-    return conform(reader.load(location.escaped, file_format, **FORMATS[file_format]), schema)
+def read_checked(
+    location: Location, schema: StructType, file_format: str = "parquet", keep_others: bool = False
+) -> DataFrame:
+    """Read a file or a tree of `name=value` folders, failing now if it doesn't fit the schema.
+
+    Undeclared columns are dropped or, with `keep_others`, follow the declared ones.
+    """
+    stored = schema_to_read(location, schema, file_format)
+    others = [field for field in stored if keep_others and field.name not in schema.names]
+    rows = location.spark.read.load(location.escaped, file_format, stored, **FORMATS[file_format])
+    return conform(rows, StructType([*schema, *others]))
 
 
 def read_stream(
