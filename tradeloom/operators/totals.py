@@ -23,13 +23,13 @@ def fact_totals(facts: DataFrame, name: str) -> DataFrame:
     return facts.groupBy(*FACT_KEYS[name]).agg(*measure_sums())
 
 
-def lookup_totals(yrc: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
-    """Sum `yrc` to `yr_groups` or `yr_communities`, by what a dimension says of each heading.
+def lookup_totals(facts: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
+    """Sum facts to `yr_groups` or `yr_communities`, by what a dimension says of each heading.
 
     Headings that the dimension lacks form a null group, so that no trade is lost.
     """
     attribute = FACT_KEYS[name][-1]
-    return fact_totals(yrc.join(dimension.select(CODE, attribute), CODE, "left"), name)
+    return fact_totals(facts.join(dimension.select(CODE, attribute), CODE, "left"), name)
 
 
 def label_headings(facts: DataFrame, *dimensions: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from tradeloom.operators import consolidation, dimensions
 from tradeloom.operators.netting import net_trade
 from tradeloom.operators.totals import fact_totals, lookup_totals
 from tradeloom.sources.inputs import Inputs
+from tradeloom.sources.scratch import materialize
 
 
 def heading_rows(inputs: Inputs) -> DataFrame:
@@ -29,4 +30,5 @@ def fact(inputs: Inputs, name: str) -> DataFrame:
         dimension = dimensions.community_members(listed, inputs.product_names())
     else:
         return fact_totals(fact(inputs, "yrpc"), name)
-    return lookup_totals(fact(inputs, "yrc"), dimension, name)
+    # Stored, the dimension has a known size and is broadcast before the facts are shuffled.
+    return lookup_totals(fact(inputs, "yrpc"), materialize(dimension), name)
