@@ -20,7 +20,8 @@ from tradeloom.sources.scratch import materialize
 def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
     """Each `node` of the links `(a, b)`, with its `component`'s smallest node and its `size`.
 
-    Nodes are non-null text. A link from a node to itself makes it appear without connecting it.
+    Nodes are text or integers, and never null. A link from a node to itself makes it appear
+    without connecting it.
     """
     merges = []
     ordered_ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
@@ -50,10 +51,11 @@ def _contract(links: DataFrame, buckets: int, seed: int) -> tuple[DataFrame, Dat
     """One pass: the `leader` of each `node`, and the links that remain between leaders."""
     priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"}
     bucket = F.pmod(F.xxhash64(F.lit(seed), "a", "b"), F.lit(buckets))
+    kind = links.schema["a"].dataType.simpleString()
     stars = materialize(
         links.withColumns({**priorities, "bucket": bucket})
         .groupBy("bucket")
-        .applyInPandas(_bucket_stars, "node string, centre string, priority long")
+        .applyInPandas(_bucket_stars, f"node {kind}, centre {kind}, priority long")
     )
     leader = F.min_by("centre", F.struct("priority", "centre")).alias("leader")
     merge = materialize(stars.groupBy("node").agg(leader))

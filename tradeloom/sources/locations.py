@@ -28,6 +28,11 @@ class Location:
         """The path as Spark's readers need it, since they take every path for a pattern."""
         return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", self.path)
 
+    @property
+    def qualified(self) -> str:
+        """The path with its file system named, so that nothing can take it for a local one."""
+        return self._resolve()[1].toString()
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -70,12 +75,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         files, path = self._resolve()
         draft = path.suffix(f".{uuid4().hex}.draft")
         stream = files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if files.exists(path) or not files.rename(draft, path):

@@ -8,8 +8,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeloom.session import preferring
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, nothing reads the shuffles that led to it again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -45,5 +50,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    with preferring(spark, _RELEASE_SHUFFLES):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
