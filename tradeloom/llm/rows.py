@@ -47,12 +47,14 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
 def join_back(docs: DataFrame, found: DataFrame, keys: Mapping[str, Column], how: str) -> DataFrame:
     """Join documents to rows whose `keys` columns equal the given expressions, null or not.
 
-    Except in a semi or anti join, the other columns of `found` are added to the documents.
+    Except in a semi or anti join, the other columns of `found` are added to the documents. Its keys
+    must be distinct. It grows with the corpus, so it is never broadcast; but it is narrow, so each
+    partition of it is hashed and the texts need no sorting.
     """
     name = spare_name(docs, "found")
     match = F.col(name)
     equal = reduce(operator.and_, [value.eqNullSafe(match[key]) for key, value in keys.items()])
-    joined = docs.join(found.select(F.struct("*").alias(name)), equal, how)
+    joined = docs.join(found.select(F.struct("*").alias(name)).hint("shuffle_hash"), equal, how)
     if name not in joined.columns:
         return joined
     added = {column: match[column] for column in found.columns if column not in keys}
