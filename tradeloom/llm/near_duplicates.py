@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm import arrays, hyperminhash
-from tradeloom.llm.rows import join_back, spare_name, store_numbered, text_digest
+from tradeloom.llm.rows import (
+    join_back,
+    join_summary,
+    spare_name,
+    store_numbered,
+    text_digest,
+    whole_text,
+)
 from tradeloom.llm.set_links import BLOCK_ELEMENTS, links_between_groups, similar_enough
 from tradeloom.llm.words import Words, map_blocks
 from tradeloom.networks.components import connected_components
@@ -60,7 +67,7 @@ def find_near_duplicates(
     """
     texts = _group_texts(docs, likeness, block_elements)
     names = texts.groupBy("group").agg(F.min("doc_id").alias("first_id"))
-    named = texts.join(names, "group").select("digest", "n_shingles", "first_id")
+    named = join_summary(texts, names, "group").select("digest", "n_shingles", "first_id")
     rows = docs.select("doc_id", text_digest().alias("digest")).join(named, "digest")
     component = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
     kept = component.eqNullSafe(F.col("doc_id"))
@@ -76,18 +83,16 @@ def drop_near_duplicates(
     Documents without words all stay. Of rows that are equal in id and text, one stays.
     """
     texts = _group_texts(docs, likeness, block_elements)
-    precedence = F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "n_shingles")
-    first = texts.groupBy("group").agg(F.min(precedence).alias("first"))
-    name = spare_name(docs, "first")
-    winner = F.col(name)
-    winners = first.select("first.digest", F.col("first").alias(name))
-    return (
-        join_back(docs, winners, {"digest": text_digest()}, "inner")
-        .where(winner["doc_id"].eqNullSafe(F.col("doc_id")) | (winner["n_shingles"] == 0))
-        .withColumn(name, winner["digest"])
-        .dropDuplicates(["doc_id", name])
-        .drop(name)
-    )
+    name, wins = spare_name(docs, "identity"), spare_name(docs, "wins")
+
+    def identity(digest: Column) -> Column:
+        return F.struct(F.isnull("doc_id").alias("last"), "doc_id", digest.alias("digest"))
+
+    winners = texts.groupBy("group").agg(F.min(identity(F.col("digest"))).alias(name))
+    # These two steps group the rows alike, so the texts are shuffled only once.
+    distinct = docs.withColumn(name, identity(text_digest())).dropDuplicates([name])
+    marked = distinct.join(winners.select(name, F.lit(True).alias(wins)), name, "left")
+    return marked.where(F.col(wins) | ~whole_text().rlike(r"\S")).drop(name, wins)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +160,7 @@ def _bucket_pairs(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     bucket = F.explode(map_blocks("registers", keys, "array<long>")).alias("bucket")
     members = nodes.where(F.col("n_shingles") > 0).select("node", bucket)
     buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    paired = members.join(buckets.where(F.col("n") > 1), "bucket")
+    paired = join_summary(members, buckets.where(F.col("n") > 1).drop("n"), "bucket")
     return paired.where(F.col("node") != F.col("pivot")).select("pivot", "node").distinct()
 
 
@@ -212,5 +217,5 @@ def _crowds(circles: DataFrame, groups: DataFrame) -> DataFrame:
     """
     members = materialize(_with_groups(circles, groups))
     largest = F.max_by("group", F.struct("size", "group")).alias("crowd")
-    pooled = members.join(members.groupBy("pivot").agg(largest), "pivot")
+    pooled = join_summary(members, members.groupBy("pivot").agg(largest), "pivot")
     return pooled.select("crowd", "node", "group").distinct()

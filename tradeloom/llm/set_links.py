@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm import arrays
+from tradeloom.llm.rows import join_summary
 from tradeloom.networks.pieces import component_roots
 from tradeloom.sources.scratch import materialize
 
@@ -41,7 +42,7 @@ def links_between_groups(
     `elements`. A crowd should be named after its largest group, whose members are then never
     brought together with each other.
     """
-    members = materialize(_in_mixed_crowds(members))
+    members = _across_groups(materialize(members), "crowd")
     nodes = members.select("node", "group").distinct()
     trimmed = _shared_elements(sets.join(nodes, "node"))
     shared = F.size("elements").cast("long")
@@ -54,13 +55,10 @@ def links_between_groups(
     return tiles.groupBy("crowd", "low", "high").applyInArrow(link_tile, "a long, b long")
 
 
-def _in_mixed_crowds(members: DataFrame) -> DataFrame:
-    return members.join(_with_several_groups(members, "crowd"), "crowd", "left_semi")
-
-
-def _with_several_groups(rows: DataFrame, key: str) -> DataFrame:
+def _across_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in more than one group."""
     several = (F.min("group") < F.max("group")).alias("several")
-    return rows.groupBy(key).agg(several).where("several").select(key)
+    return join_summary(rows, rows.groupBy(key).agg(several).where("several"), key, "left_semi")
 
 
 def _shared_elements(sets: DataFrame) -> DataFrame:
@@ -68,7 +66,7 @@ def _shared_elements(sets: DataFrame) -> DataFrame:
     size = F.size("elements").cast("long").alias("size")
     held = sets.select("node", "group", size, "elements")
     held = held.select("node", "group", "size", F.explode("elements").alias("element"))
-    shared = held.join(_with_several_groups(held, "element"), "element", "left_semi")
+    shared = _across_groups(held, "element")
     return shared.groupBy("node", "size").agg(F.collect_list("element").alias("elements"))
 
 
@@ -90,7 +88,7 @@ def _deal_into_tiles(members: DataFrame, block_elements: int) -> DataFrame:
     block = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     dealt = (
-        members.join(sizes.where(outer > 0), "crowd")
+        join_summary(members, sizes.where(outer > 0), "crowd")
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
     )
