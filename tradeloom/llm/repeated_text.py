@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm import arrays, spans
-from tradeloom.llm.rows import join_back, text_hash
+from tradeloom.llm.rows import join_back, join_summary, text_hash
 from tradeloom.llm.words import Words, is_continuation, map_blocks
 from tradeloom.sources.scratch import materialize
 
@@ -64,7 +64,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     nulls_last = [part for name in keys for part in (F.isnull(name).alias(f"no_{name}"), name)]
     place = F.struct(*nulls_last, "start")
     by_digest = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    later = found.join(by_digest.where(F.col("n") > 1), "digest").where(place != F.col("first"))
+    repeated = join_summary(found, by_digest.where(F.col("n") > 1), "digest")
+    later = repeated.where(place != F.col("first"))
     cuts = later.groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     removed = spans.let(F.sort_array("cuts"), spans.union).alias("removed")
 
