@@ -27,7 +27,7 @@ _SEED_SHARE, _STICKINESS = 0.3, 0.95
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """`transitions` has a row per state and a last one for the start; `emissions` one per symbol."""
+    """`transitions` has a row per state, then one for the start; `emissions` one per symbol."""
 
     transitions: np.ndarray
     emissions: np.ndarray
@@ -88,14 +88,15 @@ def baum_welch(
 ) -> HiddenMarkovModel:
     """Train on the `symbols` of all rows, with expected counts summed across the partitions.
 
-    `symbol_weights` are the symbols' overall frequencies. For training, sequences are cut into
-    segments of `segment_length`, all of which count; this bounds a task's memory.
+    `symbol_weights` are the symbols' counts in the rows, each raised for smoothing. For training,
+    sequences are cut into segments of `segment_length`, all of which count; this bounds a task's
+    memory.
     """
     overall = symbol_weights / symbol_weights.sum()
     model = _seeded_model(rows, overall, states, segment_length)
     for _ in range(passes):
         counts = summed_counts(rows, model, segment_length)
-        moves, emitted = counts[: states + 1] + 1, counts[states + 1 :] + overall[:, None]
+        moves, emitted = counts[: states + 1] + 1, counts[states + 1 :]
         model = HiddenMarkovModel(
             moves / moves.sum(axis=1, keepdims=True), _smoothed(emitted, symbol_weights)
         )
@@ -138,6 +139,9 @@ def _segments(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _smoothed(emitted: np.ndarray, symbol_weights: np.ndarray) -> np.ndarray:
+    """Emission probabilities. The states share what the weights have beyond the counts."""
+    occupancy = emitted.sum(axis=0) + 1
+    emitted = emitted + np.outer(symbol_weights - emitted.sum(axis=1), occupancy / occupancy.sum())
     overall = symbol_weights[:, None] / symbol_weights.sum()
     return (1 - _SMOOTHING) * emitted / emitted.sum(axis=0) + _SMOOTHING * overall
 
