@@ -48,9 +48,9 @@ def fit_mixture(
     """Fit rates under which the domains share `total_tokens`, by default as many as there are.
 
     The weights are scaled to sum to 1 over the classifier's domains; if it has none, all rates are
-    1. Where the targets can't be met, the result is the closest mixture, as `expected_tokens` shows.
-    The descent ends when a step moves no domain by more than `tolerance` times its size, and raises
-    if that takes more than `max_steps`. Repeated rows all count.
+    1. Where the targets can't be met, the result is the closest mixture, as `expected_tokens`
+    shows. The descent ends when a step moves no domain by more than `tolerance` times its size, and
+    raises if that takes more than `max_steps`. Repeated rows all count.
     """
     domains = classifier.domains
     wanted = np.array([weights.get(domain, 0.0) for domain in domains], float)

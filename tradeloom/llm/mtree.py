@@ -1,12 +1,12 @@
 """One shard's M-tree (Ciaccia, Patella and Zezula), searched for the largest inner products.
 
-The tree is a list of pages. An entry of a page is a stored vector, or a routing vector whose ball of
-some covering radius holds everything below it. Each entry also knows its distance from the routing
-vector of its own page.
+The tree is a list of pages. An entry of a page is a stored vector, or a routing vector whose ball
+of some covering radius holds everything below it. Each entry also knows its distance from the
+routing vector of its own page.
 
-By the triangle and Cauchy-Schwarz inequalities, nothing below an entry e scores more against a query
-q than q.e + |q| * radius, nor more than q.parent + |q| * (parent distance + radius). The second
-bound needs only stored numbers, so it dismisses entries without computing their scores.
+By the triangle and Cauchy-Schwarz inequalities, nothing below an entry e scores more against a
+query q than q.e + |q| * radius, nor more than q.parent + |q| * (parent distance + radius). The
+second bound needs only stored numbers, so it dismisses entries without computing their scores.
 """
 
 from __future__ import annotations
@@ -60,11 +60,15 @@ class MTree:
         """
         page_offsets = arrays.offsets_of(np.bincount(self.page))
         norms = _distances(queries, 0.0)
-        slack = _SLACK * norms * _distances(self.vector, 0.0).max()
+        largest_scores = norms * _distances(self.vector, 0.0).max()
+        score_type = np.result_type(queries, self.vector)
+        if score_type.kind == "i" and largest_scores.max() >= 2.0**63:
+            raise OverflowError("the scores of these vectors may not fit in 64 bits")
+        slack = _SLACK * largest_scores
         bounds = np.full((len(queries), len(page_offsets) - 1), -np.inf)
         parent_scores = np.empty_like(bounds)
         bounds[:, 0] = parent_scores[:, 0] = np.inf
-        best = Matches(len(queries), k, np.result_type(queries, self.vector))
+        best = Matches(len(queries), k, score_type)
 
         while True:
             pages, promise = bounds.argmax(axis=1), bounds.max(axis=1)
@@ -87,7 +91,9 @@ class MTree:
             parent_scores[opened] = scores[routes]
             bounds[opened] = (scores + norms[query] * self.radius[entry] + slack[query])[routes]
 
-            stored = ~routes if own_ids is None else ~routes & (self.vec_id[entry] != own_ids[query])
+            stored = ~routes
+            if own_ids is not None:
+                stored &= self.vec_id[entry] != own_ids[query]
             best.offer(query[stored], self.vec_id[entry[stored]], scores[stored])
 
 

@@ -142,7 +142,7 @@ def _sketch_texts(docs: DataFrame, width: int) -> DataFrame:
 
     sketched = map_blocks("text", sketch, "n_shingles long, registers binary").alias("sketch")
     rows = docs.select("doc_id", text_digest().alias("digest"), sketched)
-    by_text = rows.select("doc_id", "digest", "sketch.*").groupBy("digest", "n_shingles", "registers")
+    by_text = rows.groupBy("digest", "sketch.n_shingles", "sketch.registers")
     return store_numbered(by_text.agg(F.min("doc_id").alias("doc_id")), "node")
 
 

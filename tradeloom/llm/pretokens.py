@@ -75,7 +75,9 @@ def _class_of(character: str) -> int:
     return _SPACE
 
 
-def _word_beginnings(characters: np.ndarray, classes: np.ndarray, barrier: np.ndarray) -> np.ndarray:
+def _word_beginnings(
+    characters: np.ndarray, classes: np.ndarray, barrier: np.ndarray
+) -> np.ndarray:
     """Which positions, the last one's end included, begin a word. None reaches over a barrier."""
     begins = barrier.copy()
     begins[1:-1] |= classes[1:] != classes[:-1]

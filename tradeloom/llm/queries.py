@@ -1,4 +1,7 @@
-"""Ready-made corpus queries: each applies one operator to a whole table of an input folder."""
+"""Ready-made corpus queries: each applies one operator to a whole table of an input folder.
+
+Where SQL can state a result, a DuckDB statement stands beside the query, for the tests to compare.
+"""
 
 import hashlib
 from itertools import pairwise
@@ -103,6 +106,34 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+URL_VERDICTS_SQL = """
+WITH rules(verdict, site, prefix) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+           ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+),
+parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           rtrim(split_part(split_part(host, '@', -1), ':', 1), '.') AS plain_host
+    FROM pages
+),
+fits AS (
+    SELECT *,
+           (SELECT max_by(rules, length(site || prefix)) FROM rules
+            WHERE ends_with('.' || host, '.' || site) AND starts_with(path, prefix)) AS exact,
+           (SELECT max_by(verdict, length(site || prefix)) FROM rules
+            WHERE ends_with('.' || plain_host, '.' || site)
+              AND starts_with(if(path = '', '/', path), prefix)) AS plain_verdict
+    FROM parts
+)
+SELECT page_id, host, path, exact.site || exact.prefix AS rule,
+       coalesce(exact.verdict, plain_verdict, 'allow') AS verdict
+FROM fits
+"""
+
+
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its perplexity under a model of trusted text, and whether that keeps it."""
     docs = read_table(spark, folder, "documents")
@@ -117,6 +148,22 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.top_k(vector_search.build_index(vectors), queries, k=5)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+           list_dot_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors query JOIN vectors other ON other.vec_id <> query.vec_id
+    WHERE query.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score FROM scores
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY rank <= 5
+"""
+
+
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its likelihood under models learned from six sevenths of the corpus."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2

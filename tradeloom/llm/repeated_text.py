@@ -28,8 +28,8 @@ class Units:
     """How texts are cut. Units are compared by their words, with A to Z lower-cased.
 
     They are lines or, with `paragraphs`, the runs of lines between blank ones. Those of fewer than
-    `min_words` words are left alone, since headings and stock phrases recur in original writing too.
-    No run of `passage_words` words survives whole in a second place; None turns stretches off.
+    `min_words` words are left alone, since headings and stock phrases recur in original writing
+    too. No run of `passage_words` words survives whole in a second place; None turns stretches off.
     """
 
     paragraphs: bool = False
@@ -37,14 +37,16 @@ class Units:
     passage_words: int | None = 50
 
 
-def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None
+) -> DataFrame:
     """All rows, with repeated units cut out of `text` and listed as `removed`.
 
-    `removed` holds the disjoint `start` and `end` of each cut in the original text; a line takes the
-    white space after it along. Occurrences are ordered by `rank`, if given, then by id, with nulls
-    last, by a hash of the text, and by position, so a text also loses what it repeats itself. Rows
-    equal in rank, id and text count as one document and get the same result. A text without repeats
-    is unchanged, even a null one, and a text of nothing else becomes empty.
+    `removed` holds the disjoint `start` and `end` of each cut in the original text; a line takes
+    the white space after it along. Occurrences are ordered by `rank`, if given, then by id, with
+    nulls last, by a hash of the text, and by position, so a text also loses what it repeats itself.
+    Rows equal in rank, id and text count as one document and get the same result. A text without
+    repeats is unchanged, even a null one, and a text of nothing else becomes empty.
     """
     keys = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
     if rank is not None:

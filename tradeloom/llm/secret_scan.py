@@ -91,8 +91,8 @@ def redact_secrets(
 
     All rows stay, and a text without findings is unchanged, even a null one.
     """
-    found = secret_spans(whole_text(), shapes, classes, allowed)
-    return docs.withColumn("text", spans.replace(F.col("text"), spans.let(found, spans.union), mask))
+    found = spans.let(secret_spans(whole_text(), shapes, classes, allowed), spans.union)
+    return docs.withColumn("text", spans.replace(F.col("text"), found, mask))
 
 
 def secret_spans(
@@ -116,10 +116,11 @@ def secret_spans(
             group, lambda span: _struct(start=span["start"], rank=F.lit(rank), end=span["end"])
         )
 
-    ordered = F.sort_array(F.concat(*[ranked(group, rank) for rank, group in enumerate(found)]))
-    return F.transform(
-        ordered, lambda span: _struct(kind=kinds[span["rank"]], start=span["start"], end=span["end"])
-    )
+    def named(span: Column) -> Column:
+        return _struct(kind=kinds[span["rank"]], start=span["start"], end=span["end"])
+
+    together = F.concat(*[ranked(group, rank) for rank, group in enumerate(found)])
+    return F.transform(F.sort_array(together), named)
 
 
 def _shape_spans(text: Column, shape: Shape) -> Column:

@@ -3,9 +3,9 @@
 Vectors are dealt evenly into shards and queries into blocks, both of bounded size. Each block
 searches each shard's tree, and only every query's best k of each are merged.
 
-Tables have an integer `vec_id` and a `vector` of integers, scored exactly, or of floats. A row takes
-no part if its id or its vector is null, or a component is null or not finite. A shorter vector
-counts as padded with zeros.
+Tables have an integer `vec_id` and a `vector` of integers, scored exactly, or of floats. A row
+takes no part if its id or its vector is null, or a component is null or not finite. A shorter
+vector counts as padded with zeros. A search fails if integer scores might overflow.
 """
 
 import math
@@ -50,8 +50,8 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192, page_size: int = 64)
 
     def build(shard: pa.Table) -> pa.Table:
         tree = MTree.bulk_load(shard["vec_id"].to_numpy(), _matrix(shard["vector"]), page_size)
-        number = pa.repeat(shard["shard"][0], len(tree.page))
-        return pa.table({**vars(tree), "vector": arrays.rows_as_lists(tree.vector), "shard": number})
+        entries = pa.table({**vars(tree), "vector": arrays.rows_as_lists(tree.vector)})
+        return entries.append_column("shard", pa.repeat(shard["shard"][0], len(entries)))
 
     sharded = rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))).groupBy("shard")
     entries = sharded.applyInArrow(build, f"shard long, {_ENTRY_FIELDS}, vector array<{kind}>")
@@ -122,8 +122,6 @@ def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     lengths = np.diff(offsets)
     matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)), values.dtype)
     matrix[arrays.owners_of(offsets), arrays.ranges(0, lengths)] = values
-    if matrix.dtype.kind == "i" and np.square(matrix, dtype=float).sum(axis=1).max() >= 2.0**63:
-        raise OverflowError("the scores of these vectors may not fit in 64 bits")
     return matrix[:, :width]
 
 

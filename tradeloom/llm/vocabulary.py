@@ -31,7 +31,8 @@ class Vocabulary:
                 tokens[number] = token.translate(to_bytes).encode("latin-1")
         self.tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)])
 
-        merges = [one.split(" ") if isinstance(one, str) else one for one in spec["model"]["merges"]]
+        listed = spec["model"]["merges"]
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in listed]
         self._byte_ids = np.array([ids[character] for character in alphabet])
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges])
         self._merged = np.array([ids[left + right] for left, right in merges], np.int64)

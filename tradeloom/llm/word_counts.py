@@ -74,7 +74,8 @@ def store_symbols(
             keys=arrays.as_lists(tokens[rare], arrays.offsets_after(rare, offsets)),
         )
 
-    kind = "symbols binary, n_tokens long, n_rare long, frequent_log_counts double, keys array<long>"
+    totals = "n_tokens long, n_rare long, frequent_log_counts double"
+    kind = f"symbols binary, {totals}, keys array<long>"
     rewritten = map_blocks("text", rewrite, kind).alias("rewritten")
     rows = docs.select(F.struct(*carry).alias("carried"), rewritten)
     return store_numbered(rows.select("carried", "rewritten.*"), "row")

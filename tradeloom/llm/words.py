@@ -81,7 +81,7 @@ def map_blocks(column: Column | str, function: Callable[[pa.Array], pa.Array], k
 
 
 def count_items(docs: DataFrame, items_of: Callable[[pa.Array], pa.Array], kind: str) -> DataFrame:
-    """Each distinct `item` of all texts with its `count`, summed in the tasks before the shuffle."""
+    """Each distinct `item` of all texts with its `count`, summed in the tasks first."""
 
     def summed(counts: list[pa.Array]) -> list[pa.RecordBatch]:
         table = pa.Table.from_struct_array(pa.chunked_array(counts))
