@@ -46,9 +46,19 @@ def test_one_wild_year_does_not_move_the_factor(spark):
     assert splice(spark, rows).loc[0, "factor"] == pytest.approx(0.5)
 
 
-def test_a_series_without_overlap_borrows_from_the_reporters_other_partners(spark):
-    overlapping = filed("sitc2", range(1988, 1992)) + filed("hs92", range(1988, 1992))
-    abrupt = filed("sitc2", [1987], "ccc") + filed("hs92", [1988], "ccc")
+def test_noisy_overlap_years_keep_the_value_of_the_basis(spark):
+    years = range(1988, 1999)
+    noisy = [(*row[:-1], row[-1] * (0.7, 1, 1.4)[row[3] % 3]) for row in filed("sitc2", years)]
+    found = splice(spark, noisy + filed("hs92", years))
+    assert np.allclose(found["spliced_usd"], true_value(found["year"]))
+    assert set(found["source"]) == {"hs92"}
+
+
+@pytest.mark.parametrize("code", ["0101", None])
+def test_a_series_without_overlap_borrows_from_the_reporters_other_partners(spark, code):
+    years = range(1988, 1992)
+    overlapping = filed("sitc2", years, code=code) + filed("hs92", years, code=code)
+    abrupt = filed("sitc2", [1987], "ccc", code) + filed("hs92", [1988], "ccc", code)
     found = splice(spark, overlapping + abrupt).query("partner_iso == 'ccc'")
     assert list(found["evidence"]) == ["reporter", "basis"]
     assert np.allclose(found["spliced_usd"], true_value(found["year"]))

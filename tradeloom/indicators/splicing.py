@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.classifications import SOURCES
 from tradeloom.operators.consolidation import SOURCE_COLUMNS
+from tradeloom.operators.frames import join_null_safe
 from tradeloom.schemas import CODE, FLOW_CELL, FLOW_LINK, VALUE
 
 # Each pair of sources, the newer one first.
@@ -25,10 +26,11 @@ _EVIDENCE = ("series", "reporter")
 def splice_series(sums: DataFrame, min_overlap: int = 3) -> DataFrame:
     """Put each series of `source_sums` on the level of its `basis`, the newest source it has.
 
-    An older source is scaled by its median ratio to the basis over at least `min_overlap` cells
-    that have both, and the largest scaled value is `spliced_usd`. `source` and `factor` say where
-    that came from. `evidence` says where the factor was measured: `series` or `reporter`; it is
-    `basis` where none is needed and `none` where there is no overlap to learn from.
+    Where the basis reported a positive value, that is `spliced_usd`. Elsewhere each older source is
+    scaled by its median ratio to the basis over at least `min_overlap` cells that have both, and
+    the largest scaled value counts. `source` and `factor` say where a value came from. `evidence`
+    says where the factor was measured: `series` or `reporter`; it is `basis` where none is needed
+    and `none` where there is no overlap to learn from.
     """
     series = Window.partitionBy(*FLOW_LINK)
     pooled = sums.groupBy("reporter_iso", CODE).agg(
@@ -41,7 +43,8 @@ def splice_series(sums: DataFrame, min_overlap: int = 3) -> DataFrame:
         "*",
         F.coalesce(*has_source).alias("basis"),
         *_shifts("series", min_overlap, lambda aggregate: aggregate.over(series)),
-    ).join(pooled, ["reporter_iso", CODE], "left")
+    )
+    measured = join_null_safe(measured, pooled, ["reporter_iso", CODE], "left")
     best = F.greatest(*map(_rescaled, SOURCES)).alias("best")
     chosen = [f"best.{name}" for name in ("source", "factor", "evidence", "spliced_usd")]
     return measured.select("*", best).select(*FLOW_CELL, VALUE, "basis", *chosen)
@@ -72,7 +75,7 @@ def _shift_to_basis(source: str, evidence: str) -> Column:
 
 
 def _rescaled(source: str) -> Column:
-    """One source's offer for a cell, ordered by value and then by how new the source is."""
+    """One source's offer for a cell. The basis comes first, then the larger, then the newer."""
     shifts = {evidence: _shift_to_basis(source, evidence) for evidence in _EVIDENCE}
     factor = F.exp(F.coalesce(*shifts.values(), F.lit(0)))
     evidence = F.coalesce(
@@ -82,6 +85,7 @@ def _rescaled(source: str) -> Column:
     )
     reported = F.col(SOURCE_COLUMNS[source])
     offer = F.struct(
+        (F.col("basis").eqNullSafe(source) & (reported > 0)).alias("is_basis"),
         (reported * factor).alias("spliced_usd"),
         F.lit(-SOURCES.index(source)).alias("newness"),
         F.lit(source).alias("source"),
