@@ -1,7 +1,9 @@
-"""Slow, literal versions of the graph algorithms, in plain Python."""
+"""Slow, literal versions of the graph algorithms, on one machine."""
 
 from collections import Counter, defaultdict
 
+import numpy as np
+
 
 def grouped(rows, key_length):
     """The rest of each row, under its first few values."""
@@ -64,20 +66,18 @@ def modularity(links, bloc_of):
 
 def greedy_modularity(links):
     """The modularity reached by always merging the two blocs that gain most."""
-    total = sum(weight for _, _, weight in links)
-    bloc_of = {node: node for a, b, _ in links for node in (a, b)}
+    names, ends = np.unique([link[:2] for link in links], return_inverse=True)
+    between = np.zeros((len(names), len(names)))
+    np.add.at(between, tuple(ends.reshape(-1, 2).T), [weight for _, _, weight in links])
+    between += between.T
+    blocs = np.arange(len(names))
     while True:
-        between, strength = Counter(), Counter()
-        for a, b, weight in links:
-            between[min(bloc_of[a], bloc_of[b]), max(bloc_of[a], bloc_of[b])] += weight
-            strength[bloc_of[a]] += weight
-            strength[bloc_of[b]] += weight
-        gains = [
-            (weight - strength[a] * strength[b] / total / 2, a, b)
-            for (a, b), weight in between.items()
-            if a != b
-        ]
-        gain, kept, gone = max(gains, default=(0, None, None))
-        if gain <= 0:
-            return modularity(links, bloc_of)
-        bloc_of = {node: kept if bloc == gone else bloc for node, bloc in bloc_of.items()}
+        strength = between.sum(axis=0)
+        gains = np.triu(between - np.outer(strength, strength) / strength.sum(), 1)
+        if gains.max() <= 0:
+            return modularity(links, dict(zip(names, blocs)))
+        kept, gone = np.unravel_index(gains.argmax(), gains.shape)
+        blocs[blocs == gone] = kept
+        for side in (between, between.T):
+            side[kept] += side[gone]
+            side[gone] = 0

@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.helpers import bag, frame, run_sql
 from tradeloom.networks.backbone import spanning_backbone
-from tradeloom.networks.blocs import trade_blocs
+from tradeloom.networks.blocs import MAX_GREEDY_LINKS, trade_blocs
 from tradeloom.networks.centrality import supplier_rank
 from tradeloom.networks.complexity import fitness_and_complexity
 from tradeloom.networks.components import connected_components
@@ -190,3 +190,13 @@ def test_planted_blocs_are_found(spark, max_task_links):
     found = trade_blocs(frame(spark, rows, FACTS["yrp"]), max_task_links)
     assert bag(found.select("country_iso", "bloc")) == bag((c, f"{c[0]}0") for c in countries)
     assert_good_blocs(found, rows)
+
+
+def test_weak_blocs_in_an_oversized_year_are_as_good_as_the_greedy_ones(spark):
+    dice = random.Random(6)
+    rows = [
+        (1990, f"c{a}", f"c{b}", dice.lognormvariate(0, 1) * (2 if a % 6 == b % 6 else 1), 0.0)
+        for a, b in combinations(range(460), 2)
+    ]
+    assert len(rows) > MAX_GREEDY_LINKS
+    assert_good_blocs(trade_blocs(frame(spark, rows, FACTS["yrp"])), rows)

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.networks.pieces import split_by_size
@@ -17,12 +17,17 @@ from tradeloom.sources.scratch import materialize
 # 450 countries, which take seconds.
 MAX_GREEDY_LINKS = 100_000
 
+# Countries stop moving once all their wishes together promise less modularity than this.
+_NEGLIGIBLE_GAIN = 1e-6
+
 
 def trade_blocs(yrp: DataFrame, max_task_links: int = MAX_GREEDY_LINKS) -> DataFrame:
     """Each country's `bloc` per year, named by its smallest member, and the year's `modularity`.
 
     Two countries are linked by their exports to each other. A year of up to `max_task_links` is
-    merged in memory. A larger one is first shrunk by joins that make many merges at once.
+    merged in memory. A larger one is first shrunk by joins that make many merges at once. Some of
+    those are hasty, so its countries then move between blocs, on the original links, until none can
+    raise the modularity.
     """
     sales = yrp.where((F.col(EXPORTS) > 0) & (F.col("reporter_iso") != F.col("partner_iso")))
     directed = sales.select("year", "reporter_iso", "partner_iso", F.col(EXPORTS).cast("double"))
@@ -30,7 +35,7 @@ def trade_blocs(yrp: DataFrame, max_task_links: int = MAX_GREEDY_LINKS) -> DataF
     links = small if large is None else small.unionByName(large)
     members = _both_ways(links).select("year", "node", F.col("node").alias("leader")).distinct()
 
-    fitting = [small]
+    fitting, oversized = [small], large
     for seed in count():
         if large is None or (merges := _merge_by_joins(large, seed)) is None:
             break
@@ -41,7 +46,8 @@ def trade_blocs(yrp: DataFrame, max_task_links: int = MAX_GREEDY_LINKS) -> DataF
 
     by_year = union_all(fitting).groupBy("year")
     merges = by_year.applyInPandas(_merge_in_memory, "year int, node string, into string")
-    return _describe(materialize(_rename(members, "leader", merges)), links)
+    members = materialize(_rename(members, "leader", merges))
+    return _describe(members if oversized is None else _refine(members, oversized), links)
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -129,6 +135,83 @@ def _merge_by_joins(links: DataFrame, seed: int) -> DataFrame | None:
     return materialize(movers.select("year", "node", F.col("other").alias("into")))
 
 
+def _refine(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Move countries to the blocs they gain most from, many at once, until no move gains."""
+    views = materialize(_both_ways(links))
+    strengths = views.groupBy("year", "node").agg(F.sum("weight").alias("strength"))
+    totals = views.groupBy("year").agg(F.sum("weight").alias("total"))
+    strengths = materialize(strengths.join(totals, "year"))
+    while True:
+        wishes = materialize(_best_moves(members, views, strengths))
+        worthwhile = F.sum(2 * F.col("gain") / F.col("total")) > _NEGLIGIBLE_GAIN
+        if wishes.groupBy("year").agg(worthwhile.alias("go_on")).where("go_on").isEmpty():
+            return members
+        moved = members.join(_compatible_moves(wishes, links), ["year", "node"], "left")
+        members = materialize(moved.withColumn("leader", F.coalesce("to", "leader")).drop("to"))
+
+
+def _best_moves(members: DataFrame, views: DataFrame, strengths: DataFrame) -> DataFrame:
+    """For each country that would `gain` from it alone, the move from its `leader` `to` another."""
+    placed = members.join(strengths, ["year", "node"])
+    blocs = placed.groupBy("year", F.col("leader").alias("to")).agg(F.sum("strength").alias("mass"))
+    neighbours = views.join(members.toDF("year", "other", "to"), ["year", "other"])
+    staying = placed.select("year", "node", "leader", F.lit(0.0))
+    stays = F.col("to") == F.col("leader")
+    others = F.col("mass") - F.when(stays, F.col("strength")).otherwise(0)
+    appeal = F.col("weight") - F.col("strength") * others / F.col("total")
+    return (
+        neighbours.select("year", "node", "to", "weight")
+        .union(staying)
+        .groupBy("year", "node", "to")
+        .agg(F.sum("weight").alias("weight"))
+        .join(blocs, ["year", "to"])
+        .join(placed, ["year", "node"])
+        .groupBy("year", "node", "leader", "strength", "total")
+        .agg(
+            F.max_by("to", F.struct(appeal, "to")).alias("to"),
+            (F.max(appeal) - F.max(F.when(stays, appeal))).alias("gain"),
+        )
+        .where(F.col("gain") > 0)
+    )
+
+
+def _compatible_moves(wishes: DataFrame, links: DataFrame) -> DataFrame:
+    """Of each year's wishes, best first, as many as gain most together.
+
+    A move's gain depends on those before it, through its links to the countries that moved and the
+    strength that has entered or left its two blocs. Both are accounted for exactly, so every round
+    raises the modularity by at least the best single gain.
+    """
+    turn = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("gain"), "node"))
+    wishes = materialize(wishes.withColumn("turn", turn))
+
+    pairs = links
+    for end in "ab":
+        move = F.struct("turn", "leader", "to").alias(f"move_{end}")
+        pairs = pairs.join(wishes.select("year", F.col("node").alias(end), move), ["year", end])
+    one, other = F.col("move_a"), F.col("move_b")
+    signs = {"to": 1, "leader": -1}
+    together = sum(
+        (one[mine] == other[theirs]).cast("int") * signs[mine] * signs[theirs]
+        for mine in signs
+        for theirs in signs
+    )
+    by_links = pairs.select("year", F.greatest(one.turn, other.turn), together * F.col("weight"))
+
+    sides = [F.struct(F.col(end).alias("bloc"), F.lit(signs[end]).alias("sign")) for end in signs]
+    shift = F.col("sign") * F.col("strength")
+    earlier = F.sum(shift).over(Window.partitionBy("year", "bloc").orderBy("turn")) - shift
+    by_strength = wishes.select("*", F.inline(F.array(*sides))).select(
+        "year", "turn", -shift * earlier / F.col("total")
+    )
+
+    so_far = F.sum("gain").over(Window.partitionBy("year").orderBy("turn")).alias("so_far")
+    gains = wishes.select("year", "turn", "gain").union(by_links).union(by_strength)
+    last = gains.select("year", "turn", so_far).groupBy("year").agg(F.max_by("turn", "so_far"))
+    allowed = wishes.join(last.toDF("year", "last"), "year").where(F.col("turn") <= F.col("last"))
+    return allowed.select("year", "node", "to")
+
+
 def _describe(members: DataFrame, links: DataFrame) -> DataFrame:
     """Name each bloc and measure each year's modularity on the original links."""
     inside = F.when(F.col("leader") == F.col("other_leader"), F.col("weight")).otherwise(0)

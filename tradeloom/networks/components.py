@@ -44,7 +44,8 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
     names = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return members.join(names, "leader").drop("leader")
+    # Stored, the names no longer tie the join to their partitions, so a giant component is split.
+    return members.join(materialize(names), "leader").drop("leader")
 
 
 def _contract(links: DataFrame, buckets: int, seed: int) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,8 @@ and leave a popular feature to one task. Here the items are dealt into blocks, e
 two blocks in memory, and only finished results leave it: one row per pair that overlaps.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,19 +39,22 @@ def overlaps(
     entries = materialize(
         entries.select("year", item, feature, amount).toDF("year", "item", "feature", "weight")
     )
-    blocks_needed = F.greatest(
-        F.ceil(F.approx_count_distinct("item") / block_items),
-        F.ceil(2 * F.count("*") / MAX_TASK_LINKS),
+    items = F.approx_count_distinct("item")
+    blocks_needed = F.ceil(F.greatest(items / block_items, 2 * F.count("*") / MAX_TASK_LINKS))
+    extent = materialize(
+        entries.groupBy("year").agg(blocks_needed.alias("blocks"), items.alias("items"))
     )
-    extent = entries.groupBy("year").agg(blocks_needed.alias("blocks"))
+    # Tiles emit far more than they read, so tasks are sized by pairs rather than by input.
+    (pairs,) = extent.agg(F.sum(F.col("items") ** 2 / 2)).first()
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((pairs or 0) / block_items**2))
     return (
         entries.join(extent, "year")
         .withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-        # Tiles emit far more than they read, so Spark must not merge partitions by input size.
-        .repartition(entries.sparkSession.sparkContext.defaultParallelism, "year", "low", "high")
+        .drop("blocks", "items", "other")
+        .repartition(tasks, "year", "low", "high")
         .groupBy("year", "low", "high")
         .applyInPandas(_compare_blocks, _PAIRS)
     )
