@@ -108,6 +108,28 @@ def test_learned_weights_leave_almost_nothing_to_gain(spark, folder):
     assert left <= 0.001 * gained
 
 
+@pytest.mark.parametrize(
+    ("limit", "complaint"), [("max_steps", "did not converge"), ("max_group_terms", "more than 1")]
+)
+def test_weights_beyond_a_limit_fail_loudly(untidy, limit, complaint):
+    tables = untidy.raw("hs92"), untidy.raw("sitc2"), untidy.correlation()
+    with pytest.raises(Exception, match=complaint):
+        learn_weights(*tables, **{limit: 1}).collect()
+
+
+def test_a_heading_with_weight_zero_gets_no_row(spark):
+    detail = frame(spark, [(5, "export", 1980, "aaa", "bbb", "A", 8.0)], schemas.TRADE)
+    weights = frame(spark, [("A", "0101", 1.0), ("A", "0102", 0.0)], schemas.CONVERSION_WEIGHTS)
+    assert apply_weights(detail, weights).select(CODE, VALUE).collect() == [("0101", 8.0)]
+
+
+def test_the_weighted_conversion_keeps_the_value_of_every_case(spark, untidy_folder):
+    converted = models.convert_sitc2_weighted(spark, untidy_folder)
+    detail = run_sql(untidy_folder, EXTRACT_SOURCE_SQL).query("source == 'sitc2'")
+    expected = detail.groupby(CASE, as_index=False)[VALUE].sum()
+    assert_same_table(converted.groupBy(CASE).agg(F.sum(VALUE).alias(VALUE)), expected, 1e-9)
+
+
 def test_weights_divide_values_without_losing_any(spark):
     case = ("export", 1980, "aaa", "bbb")
     detail = [(5, *case, "A", 100.0), (5, *case, "A", NAN), (5, *case, None, 7.0)]
@@ -143,6 +165,13 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, distinct):
     assert np.allclose(found["distance"], 0)
 
 
+def test_clusters_that_have_not_settled_are_refused(spark):
+    dice = random.Random(5)
+    rows = [(year, "aaa", code, dice.random(), 0.0) for year in range(300) for code in "123"]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        profile_clusters(frame(spark, rows, FACTS["yr_communities"]), max_iterations=1)
+
+
 def test_the_forecast_covers_its_series_and_beats_repeating_last_year(spark, folder):
     expected = run_sql(
         folder,
@@ -206,6 +235,13 @@ def test_recommended_headings_are_gained_more_often_than_others(spark, generated
     assert np.mean([row.gained for row in found]) >= 1.5 * np.mean(list(candidates.values()))
 
 
+def test_opportunities_are_learned_from_the_earliest_years_too(spark):
+    history = [(1965, "0101", 0.9, False), (1966, "0101", 1.5, True), (2015, "0102", 0.9, False)]
+    schema = "year int, commodity_code string, rca double, advantaged boolean"
+    advantage = frame(spark, history, schema).withColumn("reporter_iso", F.lit("aaa"))
+    assert export_opportunities(advantage).first().score == pytest.approx(2 / 3)
+
+
 def test_the_best_few_opportunities_are_the_top_of_all_candidates(spark, folder):
     advantage = spark.createDataFrame(run_sql(folder, REVEALED_ADVANTAGE_SQL))
     everything = export_opportunities(advantage, count=500).toPandas()

@@ -10,16 +10,22 @@ from tradeloom.schemas import EXPORTS, FILING
 from tradeloom.sources.scratch import materialize
 
 MAX_COMMUNITIES = 1000
+MAX_ITERATIONS = 300
 
-_MAX_ITERATIONS = 300
 _MAX_STARTS = 20
 
 
-def profile_clusters(yr_communities: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
+def profile_clusters(
+    yr_communities: DataFrame,
+    clusters: int = 8,
+    seed: int = 0,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Group country-years by k-means on each community's share of their exports.
 
     No cluster is empty, and there are fewer only if there are fewer distinct profiles. `distance`
-    is the squared distance from a profile to the mean of its cluster.
+    is the squared distance from a profile to the mean of its cluster. The job fails if the clusters
+    haven't settled within `max_iterations`.
     """
     exports = yr_communities.where((F.col(EXPORTS) > 0) & F.col("community_code").isNotNull())
     listed = exports.select("community_code").distinct().take(MAX_COMMUNITIES + 1)
@@ -30,7 +36,8 @@ def profile_clusters(yr_communities: DataFrame, clusters: int = 8, seed: int = 0
         for (code,) in sorted(listed)
     ]
     profile = F.array(*shares).cast("array<double>").alias("profile")
-    assigned = _assign(materialize(exports.groupBy(*FILING).agg(profile)), clusters, seed)
+    profiles = materialize(exports.groupBy(*FILING).agg(profile))
+    assigned = _assign(profiles, clusters, seed, max_iterations)
 
     mean = F.array(*[F.avg(F.col("profile")[position]) for position in range(len(shares))])
     means = assigned.groupBy("cluster").agg(mean.cast("array<double>").alias("mean"))
@@ -39,15 +46,18 @@ def profile_clusters(yr_communities: DataFrame, clusters: int = 8, seed: int = 0
     return assigned.join(means, "cluster").select(*FILING, "cluster", distance.alias("distance"))
 
 
-def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _assign(profiles: DataFrame, clusters: int, seed: int, max_iterations: int) -> DataFrame:
     """Run k-means until nothing moves, starting afresh in the rare case that a cluster empties."""
     wanted = profiles.select("profile").distinct().limit(clusters).count()
     if wanted < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(k=wanted, predictionCol="cluster", maxIter=_MAX_ITERATIONS, tol=1e-9)
+    # Spark doesn't say why it stopped, so it is allowed one round more than it may need.
+    kmeans = KMeans(k=wanted, predictionCol="cluster", maxIter=max_iterations + 1, tol=1e-9)
     for start in range(_MAX_STARTS):
         model = kmeans.setSeed(seed + start).setInitSteps(2 + start).fit(points)
+        if model.summary.numIter > max_iterations:
+            raise RuntimeError(f"k-means did not settle in {max_iterations} rounds")
         if len(model.clusterCenters()) == wanted and all(model.summary.clusterSizes):
             return model.transform(points)
     raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")

@@ -18,7 +18,7 @@ from tradeloom.classifications import CATCH_ALL_HEADING, HEADING_DIGITS, HS92, S
 from tradeloom.functions.codes import heading_of
 from tradeloom.functions.values import missing_to_zero, total
 from tradeloom.networks.components import connected_components
-from tradeloom.networks.pieces import map_whole_groups
+from tradeloom.networks.pieces import MAX_TASK_LINKS, map_whole_groups, split_by_size
 from tradeloom.operators.conversion import sum_cells
 from tradeloom.operators.extraction import extract
 from tradeloom.schemas import CODE, CONVERSION_WEIGHTS, FILING, VALUE
@@ -29,7 +29,9 @@ _PRODUCTS = "heading string, sitc2 string, other string, product double"
 
 # The solver stops when what is provably left to gain is this share of what it has gained.
 _TOLERANCE = 1e-5
-_MAX_STEPS = 20_000
+# Or when it is this share of the sums it is computed from, and so mere rounding.
+_ROUNDING = 1e-14
+MAX_STEPS = 20_000
 
 
 def learn_weights(
@@ -37,10 +39,14 @@ def learn_weights(
     sitc2: DataFrame,
     correlation: DataFrame,
     years: Collection[int] = SERIES_YEARS,
+    max_steps: int = MAX_STEPS,
+    max_group_terms: int = MAX_TASK_LINKS,
 ) -> DataFrame:
     """The `weight` of each listed pair of `sitc2` code and `heading`, from the two raw tables.
 
-    A code's weights are non-negative and add up to 1. A code without evidence splits evenly.
+    A code's weights are non-negative and add up to 1. A code without evidence splits evenly. The
+    job fails if a group of competing codes has more than `max_group_terms` pairs and sums of
+    products, which one task must hold, or if its weights haven't converged after `max_steps`.
     """
     listed = correlation.select("sitc2", heading_of("hs92").alias("heading")).dropna().distinct()
     products = materialize(_sums_of_products(hs92, sitc2, listed, years))
@@ -52,7 +58,15 @@ def learn_weights(
         .withColumn("node", code)
         .join(groups, "node")
     )
-    learned = problems.groupBy("component").applyInPandas(_solve, CONVERSION_WEIGHTS)
+    problems, oversized = split_by_size(problems, ["component"], max_group_terms)
+    if oversized is not None:
+        name = oversized.first()["component"]
+        raise ValueError(f"the codes linked to {name} have more than {max_group_terms} terms")
+
+    def solve(problem: pd.DataFrame) -> pd.DataFrame:
+        return _solve(problem, max_steps)
+
+    learned = problems.groupBy("component").applyInPandas(solve, CONVERSION_WEIGHTS)
 
     untraded = listed.join(products, "sitc2", "left_anti")
     even = untraded.groupBy("sitc2").agg((1 / F.count("*")).alias("weight"))
@@ -62,14 +76,14 @@ def learn_weights(
 def apply_weights(detail: DataFrame, weights: DataFrame) -> DataFrame:
     """Convert SITC2 detail to HS92 headings by dividing each value, instead of choosing a target.
 
-    A code without weights goes whole to the catch-all heading.
+    A heading with weight 0 gets no row, and a code without weights goes to the catch-all heading.
     """
     divided = {
         "aggregate_level": F.lit(HEADING_DIGITS),
         CODE: F.coalesce("heading", F.lit(CATCH_ALL_HEADING)),
         VALUE: missing_to_zero(VALUE) * F.coalesce("weight", F.lit(1)),
     }
-    joined = detail.join(weights, F.col(CODE) == F.col("sitc2"), "left")
+    joined = detail.join(weights.where(F.col("weight") > 0), F.col(CODE) == F.col("sitc2"), "left")
     return sum_cells(joined.withColumns(divided))
 
 
@@ -111,7 +125,7 @@ def _multiply(observations: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(entries, columns=["heading", "sitc2", "other", "product"])
 
 
-def _solve(problem: pd.DataFrame) -> pd.DataFrame:
+def _solve(problem: pd.DataFrame, max_steps: int) -> pd.DataFrame:
     """Minimise `w'Qw - 2b'w` for one group, given its listed pairs and its sums of products."""
     pairs = problem.loc[problem["product"].isna(), ["sitc2", "heading"]]
     pairs = pairs.sort_values(["sitc2", "heading"])
@@ -137,17 +151,19 @@ def _solve(problem: pd.DataFrame) -> pd.DataFrame:
     curvature = norm * np.maximum.reduceat(np.bincount(own, coupling, len(pairs)), first_pair)
 
     even = 1 / np.bincount(code)[code]
+    noise = _ROUNDING * np.abs(factor[even[own] < 1]).sum()
     weights, ahead, momentum = even, even, 0
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         moved = _onto_simplices(ahead - slope(ahead) / curvature[code], code, first_pair)
         gradient = slope(moved)
         momentum = 0 if gradient @ (moved - weights) > 0 else momentum + 1
         weights, ahead = moved, moved + momentum / (momentum + 3) * (moved - weights)
         gained = (even - weights) @ (slope(even) + gradient) / 2
-        left_to_gain = gradient @ weights - np.minimum.reduceat(gradient, first_pair).sum()
-        if left_to_gain <= _TOLERANCE * gained:
-            break
-    return pairs.assign(weight=weights)
+        left_to_gain = (gradient - np.minimum.reduceat(gradient, first_pair)[code]) @ weights
+        if left_to_gain <= max(_TOLERANCE * gained, noise):
+            return pairs.assign(weight=weights)
+    first_code = pairs["sitc2"].iloc[0]
+    raise RuntimeError(f"the weights around {first_code} did not converge in {max_steps} steps")
 
 
 def _onto_simplices(values: np.ndarray, code: np.ndarray, first_pair: np.ndarray) -> np.ndarray:

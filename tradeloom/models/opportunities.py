@@ -13,8 +13,6 @@ BASE_YEAR = SERIES_YEARS[-1] - HORIZON
 
 # Years of a country's own exports that describe a candidate, and how many of them count as recent.
 _MEMORY, _RECENT = 15, 5
-# The model learns from this many earlier base years, a horizon apart.
-_TRAINING_BASES = 4
 _FEATURES = ("closeness", "recent_closeness", "recent_presence", "past_advantage", "ubiquity")
 
 
@@ -24,12 +22,12 @@ def export_opportunities(
     """Each country's best candidates in `base_year`, and whether it `gained` them within `horizon`.
 
     Candidates are the headings traded that year in which the country has no advantage. The `score`
-    is the probability of gaining one, learned from the years through `base_year`. For a heading
-    that the country has exported it comes from that record. For the others it depends only on how
-    many countries are strong in the heading, so countries are never paired with all headings.
+    is the probability of gaining one, learned from every earlier year whose outcome is known by
+    `base_year`. For a heading that the country has exported it comes from that record. For the
+    others it depends only on how many countries are strong in the heading, so countries are never
+    paired with all headings.
     """
-    bases = [base_year - horizon * step for step in range(_TRAINING_BASES + 1)]
-    pairs = materialize(_track_records(advantage, bases, horizon))
+    pairs = materialize(_track_records(advantage, base_year, horizon))
     reporters, headings = _participants(pairs)
     pairs = pairs.join(reporters, list(FILING), "left_semi").join(headings, ["year", CODE])
 
@@ -62,7 +60,7 @@ def export_opportunities(
     )
 
 
-def _track_records(advantage: DataFrame, bases: list[int], horizon: int) -> DataFrame:
+def _track_records(advantage: DataFrame, base_year: int, horizon: int) -> DataFrame:
     """Per base year, country and heading: its record until then, and whether it gained after."""
     age, advantaged = F.col("age"), F.col("advantaged")
     closeness = F.col("rca") / (1 + F.col("rca"))
@@ -70,11 +68,13 @@ def _track_records(advantage: DataFrame, bases: list[int], horizon: int) -> Data
     def mean(value: Column, years: int) -> Column:
         return F.sum(F.when(age.between(0, years - 1), value).otherwise(0)) / years
 
+    base = F.col("year") + age
+    # Each row counts for many base years, so series are brought together before it is repeated.
     return (
-        advantage.withColumn("base", F.explode(F.lit(bases)))
-        .withColumn("age", F.col("base") - F.col("year"))
-        .where(age.between(-horizon, _MEMORY - 1))
-        .groupBy(F.col("base").alias("year"), "reporter_iso", CODE)
+        advantage.repartition("reporter_iso", CODE)
+        .withColumn("age", F.explode(F.sequence(F.lit(-horizon), F.lit(_MEMORY - 1))))
+        .where((base <= base_year - horizon) | (base == base_year))
+        .groupBy(base.alias("year"), "reporter_iso", CODE)
         .agg(
             F.bool_or(age == 0).alias("present"),
             F.bool_or(age >= 0).alias("exported"),
