@@ -60,12 +60,13 @@ def test_extraction_filters_reach_the_files(spark, worked, tmp_path, setting):
     assert "Not(EqualTo(partner_iso,wld))" in plan
 
 
-def test_the_impact_of_revisions_reads_only_revised_years(spark, untidy_folder, setting):
+def test_the_impact_of_revisions_reads_only_revised_filings(spark, untidy_folder, setting):
     setting("spark.sql.maxMetadataStringLength", "1000")
     plan = physical_plan(QUERIES["revision_impact"](spark, untidy_folder))
     raw_scans = [line for line in plan.splitlines() if f"{untidy_folder}/trade_" in line]
     assert len(raw_scans) == 3
     assert all(re.search(r"PushedFilters: .*In\(year, \[(1976,)?2015,2019]", s) for s in raw_scans)
+    assert all(re.search(r"PushedFilters: .*In\(reporter_iso, ", scan) for scan in raw_scans)
 
 
 def test_concordances_are_broadcast_only_while_they_are_small(untidy, setting):

@@ -24,6 +24,9 @@ _ORDER = ("revised_at", "revision_id")
 # Values are whole dollars, so a smaller difference is an artefact of summing doubles.
 MIN_CHANGE_USD = 0.5
 
+# The longest list of reporters that is handed to a scan as a filter.
+_MAX_PUSHED_REPORTERS = 1000
+
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The revision that counts for each record, withdrawals included.
@@ -73,12 +76,17 @@ def revised_heading_rows(
 ) -> DataFrame:
     """The `heading_rows` of the filings that revisions name, once as filed and once `corrected`.
 
-    No cell of another filing can change, and only the revised years are read.
+    No cell of another filing can change, and only the revised years and reporters are read.
     """
     named = filings(winners)
+    reporters = named.select("reporter_iso").distinct().take(_MAX_PUSHED_REPORTERS + 1)
+    in_reach = F.lit(True)
+    if len(reporters) <= _MAX_PUSHED_REPORTERS:
+        in_reach = F.col("reporter_iso").isin([reporter for (reporter,) in reporters])
     versions = {
         source: _both_versions(
-            raw.join(named, list(FILING), "left_semi"), winners.where(F.col("source") == source)
+            raw.where(in_reach).join(named, list(FILING), "left_semi"),
+            winners.where(F.col("source") == source),
         )
         for source, raw in records.items()
     }
