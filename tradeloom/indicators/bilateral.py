@@ -41,6 +41,13 @@ def intra_industry_trade(yrpc: DataFrame) -> DataFrame:
 
 def mirror_discrepancies(yrpc: DataFrame) -> DataFrame:
     """What an exporter reported against what the importer reported, where both filed that year."""
+    exported, imported = F.col("exported_usd"), F.col("imported_usd")
+    flows = mirrored_flows(_by_partner_filing(yrpc, "left_semi"))
+    return flows.withColumn("relative_gap", (imported - exported) / (imported + exported))
+
+
+def mirrored_flows(yrpc: DataFrame) -> DataFrame:
+    """Each flow of goods between two countries, with either side's report of it, or 0."""
     reporter, partner, nothing = F.col("reporter_iso"), F.col("partner_iso"), F.lit(0)
     exported, imported = F.col("exported_usd"), F.col("imported_usd")
 
@@ -53,13 +60,11 @@ def mirror_discrepancies(yrpc: DataFrame) -> DataFrame:
         claim(partner, reporter, nothing, F.col(IMPORTS)),
     )
     return (
-        _by_partner_filing(yrpc, "left_semi")
-        .where(reporter != partner)
+        yrpc.where(reporter != partner)
         .select("year", CODE, F.inline(claims))
         .where(exported + imported > 0)
         .groupBy("year", "exporter_iso", "importer_iso", CODE)
         .agg(F.sum(exported).alias("exported_usd"), F.sum(imported).alias("imported_usd"))
-        .withColumn("relative_gap", (imported - exported) / (imported + exported))
     )
 
 
