@@ -69,7 +69,7 @@ def setting(spark):
         spark.conf.set(name, value)
 
     yield change
-    for name, value in earlier.items():
+    for name, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(name)
         else:

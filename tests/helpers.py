@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pandas as pd
@@ -76,3 +77,21 @@ def data_files(folder):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def folder_levels(folder):
+    """The columns that name the folders between a table's folder and each of its files."""
+    paths = (Path(path).parent.parts for path in data_files(folder))
+    return {tuple(part.partition("=")[0] for part in parts) for parts in paths}
+
+
+def jobs_started_by(spark, work):
+    """How many Spark jobs a function starts, those of its threads included."""
+    group = uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted by a test")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))

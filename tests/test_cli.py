@@ -2,7 +2,10 @@
 
 import pytest
 
+from tests.helpers import bag, write_inputs
+from tests.samples import WORKED_EXAMPLE, revision
 from tradeloom.cli import main
+from tradeloom.queries.catalog import QUERIES
 from tradeloom.sources.outputs import Outputs
 
 
@@ -33,6 +36,36 @@ def test_a_query_is_written_to_a_new_folder(spark, worked_folder, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 2
 
 
+def test_analyses_read_a_refreshed_release_and_no_raw_table(spark, tmp_path):
+    raised = revision(1, ("hs92", 6, "export", 1990, "arg", "chl", "010111"), 500.0, 0)
+    raw = write_inputs(tmp_path / "raw", {**WORKED_EXAMPLE, "trade_revisions": [raised]})
+    root = f"{tmp_path}/release"
+    assert main(["rebuild", raw, root, "--layout", "year"]) == main(["refresh", raw, root]) == 0
+
+    assert main(["query", root, f"{tmp_path}/result", "top_partners"]) == 0
+    found = spark.read.parquet(f"{tmp_path}/result").where("reporter_iso = 'arg'")
+    values = dict(found.select("direction", "trade_value_usd").collect())
+    assert values == {"export": 500, "import": 8}
+
+    for name in ("top_export_products", "labelled_product_trade", "series_outliers"):
+        files = QUERIES[name](spark, root).inputFiles()
+        assert files and all(root in path for path in files)
+
+    assert main(["manifest", root]) == 0
+    listed = Outputs(spark, root).manifest().read().where("table_name = 'yrpc'")
+    assert bag(listed.select("year", "reporter_iso")) == bag([(1970, None), (1990, None)])
+
+
+def test_each_source_can_be_given_its_years(spark, worked_folder, tmp_path):
+    spans = ["--sitc1-years", "1962", "--sitc2-years", "1970-1975", "--hs92-years", "2000-2020"]
+    assert main(["harmonise", worked_folder, str(tmp_path), *spans, "--strict-nulls"]) == 0
+    outputs = Outputs(spark, tmp_path)
+    assert outputs.consolidated_trade().read().collect() == [
+        (4, "export", 1970, "chl", "arg", "0101", 999)
+    ]
+    assert not outputs.source_rules().read().match_nulls
+
+
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["rebuild", f"{tmp_path}/nowhere", f"{tmp_path}/out"]) == 1
     assert "holds no table trade_hs92" in capsys.readouterr().err

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, write_file
 from tests.samples import WORKED_EXAMPLE
 from tradeloom import schemas
 from tradeloom.schemas import CODE, FOLDER_COLUMNS, VALUE
@@ -58,6 +58,53 @@ def test_a_missing_column_is_refused(spark, worked, tmp_path):
         Inputs(spark, tmp_path).raw("hs92")
 
 
+@pytest.mark.parametrize(
+    ("column", "file_format"),
+    [(VALUE, "parquet"), ("partner_iso", "parquet"), ("aggregate_level", "parquet"), (CODE, "orc")],
+)
+def test_a_later_file_without_a_column_is_refused(spark, worked, tmp_path, column, file_format):
+    rows, table = worked.raw("hs92").drop("year"), f"{tmp_path}/a [b] %/trade_hs92.{file_format}"
+    rows.write.save(f"{table}/year=1990", file_format)
+    rows.drop(column).write.save(f"{table}/year=1991", file_format)
+    with pytest.raises(SchemaError, match=f"year=1991.* lacks the columns {column}"):
+        Inputs(spark, tmp_path / "a [b] %").raw("hs92")
+
+
+def test_a_decimal_column_missing_from_a_later_file_is_refused(spark, worked, tmp_path):
+    rows = worked.raw("hs92").withColumn(VALUE, F.col(VALUE).cast("decimal(18,2)")).drop("year")
+    rows.write.parquet(f"{tmp_path}/trade_hs92/year=1990")
+    rows.drop(VALUE).write.parquet(f"{tmp_path}/trade_hs92/year=1991")
+    with pytest.raises(SchemaError, match=VALUE):
+        Inputs(spark, tmp_path).raw("hs92")
+
+
+def test_nulls_and_extreme_values_are_not_taken_for_a_missing_column(spark, tmp_path):
+    rows = [(6, "export", 1990, "aaa", None, None, value) for value in (None, -1e308)]
+    for number, row in enumerate(rows):
+        write_file(tmp_path / "trade_hs92" / f"{number}.parquet", [row], schemas.TRADE)
+    assert bag(Inputs(spark, tmp_path).raw("hs92")) == bag(rows)
+
+
+def test_csv_files_must_agree_in_their_headers(spark, tmp_path):
+    table = tmp_path / "product_correlation.csv"
+    table.mkdir()
+    for name in "ab":
+        (table / f"{name}.csv").write_text("sitc1,sitc2,hs92\n00111,00112,010111\n")
+    assert bag(Inputs(spark, tmp_path).correlation()) == {("00111", "00112", "010111"): 2}
+
+    (table / "c.csv").write_text("hs92,sitc2,sitc1\n740311,68212,68211\n")
+    with pytest.raises(SchemaError, match="differ in their headers"):
+        Inputs(spark, tmp_path).correlation()
+
+
+def test_a_raw_csv_file_is_split_among_tasks(spark, worked, tmp_path, setting):
+    worked.raw("hs92").write.csv(f"{tmp_path}/trade_hs92.csv", header=True)
+    setting("spark.sql.files.maxPartitionBytes", "200")
+    rows = Inputs(spark, tmp_path).raw("hs92")
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    assert bag(rows) == bag(WORKED_EXAMPLE["trade_hs92"])
+
+
 def test_codes_stored_as_numbers_are_refused(spark, worked, tmp_path):
     numeric = worked.raw("hs92").withColumn(CODE, F.col(CODE).cast("int"))
     numeric.write.parquet(f"{tmp_path}/trade_hs92")

@@ -7,14 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, data_files, frame
+from tests.helpers import bag, data_files, frame, jobs_started_by
 from tests.samples import NAN
 from tradeloom import schemas
-from tradeloom.operators.extraction import select_slice
 from tradeloom.schemas import FILING, VALUE
 from tradeloom.session import preferring, run_together
 from tradeloom.sources.inputs import Inputs
-from tradeloom.sources.outputs import Layout, Outputs, scratch_outputs
+from tradeloom.sources.outputs import Layout, Outputs
 from tradeloom.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 
 ROWS = [
@@ -102,14 +101,47 @@ def test_a_dominant_folder_is_split_among_tasks(spark, outputs, setting):
     assert table.read().count() == 100_000
 
 
-def test_a_slice_opens_no_other_file(spark, tmp_path):
+def one_slice(table, year):
+    return table.read_where({"aggregate_level": [6], "trade_flow": ["export"], "year": [year]})
+
+
+def test_a_slice_neither_lists_nor_opens_any_other_file(spark, tmp_path):
     table = Outputs(spark, tmp_path).raw("hs92").write(trade(spark, ROWS))
+    folder = "aggregate_level=6/trade_flow=export/year=1990"
     for path in data_files(tmp_path):
-        if "aggregate_level=6/trade_flow=export/year=1990" not in path:
+        if folder not in path:
             (tmp_path / path).write_text("corrupted on purpose")
-    assert bag(select_slice(table.read(), 6, "export", 1990)) == bag(ROWS[:2])
-    absent = select_slice(table.read(), 6, "export", 1800)
-    assert (absent.columns, absent.collect()) == (schemas.TRADE.names, [])
+    assert bag(one_slice(table, 1990)) == bag(ROWS[:2])
+    assert [folder in path for path in one_slice(table, 1990).inputFiles()] == [True]
+    absent = one_slice(table, 1800)
+    assert (absent.dtypes, absent.collect()) == (table.read().dtypes, [])
+
+
+@pytest.mark.parametrize("layout", [Layout.BY_REPORTER, Layout.BY_YEAR])
+def test_any_value_can_be_asked_for_in_any_layout(spark, tmp_path, layout):
+    rows = [*ROWS, (6, "export", 1990, "{a,*}", "bbb", "010111", 2.0)]
+    table = Outputs(spark, tmp_path, layout).raw("hs92").write(trade(spark, rows))
+    wanted = ["a/b =%", "", "{a,*}"]
+    found = table.read_where({"reporter_iso": wanted})
+    assert bag(found) == bag(row for row in rows if row[3] in wanted)
+
+
+def test_vanished_reporters_leave_no_folders_and_cost_no_job_each(spark, tmp_path):
+    def jobs_after_losing(reporters):
+        lost = [(6, "export", 1991, f"r{n}", "bbb", "010111", 1.0) for n in range(reporters)]
+        table = Outputs(spark, tmp_path / str(reporters)).raw("hs92")
+        table.write(trade(spark, NEW_1991 + lost))
+        jobs = [
+            jobs_started_by(spark, lambda: table.write(trade(spark, NEW_1991), [1991]))
+            for _ in range(2)
+        ]
+        assert len(list(Path(table.location.path).rglob("reporter_iso=*"))) == 1
+        assert bag(table.read()) == bag(NEW_1991)
+        return jobs
+
+    first, again = jobs_after_losing(1)
+    assert jobs_after_losing(25) == [first, again]
+    assert again < first
 
 
 def snapshots(spark, folder):
@@ -171,12 +203,6 @@ def test_only_a_single_machine_falls_back_to_a_temporary_folder():
         shared_folder(session_without_checkpoints("yarn"))
 
 
-@pytest.mark.parametrize(("size", "layout"), [(1e6, Layout.BY_FLOW), (1e12, Layout.BY_REPORTER)])
-def test_scratch_roots_get_the_default_layout_once_the_data_fills_it(spark, size, layout):
-    inputs = SimpleNamespace(spark=spark, size_in_bytes=lambda: size)
-    assert scratch_outputs(inputs).layout == layout
-
-
 def test_tuning_respects_the_session_and_leaves_it_unchanged(spark, setting):
     wishes = {"spark.sql.pivotMaxValues": "1", "spark.sql.limit.scaleUpFactor": "2"}
     setting("spark.sql.pivotMaxValues", "7")

@@ -117,6 +117,25 @@ def test_a_reporter_that_withdraws_everything_loses_its_row_for_good(spark, tmp_
     assert bag(site.catch_up(files_per_batch=1)) == bag(others)
 
 
+def test_a_correction_opens_no_other_reporters_files(spark, worked, tmp_path):
+    site = Site(spark, tmp_path, trade.revised_totals, (*RAW, *FEED), WORKED_EXAMPLE)
+    for source, raw in worked.records().items():
+        raw.write.partitionBy(*FOLDER_COLUMNS).parquet(f"{tmp_path}/in/trade_{source}", "append")
+    live = site.live()
+    for path in tmp_path.glob("in/**/reporter_iso=chl/*.parquet"):
+        path.write_text("corrupted on purpose")
+    site.deliver(*FEED, [revision(1, RECORD, 500.0, 0)])
+    assert (1990, "arg", 500, 8) in bag(live.catch_up())
+
+
+def test_a_file_that_arrives_without_a_column_fails_its_batch(spark, tmp_path):
+    site = Site(spark, tmp_path, trade.consolidated_trade, RAW, WORKED_EXAMPLE)
+    live, without_value = site.live(), INPUT_SCHEMAS["trade_hs92"][:-1]
+    write_file(tmp_path / "in/trade_hs92/0.parquet", [RECORD[1:]], without_value)
+    with pytest.raises(StreamingQueryException, match="lacks a column"):
+        live.catch_up()
+
+
 def test_a_late_revision_joins_two_sessions(spark, tmp_path):
     site = Site(spark, tmp_path, feed.filing_sessions, FEED, {})
     site.deliver(*FEED, [revision(minute, RECORD, 1.0, minute) for minute in (0, 30, 90, 121)])

@@ -1,6 +1,7 @@
 """The product classifications in which trade is reported, and the codes with a fixed meaning."""
 
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
 # The years of the published series, unless a job is given others.
 SERIES_YEARS = range(1962, 2021)
@@ -46,3 +47,37 @@ def classification(source: str) -> Classification:
     if source not in SOURCES:
         raise ValueError(f"unknown source {source!r}; expected one of {', '.join(SOURCES)}")
     return CLASSIFICATIONS[SOURCES.index(source)]
+
+
+@dataclass(frozen=True)
+class SourceRules:
+    """How the sources enter the series.
+
+    `spans` gives a source its first and last year. One without a span runs from the year in which
+    its classification began to the end of the series. With `match_nulls`, a null code matches the
+    null key of the conversion table.
+    """
+
+    spans: Mapping[str, tuple[int, int]] = field(default_factory=dict)
+    match_nulls: bool = True
+
+    def __post_init__(self):
+        for source, (first, last) in self.spans.items():
+            if first > last:
+                raise ValueError(f"the years of {source} end before they begin")
+            classification(source)
+
+    def series_years(self) -> list[int]:
+        """The usual years of the series, and any others that a span reaches."""
+        reached = (range(first, last + 1) for first, last in self.spans.values())
+        return sorted(set(SERIES_YEARS).union(*reached))
+
+    def years_of(self, source: str, years: Collection[int]) -> list[int]:
+        """Those of `years` that a source supplies."""
+        first, last = self.spans.get(source, (classification(source).first_year, None))
+        return [year for year in years if first <= year and (last is None or year <= last)]
+
+
+USUAL_RULES = SourceRules()
+# Each classification until the next one replaced it.
+ERA_RULES = SourceRules({"sitc1": (1962, 1975), "sitc2": (1976, 1987), "hs92": (1988, 2020)})

@@ -5,7 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from tradeloom.classifications import SERIES_YEARS
+from tradeloom.classifications import SOURCES, USUAL_RULES, SourceRules
 from tradeloom.operators.totals import reconcile
 from tradeloom.plans import harmonisation, rebuild, summary, updates
 from tradeloom.queries.catalog import QUERIES
@@ -42,17 +42,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(options: argparse.Namespace, inputs: Inputs, outputs: Outputs) -> None:
     match options.command:
         case "rebuild":
-            rebuild.rebuild(inputs, outputs, options.years)
+            rebuild.rebuild(inputs, outputs, options.years, _rules(options) or USUAL_RULES)
             rebuild.inventory(outputs).show(truncate=False)
         case "harmonise":
-            harmonisation.harmonise(inputs, outputs, options.years)
+            harmonisation.harmonise(inputs, outputs, options.years, _rules(options) or USUAL_RULES)
         case "resume":
-            done = harmonisation.resume(inputs, outputs, options.years, options.years_per_step)
+            step, rules = options.years_per_step, _rules(options)
+            done = harmonisation.resume(inputs, outputs, options.years, step, rules)
             print("finished:", *done or ["nothing"])
         case "summarise":
             summary.summarise(inputs, outputs)
+        case "manifest":
+            print("folders:", rebuild.publish_manifest(outputs).count())
         case "append-year":
-            updates.append_year(inputs, outputs, options.year)
+            updates.append_year(inputs, outputs, options.year, options.revised)
             if outputs.fact("yrpc").exists():
                 reconcile(summary.stored_facts(outputs, [options.year])).show()
         case "refresh":
@@ -72,7 +75,7 @@ def _run(options: argparse.Namespace, inputs: Inputs, outputs: Outputs) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradeloom", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
-    parser.set_defaults(layout=Layout.BY_REPORTER)
+    parser.set_defaults(input="", layout=Layout.BY_REPORTER)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, purpose: str, years: bool = False) -> argparse.ArgumentParser:
@@ -86,8 +89,14 @@ def _parser() -> argparse.ArgumentParser:
             help="finest folder level: reporter (default), flow or year",
         )
         if years:
+            added.add_argument("--years", type=_years, help="FIRST-LAST (default 1962-2020)")
+            for source in SOURCES:
+                span = f"FIRST-LAST in which {source} is used"
+                added.add_argument(f"--{source}-years", type=_years, help=span)
             added.add_argument(
-                "--years", type=_years, default=SERIES_YEARS, help="FIRST-LAST (default 1962-2020)"
+                "--strict-nulls",
+                action="store_true",
+                help="never let a null code match the conversion table's null key",
             )
         return added
 
@@ -104,6 +113,10 @@ def _parser() -> argparse.ArgumentParser:
 
     append = command("append-year", "add or replace one year of the stored tables")
     append.add_argument("year", type=int)
+    append.add_argument("--revised", action="store_true", help="apply the year's corrections too")
+
+    manifest = commands.add_parser("manifest", help="store a list of a release's data folders")
+    manifest.add_argument("output", help="root of the release")
 
     ingest = command("ingest", "load the landed delivery and quarantine its bad rows")
     ingest.add_argument("delivery", help="name to store it under")
@@ -114,12 +127,19 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
 
     query = commands.add_parser("query", help="write the result of a ready-made query")
-    query.add_argument("input", help="folder with the input tables")
+    query.add_argument("input", help="folder with the input tables, or the root of a release")
     query.add_argument("output", help="new folder for the result")
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     return parser
 
 
+def _rules(options: argparse.Namespace) -> SourceRules | None:
+    """The source rules that the options ask for, if they ask for any."""
+    given = {source: getattr(options, f"{source}_years") for source in SOURCES}
+    spans = {source: (years[0], years[-1]) for source, years in given.items() if years}
+    return SourceRules(spans, not options.strict_nulls) if spans or options.strict_nulls else None
+
+
 def _layout(text: str) -> Layout:
     if text not in LAYOUTS:
         raise argparse.ArgumentTypeError(f"expected one of {', '.join(LAYOUTS)}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators.frames import join_null_safe
 from tradeloom.operators.netting import DIRECTIONS
-from tradeloom.schemas import CODE, EXPORTS, FILING, IMPORTS, VALUE
+from tradeloom.schemas import CODE, EXPORTS, FILING, IMPORTS, MEASURES, VALUE
 
 
 def top_partners(yrp: DataFrame, countries: DataFrame, count: int = 5) -> DataFrame:
@@ -65,3 +65,32 @@ def import_concentration(yrpc: DataFrame) -> DataFrame:
             (F.max(imports) / F.sum(imports)).alias("top_share"),
         )
     )
+
+
+def country_profiles(
+    yr: DataFrame, yrp: DataFrame, yrc: DataFrame, countries: DataFrame
+) -> DataFrame:
+    """Each row of `yr` with the country's name, export rank, and leading partners and headings.
+
+    Equal exporters share a rank. A leader has the largest positive value, or the smallest text
+    among equals, and is null if there is none.
+    """
+
+    def leaders(facts: DataFrame, item: str, names: tuple[str, str]) -> DataFrame:
+        firsts = [
+            F.min_by(item, F.when(F.col(value) > 0, F.struct(-F.col(value), item))).alias(name)
+            for value, name in zip(MEASURES, names)
+        ]
+        return facts.dropna(subset=item).groupBy(*FILING).agg(*firsts)
+
+    partners = ("top_destination_iso", "top_origin_iso")
+    codes = ("top_export_code", "top_import_code")
+    rank = F.rank().over(Window.partitionBy("year").orderBy(F.desc(EXPORTS)))
+    names = countries.select(F.col("country_iso").alias("reporter_iso"), "country_name")
+    return (
+        yr.withColumn("export_rank", rank)
+        .join(names, "reporter_iso", "left")
+        .join(leaders(yrp, "partner_iso", partners), list(FILING), "left")
+        .join(leaders(yrc, CODE, codes), list(FILING), "left")
+        .select(*FILING, "country_name", *MEASURES, "export_rank", *partners, *codes)
+    )

@@ -9,7 +9,13 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.classifications import HEADING_DIGITS, SERIES_YEARS, SOURCES
+from tradeloom.classifications import (
+    HEADING_DIGITS,
+    SERIES_YEARS,
+    SOURCES,
+    USUAL_RULES,
+    SourceRules,
+)
 from tradeloom.functions.codes import chapter_of
 from tradeloom.functions.values import known, total
 from tradeloom.operators.conversion import cut_codes, recode_all
@@ -21,10 +27,13 @@ SOURCE_COLUMNS = {source: f"{source}_usd" for source in SOURCES}
 
 
 def heading_rows(
-    records: Records, correlation: DataFrame, years: Collection[int] = SERIES_YEARS
+    records: Records,
+    correlation: DataFrame,
+    years: Collection[int] = SERIES_YEARS,
+    rules: SourceRules = USUAL_RULES,
 ) -> DataFrame:
     """The detail rows of all sources under their HS92 headings, stacked and not yet summed."""
-    return cut_codes(stack(recode_all(records, correlation, years)))
+    return cut_codes(stack(recode_all(records, correlation, years, rules)))
 
 
 def consolidate(*staged: DataFrame) -> DataFrame:
@@ -34,10 +43,13 @@ def consolidate(*staged: DataFrame) -> DataFrame:
 
 
 def consolidate_records(
-    records: Records, correlation: DataFrame, years: Collection[int] = SERIES_YEARS
+    records: Records,
+    correlation: DataFrame,
+    years: Collection[int] = SERIES_YEARS,
+    rules: SourceRules = USUAL_RULES,
 ) -> DataFrame:
     """The consolidated table straight from raw records, in one shuffle and without staging."""
-    sums = source_sums(heading_rows(records, correlation, years))
+    sums = source_sums(heading_rows(records, correlation, years, rules))
     return sums.withColumn("aggregate_level", F.lit(HEADING_DIGITS)).select(*TRADE_COLUMNS)
 
 

@@ -15,6 +15,8 @@ from tradeloom.classifications import (
     HEADING_DIGITS,
     SERIES_YEARS,
     SITC1,
+    USUAL_RULES,
+    SourceRules,
     classification,
 )
 from tradeloom.functions.codes import code_prefix, required
@@ -86,12 +88,16 @@ def recode(
 
 
 def recode_all(
-    records: Records, correlation: DataFrame, years: Collection[int] = SERIES_YEARS
+    records: Records,
+    correlation: DataFrame,
+    years: Collection[int] = SERIES_YEARS,
+    rules: SourceRules = USUAL_RULES,
 ) -> dict[str, DataFrame]:
     """Extract each source's detail rows and give them their HS92 codes."""
+    detail = {source: extract(raw, source, years, rules=rules) for source, raw in records.items()}
     return {
-        source: recode(extract(raw, source, years), correlation, source)
-        for source, raw in records.items()
+        source: recode(rows, correlation, source, rules.match_nulls)
+        for source, rows in detail.items()
     }
 
 

@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.classifications import SERIES_YEARS, WORLD, classification
+from tradeloom.classifications import SERIES_YEARS, USUAL_RULES, WORLD, SourceRules, classification
 from tradeloom.functions.codes import in_years
 from tradeloom.operators.frames import stack
 
@@ -23,29 +23,24 @@ def is_detail(source: str) -> Column:
     return F.col("aggregate_level") == classification(source).detail_level
 
 
-def in_source_years(source: str, years: Collection[int] = SERIES_YEARS) -> Column:
-    """Filter for those of `years` in which the source's classification existed."""
-    first_year = classification(source).first_year
-    return in_years([year for year in years if year >= first_year])
+def in_source_years(
+    source: str, years: Collection[int] = SERIES_YEARS, rules: SourceRules = USUAL_RULES
+) -> Column:
+    """Filter for those of `years` that the source supplies."""
+    return in_years(rules.years_of(source, years))
 
 
 def extract(
-    raw: DataFrame, source: str, years: Collection[int] = SERIES_YEARS, world: str = WORLD
+    raw: DataFrame,
+    source: str,
+    years: Collection[int] = SERIES_YEARS,
+    world: str = WORLD,
+    rules: SourceRules = USUAL_RULES,
 ) -> DataFrame:
     """A source's bilateral detail rows for the given years, unchanged."""
-    return raw.where(in_source_years(source, years) & is_detail(source) & has_partner(world))
+    return raw.where(in_source_years(source, years, rules) & is_detail(source) & has_partner(world))
 
 
 def extract_all(records: Records, years: Collection[int] = SERIES_YEARS) -> DataFrame:
     """The bilateral detail rows of all sources, stacked and still in their own codes."""
     return stack({source: extract(raw, source, years) for source, raw in records.items()})
-
-
-def select_slice(trade: DataFrame, level: int, flow: str, year: int) -> DataFrame:
-    """The bilateral rows of one level, flow and year. On a folder tree, no other file is read."""
-    in_slice = (
-        (F.col("aggregate_level") == level)
-        & (F.col("trade_flow") == flow)
-        & (F.col("year") == year)
-    )
-    return trade.where(in_slice & has_partner())

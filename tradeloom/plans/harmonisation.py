@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.classifications import CONVERTED_SOURCES, SERIES_YEARS
+from tradeloom.classifications import CONVERTED_SOURCES, SERIES_YEARS, USUAL_RULES, SourceRules
 from tradeloom.functions.values import total
 from tradeloom.operators.consolidation import consolidate
 from tradeloom.operators.conversion import recode_all, roll_up, sum_cells
@@ -15,38 +15,57 @@ from tradeloom.schemas import VALUE
 from tradeloom.session import run_together
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.outputs import Outputs
+from tradeloom.sources.tables import Table
 
 YEARS_PER_STEP = 10
 
 
-def harmonise(inputs: Inputs, outputs: Outputs, years: Collection[int] = SERIES_YEARS) -> None:
-    """Write the six-digit, staged and consolidated tables, replacing whatever they held."""
+def harmonise(
+    inputs: Inputs,
+    outputs: Outputs,
+    years: Collection[int] | None = None,
+    rules: SourceRules = USUAL_RULES,
+) -> None:
+    """Write the six-digit, staged and consolidated tables, replacing whatever they held.
+
+    The `years` are by default all that the rules cover. The rules are recorded in the root.
+    """
     records, correlation = inputs.records(), inputs.correlation()
+    years = rules.series_years() if years is None else years
     finished = outputs.finished_years()
     finished.clear()
-    write_series(records, correlation, outputs, years)
+    outputs.source_rules().write(rules)
+    write_series(records, correlation, outputs, years, rules=rules)
     finished.add(years)
 
 
 def resume(
     inputs: Inputs,
     outputs: Outputs,
-    years: Collection[int] = SERIES_YEARS,
+    years: Collection[int] | None = None,
     years_per_step: int = YEARS_PER_STEP,
+    rules: SourceRules | None = None,
 ) -> list[int]:
     """Harmonise the years that no earlier run has finished, and return them.
 
     Years are recorded only once all their tables are stored, so a stop costs at most one step of
-    work, and the next run replaces whatever that step left behind.
+    work, and the next run replaces whatever that step left behind. The `rules` are by default the
+    recorded ones, and can't be changed once a year is finished.
     """
     if years_per_step < 1:
         raise ValueError("years_per_step must be at least 1")
     records, correlation = inputs.records(), inputs.correlation()
-    finished = outputs.finished_years()
+    finished, recorded = outputs.finished_years(), outputs.source_rules()
+    rules = rules or recorded.read()
+    if finished.runs() and rules != recorded.read():
+        raise FileExistsError(f"{outputs.root.path} holds years harmonised by other rules")
+    recorded.write(rules)
+
+    years = rules.series_years() if years is None else years
     pending = sorted(set(years).difference(finished.runs()))
     for start in range(0, len(pending), years_per_step):
         step = pending[start : start + years_per_step]
-        write_series(records, correlation, outputs, step, keep_other_years=True)
+        write_series(records, correlation, outputs, step, keep_other_years=True, rules=rules)
         finished.add(step)
     return pending
 
@@ -70,12 +89,13 @@ def write_series(
     outputs: Outputs,
     years: Collection[int] = SERIES_YEARS,
     keep_other_years: bool = False,
+    rules: SourceRules = USUAL_RULES,
 ) -> None:
     """Stage every source, then consolidate what was staged."""
-    stage_sources(records, correlation, outputs, years, keep_other_years)
+    stage_sources(records, correlation, outputs, years, keep_other_years, rules)
     replaced = years if keep_other_years else None
-    staged = [outputs.staged(source).read(replaced) for source in records]
-    outputs.consolidated_trade().write(consolidate(*staged), replaced)
+    reads = [partial(outputs.staged(source).read, replaced) for source in records]
+    outputs.consolidated_trade().write(consolidate(*run_together(outputs.spark, reads)), replaced)
 
 
 def stage_sources(
@@ -84,26 +104,32 @@ def stage_sources(
     outputs: Outputs,
     years: Collection[int] = SERIES_YEARS,
     keep_other_years: bool = False,
+    rules: SourceRules = USUAL_RULES,
 ) -> None:
     """Store the six-digit HS92 rows and four-digit sums of some sources, leaving others alone.
 
-    The native source needs no `correlation`.
+    The sums are taken from the stored rows, so each raw table is read and converted once. The
+    native source needs no `correlation`.
     """
     replaced = years if keep_other_years else None
-    detail = recode_all(records, correlation, years)
-    sums = [
-        partial(outputs.staged(source).write, roll_up(rows), replaced)
-        for source, rows in detail.items()
-    ]
-    run_together(outputs.spark, [partial(write_six_digit, detail, outputs, replaced), *sums])
 
+    def stage(source: str, detail: DataFrame) -> None:
+        stored = _store_detail(source, detail, outputs, replaced).read(replaced)
+        outputs.staged(source).write(roll_up(stored), replaced)
 
-def write_six_digit(
-    detail: Records, outputs: Outputs, years: Collection[int] | None = None
-) -> None:
-    """Store recoded detail: native rows as they were reported, converted ones summed per code."""
-    writes = []
-    for source, rows in detail.items():
-        stored = sum_cells(rows) if source in CONVERTED_SOURCES else rows
-        writes.append(partial(outputs.six_digit_trade().part(source).write, stored, years))
+    recoded = recode_all(records, correlation, years, rules)
+    run_together(outputs.spark, [partial(stage, *each) for each in recoded.items()])
+
+
+def write_six_digit(recoded: Records, outputs: Outputs) -> None:
+    """Store only the six-digit rows of some sources."""
+    writes = [partial(_store_detail, source, rows, outputs) for source, rows in recoded.items()]
     run_together(outputs.spark, writes)
+
+
+def _store_detail(
+    source: str, detail: DataFrame, outputs: Outputs, years: Collection[int] | None = None
+) -> Table:
+    """Native rows are stored as they were reported, and converted ones summed per code."""
+    rows = sum_cells(detail) if source in CONVERTED_SOURCES else detail
+    return outputs.six_digit_trade().part(source).write(rows, years)

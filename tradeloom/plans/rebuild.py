@@ -1,40 +1,77 @@
-"""A complete release: harmonisation and summary into one root, and a list of what it holds."""
+"""A complete release: harmonisation and summary into one root, and lists of what it holds."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.classifications import SERIES_YEARS, SOURCES
+from tradeloom.classifications import USUAL_RULES, SourceRules
 from tradeloom.functions.values import total_or_zero
 from tradeloom.operators.frames import stack
 from tradeloom.plans.harmonisation import harmonise
-from tradeloom.plans.summary import stored_facts, summarise
-from tradeloom.schemas import DIMENSIONS, MEASURES, VALUE
+from tradeloom.plans.summary import publish_dimensions, publish_facts
+from tradeloom.schemas import FOLDER_COLUMNS, MEASURES, VALUE
+from tradeloom.session import run_together
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.outputs import Outputs
+from tradeloom.sources.tables import Table
 
 
-def rebuild(inputs: Inputs, outputs: Outputs, years: Collection[int] = SERIES_YEARS) -> None:
+def rebuild(
+    inputs: Inputs,
+    outputs: Outputs,
+    years: Collection[int] | None = None,
+    rules: SourceRules = USUAL_RULES,
+) -> None:
     """Replace all sixteen tables. Nothing is written unless every input fits its schema."""
     inputs.check_release_tables()
-    harmonise(inputs, outputs, years)
-    summarise(inputs, outputs)
+    harmonise(inputs, outputs, years, rules)
+    publish_dimensions(inputs, outputs)
+    publish_facts(outputs.consolidated_trade().read(), outputs)
 
 
 def inventory(outputs: Outputs) -> DataFrame:
     """The `row_count` and `total_usd` of each stored table of a release."""
-    tables = {
-        "six_digit_trade": outputs.six_digit_trade().read(),
-        **{f"staged_{source}": outputs.staged(source).read() for source in SOURCES},
-        "consolidated_trade": outputs.consolidated_trade().read(),
-        **stored_facts(outputs),
-        **{name: outputs.dimension(name).read() for name in DIMENSIONS},
-    }
-    return stack({name: _measure(table) for name, table in tables.items()}, "table_name")
-
-
-def _measure(table: DataFrame) -> DataFrame:
-    sums = [total_or_zero(name) for name in (VALUE, *MEASURES) if name in table.columns]
+
+    def measure(table: Table) -> DataFrame:
+        rows = table.read()
+        return rows.agg(*_measures(rows))
+
+    return _for_each_table(outputs, measure)
+
+
+def publish_manifest(outputs: Outputs) -> DataFrame:
+    """List each innermost folder of a release that holds rows, store the list and return it.
+
+    A folder is given by its table and the values in its path, with null for the levels that the
+    table doesn't have. It is measured by its rows and dollars, and by its files and their bytes.
+    """
+
+    def measure(table: Table) -> DataFrame:
+        rows, folders = table.read(), table.stored_folders()
+        file = F.col("_metadata")
+        files = rows.groupBy(*folders, file["file_name"], file["file_size"].alias("size_bytes"))
+        sums = [F.sum(name).alias(name) for name in ("row_count", "total_usd", "size_bytes")]
+        absent = {name: F.lit(None) for name in ("source", *FOLDER_COLUMNS) if name not in folders}
+        return (
+            files.agg(*_measures(rows))
+            .groupBy(*folders)
+            .agg(*sums, F.count("*").alias("file_count"))
+            .where(F.col("file_count") > 0)
+            .withColumns(absent)
+        )
+
+    return outputs.manifest().write(_for_each_table(outputs, measure)).read()
+
+
+def _for_each_table(outputs: Outputs, measure: Callable[[Table], DataFrame]) -> DataFrame:
+    tables = outputs.release()
+    measured = run_together(outputs.spark, [partial(measure, table) for table in tables.values()])
+    return stack(dict(zip(tables, measured)), "table_name")
+
+
+def _measures(rows: DataFrame) -> list[Column]:
+    sums = [total_or_zero(name) for name in (VALUE, *MEASURES) if name in rows.columns]
     amount = sum(sums) if sums else F.lit(None).cast("double")
-    return table.agg(F.count("*").alias("row_count"), amount.alias("total_usd"))
+    return [F.count("*").alias("row_count"), amount.alias("total_usd")]

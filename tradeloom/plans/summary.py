@@ -37,7 +37,7 @@ def publish_dimensions(
     palette: Sequence[str] = dimensions.PALETTE,
 ) -> None:
     """Write the named dimension tables, and warn of keys that their lookups repeat."""
-    tables = {name: _build_dimension(inputs, name, palette) for name in names}
+    tables = {name: build_dimension(inputs, name, palette) for name in names}
     writes = [
         partial(replace(outputs.dimension(name), schema=rows.schema).write, rows)
         for name, rows in tables.items()
@@ -45,7 +45,10 @@ def publish_dimensions(
     run_together(outputs.spark, [*writes, partial(_report_repeated_keys, inputs, set(tables))])
 
 
-def _build_dimension(inputs: Inputs, name: str, palette: Sequence[str]) -> DataFrame:
+def build_dimension(
+    inputs: Inputs, name: str, palette: Sequence[str] = dimensions.PALETTE
+) -> DataFrame:
+    """One dimension table as a plan over the lookups."""
     if name not in DIMENSIONS:
         raise ValueError(f"unknown dimension {name!r}; expected one of {', '.join(DIMENSIONS)}")
     if name == "countries":

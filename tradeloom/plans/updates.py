@@ -18,9 +18,16 @@ from tradeloom.sources.outputs import Outputs
 from tradeloom.sources.scratch import materialize
 
 
-def append_year(inputs: Inputs, outputs: Outputs, year: int) -> None:
-    """Add one year to the stored tables from its raw rows alone, or replace it if it is there."""
-    update_years(inputs.records(), inputs.correlation(), outputs, [year])
+def append_year(inputs: Inputs, outputs: Outputs, year: int, revised: bool = False) -> None:
+    """Add one year to the stored tables, or replace it if it is there.
+
+    It comes from the year's raw rows alone or, if `revised`, from them with their corrections.
+    """
+    records = inputs.records()
+    if revised:
+        feed = inputs.revisions().where(in_years([year]))
+        records = revisions.correct_records(records, materialize(revisions.latest_revisions(feed)))
+    update_years(records, inputs.correlation(), outputs, [year])
 
 
 def refresh_revised_years(
@@ -44,8 +51,8 @@ def update_years(
 ) -> None:
     """Replace some years in whichever of the staged, consolidated and fact tables the root holds.
 
-    Years never interact, so the result equals a full rebuild, and running it again after a failure
-    is safe. The files of other years are not touched.
+    Years never interact, so the result equals a full rebuild under the root's recorded rules, and
+    running it again after a failure is safe. The files of other years are not touched.
     """
     series, has_facts = outputs.consolidated_trade(), outputs.fact("yrpc").exists()
     if not (series.exists() or has_facts):
@@ -53,9 +60,10 @@ def update_years(
     if not years:
         return
 
-    consolidated = consolidate_records(records, correlation, years)
+    rules = outputs.source_rules().read()
+    consolidated = consolidate_records(records, correlation, years, rules)
     if outputs.six_digit_trade().exists():
-        write_series(records, correlation, outputs, years, keep_other_years=True)
+        write_series(records, correlation, outputs, years, keep_other_years=True, rules=rules)
         outputs.finished_years().add(years)
     elif series.exists():
         series.write(consolidated, years)

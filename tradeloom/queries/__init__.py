@@ -2,7 +2,8 @@
 
 A query starts from the raw tables and uses default settings. One that publishes a table writes to a
 fresh root in the shared folder and returns what it reads back; to publish to a root of your own,
-use the jobs in `tradeloom.plans`.
+use the jobs in `tradeloom.plans`. One that analyses published tables can also be given the root of
+a release, and then reads no raw table.
 
 Beside a query stands, where SQL can state it, a DuckDB statement of the same result over views
 named like the input tables. It is written for clarity rather than scale, and the tests compare the

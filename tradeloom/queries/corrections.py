@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tradeloom.operators import revisions
 from tradeloom.operators.consolidation import consolidate_records
 from tradeloom.plans import updates
+from tradeloom.plans.summary import publish_dimensions, publish_facts
 from tradeloom.queries import derived
+from tradeloom.queries.facts import NETTING_STEPS_SQL, TOTALS_STEPS_SQL
 from tradeloom.queries.harmonisation import (
     CONSOLIDATED_TRADE_SQL,
     HARMONISATION_STEPS_SQL,
     RAW_RECORDS_SQL,
 )
+from tradeloom.queries.indicators import PROFILES_FROM_TOTALS_SQL, country_profiles
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.outputs import scratch_outputs
 from tradeloom.sources.scratch import materialize
@@ -25,7 +28,7 @@ def revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every vintage of each corrected record with its period of validity."""
     inputs = Inputs(spark, folder)
     history = revisions.revision_history(inputs.revisions())
-    return scratch_outputs(inputs).revision_history().write(history).read()
+    return scratch_outputs(spark).revision_history().write(history).read()
 
 
 REVISION_HISTORY_SQL = f"""
@@ -40,7 +43,7 @@ WINDOW vintages AS (PARTITION BY {RECORD_SQL} ORDER BY revised_at, revision_id)
 def merge_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the raw records with each one's latest revision merged in."""
     inputs = Inputs(spark, folder)
-    outputs = scratch_outputs(inputs)
+    outputs = scratch_outputs(spark)
     updates.merge_revisions(inputs, outputs)
     return outputs.corrected_records().read()
 
@@ -66,7 +69,7 @@ MERGE_REVISIONS_SQL = f"{WITH_CORRECTIONS_SQL} SELECT * FROM records"
 def refresh_revised_years(spark: SparkSession, folder: str) -> DataFrame:
     """Store the consolidated table, rebuild just its revised years, and return all of it."""
     inputs = Inputs(spark, folder)
-    outputs = scratch_outputs(inputs)
+    outputs = scratch_outputs(spark)
     outputs.consolidated_trade().write(derived.consolidated(inputs))
     updates.refresh_revised_years(inputs, outputs)
     return outputs.consolidated_trade().read()
@@ -77,6 +80,21 @@ REFRESH_REVISED_YEARS_SQL = f"""
 """
 
 
+def stored_release_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the summary tables, refresh their revised years, and profile the stored release."""
+    inputs, outputs = Inputs(spark, folder), scratch_outputs(spark)
+    publish_dimensions(inputs, outputs)
+    publish_facts(derived.consolidated(inputs), outputs)
+    updates.refresh_revised_years(inputs, outputs)
+    return country_profiles(spark, outputs.root.path)
+
+
+STORED_RELEASE_PROFILES_SQL = f"""
+{WITH_CORRECTIONS_SQL}, {HARMONISATION_STEPS_SQL}, {NETTING_STEPS_SQL}, {TOTALS_STEPS_SQL}
+{PROFILES_FROM_TOTALS_SQL}
+"""
+
+
 def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The published cells that the pending revisions would add, remove or change."""
     inputs = Inputs(spark, folder)

@@ -1,11 +1,17 @@
-"""The published tables as plans over the raw inputs, for queries that build on them."""
+"""The published tables, for queries that build on them.
+
+If the input folder is the root of a release, they are read as they are stored there, with every
+refreshed and appended year. Otherwise they are plans over the raw tables.
+"""
 
 from pyspark.sql import DataFrame
 
 from tradeloom.operators import consolidation, dimensions
 from tradeloom.operators.netting import net_trade
 from tradeloom.operators.totals import fact_totals, lookup_totals
+from tradeloom.plans.summary import build_dimension
 from tradeloom.sources.inputs import Inputs
+from tradeloom.sources.outputs import Outputs
 from tradeloom.sources.scratch import materialize
 
 
@@ -16,19 +22,48 @@ def heading_rows(inputs: Inputs) -> DataFrame:
 
 def consolidated(inputs: Inputs) -> DataFrame:
     """The consolidated four-digit series."""
+    if (stored := _release(inputs).consolidated_trade()).is_published():
+        return stored.read()
     return consolidation.consolidate_records(inputs.records(), inputs.correlation())
 
 
 def fact(inputs: Inputs, name: str) -> DataFrame:
     """One of the seven fact tables."""
+    if (stored := _release(inputs).fact(name)).is_published():
+        return stored.read()
     if name == "yrpc":
         return net_trade(heading_rows(inputs), consolidation.largest_source_sum)
     if name == "yr_groups":
-        dimension = dimensions.commodities(inputs.product_codes())
+        lookup = dimensions.commodities(inputs.product_codes())
     elif name == "yr_communities":
         listed = dimensions.headings(inputs.product_codes())
-        dimension = dimensions.community_members(listed, inputs.product_names())
+        lookup = dimensions.community_members(listed, inputs.product_names())
     else:
         return fact_totals(fact(inputs, "yrpc"), name)
-    # Stored, the dimension has a known size and is broadcast before the facts are shuffled.
-    return lookup_totals(fact(inputs, "yrpc"), materialize(dimension), name)
+    # Stored, the lookup has a known size and is broadcast before the facts are shuffled.
+    return lookup_totals(fact(inputs, "yrpc"), materialize(lookup), name)
+
+
+def stored_fact(inputs: Inputs, name: str) -> DataFrame:
+    """A fact table that is cheap to read again and again."""
+    rows = fact(inputs, name)
+    return rows if _release(inputs).fact(name).is_published() else materialize(rows)
+
+
+def facts(inputs: Inputs, *names: str) -> list[DataFrame]:
+    """Several plain totals of `yrpc`, for which the raw tables are harmonised once at most."""
+    if all(_release(inputs).fact(name).is_published() for name in names):
+        return [fact(inputs, name) for name in names]
+    yrpc = stored_fact(inputs, "yrpc")
+    return [fact_totals(yrpc, name) for name in names]
+
+
+def dimension(inputs: Inputs, name: str) -> DataFrame:
+    """One of the four dimension tables."""
+    if (stored := _release(inputs).dimension(name)).is_published():
+        return stored.read()
+    return build_dimension(inputs, name)
+
+
+def _release(inputs: Inputs) -> Outputs:
+    return Outputs(inputs.spark, inputs.folder.path)

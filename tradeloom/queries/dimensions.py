@@ -9,9 +9,9 @@ from tradeloom.sources.outputs import scratch_outputs
 
 
 def _publish(inputs: Inputs, name: str) -> DataFrame:
-    outputs = scratch_outputs(inputs)
+    outputs = scratch_outputs(inputs.spark)
     publish_dimensions(inputs, outputs, [name])
-    return outputs.dimension(name).read()
+    return outputs.dimension(name).read_as_stored()
 
 
 def commodities(spark: SparkSession, folder: str) -> DataFrame:

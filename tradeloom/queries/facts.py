@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.classifications import HS92
 from tradeloom.functions import values
-from tradeloom.operators import dimensions, netting
+from tradeloom.operators import netting
 from tradeloom.operators.consolidation import largest_source_sum
 from tradeloom.operators.extraction import extract
 from tradeloom.operators.totals import label_headings, stack_facts
-from tradeloom.plans.rebuild import inventory, rebuild
+from tradeloom.plans.rebuild import inventory, publish_manifest, rebuild
 from tradeloom.plans.summary import stored_facts, summarise
 from tradeloom.queries import derived
 from tradeloom.queries.dimensions import (
@@ -64,13 +64,14 @@ yrpc AS (
 MEASURE_SUMS_SQL = """
 sum(trade_value_usd_exp) AS trade_value_usd_exp, sum(trade_value_usd_imp) AS trade_value_usd_imp
 """
-WITH_FACTS_SQL = f"""
-{WITH_HARMONISATION_SQL}, {NETTING_STEPS_SQL},
+# The plain totals as common table expressions, to follow one that is called `yrpc`.
+TOTALS_STEPS_SQL = f"""
 yrp AS (SELECT year, reporter_iso, partner_iso, {MEASURE_SUMS_SQL} FROM yrpc GROUP BY ALL),
 yrc AS (SELECT year, reporter_iso, commodity_code, {MEASURE_SUMS_SQL} FROM yrpc GROUP BY ALL),
 yr AS (SELECT year, reporter_iso, {MEASURE_SUMS_SQL} FROM yrpc GROUP BY ALL),
 yc AS (SELECT year, commodity_code, {MEASURE_SUMS_SQL} FROM yrpc GROUP BY ALL)
 """
+WITH_FACTS_SQL = f"{WITH_HARMONISATION_SQL}, {NETTING_STEPS_SQL}, {TOTALS_STEPS_SQL}"
 NET_FLOWS_SQL = f"""
 {WITH_FACTS_SQL}
 SELECT *, CASE WHEN gross_usd IS NULL THEN 'orphan'
@@ -124,7 +125,7 @@ SELECT * FROM yrpc
 
 
 def _publish(inputs: Inputs, name: str) -> DataFrame:
-    return scratch_outputs(inputs).fact(name).write(derived.fact(inputs, name)).read()
+    return scratch_outputs(inputs.spark).fact(name).write(derived.fact(inputs, name)).read()
 
 
 def yrpc(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,9 +206,8 @@ FROM ({YRPC_SQL})
 def labelled_product_trade(spark: SparkSession, folder: str) -> DataFrame:
     """`yrc` as one flat table for dashboards: with its turnover, names, chapter and community."""
     inputs = Inputs(spark, folder)
-    commodities = dimensions.commodities(inputs.product_codes())
-    communities = dimensions.communities(commodities, inputs.product_names())
-    return label_headings(derived.fact(inputs, "yrc"), commodities, communities)
+    labels = [derived.dimension(inputs, name) for name in ("commodities", "communities")]
+    return label_headings(derived.fact(inputs, "yrc"), *labels)
 
 
 LABELLED_PRODUCT_TRADE_SQL = f"""
@@ -221,7 +221,7 @@ LEFT JOIN ({COMMUNITIES_SQL}) USING (commodity_code)
 def summary_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store the consolidated table, run the summary job on it, and return its facts stacked."""
     inputs = Inputs(spark, folder)
-    outputs = scratch_outputs(inputs)
+    outputs = scratch_outputs(spark)
     outputs.consolidated_trade().write(derived.consolidated(inputs))
     summarise(inputs, outputs)
     return stack_facts(stored_facts(outputs))
@@ -246,7 +246,7 @@ FROM (
 def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Build a whole release, and list its sixteen tables with their rows and dollars."""
     inputs = Inputs(spark, folder)
-    outputs = scratch_outputs(inputs)
+    outputs = scratch_outputs(spark)
     rebuild(inputs, outputs)
     return inventory(outputs)
 
@@ -269,3 +269,36 @@ UNION ALL SELECT 'communities', count(*), NULL FROM ({COMMUNITIES_SQL})
 UNION ALL SELECT 'commodities_shortnames', count(*), NULL FROM ({COMMODITIES_SHORTNAMES_SQL})
 UNION ALL SELECT 'countries', count(*), NULL FROM countries
 """
+
+
+def release_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a whole release, and publish the rows, dollars and files of each of its folders."""
+    outputs = scratch_outputs(spark)
+    rebuild(Inputs(spark, folder), outputs)
+    return publish_manifest(outputs)
+
+
+# The manifest without its two columns about files.
+FOLDER_TOTALS_SQL = f"""
+WITH amounts AS (
+    SELECT 'six_digit_trade' AS table_name, *, {AMOUNT_SQL} AS amount FROM ({SIX_DIGIT_TRADE_SQL})
+    UNION ALL BY NAME
+    SELECT 'staged_' || source AS table_name, * EXCLUDE (source), trade_value_usd AS amount
+    FROM ({ROLLUP_CODES_SQL})
+    UNION ALL BY NAME
+    SELECT 'consolidated_trade' AS table_name, *, trade_value_usd AS amount
+    FROM ({CONSOLIDATED_TRADE_SQL})
+    UNION ALL BY NAME
+    SELECT table_name, year, trade_value_usd_exp + trade_value_usd_imp AS amount,
+           if(table_name IN ('yrpc', 'yrp', 'yrc'), reporter_iso, NULL) AS reporter_iso
+    FROM ({SUMMARY_TABLES_SQL})
+    UNION ALL BY NAME SELECT 'commodities' AS table_name FROM ({COMMODITIES_SQL})
+    UNION ALL BY NAME SELECT 'communities' AS table_name FROM ({COMMUNITIES_SQL})
+    UNION ALL BY NAME
+    SELECT 'commodities_shortnames' AS table_name FROM ({COMMODITIES_SHORTNAMES_SQL})
+    UNION ALL BY NAME SELECT 'countries' AS table_name FROM countries
+)
+SELECT table_name, source, aggregate_level, trade_flow, year, reporter_iso,
+       count(*) AS row_count, sum(amount) AS total_usd
+FROM amounts GROUP BY ALL
+"""

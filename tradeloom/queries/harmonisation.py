@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.classifications import HS92, SITC1, SITC2
+from tradeloom.classifications import ERA_RULES, HS92, SITC1, SITC2
 from tradeloom.operators import consolidation, conversion
 from tradeloom.operators.extraction import extract, extract_all
 from tradeloom.operators.frames import stack
@@ -90,7 +90,7 @@ ROLLUP_CODES_SQL = f"{WITH_HARMONISATION_SQL} SELECT * FROM staged"
 def rollup_hs92(spark: SparkSession, folder: str) -> DataFrame:
     """Store the native HS92 detail and its four-digit sums, and return the sums."""
     inputs = Inputs(spark, folder)
-    outputs = scratch_outputs(inputs)
+    outputs = scratch_outputs(spark)
     stage_sources(inputs.records([HS92.name]), None, outputs)
     return outputs.staged(HS92.name).read()
 
@@ -101,7 +101,7 @@ ROLLUP_HS92_SQL = f"SELECT * EXCLUDE (source) FROM ({ROLLUP_CODES_SQL}) WHERE so
 def six_digit_trade(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the six-digit HS92 rows of all sources side by side, unconsolidated."""
     inputs = Inputs(spark, folder)
-    outputs = scratch_outputs(inputs)
+    outputs = scratch_outputs(spark)
     write_six_digit(conversion.recode_all(inputs.records(), inputs.correlation()), outputs)
     return outputs.six_digit_trade().read()
 
@@ -133,7 +133,7 @@ CONVERT_SITC1_SQL = f"SELECT * EXCLUDE (source) FROM ({SIX_DIGIT_TRADE_SQL}) WHE
 
 
 def _stage_converted(inputs: Inputs, source: str) -> DataFrame:
-    outputs = scratch_outputs(inputs)
+    outputs = scratch_outputs(inputs.spark)
     stage_sources(inputs.records([source]), inputs.correlation(), outputs)
     return outputs.six_digit_trade().part(source).read()
 
@@ -160,7 +160,7 @@ WHERE source = 'sitc1' GROUP BY ALL
 def consolidated_trade(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole harmonisation job, and return the stored four-digit series."""
     inputs = Inputs(spark, folder)
-    outputs = scratch_outputs(inputs)
+    outputs = scratch_outputs(spark)
     harmonise(inputs, outputs)
     return outputs.consolidated_trade().read()
 
@@ -173,6 +173,19 @@ def consolidate_sources(spark: SparkSession, folder: str) -> DataFrame:
 CONSOLIDATED_TRADE_SQL = f"{WITH_HARMONISATION_SQL} SELECT * FROM consolidated"
 
 
+def consolidated_by_era(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the harmonisation job with one classification per era, and return the stored series."""
+    outputs = scratch_outputs(spark)
+    harmonise(Inputs(spark, folder), outputs, rules=ERA_RULES)
+    return outputs.consolidated_trade().read()
+
+
+CONSOLIDATED_BY_ERA_SQL = f"""
+SELECT * EXCLUDE (source) FROM ({ROLLUP_CODES_SQL})
+WHERE source = CASE WHEN year <= 1975 THEN 'sitc1' WHEN year <= 1987 THEN 'sitc2' ELSE 'hs92' END
+"""
+
+
 def source_provenance(spark: SparkSession, folder: str) -> DataFrame:
     """What each classification reported per cell, and which one supplied the published value."""
     return consolidation.provenance(derived.heading_rows(Inputs(spark, folder)))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.indicators import bilateral, dynamics, rankings, repairs, specialisation
+from tradeloom.indicators.reconciliation import reconcile_mirrors
 from tradeloom.indicators.splicing import splice_series
-from tradeloom.operators import dimensions
 from tradeloom.operators.consolidation import source_sums
 from tradeloom.queries import derived
 from tradeloom.queries.dimensions import COMMODITIES_SHORTNAMES_SQL, COMMUNITIES_SQL
@@ -37,8 +37,7 @@ WINDOW side AS (PARTITION BY year, reporter_iso, direction) QUALIFY rank <= 5
 def top_export_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's ten largest export headings per year, labelled and coloured."""
     inputs = Inputs(spark, folder)
-    listed, names = dimensions.headings(inputs.product_codes()), inputs.product_names()
-    labels = dimensions.short_names(listed, names), dimensions.communities(listed, names)
+    labels = [derived.dimension(inputs, name) for name in ("commodities_shortnames", "communities")]
     return rankings.top_export_products(derived.fact(inputs, "yrc"), *labels)
 
 
@@ -57,6 +56,33 @@ WINDOW basket AS (PARTITION BY year, reporter_iso) QUALIFY rank <= 10
 """
 
 
+def country_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's yearly totals, export rank, and leading partners and headings."""
+    inputs = Inputs(spark, folder)
+    return rankings.country_profiles(*derived.facts(inputs, "yr", "yrp", "yrc"), inputs.countries())
+
+
+def _leader_sql(table: str, item: str, measure: str) -> str:
+    return f"""(
+    SELECT {item} FROM {table} AS own
+    WHERE own.year = yr.year AND own.reporter_iso = yr.reporter_iso
+      AND own.{measure} > 0 AND {item} IS NOT NULL
+    ORDER BY own.{measure} DESC, {item} LIMIT 1
+    )"""
+
+
+PROFILES_FROM_TOTALS_SQL = f"""
+SELECT year, reporter_iso, country_name, trade_value_usd_exp, trade_value_usd_imp,
+       (rank() OVER (PARTITION BY year ORDER BY trade_value_usd_exp DESC))::INT AS export_rank,
+       {_leader_sql("yrp", "partner_iso", "trade_value_usd_exp")} AS top_destination_iso,
+       {_leader_sql("yrp", "partner_iso", "trade_value_usd_imp")} AS top_origin_iso,
+       {_leader_sql("yrc", "commodity_code", "trade_value_usd_exp")} AS top_export_code,
+       {_leader_sql("yrc", "commodity_code", "trade_value_usd_imp")} AS top_import_code
+FROM yr LEFT JOIN countries ON country_iso = reporter_iso
+"""
+COUNTRY_PROFILES_SQL = f"{WITH_FACTS_SQL} {PROFILES_FROM_TOTALS_SQL}"
+
+
 def import_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """How much each country depends on few suppliers for each heading, per year."""
     return rankings.import_concentration(derived.fact(Inputs(spark, folder), "yrpc"))
@@ -111,7 +137,7 @@ FROM yrpc WHERE commodity_code <> '9999' GROUP BY year, reporter_iso, partner_is
 
 def mirror_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
     """What an exporter says it sold against what the importer says it bought."""
-    return bilateral.mirror_discrepancies(materialize(derived.fact(Inputs(spark, folder), "yrpc")))
+    return bilateral.mirror_discrepancies(derived.stored_fact(Inputs(spark, folder), "yrpc"))
 
 
 MIRROR_DISCREPANCIES_SQL = f"""
@@ -138,10 +164,47 @@ FROM sold FULL JOIN bought USING (cell)
 """
 
 
+def reconciled_trade(spark: SparkSession, folder: str) -> DataFrame:
+    """One value per flow of goods from both sides' reports, trusting the more consistent more."""
+    return reconcile_mirrors(derived.fact(Inputs(spark, folder), "yrpc"))
+
+
+RECONCILED_TRADE_SQL = f"""
+{WITH_FACTS_SQL},
+sold AS (
+    SELECT year, reporter_iso AS exporter_iso, partner_iso AS importer_iso,
+           struct_pack(commodity_code) AS code, trade_value_usd_exp AS exported_usd
+    FROM yrpc WHERE reporter_iso <> partner_iso AND trade_value_usd_exp > 0
+),
+bought AS (
+    SELECT year, partner_iso AS exporter_iso, reporter_iso AS importer_iso,
+           struct_pack(commodity_code) AS code, trade_value_usd_imp AS imported_usd
+    FROM yrpc WHERE reporter_iso <> partner_iso AND trade_value_usd_imp > 0
+),
+marked_up AS (
+    SELECT *, coalesce(median(imported_usd / exported_usd) OVER (PARTITION BY year), 1) AS markup
+    FROM sold FULL JOIN bought USING (year, exporter_iso, importer_iso, code)
+),
+gaps AS (SELECT *, imported_usd / markup AS adjusted, ln(adjusted / exported_usd) ** 2 AS gap
+         FROM marked_up),
+judged AS (
+    SELECT *, avg(gap) OVER (PARTITION BY year, exporter_iso) AS exporter_error,
+           avg(gap) OVER (PARTITION BY year, importer_iso) AS importer_error
+    FROM gaps
+)
+SELECT year, exporter_iso, importer_iso, code.commodity_code, exported_usd, imported_usd, markup,
+       CASE WHEN gap IS NULL THEN coalesce(exported_usd, adjusted)
+            WHEN exporter_error + importer_error = 0 THEN (exported_usd + adjusted) / 2
+            ELSE (exported_usd * importer_error + adjusted * exporter_error)
+                 / (exporter_error + importer_error) END AS reconciled_usd
+FROM judged
+"""
+
+
 def mirror_nonreporters(spark: SparkSession, folder: str) -> DataFrame:
     """The trade of countries that filed nothing in a year, from what their partners reported."""
     inputs = Inputs(spark, folder)
-    yrpc = materialize(derived.fact(inputs, "yrpc"))
+    yrpc = derived.stored_fact(inputs, "yrpc")
     return bilateral.mirror_nonreporters(yrpc, inputs.countries())
 
 
@@ -209,7 +272,7 @@ FROM changes GROUP BY ALL
 
 def export_spell_survival(spark: SparkSession, folder: str) -> DataFrame:
     """How long each country's export relations last, as a survival curve."""
-    return dynamics.export_spell_survival(materialize(derived.fact(Inputs(spark, folder), "yrpc")))
+    return dynamics.export_spell_survival(derived.stored_fact(Inputs(spark, folder), "yrpc"))
 
 
 EXPORT_SPELL_SURVIVAL_SQL = f"""
@@ -234,7 +297,7 @@ FROM counted
 
 def fill_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's product series, interpolated across the years in which it filed nothing."""
-    return repairs.fill_series_gaps(materialize(derived.fact(Inputs(spark, folder), "yrc")))
+    return repairs.fill_series_gaps(derived.stored_fact(Inputs(spark, folder), "yrc"))
 
 
 FILL_SERIES_GAPS_SQL = f"""
@@ -285,7 +348,7 @@ def splice_classification_breaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def revealed_advantage(spark: SparkSession, folder: str) -> DataFrame:
     """How specialised each country is in each heading, per year."""
-    yrc = materialize(derived.fact(Inputs(spark, folder), "yrc"))
+    yrc = derived.stored_fact(Inputs(spark, folder), "yrc")
     return specialisation.revealed_advantage(yrc)
 
 

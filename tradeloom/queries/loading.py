@@ -6,18 +6,19 @@ from pyspark.sql.types import NumericType, StringType
 from tradeloom.classifications import HS92
 from tradeloom.functions.codes import strip_key_prefix
 from tradeloom.functions.values import map_columns, missing_to_zero
-from tradeloom.operators.extraction import select_slice
+from tradeloom.operators.extraction import has_partner
 from tradeloom.operators.landing import parse_delivery
 from tradeloom.plans.updates import ingest_delivery
 from tradeloom.queries.harmonisation import AMOUNT_SQL
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.outputs import scratch_outputs
+from tradeloom.sources.tables import Table
 
 
 def ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Load the HS92 delivery, and return its accepted and quarantined rows, parsed and judged."""
     inputs, delivery = Inputs(spark, folder), "hs92_landing"
-    outputs = scratch_outputs(inputs)
+    outputs = scratch_outputs(spark)
     ingest_delivery(inputs.landing(), outputs, delivery)
     rejected = parse_delivery(outputs.quarantine(delivery).read())
     return rejected.unionByName(outputs.accepted(delivery).read(), allowMissingColumns=True)
@@ -61,8 +62,7 @@ FROM hs92_landing
 
 def scan_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw HS92 records as a tree of `name=value` folders, and read all of it back."""
-    inputs = Inputs(spark, folder)
-    return scratch_outputs(inputs).raw(HS92.name).write(inputs.raw(HS92.name)).read()
+    return _store_tree(spark, folder).read()
 
 
 SCAN_PARTITIONED_SQL = "SELECT * FROM trade_hs92"
@@ -71,11 +71,16 @@ SCAN_PARTITIONED_SQL = "SELECT * FROM trade_hs92"
 def scan_slice(
     spark: SparkSession, folder: str, level: int = 6, flow: str = "export", year: int = 2015
 ) -> DataFrame:
-    """Store the raw HS92 records as a folder tree, and read one level, flow and year of it."""
-    return select_slice(scan_partitioned(spark, folder), level, flow, year)
+    """Store the raw HS92 records as a folder tree, and open just one level, flow and year of it."""
+    wanted = {"aggregate_level": [level], "trade_flow": [flow], "year": [year]}
+    return _store_tree(spark, folder).read_where(wanted).where(has_partner())
 
 
 SCAN_SLICE_SQL = """
 SELECT * FROM trade_hs92
 WHERE aggregate_level = 6 AND trade_flow = 'export' AND year = 2015 AND partner_iso <> 'wld'
 """
+
+
+def _store_tree(spark: SparkSession, folder: str) -> Table:
+    return scratch_outputs(spark).raw(HS92.name).write(Inputs(spark, folder).raw(HS92.name))

@@ -11,13 +11,12 @@ from tradeloom.queries import derived
 from tradeloom.queries.indicators import revealed_advantage
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.outputs import scratch_outputs
-from tradeloom.sources.scratch import materialize
 
 
 def gravity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Which country pairs trade above or below what their sizes and continents suggest."""
     inputs = Inputs(spark, folder)
-    return gravity.gravity_model(materialize(derived.fact(inputs, "yrp")), inputs.countries())
+    return gravity.gravity_model(derived.stored_fact(inputs, "yrp"), inputs.countries())
 
 
 def learned_conversion_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,17 +32,17 @@ def convert_sitc2_weighted(spark: SparkSession, folder: str) -> DataFrame:
 
 def _publish_weights(inputs: Inputs) -> DataFrame:
     weights = learn_weights(inputs.raw(HS92.name), inputs.raw(SITC2.name), inputs.correlation())
-    return scratch_outputs(inputs).conversion_weights().write(weights).read()
+    return scratch_outputs(inputs.spark).conversion_weights().write(weights).read()
 
 
 def export_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """A forecast of each country's 2020 exports per heading, beside what happened."""
-    return outlook.export_forecast(materialize(derived.fact(Inputs(spark, folder), "yrc")))
+    return outlook.export_forecast(derived.stored_fact(Inputs(spark, folder), "yrc"))
 
 
 def export_exit_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each export relation of 2019 lapses in 2020, beside whether it did."""
-    return outlook.export_exit_risk(materialize(derived.fact(Inputs(spark, folder), "yrpc")))
+    return outlook.export_exit_risk(derived.stored_fact(Inputs(spark, folder), "yrpc"))
 
 
 def export_opportunities(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,4 +52,4 @@ def export_opportunities(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Country-years in eight clusters by the make-up of their exports."""
-    return profile_clusters(materialize(derived.fact(Inputs(spark, folder), "yr_communities")))
+    return profile_clusters(derived.stored_fact(Inputs(spark, folder), "yr_communities"))

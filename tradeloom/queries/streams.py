@@ -15,7 +15,7 @@ from tradeloom.streaming.live_table import LiveTable
 
 
 def _catch_up(inputs: Inputs, job: Callable[[Inputs, Outputs], LiveTable]) -> DataFrame:
-    return job(inputs, scratch_outputs(inputs)).catch_up()
+    return job(inputs, scratch_outputs(inputs.spark)).catch_up()
 
 
 def stream_consolidated_trade(spark: SparkSession, folder: str) -> DataFrame:

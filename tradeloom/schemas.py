@@ -35,8 +35,16 @@ FOLDER_COLUMNS = ("aggregate_level", "trade_flow", "year", "reporter_iso")
 # A column has one type in all tables. Those not listed are text.
 _COLUMNS_BY_TYPE = {
     IntegerType(): ("aggregate_level", "year", "version"),
-    LongType(): ("revision_id", "revision_count", "withdrawal_count", "late_count"),
-    DoubleType(): (VALUE, *MEASURES, "hs92_usd", "sitc2_usd", "sitc1_usd", "weight"),
+    LongType(): (
+        "revision_id",
+        "revision_count",
+        "withdrawal_count",
+        "late_count",
+        "row_count",
+        "file_count",
+        "size_bytes",
+    ),
+    DoubleType(): (VALUE, *MEASURES, "hs92_usd", "sitc2_usd", "sitc1_usd", "total_usd", "weight"),
     BooleanType(): ("withdrawn",),
     DateType(): ("revised_on",),
     TimestampType(): (
@@ -88,6 +96,9 @@ PRODUCT_CODES = _typed("classification", "code", "description")
 PRODUCT_NAMES = _typed("hs", "product_name", "group_id", "group_name")
 COUNTRIES = _typed("country_iso", "country_name", "continent")
 CONVERSION_WEIGHTS = _typed("sitc2", "heading", "weight")
+MANIFEST = _typed(
+    "table_name", "source", *FOLDER_COLUMNS, "row_count", "total_usd", "file_count", "size_bytes"
+)
 
 # Fact tables are named for their keys: year, reporter, partner, commodity.
 FACT_KEYS = {

@@ -25,6 +25,8 @@ INPUT_SCHEMAS = {
 }
 # Tables that are published as they were supplied, undeclared columns included.
 _PUBLISHED_WHOLE = ("countries",)
+# Tables whose values can hold line breaks.
+_FREE_TEXT = ("product_codes", "hs_product_names", "countries", "hs92_landing", "trade_revisions")
 
 
 class Inputs:
@@ -36,7 +38,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = Location(spark, str(folder))
+        self.folder = Location(spark, str(folder))
         self._opened: dict[str, DataFrame] = {}
 
     def raw(self, source: str) -> DataFrame:
@@ -84,26 +86,26 @@ class Inputs:
         """Fail unless the raw records and all lookups are present and fit their schemas."""
         run_together(self.spark, [partial(self._read, name) for name in _RELEASE_SCHEMAS])
 
-    def size_in_bytes(self) -> int:
-        """The stored size of all input tables that the folder holds."""
-        names = self._folder.glob("{" + ",".join(INPUT_SCHEMAS) + "}*")
-        return sum((self._folder / name).size_in_bytes() for name in names)
-
     def _read(self, name: str) -> DataFrame:
         if name not in self._opened:
             location, file_format = self._find(name)
             self._opened[name] = read_checked(
-                location, INPUT_SCHEMAS[name], file_format, keep_others=name in _PUBLISHED_WHOLE
+                location,
+                INPUT_SCHEMAS[name],
+                file_format,
+                keep_others=name in _PUBLISHED_WHOLE,
+                line_breaks=name in _FREE_TEXT,
             )
         return self._opened[name]
 
     def _stream(self, name: str, files_per_batch: int | None) -> DataFrame:
         location, file_format = self._find(name)
-        return read_stream(location, INPUT_SCHEMAS[name], file_format, files_per_batch)
+        schema, line_breaks = INPUT_SCHEMAS[name], name in _FREE_TEXT
+        return read_stream(location, schema, file_format, files_per_batch, line_breaks)
 
     def _find(self, name: str) -> tuple[Location, str]:
         candidates = [(f"{name}.{file_format}", file_format) for file_format in FORMATS]
         for entry, file_format in [*candidates, (name, "parquet")]:
-            if (self._folder / entry).exists():
-                return self._folder / entry, file_format
-        raise FileNotFoundError(f"{self._folder.path} holds no table {name}")
+            if (self.folder / entry).exists():
+                return self.folder / entry, file_format
+        raise FileNotFoundError(f"{self.folder.path} holds no table {name}")

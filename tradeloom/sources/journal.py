@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable
 
+from tradeloom.classifications import SourceRules
 from tradeloom.sources.locations import Location
 
 
@@ -45,3 +46,20 @@ class FinishedYears:
         """Forget all years, and count this run as the first."""
         self._journal.record({})
         self._run = 1
+
+
+class RecordedRules:
+    """The source rules of a stored series, so that later updates follow them too."""
+
+    def __init__(self, folder: Location):
+        self._journal = Journal(folder)
+
+    def read(self) -> SourceRules:
+        """The recorded rules, or the usual ones if there are none."""
+        entry = self._journal.latest
+        spans = {source: tuple(span) for source, span in entry.get("spans", {}).items()}
+        return SourceRules(spans, entry.get("match_nulls", True))
+
+    def write(self, rules: SourceRules) -> None:
+        if rules != self.read():
+            self._journal.record({"spans": dict(rules.spans), "match_nulls": rules.match_nulls})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 # Spark's folder name for a null or empty partition value.
 _BLANK_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The characters that Spark writes as %XX in a folder name.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 @dataclass(frozen=True)
@@ -46,10 +49,6 @@ class Location:
         files, path = self._resolve()
         return files.isFile(path)
 
-    def size_in_bytes(self) -> int:
-        files, path = self._resolve()
-        return files.getContentSummary(path).getLength()
-
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match, relative to it and sorted."""
         files, path = (Location(self.spark, self.escaped) / pattern)._resolve()
@@ -94,3 +93,14 @@ def folder_values(relative_path: str) -> dict[str, str]:
     """The columns and values that the `name=value` folders of a path stand for."""
     pairs = (part.split("=", 1) for part in relative_path.split("/") if "=" in part)
     return {name: "" if value == _BLANK_FOLDER else unquote(value) for name, value in pairs}
+
+
+def folder_pattern(name: str, values: Collection | None = None) -> str:
+    """A pattern for the `name=value` folders of some values, or of all."""
+    if values is None:
+        return f"{name}=*"
+    spelled = (
+        _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) or _BLANK_FOLDER
+        for value in values
+    )
+    return f"{name}={{" + ",".join(re.sub("[,}]", r"\\\g<0>", one) for one in spelled) + "}"

@@ -6,17 +6,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tradeloom import schemas
+from tradeloom.classifications import SOURCES
 from tradeloom.schemas import FILING, FOLDER_COLUMNS
-from tradeloom.sources.inputs import Inputs
-from tradeloom.sources.journal import FinishedYears
+from tradeloom.sources.journal import FinishedYears, RecordedRules
 from tradeloom.sources.locations import Location
 from tradeloom.sources.scratch import scratch_path
 from tradeloom.sources.snapshots import SnapshotTable
 from tradeloom.sources.tables import Table
 
-# Some 40,000 folders per table: below this much input, their files would be mostly footer.
-MIN_BYTES_FOR_REPORTER_FOLDERS = 4 * 1024**3
-
 _FACTS_BY_REPORTER = ("yrpc", "yrp", "yrc")
 
 
@@ -68,9 +65,25 @@ class Outputs:
         """One of the four dimension tables."""
         return self._table(name, schemas.DIMENSIONS[name])
 
+    def release(self) -> dict[str, Table]:
+        """The sixteen tables of a complete release, by name."""
+        tables = [
+            self.six_digit_trade(),
+            *map(self.staged, SOURCES),
+            self.consolidated_trade(),
+            *map(self.fact, schemas.FACTS),
+            *map(self.dimension, schemas.DIMENSIONS),
+        ]
+        return {table.name: table for table in tables}
+
+    def manifest(self) -> Table:
+        """The list of a release's data folders."""
+        return self._table("manifest", schemas.MANIFEST)
+
     def accepted(self, delivery: str) -> Table:
         """The valid rows of a delivery."""
-        return self._table(f"deliveries/{delivery}/accepted", schemas.TRADE, *FOLDER_COLUMNS)
+        folders = ("aggregate_level", "trade_flow", "year")
+        return self._table(f"deliveries/{delivery}/accepted", schemas.TRADE, *folders)
 
     def quarantine(self, delivery: str) -> Table:
         """The rejected rows of a delivery, as they came."""
@@ -86,7 +99,7 @@ class Outputs:
 
     def corrected_records(self) -> SnapshotTable:
         """The raw records of all sources with the corrections merged in."""
-        return self.snapshots("corrected_records", schemas.SOURCED_TRADE, "source", *FILING)
+        return self.snapshots("corrected_records", schemas.SOURCED_TRADE, "source", "year")
 
     def snapshots(self, name: str, schema: StructType, *folders: str) -> SnapshotTable:
         """A table that is updated in place, such as the result of a stream."""
@@ -96,12 +109,14 @@ class Outputs:
         """The record of which years the harmonisation job has completely stored."""
         return FinishedYears(self.root / "_finished_years")
 
+    def source_rules(self) -> RecordedRules:
+        """The record of the rules by which the stored series was harmonised."""
+        return RecordedRules(self.root / "_source_rules")
+
     def _table(self, name: str, schema: StructType, *folders: str) -> Table:
         return Table(self.root, name, schema, self.layout.folders(folders))
 
 
-def scratch_outputs(inputs: Inputs) -> Outputs:
-    """A fresh root in the shared folder, with reporter folders if the inputs would fill them."""
-    small = inputs.size_in_bytes() < MIN_BYTES_FOR_REPORTER_FOLDERS
-    layout = Layout.BY_FLOW if small else Layout.BY_REPORTER
-    return Outputs(inputs.spark, scratch_path(inputs.spark), layout)
+def scratch_outputs(spark: SparkSession) -> Outputs:
+    """A fresh root in the shared folder, in the default layout."""
+    return Outputs(spark, scratch_path(spark))

@@ -1,9 +1,17 @@
 """Reading files and folder trees under a declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from collections.abc import Collection
+from functools import reduce
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
+    DecimalType,
     NullType,
     NumericType,
     StructField,
@@ -14,16 +22,24 @@ from pyspark.sql.types import (
 
 from tradeloom.sources.locations import Location, folder_values
 
-# The formats that inputs can come in, with their reader options.
-FORMATS = {
-    "parquet": {},
-    "orc": {},
-    "csv": {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"},
-}
+FORMATS = ("parquet", "orc", "csv")
+_CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
 
 # Text columns that may be stored as numbers. Product codes may not: leading zeros matter.
 _NUMERIC_LABELS = ("group_id",)
 
+# For each type, a value far outside real data that is read in place of an absent column.
+_ABSENCE_MARKERS = {
+    "string": "'\U0010ffff absent column'",
+    "tinyint": "-127Y",
+    "smallint": "-32767S",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "float": "-3E38F",
+    "double": "-1E308D",
+    "timestamp": "TIMESTAMP '9999-12-30 00:00:00Z'",
+}
+
 
 class SchemaError(ValueError):
     """A stored table lacks a declared column, or holds it in a type that cannot stand in."""
@@ -43,15 +59,21 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_checked(
-    location: Location, schema: StructType, file_format: str = "parquet", keep_others: bool = False
+    location: Location,
+    schema: StructType,
+    file_format: str = "parquet",
+    keep_others: bool = False,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read a file or a tree of `name=value` folders, failing now if it doesn't fit the schema.
 
-    Undeclared columns are dropped or, with `keep_others`, follow the declared ones.
+    Undeclared columns are dropped or, with `keep_others`, follow the declared ones. CSV values may
+    hold `line_breaks` only if that is asked for, since such a file cannot be split among tasks.
     """
-    stored = schema_to_read(location, schema, file_format)
+    stored = check_schema(location, schema, file_format, line_breaks)
     others = [field for field in stored if keep_others and field.name not in schema.names]
-    rows = location.spark.read.load(location.escaped, file_format, stored, **FORMATS[file_format])
+    options = _options(file_format, line_breaks)
+    rows = location.spark.read.load(location.escaped, file_format, stored, **options)
     return conform(rows, StructType([*schema, *others]))
 
 
@@ -60,9 +82,12 @@ def read_stream(
     schema: StructType,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    line_breaks: bool = False,
 ) -> DataFrame:
-    """Like `read_checked`, as a stream of the files that are there and of those that follow."""
-    reader = location.spark.readStream.schema(schema_to_read(location, schema, file_format))
+    """Like `read_checked`, as a stream. A file that arrives without a column fails its batch."""
+    stored = check_schema(location, schema, file_format, line_breaks)
+    marked, lacks_column = _marking_absence(stored, schema)
+    reader = location.spark.readStream.schema(stored if file_format == "csv" else marked)
     # By default Spark ignores a file that arrives with a timestamp more than a week old.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
@@ -71,26 +96,85 @@ def read_stream(
     if location.is_file():
         # A stream takes a folder or a pattern, so one file is named by a pattern only it matches.
         path = f"{path[:-1]}[{path[-1]}]"
-    return conform(reader.load(path, file_format, **FORMATS[file_format]), schema)
+    rows = reader.load(path, file_format, **_options(file_format, line_breaks))
+    complaint = F.raise_error(f"a file of {location.path} lacks a column")
+    return conform(rows.where(F.when(lacks_column, complaint).otherwise(True)), schema)
 
 
-def schema_to_read(
-    location: Location, declared: StructType, file_format: str = "parquet"
+def check_schema(
+    location: Location,
+    declared: StructType,
+    file_format: str = "parquet",
+    line_breaks: bool = False,
 ) -> StructType:
-    """Compare the declared schema with one stored file, and give the schema to read it under.
+    """Fail unless every file has the declared columns, and give the schema to read them under.
 
-    Spark would fill a missing column with nulls, which sums turn into plausible zeros.
+    Spark would fill a missing column with nulls, which sums turn into plausible zeros. Types are
+    taken from one file, and the executors search the others for absent columns.
     """
     if not location.exists():
         raise FileNotFoundError(f"there is no table at {location.path}")
-    sample, folders = location, {}
-    if not location.is_file():
-        relative_path = location.first_data_file()
-        if relative_path is None:
-            return declared
-        sample, folders = location / relative_path, folder_values(relative_path)
-    stored = location.spark.read.load(sample.escaped, file_format, **FORMATS[file_format]).schema
-
+    spark, options = location.spark, _options(file_format, line_breaks)
+    if location.is_file():
+        return _check_file(location, {}, declared, file_format, options)
+    sample = location.first_data_file()
+    if sample is None:
+        return declared
+    folders = folder_values(sample)
+    stored = _check_file(location / sample, folders, declared, file_format, options)
+
+    if file_format == "csv":
+        rows = spark.read.load(location.escaped, file_format, stored, **options)
+        try:
+            rows.write.format("noop").mode("append").save()
+        except (Py4JJavaError, PySparkException) as error:
+            if "CSV header" not in str(error):
+                raise
+            raise SchemaError(f"the files of {location.path} differ in their headers") from error
+        return stored
+
+    # A complete file's footer statistics rule out the markers, so its rows usually stay unread.
+    marked, lacks_column = _marking_absence(stored, declared, skip=folders)
+    rows = spark.read.load(location.escaped, file_format, marked)
+    suspects = rows.where(lacks_column).select("_metadata.file_path").distinct()
+    for (path,) in suspects.toLocalIterator():
+        _check_file(Location(spark, unquote(path)), folders, declared, file_format, options)
+    return stored
+
+
+def _options(file_format: str, line_breaks: bool) -> dict:
+    return {**_CSV_OPTIONS, "multiLine": line_breaks} if file_format == "csv" else {}
+
+
+def _marking_absence(
+    stored: StructType, declared: StructType, skip: Collection[str] = ()
+) -> tuple[StructType, Column]:
+    """A schema under which absent columns read as markers, and a filter for the marked rows.
+
+    A boolean has no value to spare, so there null is the marker.
+    """
+    fields, signs = [], [F.lit(False)]
+    for field in stored:
+        kind = field.dataType
+        if field.name in declared.names and field.name not in skip and kind != NullType():
+            marker = _ABSENCE_MARKERS.get(kind.simpleString())
+            if isinstance(kind, DecimalType):
+                marker = f"-{'9' * kind.precision}E-{kind.scale}BD"
+            column = F.col(field.name)
+            signs.append(column == F.expr(marker) if marker else column.isNull())
+            field = StructField(field.name, kind, True, marker and {"EXISTS_DEFAULT": marker})
+        fields.append(field)
+    return StructType(fields), reduce(operator.or_, signs)
+
+
+def _check_file(
+    location: Location,
+    folders: Collection[str],
+    declared: StructType,
+    file_format: str,
+    options: dict,
+) -> StructType:
+    stored = location.spark.read.load(location.escaped, file_format, **options).schema
     missing = [name for name in declared.names if name not in (*stored.names, *folders)]
     if missing:
         raise SchemaError(f"{location.path} lacks the columns {', '.join(missing)}")

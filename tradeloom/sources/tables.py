@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeloom.functions.codes import in_years
 from tradeloom.session import run_together
 from tradeloom.sources.folders import read_folders, write_folders
-from tradeloom.sources.locations import Location, folder_values
-from tradeloom.sources.reading import empty_frame, schema_to_read
+from tradeloom.sources.locations import Location, folder_pattern, folder_values
+from tradeloom.sources.reading import check_schema, empty_frame, read_checked
 
 
 @dataclass(frozen=True)
@@ -33,27 +33,48 @@ class Table:
     def exists(self) -> bool:
         return self.location.exists()
 
+    def is_published(self) -> bool:
+        """Whether a job here has written the table."""
+        return self._claim_note.exists() and self.exists()
+
     def part(self, value: str) -> Table:
         """The table inside one top-level folder; writing it leaves the other folders intact."""
         column, *below = self.folders
-        schema = StructType([field for field in self.schema if field.name != column])
-        return Table(self.root, f"{self.name}/{column}={value}", schema, tuple(below))
+        name = f"{self.name}/{column}={value}"
+        return Table(self.root, name, _without(self.schema, [column]), tuple(below))
 
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """Read all rows, or those of some years without even listing the others' folders."""
         if years is None:
             return read_folders(self.location, self.schema, self.folders)
-        folders = self._stored_folders()
-        wanted = self.location.glob(_year_pattern(folders[: folders.index("year") + 1], years))
-        if not wanted:
-            return self.read().limit(0)
-        return read_folders(self.location, self.schema, folders, only=wanted)
+        return self.read_where({"year": years})
+
+    def read_where(self, wanted: Mapping[str, Collection]) -> DataFrame:
+        """The rows with one of the wanted values in each column. Other folders aren't listed."""
+        folders = self.stored_folders()
+        depth = max((at + 1 for at, name in enumerate(folders) if name in wanted), default=0)
+        paths = self._matching(folders[:depth], wanted) if depth else []
+        if depth and not paths:
+            return empty_frame(self.root.spark, self.schema)
+        rows = read_folders(self.location, self.schema, folders, only=paths)
+        for name, values in wanted.items():
+            rows = rows.where(F.col(name).isin(list(values)))
+        return rows
+
+    def read_as_stored(self) -> DataFrame:
+        """All rows, with whatever columns were published beyond the declared ones."""
+        return read_checked(self.location, self.schema, keep_others=True)
 
     def check(self) -> Table:
-        """Fail unless the stored table fits the schema, in case something else wrote it."""
-        schema_to_read(self.location, self.schema)
+        """Fail unless every stored file fits the schema, in case something else wrote it."""
+        check_schema(self.location, self.schema)
         return self
 
+    def stored_folders(self) -> tuple[str, ...]:
+        """The layout in use, which work on a part of the table follows whatever was asked for."""
+        sample = self.location.first_data_file()
+        return self.folders if sample is None else tuple(folder_values(sample))
+
     def write(self, frame: DataFrame, years: Collection[int] | None = None) -> Table:
         """Replace the whole table or, given `years`, those years and no other file."""
         self._claim()
@@ -63,40 +84,55 @@ class Table:
             self._write_years(frame.where(in_years(years)), years)
         return self
 
+    @property
+    def _claim_note(self) -> Location:
+        return self.root / "_tables" / self.name
+
     def _claim(self) -> None:
         """Note in the root that the table is ours; refuse a folder that something else filled."""
-        note = self.root / "_tables" / self.name
-        if not note.exists():
+        if not self._claim_note.exists():
             if self.location.is_file() or self.location.glob("*"):
                 raise FileExistsError(f"{self.location.path} holds files that no job here wrote")
-            note.create_text("")
+            self._claim_note.create_text("")
+
+    def _matching(self, folders: Sequence[str], wanted: Mapping[str, Collection]) -> list[str]:
+        levels = [folder_pattern(name, wanted.get(name)) for name in folders]
+        return self.location.glob("/".join(levels)) if all(wanted.values()) else []
 
     def _write_years(self, frame: DataFrame, years: Collection[int]) -> None:
-        folders = self._stored_folders()
-        data_files = f"{_year_pattern(folders, years)}/[^_.]*"
-        earlier = set(self.location.glob(data_files))
-        write_folders(frame, self.location, self.schema, folders, overwrite="dynamic")
-        if not earlier:
-            return
+        """Spark replaces only the folders that receive rows, which is usually all of a year's.
 
-        # Spark rewrites only the folders that receive rows. Those of a reporter or flow that has
-        # vanished from a year still hold their earlier files, and now get their empty contents.
-        untouched = earlier.intersection(self.location.glob(data_files))
-        vanished = {(self.location / posixpath.dirname(path)).path for path in untouched}
-        spark = self.root.spark
-        nothing = empty_frame(spark, self.schema).drop(*folders)
-        writes = [partial(nothing.write.parquet, path, "overwrite") for path in vanished]
-        run_together(spark, writes)
-
-    def _stored_folders(self) -> tuple[str, ...]:
-        """The layout in use, which work on single years must follow whatever was asked for."""
-        sample = self.location.first_data_file()
-        folders = self.folders if sample is None else tuple(folder_values(sample))
+        A year folder in which earlier files survive has lost a reporter or a flow. It is then
+        written once more as a whole, by one job however many folders vanished from it.
+        """
+        folders = self.stored_folders()
         if "year" not in folders:
             raise ValueError(f"{self.location.path} has no year folders")
-        return folders
+        depth = folders.index("year") + 1
+        year_folders = self._matching(folders[:depth], {"year": years})
+        earlier = self._surviving_files(year_folders) if year_folders else None
+        write_folders(frame, self.location, self.schema, folders, overwrite="dynamic")
+        if earlier is None:
+            return
+
+        def replace_whole(path: str) -> None:
+            rows, values = frame, folder_values(path)
+            for name, value in values.items():
+                rows = rows.where(F.col(name) == F.lit(value).cast(self.schema[name].dataType))
+            schema = _without(self.schema, values)
+            write_folders(rows, self.location / path, schema, folders[depth:], overwrite="static")
+
+        year_folder = F.array_join(F.slice(F.split("path", "/"), -len(folders) - 1, depth), "/")
+        stale = earlier.select(year_folder).distinct().collect()
+        run_together(self.root.spark, [partial(replace_whole, path) for (path,) in stale])
+
+    def _surviving_files(self, paths: Sequence[str]) -> DataFrame:
+        """The `path` of each file below some folders now that still exists when this is read."""
+        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+        below = [(self.location / path).escaped for path in paths]
+        files = self.root.spark.read.load(below, "binaryFile", **options)
+        return files.where(F.col("length") > 0).select("path")
 
 
-def _year_pattern(folders: tuple[str, ...], years: Collection[int]) -> str:
-    any_year = "{" + ",".join(map(str, years)) + "}"
-    return "/".join(f"{name}={any_year if name == 'year' else '*'}" for name in folders)
+def _without(schema: StructType, names: Collection[str]) -> StructType:
+    return StructType([field for field in schema if field.name not in names])
