@@ -36,7 +36,8 @@ def test_matches_are_located_and_replaced_by_code_point(spark):
     texts = ["", "12", "😀1é22𝔘", "a\r\n1" * 3000, "😀" * 1024 + "7" + "é" * 1023, "none"]
     table = frame(spark, [(text,) for text in texts], "text string")
     found = table.withColumn("spans", spans.matches(F.col("text"), "[0-9]+"))
-    for text, matches, edited in found.select("*", spans.replace(found.text, found.spans, "#")).collect():
+    found = found.withColumn("edited", spans.replace(found.text, found.spans, "#"))
+    for text, matches, edited in found.collect():
         assert matches == [(*match.span(), match[0]) for match in re.finditer("[0-9]+", text)]
         assert edited == re.sub("[0-9]+", "#", text)
 
