@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm import arrays
 from tradeloom.llm.pretokens import WordCutter
+from tradeloom.llm.rows import with_fields
 from tradeloom.llm.transducer import Transducer, compile_lexicon
 from tradeloom.llm.vocabulary import Vocabulary
 from tradeloom.llm.words import count_items, map_blocks
@@ -100,13 +101,20 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives an empty text, null and unknown ids are skipped, and bytes that don't form a
     character become U+FFFD.
     """
-    tokens = vocabulary.tokens
+    return docs.withColumn("decoded", map_blocks("token_ids", vocabulary.decode, "string"))
 
-    def decode_block(id_lists: pa.Array) -> pa.Array:
+
+def round_trip(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """`encode` and `decode` in one pass through Python, which takes half the memory of two.
+
+    This adds `packed_ids`, as little-endian unsigned 32-bit integers, and the `decoded` text.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        id_lists = encoder.encode_block(texts)
         ids, offsets = arrays.from_lists(id_lists)
-        known = (ids >= 0) & (ids < len(tokens))
-        data, token_offsets = arrays.from_binary(tokens.take(ids[known].astype(np.int32)))
-        cuts = pairwise(token_offsets[arrays.offsets_after(known, offsets)])
-        return pa.array([str(data[start:end], "utf-8", "replace") for start, end in cuts])
+        packed = arrays.as_binary(ids.astype("<u4"), offsets)
+        return arrays.as_struct(packed_ids=packed, decoded=encoder.vocabulary.decode(id_lists))
 
-    return docs.withColumn("decoded", map_blocks("token_ids", decode_block, "string"))
+    kind = "packed_ids binary, decoded string"
+    return with_fields(docs, map_blocks(F.make_valid_utf8("text"), there_and_back, kind))

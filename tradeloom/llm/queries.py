@@ -3,14 +3,10 @@
 Where SQL can state a result, a DuckDB statement stands beside the query, for the tests to compare.
 """
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm import arrays, bpe, vector_search
+from tradeloom.llm import bpe, vector_search
 from tradeloom.llm.corpus import default_vocabulary, language_mixture, read_table
 from tradeloom.llm.likelihood import score_likelihood
 from tradeloom.llm.mixing import assign_rates
@@ -20,7 +16,6 @@ from tradeloom.llm.quality_rules import apply_quality_rules
 from tradeloom.llm.repeated_text import remove_repeats
 from tradeloom.llm.secret_scan import SHAPES, scan_secrets
 from tradeloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from tradeloom.llm.words import map_blocks
 
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -32,13 +27,11 @@ URL_RULES = (
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of the text they decode to."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(docs, bpe.build_encoder(docs, vocabulary)).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_table(spark, folder, "documents")
+    return bpe.round_trip(docs, bpe.build_encoder(docs, default_vocabulary())).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        map_blocks("token_ids", _id_digests, "string").alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -181,10 +174,3 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "removed",
         "text",
     )
-
-
-def _id_digests(id_lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list as little-endian unsigned 32-bit integers."""
-    ids, offsets = arrays.from_lists(id_lists)
-    packed = ids.astype("<u4")
-    return pa.array([hashlib.sha256(packed[a:b]).hexdigest() for a, b in pairwise(offsets)])

@@ -3,6 +3,7 @@
 import heapq
 import json
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +30,7 @@ class Vocabulary:
         for token, number in ids.items():
             if number not in tokens:
                 tokens[number] = token.translate(to_bytes).encode("latin-1")
-        self.tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)])
+        self._tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)])
 
         listed = spec["model"]["merges"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in listed]
@@ -52,6 +53,14 @@ class Vocabulary:
         left = symbols >= 0
         return symbols[left].astype(np.int32), arrays.offsets_after(left, offsets)
 
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        """The text that each list of ids spells."""
+        ids, offsets = arrays.from_lists(id_lists)
+        known = (ids >= 0) & (ids < len(self._tokens))
+        data, token_offsets = arrays.from_binary(self._tokens.take(ids[known].astype(np.int32)))
+        cuts = pairwise(token_offsets[arrays.offsets_after(known, offsets)])
+        return pa.array([str(data[start:end], "utf-8", "replace") for start, end in cuts])
+
     def _merge_short(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
         """Make one merge in every word per round, in place. An absorbed symbol becomes -1."""
         no_merge = len(self._merged)
