@@ -11,11 +11,13 @@ from posixpath import basename
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm import arrays
+from tradeloom.llm.lookups import most_frequent
 from tradeloom.llm.pretokens import WordCutter
 from tradeloom.llm.rows import with_fields
 from tradeloom.llm.transducer import Transducer, compile_lexicon
@@ -66,14 +68,14 @@ def build_encoder(
     from where each executor fetches it, also one that joins later.
     """
     spark, cutter = docs.sparkSession, WordCutter(vocabulary.specials)
-    texts = docs.select(F.make_valid_utf8("text").alias("text"))
-    frequent = (
-        count_items(texts, lambda block: cutter.cut(block)[0], "binary")
-        .where(F.length("item") <= _MAX_WORD_BYTES)
-        .orderBy(F.desc("count"), "item")
-        .limit(lexicon_words)
-    )
-    words = frequent.toArrow()["item"].combine_chunks()
+
+    def short_words(texts: pa.Array) -> pa.Array:
+        found, _ = cutter.cut(texts)
+        return found.filter(pc.less_equal(pc.binary_length(found), _MAX_WORD_BYTES))
+
+    valid = docs.select(F.make_valid_utf8("text").alias("text"))
+    frequent = most_frequent(count_items(valid, short_words, "binary"), lexicon_words)
+    words = frequent["key"].combine_chunks()
     ids, offsets = vocabulary.merge(words)
     entries = zip(words.to_pylist(), (ids[start:end].tolist() for start, end in pairwise(offsets)))
 

@@ -10,6 +10,7 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +20,26 @@ _FILTER_WORDS = 1 << 19
 _FILTER_SHIFTS = (24, 30, 36, 42)
 
 
+def most_frequent(table: DataFrame, size: int) -> pa.Table:
+    """Fetch the `size` rows of a stored table with the largest `count`, or else smallest `key`.
+
+    A histogram of a few hundred classes first shows how large a count must be. Otherwise every
+    partition would send its own top rows to the one task that merges them.
+    """
+    classes = table.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*"))
+    least, reached = 0, 0
+    for _, least, rows in sorted(classes.collect(), reverse=True):
+        if (reached := reached + rows) >= size:
+            break
+    contenders = table.where(F.col("count") >= least)
+    return contenders.orderBy(F.desc("count"), "key").limit(size).toArrow()
+
+
 class HotEntries:
     """The at most `size` rows of a table with the largest `count`, broadcast by `key`."""
 
     def __init__(self, table: DataFrame, size: int):
-        top = table.orderBy(F.desc("count"), "key").limit(size).toArrow()
+        top = most_frequent(table, size)
         columns = {name: top[name].to_numpy() for name in top.column_names}
         self._columns = table.sparkSession.sparkContext.broadcast(columns)
 

@@ -16,7 +16,6 @@ from tradeloom.llm import arrays
 from tradeloom.llm.lookups import HotEntries, joined_totals
 from tradeloom.llm.rows import store_numbered
 from tradeloom.llm.words import Words, count_items, map_blocks
-from tradeloom.sources.scratch import materialize
 
 SYMBOL = "<u2"
 MAX_FREQUENT_TOKENS = 65_535
@@ -48,8 +47,7 @@ def count_tokens(docs: DataFrame, frequent_tokens: int = MAX_FREQUENT_TOKENS) ->
     """Count all tokens of all texts. Only the `frequent_tokens` commonest leave the cluster."""
     if frequent_tokens > MAX_FREQUENT_TOKENS:
         raise ValueError(f"at most {MAX_FREQUENT_TOKENS} tokens can have a symbol of their own")
-    counted = count_items(docs, lambda texts: pa.array(_tokens(texts)[0]), "long")
-    table = materialize(counted.withColumnRenamed("item", "key"))
+    table = count_items(docs, lambda texts: pa.array(_tokens(texts)[0]), "long")
     total, distinct = table.agg(F.sum("count"), F.count("*")).first()
     return TokenCounts(table, HotEntries(table, frequent_tokens), total or 0, distinct)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm import arrays
+from tradeloom.sources.scratch import materialize
 
 # How much text is worked on at once. The arrays derived from it are some tens of times larger.
 BLOCK_BYTES = 2 << 20
@@ -81,12 +82,12 @@ def map_blocks(column: Column | str, function: Callable[[pa.Array], pa.Array], k
 
 
 def count_items(docs: DataFrame, items_of: Callable[[pa.Array], pa.Array], kind: str) -> DataFrame:
-    """Each distinct `item` of all texts with its `count`, summed in the tasks first."""
+    """Store each distinct item of all texts as a `key` with its `count`, summed in tasks first."""
 
     def summed(counts: list[pa.Array]) -> list[pa.RecordBatch]:
         table = pa.Table.from_struct_array(pa.chunked_array(counts))
         sums = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return sums.select(["values", "counts_sum"]).rename_columns(["item", "count"]).to_batches()
+        return sums.select(["values", "counts_sum"]).rename_columns(["key", "count"]).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -99,5 +100,5 @@ def count_items(docs: DataFrame, items_of: Callable[[pa.Array], pa.Array], kind:
         if held:
             yield from summed(held)
 
-    partial_counts = docs.select("text").mapInArrow(count, f"item {kind}, count long")
-    return partial_counts.groupBy("item").agg(F.sum("count").alias("count"))
+    partial_counts = docs.select("text").mapInArrow(count, f"key {kind}, count long")
+    return materialize(partial_counts.groupBy("key").agg(F.sum("count").alias("count")))
