@@ -86,6 +86,9 @@ def test_odd_rows_make_the_round_trip(spark, library):
     assert bag(row[:4] for row in found) == bag(rows) and clashes_survive(found)
     for row in found:
         assert (row.token_ids, row.decoded) == (library.encode(row.text or "").ids, row.text or "")
+    at_once = bpe.round_trip(docs, own).select("packed_ids", "decoded")
+    packed = [(np.array(row.token_ids, "<u4").tobytes(), row.decoded) for row in found]
+    assert bag(at_once) == bag(packed)
 
 
 def test_bytes_that_are_not_text_are_replaced(spark, encoder, library):

@@ -93,5 +93,5 @@ def test_the_query_meets_the_language_weights(spark, corpus_folder, corpus):
     rated = queries.mixing_rates(spark, corpus_folder).toPandas().join(corpus["lang"], "doc_id")
     assert (rated["domain"] == rated["lang"]).mean() > 0.9
     for lang, weight in LANGUAGE_WEIGHTS.items():
-        tokens = rated["rate"] * rated["n_tokens"] * rated["posteriors"].str.get(lang)
+        tokens = rated["rate"] * rated["n_tokens"] * rated[f"p_{lang}"]
         assert tokens.sum() / rated["n_tokens"].sum() == pytest.approx(weight, abs=1e-3)

@@ -84,5 +84,6 @@ def test_the_query_cuts_every_repeated_passage_and_nothing_new(spark, corpus_fol
             repeats[width] = len(earlier) - before < len(runs)
         row = found[doc_id]
         assert repeats[50] <= (row.n_removed > 0) <= repeats[20]
-        assert row.text == without(text, row.removed)
+        cuts = [map(int, span) for span in re.findall(r"(\d+):(\d+)", row.removed)]
+        assert row.text == without(text, cuts)
         assert row.removed_chars == len(text) - len(row.text)

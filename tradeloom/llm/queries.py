@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.llm import bpe, vector_search
-from tradeloom.llm.corpus import default_vocabulary, language_mixture, read_table
+from tradeloom.llm.corpus import LANGUAGE_WEIGHTS, default_vocabulary, language_mixture, read_table
 from tradeloom.llm.likelihood import score_likelihood
 from tradeloom.llm.mixing import assign_rates
 from tradeloom.llm.near_duplicates import Likeness, find_near_duplicates
@@ -56,12 +56,13 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     mixture = language_mixture(docs, read_table(spark, folder, "labels"))
     domains = F.lit(list(mixture.classifier.domains)).cast("array<string>")
+    posterior_of = F.map_from_arrays(domains, "posteriors")
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
     return assign_rates(docs, mixture).select(
         "doc_id",
         "source",
         F.get(domains, likeliest).alias("domain"),
-        F.map_from_arrays(domains, "posteriors").alias("posteriors"),
+        *[F.zeroifnull(posterior_of[lang]).alias(f"p_{lang}") for lang in LANGUAGE_WEIGHTS],
         "n_tokens",
         "rate",
         "copies",
@@ -75,15 +76,11 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     def of_kind(*wanted: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
 
-    def listed(spans: Column) -> Column:
-        each = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
-        return F.array_join(each, ",")
-
     return scan_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
-        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(of_kind(*kinds), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("secrets", "kind", "start", "end").alias("spans"),
     )
 
 
@@ -171,6 +168,12 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         F.size("removed").cast("long").alias("n_removed"),
         total.alias("removed_chars"),
-        "removed",
+        _listed("removed", "start", "end").alias("removed"),
         "text",
     )
+
+
+def _listed(spans: Column | str, *fields: str) -> Column:
+    """Spans as text, with colons between their fields and commas between them."""
+    each = F.transform(spans, lambda span: F.concat_ws(":", *[span[field] for field in fields]))
+    return F.array_join(each, ",")
