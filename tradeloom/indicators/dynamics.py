@@ -35,6 +35,7 @@ def export_growth_margins(yrpc: DataFrame) -> DataFrame:
         yrpc.where(F.col(EXPORTS) > 0)
         .withColumn("sign", F.explode(F.lit([1, -1])))
         .withColumn("year", F.col("year") + (sign < 0).cast("int"))
+        .repartition(*FILING, CODE)
     )
     links = entries.groupBy(*CELL).agg(
         F.bool_or(sign > 0).alias("now"),
