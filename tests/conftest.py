@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        # Without its native library, Hadoop starts a process for every local file it writes.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
