@@ -5,9 +5,9 @@ from collections import Counter
 
 from tests.helpers import bag
 from tests.llm import literal
-from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
+from tests.llm.samples import ODD_ROWS, clashes_survive, documents, prose, with_clashes
 from tradeloom.llm import queries
-from tradeloom.llm.quality_rules import apply_quality_rules
+from tradeloom.llm.quality_rules import Standards, apply_quality_rules, keep_wellformed
 
 
 def counts(text):
@@ -59,6 +59,13 @@ def test_each_group_is_held_to_its_own_standard(spark):
     assert all("symbols" in row.outliers for row in found)
 
 
+def test_filtering_returns_the_kept_rows_unchanged(spark):
+    docs = with_clashes(documents(spark, [*ODD_ROWS, (6, starred(1), "en", "a")]))
+    kept = keep_wellformed(docs, Standards(reach=10, max_repeat_percent=100)).collect()
+    long_enough = [row for row in ODD_ROWS if len(literal.words(row[1])) >= 50]
+    assert bag(row[:4] for row in kept) == bag(long_enough) and clashes_survive(kept)
+
+
 def test_an_empty_table(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm import arrays, quantile_sketch
+from tradeloom.llm.rows import join_back, text_hash
 from tradeloom.llm.words import Words, is_continuation, map_blocks
 from tradeloom.operators.frames import join_null_safe
 from tradeloom.sources.scratch import materialize
@@ -62,61 +63,56 @@ SIGNALS = (
 )
 
 
-def apply_quality_rules(
-    docs: DataFrame,
-    signals: Sequence[Signal] = SIGNALS,
-    reach: float = 3.0,
-    min_group_size: int = 30,
-    min_words: int = 50,
-    max_repeat_percent: int = 50,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Standards:
+    """What documents are held to.
+
+    The fences of each signal lie `reach` times the distance between its quartiles beyond them. A
+    group of fewer than `min_group_size` documents uses the merged sketches of its language, and a
+    language that small those of the whole corpus. No group can excuse fewer than `min_words` words,
+    or more than `max_repeat_percent` of repeated ones.
+    """
+
+    signals: Sequence[Signal] = SIGNALS
+    reach: float = 3.0
+    min_group_size: int = 30
+    min_words: int = 50
+    max_repeat_percent: int = 50
+
+
+def apply_quality_rules(docs: DataFrame, standards: Standards = Standards()) -> DataFrame:
     """One row per document: `doc_id`, `lang`, `source`, its `COUNTS` and three verdicts.
 
-    `base_failed` marks what no group can excuse: fewer than `min_words` words, as in a null or
-    empty text, or too many repeated ones. `outliers` lists the signals outside the fences of the
-    document's group (see `fit_fences`); a value on a fence is inside. `kept` means neither. A null
-    language or source is a group like any other, and repeated rows all count and all return.
+    `base_failed` marks too few words, as in a null or empty text, or too many repeated ones.
+    `outliers` lists the signals outside the fences of the document's group; a value on a fence is
+    inside. `kept` means neither. A null language or source is a group like any other, and repeated
+    rows all count and all return.
     """
-    measured = materialize(measure(docs))
-    fences = materialize(fit_fences(measured, signals, reach, min_group_size))
+    return _judge(materialize(measure(docs)), standards)
 
-    def if_outside(signal: Signal) -> Column:
-        fence = F.col("fences")[signal.name]
-        outside = (signal.value < fence["low"]) | (signal.value > fence["high"])
-        return F.when(outside, F.lit(signal.name))
 
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    verdicts = {
-        "base_failed": (words < min_words) | (100 * repeated > max_repeat_percent * words),
-        "outliers": F.array_compact(F.array(*map(if_outside, signals))),
-    }
-    judged = join_null_safe(measured, fences, _GROUP, "left").withColumns(verdicts).drop("fences")
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+def keep_wellformed(docs: DataFrame, standards: Standards = Standards()) -> DataFrame:
+    """The rows that `apply_quality_rules` keeps, unchanged and as often as they occur."""
+    keys = {name: F.col(name) for name in ("doc_id", *_GROUP)} | {"text_hash": text_hash()}
+    measured = materialize(measure(docs, [key.alias(name) for name, key in keys.items()]))
+    rejected = _judge(measured, standards).where(~F.col("kept")).select(*keys).distinct()
+    return join_back(docs, rejected, keys, "left_anti")
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Each document's `doc_id`, `lang`, `source` and `COUNTS`.
+def measure(docs: DataFrame, carry: Sequence[Column | str] = ("doc_id", *_GROUP)) -> DataFrame:
+    """Each document's `carry` columns and its `COUNTS`.
 
     `word_chars` counts the code points in words, `n_symbols` the characters `#*$%&|<>`, and
     `n_capitals` A to Z. Lines count only if they have a word, and as duplicates if they equal an
     earlier line. `n_repeat_words` counts the words in runs of three that occur twice or more.
     """
     counts = map_blocks("text", _count, ", ".join(f"{name} long" for name in COUNTS))
-    return docs.select("doc_id", *_GROUP, counts.alias("n")).select("doc_id", *_GROUP, "n.*")
+    return docs.select(*carry, counts.alias("counts")).select("*", "counts.*").drop("counts")
 
 
-def fit_fences(
-    measured: DataFrame,
-    signals: Sequence[Signal] = SIGNALS,
-    reach: float = 3.0,
-    min_group_size: int = 30,
-) -> DataFrame:
-    """Per language and source, `fences`: a map from each signal to its `low` and `high` limit.
-
-    The limits lie `reach` times the distance between the quartiles beyond them. A group of fewer
-    than `min_group_size` documents uses the merged sketches of its language, and a language that
-    small those of the whole corpus.
-    """
+def fit_fences(measured: DataFrame, standards: Standards = Standards()) -> DataFrame:
+    """Per language and source, `fences`: a map from each signal to its `low` and `high` limit."""
+    signals, reach, min_group_size = standards.signals, standards.reach, standards.min_group_size
     values = F.create_map(*[part for one in signals for part in (F.lit(one.name), one.value)])
     observed = measured.select(*_GROUP, F.explode(values).alias("signal", "value"))
     sketches = materialize(quantile_sketch.sketch(observed, ["signal", *_GROUP], "value"))
@@ -144,6 +140,24 @@ def fit_fences(
     return levels.groupBy(*_GROUP).agg(F.map_from_entries(F.collect_list(entry)).alias("fences"))
 
 
+def _judge(measured: DataFrame, standards: Standards) -> DataFrame:
+    fences = materialize(fit_fences(measured, standards))
+
+    def if_outside(signal: Signal) -> Column:
+        fence = F.col("fences")[signal.name]
+        outside = (signal.value < fence["low"]) | (signal.value > fence["high"])
+        return F.when(outside, F.lit(signal.name))
+
+    words = F.col("n_words")
+    repetitive = 100 * F.col("n_repeat_words") > standards.max_repeat_percent * words
+    verdicts = {
+        "base_failed": (words < standards.min_words) | repetitive,
+        "outliers": F.array_compact(F.array(*map(if_outside, standards.signals))),
+    }
+    judged = join_null_safe(measured, fences, _GROUP, "left").withColumns(verdicts).drop("fences")
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+
+
 def _count(texts: pa.Array) -> pa.Array:
     words = Words(texts)
 
