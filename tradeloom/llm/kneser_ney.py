@@ -85,7 +85,10 @@ def score(
     carry: Sequence[Column | str] = ("doc_id",),
     max_hot_ngrams: int = 250_000,
 ) -> DataFrame:
-    """One row per document: the `carry` columns, `n_tokens`, `log10_probability`, `perplexity`.
+    """One row per document: the `carry` columns and its scores.
+
+    These are `n_tokens`, `log10_probability`, `perplexity` and `n_seen`, the number of tokens whose
+    longest n-gram occurs in the training text.
 
     A document's n-grams are joined with the shards of the model. Single words and n-grams that
     recur in the training text would be that join's hot keys, so the `max_hot_ngrams` most frequent
@@ -102,17 +105,20 @@ def score(
         keys, offsets = keys[likely], arrays.offsets_after(likely, offsets)
         found = hot.find(keys)
         is_hot = found >= 0
-        weights = hot["weight"][found[is_hot]]
+        entries, hot_offsets = found[is_hot], arrays.offsets_after(is_hot, offsets)
         return arrays.as_struct(
             n_tokens=words.counts + 1,
-            hot_weight=arrays.run_sums(weights, arrays.offsets_after(is_hot, offsets)),
+            hot_weight=arrays.run_sums(hot["weight"][entries], hot_offsets),
+            hot_seen=arrays.run_counts(hot["length"][entries] == order, hot_offsets),
             keys=arrays.as_lists(keys[~is_hot], arrays.offsets_after(~is_hot, offsets)),
         )
 
-    partly = map_blocks("text", look_up, "n_tokens long, hot_weight double, keys array<long>")
+    kind = "n_tokens long, hot_weight double, hot_seen long, keys array<long>"
+    partly = map_blocks("text", look_up, kind)
     rows = docs.select(F.struct(*carry).alias("carried"), partly.alias("partly"))
     rows = store_numbered(rows.select("carried", "partly.*"), "row")
-    summed = joined_totals(rows, model.table, [F.sum("weight").alias("joined_weight")])
+    seen = F.count_if(F.col("length") == order).alias("joined_seen")
+    summed = joined_totals(rows, model.table, [F.sum("weight").alias("joined_weight"), seen])
 
     tokens = F.col("n_tokens")
     total = tokens * model.unknown_weight + F.col("hot_weight") + F.col("joined_weight")
@@ -121,6 +127,7 @@ def score(
         tokens,
         total.alias("log10_probability"),
         F.pow(F.lit(10.0), -total / tokens).alias("perplexity"),
+        (F.col("hot_seen") + F.col("joined_seen")).alias("n_seen"),
     )
 
 
