@@ -18,6 +18,19 @@ def without(text, removed):
     return "".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
 
 
+def covered(cuts):
+    return set().union(*[range(*span) for span in cuts])
+
+
+def passages_seen_before(text, length, seen):
+    """The span of each run of words that is in `seen`, to which all of them are added."""
+    places = [word.span() for word in re.finditer(r"[^ \t-\r]+", text)]
+    for at, run in enumerate(literal.runs(literal.words(text, lower=True), length)):
+        if hash(run) in seen:
+            yield places[at][0], places[at + length - 1][1]
+        seen.add(hash(run))
+
+
 @pytest.mark.parametrize("paragraphs", [False, True])
 def test_only_the_earliest_of_equal_units_stays(spark, paragraphs):
     dice = random.Random(1)
@@ -44,13 +57,41 @@ def test_a_passage_is_caught_wherever_it_is_pasted_and_wrapped(spark):
 
     def pasted(seed):
         wrapped = "".join(word + dice.choice("   \n") for word in passage)
-        return f"{prose(seed, seed)} {wrapped}{prose(-seed - 100, 30)}"
+        return f"{prose(seed, seed)} before{seed} {wrapped}after{seed} {prose(-seed - 100, 30)}"
 
     texts = [*map(pasted, range(40)), *[prose(seed) for seed in range(500, 540)]]
     for row in remove_repeats(documents(spark, texts)).collect():
         cut = [word for start, end in row.removed for word in texts[row.doc_id][start:end].split()]
-        assert set(cut) <= set(passage)
-        assert len(cut) > 25 if 0 < row.doc_id < 40 else row.text == texts[row.doc_id]
+        assert cut == passage if 0 < row.doc_id < 40 else row.text == texts[row.doc_id]
+
+
+@pytest.mark.parametrize("length", [1, 9, 50])
+def test_exactly_the_words_of_passages_seen_earlier_go(spark, length):
+    dice = random.Random(length)
+    source = dice.choices(["a", "é", "😀"], k=12 * length)
+
+    def patchwork():
+        starts = dice.choices(range(len(source)), k=dice.randrange(4))
+        return [word for at in starts for word in source[at : at + dice.randrange(3 * length)]]
+
+    lists = [*[patchwork() for _ in range(60)], ["x"] * 200, ["x", "y", "z"] * 70]
+    texts = ["".join(word + dice.choice("  \n") for word in words) for words in lists]
+    found = remove_repeats(documents(spark, texts), Units(min_words=1000, passage_words=length))
+    cuts = dict(found.select("doc_id", "removed").collect())
+    seen = set()
+    for at, text in enumerate(texts):
+        assert covered(cuts[at]) == covered(passages_seen_before(text, length, seen))
+
+
+def test_a_run_just_short_of_a_passage_is_left_alone(spark):
+    texts = [f"{prose(at, 30)} before{at} {prose(99, 49)} after{at}" for at in range(20)]
+    found = remove_repeats(documents(spark, texts)).select("doc_id", "text")
+    assert bag(found) == bag(enumerate(texts))
+
+
+def test_a_passage_without_words_is_refused():
+    with pytest.raises(ValueError):
+        Units(passage_words=0)
 
 
 def test_a_rank_comes_before_the_id_and_nulls_come_last(spark):
@@ -75,7 +116,7 @@ def test_an_empty_table(spark):
 def test_the_query_cuts_every_repeated_passage_and_nothing_new(spark, corpus_folder, corpus):
     result = queries.texts_without_repeats(spark, corpus_folder)
     found = {row.doc_id: row for row in result.collect()}
-    seen = {20: set(), 50: set()}
+    seen, passages, lines = {20: set(), 50: set()}, set(), set()
     for doc_id, text in corpus["text"].items():
         repeats = {}
         for width, earlier in seen.items():
@@ -84,6 +125,13 @@ def test_the_query_cuts_every_repeated_passage_and_nothing_new(spark, corpus_fol
             repeats[width] = len(earlier) - before < len(runs)
         row = found[doc_id]
         assert repeats[50] <= (row.n_removed > 0) <= repeats[20]
-        cuts = [map(int, span) for span in re.findall(r"(\d+):(\d+)", row.removed)]
+        expected = list(passages_seen_before(text, 50, passages))
+        for line in re.finditer(r"[^ \t-\r][^\n]*[ \t-\r]*", text):
+            words = tuple(literal.words(line[0], lower=True))
+            if len(words) >= 20 and words in lines:
+                expected.append(line.span())
+            lines.add(words)
+        cuts = [tuple(map(int, span)) for span in re.findall(r"(\d+):(\d+)", row.removed)]
+        assert covered(cuts) == covered(expected)
         assert row.text == without(text, cuts)
         assert row.removed_chars == len(text) - len(row.text)

@@ -3,12 +3,20 @@
 Texts are cut into units, each unit is normalised and digested, and the digests are grouped across
 the corpus. The earliest occurrence of each stays, and the others are cut out of their texts.
 
-A passage pasted into the middle of a line changes that line's digest. So besides whole lines there
-are *stretches*: runs of half a passage's length that start where the text's own content says, by
-winnowing. Two copies of a passage then have stretches in common, wherever their lines break.
+A passage pasted into the middle of a line changes that line's digest, so every run of a passage's
+length is a unit too. Shuffling one digest per word would cost several times the corpus, and two
+steps avoid it without changing the result:
+
+1. A passage's *anchor* is the lowest hash among its runs of half its length. Successive passages
+   with the same anchor form a *stretch*, which is digested as one unit. A stretch whose anchor
+   occurs nowhere else repeats nothing, and one that occurred earlier goes as a whole.
+2. Where different stretches share an anchor, as at the ends of a pasted passage or around an edit,
+   the earliest of each is taken apart into its passages.
 """
 
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +37,27 @@ class Units:
 
     They are lines or, with `paragraphs`, the runs of lines between blank ones. Those of fewer than
     `min_words` words are left alone, since headings and stock phrases recur in original writing
-    too. No run of `passage_words` words survives whole in a second place; None turns stretches off.
+    too. Every run of `passage_words` words is a unit as well, wherever its lines break, so a
+    repeated passage at least that long goes from its first word to its last. None turns that off.
     """
 
     paragraphs: bool = False
     min_words: int = 20
     passage_words: int | None = 50
 
+    def __post_init__(self):
+        if self.passage_words is not None and self.passage_words < 1:
+            raise ValueError("a passage needs at least one word")
+
+
+class _Runs(NamedTuple):
+    """Each unit's first word, the word after its last, its end in bytes, and its anchor."""
+
+    firsts: np.ndarray
+    stops: np.ndarray
+    ends: np.ndarray
+    anchors: np.ndarray
+
 
 def remove_repeats(
     docs: DataFrame, units: Units = Units(), rank: Column | None = None
@@ -46,53 +68,87 @@ def remove_repeats(
     the white space after it along. Occurrences are ordered by `rank`, if given, then by id, with
     nulls last, by a hash of the text, and by position, so a text also loses what it repeats itself.
     Rows equal in rank, id and text count as one document and get the same result. A text without
-    repeats is unchanged, even a null one, and a text of nothing else becomes empty.
+    repeats is unchanged, even a null one, and a text of nothing else keeps no word.
     """
     keys = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
     if rank is not None:
         keys = {"rank": rank, **keys}
 
-    def cut(texts: pa.Array) -> pa.Array:
-        return _cut_into_units(Words(texts, lower=True), units)
+    named = [key.alias(name) for name, key in keys.items()]
+    cut = _digested("text", lambda words: _lines_and_stretches(words, units))
+    found = materialize(docs.select(*named, cut.alias("units")).select(*keys, F.inline("units")))
+    shared = materialize(_where_anchor(found, F.count("*") > 1))
+    judged = materialize(_mark_later(shared, keys, ["anchor", "digest"]))
+    repeats = judged.where("later").select(*keys, "start", "end")
 
-    kind = "array<struct<digest: binary, start: int, end: int>>"
-    found = materialize(
-        docs.select(
-            *[key.alias(name) for name, key in keys.items()],
-            map_blocks("text", cut, kind).alias("units"),
-        ).select(*keys, F.inline("units"))
-    )
+    if units.passage_words:
+        variants = _where_anchor(judged.where(~F.col("later")), F.count_distinct("digest") > 1)
+        passages = materialize(_take_apart(variants, docs, keys, units.passage_words))
+        later = _mark_later(passages, keys, ["digest"]).where("later")
+        repeats = repeats.union(later.select(*keys, "start", "end"))
+
+    removed = spans.let(F.sort_array("spans"), spans.union).alias("removed")
+    cuts = materialize(_spans_by_text(repeats, keys).select(*keys, removed))
+    marked = join_back(docs, cuts, keys, "left")
+    marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
+    return marked.withColumn("text", spans.replace(F.col("text"), F.col("removed"), ""))
 
+
+def _where_anchor(found: DataFrame, having: Column) -> DataFrame:
+    """The units of the anchors for which an aggregate condition holds."""
+    chosen = found.groupBy("anchor").agg(having.alias("chosen")).where("chosen")
+    return join_summary(found, chosen.select("anchor"), "anchor", "left_semi")
+
+
+def _mark_later(found: DataFrame, keys: Iterable[str], identity: list[str]) -> DataFrame:
+    """Add whether each unit is `later` than another one that equals it in `identity`."""
     nulls_last = [part for name in keys for part in (F.isnull(name).alias(f"no_{name}"), name)]
     place = F.struct(*nulls_last, "start")
-    by_digest = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    repeated = join_summary(found, by_digest.where(F.col("n") > 1), "digest")
-    later = repeated.where(place != F.col("first"))
-    cuts = later.groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-    removed = spans.let(F.sort_array("cuts"), spans.union).alias("removed")
+    equal = found.groupBy(*identity).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    joined = join_summary(found, equal.where(F.col("n") > 1).drop("n"), identity, "left")
+    later = F.col("first").isNotNull() & (place != F.col("first"))
+    return joined.withColumn("later", later).drop("first")
 
-    marked = join_back(docs, materialize(cuts.select(*keys, removed)), keys, "left")
-    marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
-    return marked.withColumn("text", spans.replace(F.col("text"), F.col("removed"), ""))
 
+def _spans_by_text(found: DataFrame, keys: Iterable[str]) -> DataFrame:
+    return found.groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
-def _cut_into_units(words: Words, units: Units) -> pa.Array:
-    """Each text's units, with their digests and their offsets in code points."""
-    firsts, stops = _lines(words, 2 if units.paragraphs else 1)
-    long_enough = stops - firsts >= units.min_words
-    firsts, stops = firsts[long_enough], stops[long_enough]
-    text_ends = words.text_offsets[np.searchsorted(words.offsets, firsts, "right")]
-    ends = np.minimum(np.append(words.starts, len(words.data))[stops], text_ends)
 
-    if units.passage_words:
-        width = units.passage_words // 2 + 1
-        anchors = _anchors(words, width, units.passage_words - width + 1)
-        order = np.argsort(np.concatenate([firsts, anchors]), kind="stable")
-        firsts = np.concatenate([firsts, anchors])[order]
-        stops = np.concatenate([stops, anchors + width])[order]
-        ends = np.concatenate([ends, words.ends[anchors + width - 1]])[order]
-
-    offsets = np.searchsorted(firsts, words.offsets)
+def _take_apart(
+    stretches: DataFrame, docs: DataFrame, keys: Mapping[str, Column], length: int
+) -> DataFrame:
+    """Every passage of some stretches, whose words are taken from their texts once more."""
+    named = docs.select(*[key.alias(name) for name, key in keys.items()], "text")
+    wanted = materialize(_spans_by_text(stretches, keys))
+    texts = join_back(named, wanted, {name: F.col(name) for name in keys}, "inner")
+    pieces = F.zip_with(
+        "spans",
+        spans.extract(F.col("text"), F.col("spans")),
+        lambda span, piece: F.struct(span["start"].alias("origin"), piece.alias("piece")),
+    )
+    cut = _digested("piece", lambda words: _passages(words, length)).alias("units")
+    offsets = [(F.col("origin") + F.col(end)).alias(end) for end in ("start", "end")]
+    return (
+        texts.select(*keys, F.inline(pieces))
+        .select(*keys, "origin", cut)
+        .select(*keys, "origin", F.inline("units"))
+        .select(*keys, "digest", *offsets)
+    )
+
+
+def _digested(column: str, cut: Callable[[Words], _Runs]) -> Column:
+    """Each text's units, with their anchors, their digests and their offsets in code points."""
+
+    def digest(texts: pa.Array) -> pa.Array:
+        words = Words(texts, lower=True)
+        return _digest_runs(words, cut(words))
+
+    kind = "array<struct<anchor: long, digest: binary, start: int, end: int>>"
+    return map_blocks(column, digest, kind)
+
+
+def _digest_runs(words: Words, runs: _Runs) -> pa.Array:
+    offsets = np.searchsorted(runs.firsts, words.offsets)
     origins = words.text_offsets[arrays.owners_of(offsets)]
     continuations = np.flatnonzero(is_continuation(words.data))
 
@@ -101,30 +157,52 @@ def _cut_into_units(words: Words, units: Units) -> pa.Array:
         return (at - origins - skipped).astype(np.int32)
 
     hashes = memoryview(words.hashes)
-    bounds = zip(firsts.tolist(), stops.tolist())
+    bounds = zip(runs.firsts.tolist(), runs.stops.tolist())
     digests = [xxhash.xxh3_128_digest(hashes[first:stop]) for first, stop in bounds]
     found = arrays.as_struct(
+        anchor=runs.anchors,
         digest=pa.array(digests, pa.binary()),
-        start=in_code_points(words.starts[firsts]),
-        end=in_code_points(ends),
+        start=in_code_points(words.starts[runs.firsts]),
+        end=in_code_points(runs.ends),
     )
     return arrays.as_lists(found, offsets)
 
 
-def _lines(words: Words, breaks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each run that so many line breaks set apart, and the one after its last."""
+def _lines_and_stretches(words: Words, units: Units) -> _Runs:
+    lines = _lines(words, 2 if units.paragraphs else 1, units.min_words)
+    if not units.passage_words or words.counts.max() < units.passage_words:
+        return lines
+    both = _Runs(*map(np.concatenate, zip(lines, _stretches(words, units.passage_words))))
+    order = np.argsort(both.firsts, kind="stable")
+    return _Runs(*[field[order] for field in both])
+
+
+def _lines(words: Words, breaks: int, min_words: int) -> _Runs:
+    """The runs that so many line breaks set apart, anchored by the sum of their words' hashes."""
     following = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
     positions, counts = np.unique(following, return_counts=True)
     cuts = np.union1d(positions[counts >= breaks], words.offsets)
-    return cuts[:-1], cuts[1:]
-
-
-def _anchors(words: Words, width: int, choices: int) -> np.ndarray:
-    """Among every `choices` successive runs of `width` words, the start of the lowest hash."""
-    hashes, firsts, offsets = words.windows(width)
-    if len(hashes) < choices:
-        return firsts[:0]
-    lowest = sliding_window_view(hashes, choices).argmin(axis=1)
-    within_text = arrays.ranges(offsets[:-1], np.maximum(np.diff(offsets) - choices + 1, 0))
-    chosen = within_text + lowest[within_text]
-    return firsts[chosen[np.diff(chosen, prepend=-1) > 0]]
+    long_enough = np.diff(cuts) >= min_words
+    firsts, stops = cuts[:-1][long_enough], cuts[1:][long_enough]
+    text_ends = words.text_offsets[np.searchsorted(words.offsets, firsts, "right")]
+    ends = np.minimum(np.append(words.starts, len(words.data))[stops], text_ends)
+    return _Runs(firsts, stops, ends, arrays.run_sums(words.hashes, cuts)[long_enough])
+
+
+def _stretches(words: Words, length: int) -> _Runs:
+    """The longest runs in which all passages of this length take their anchor from one place."""
+    width = length // 2 + 1
+    choices = length - width + 1
+    hashes, first_words, offsets = words.windows(width)
+    passages = arrays.ranges(offsets[:-1], np.maximum(np.diff(offsets) - choices + 1, 0))
+    chosen = passages + sliding_window_view(hashes, choices).argmin(axis=1)[passages]
+    heads = np.flatnonzero(np.diff(chosen, prepend=-1))
+    firsts = first_words[passages[heads]]
+    stops = firsts + np.diff(heads, append=len(chosen)) - 1 + length
+    return _Runs(firsts, stops, words.ends[stops - 1], hashes[chosen[heads]])
+
+
+def _passages(words: Words, length: int) -> _Runs:
+    """Every run of this length. These are compared by their digests alone, and need no anchor."""
+    firsts = arrays.ranges(words.offsets[:-1], np.maximum(words.counts - length + 1, 0))
+    return _Runs(firsts, firsts + length, words.ends[firsts + length - 1], np.zeros_like(firsts))

@@ -61,7 +61,9 @@ def join_back(docs: DataFrame, found: DataFrame, keys: Mapping[str, Column], how
     return joined.withColumns(added).drop(name)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join rows with an aggregate over the same key, such that Spark can split a hot key.
 
     It can't while the join reuses the aggregate's partitions, so the aggregate is stored first.

@@ -70,22 +70,31 @@ def union(spans: Column) -> Column:
     return let(running(spans["end"], F.greatest), join)
 
 
-def replace(text: Column, spans: Column, replacement: str) -> Column:
-    """The text with each of some sorted, disjoint spans replaced. Without spans it is untouched."""
+def extract(text: Column, spans: Column) -> Column:
+    """The part of the text that each span covers. The spans may overlap and come in any order."""
 
-    def splice(pages: Column, cuts: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
+    def cut(pages: Column) -> Column:
+        def covered(span: Column) -> Column:
+            start, end = span["start"], span["end"]
             first, last = (F.floor(at / _PAGE).cast("int") for at in (start, end))
             covering = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
             return F.substr(covering, start % _PAGE + 1, end - start)
 
-        starts = F.concat(F.array(F.lit(0)), cuts["end"])
-        ends = F.concat(cuts["start"], F.array(F.length(text)))
-        return F.array_join(F.zip_with(starts, ends, between), replacement)
+        return F.transform(spans, covered)
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), 0), cut)
+
+
+def replace(text: Column, spans: Column, replacement: str) -> Column:
+    """The text with each of some sorted, disjoint spans replaced. Without spans it is untouched."""
+
+    def gap(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
 
     def edit(cuts: Column) -> Column:
-        paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), 0)
-        edited = let(paged, lambda pages: splice(pages, cuts))
+        starts = F.concat(F.array(F.lit(0)), cuts["end"])
+        ends = F.concat(cuts["start"], F.array(F.length(text)))
+        edited = F.array_join(extract(text, F.zip_with(starts, ends, gap)), replacement)
         return F.when(F.size(cuts) > 0, edited).otherwise(text)
 
     return let(spans, edit)
