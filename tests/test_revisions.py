@@ -1,6 +1,7 @@
 """Revisions and their history, when one record holds much of the data."""
 
 from datetime import timedelta
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,20 @@ def test_a_much_repeated_record_is_split_when_winners_cannot_be_broadcast(spark,
     assert "skew=true" in physical_plan(merged)
 
 
+def test_the_latest_time_and_then_the_largest_id_win_without_a_sort(spark):
+    steps = [timedelta(days=-30_000), timedelta(0), timedelta(microseconds=1), timedelta(80_000)]
+    times, ids = [None, *[NEW_YEAR + step for step in steps]], [None, -(2**63), -1, 0, 2**63 - 1]
+    ordered = list(enumerate(product(times, ids)))
+    rows = [
+        (id_, "hs92", 6, "export", duel, "aaa", None, None, float(place), False, time, None)
+        for duel, rivals in enumerate(pairwise(ordered))
+        for place, (time, id_) in (*rivals, rivals[0])
+    ]
+    winners = latest_revisions(frame(spark, rows, REVISIONS))
+    assert bag(winners.select("year", VALUE)) == bag(pairwise(range(len(ordered))))
+    assert "Sort" not in physical_plan(winners)
+
+
 @pytest.mark.parametrize("slices", [1, 16])
 def test_versions_run_on_across_slices(spark, tmp_path, slices):
     record = ("hs92", 6, "export", 2019, "aaa", None, None)

@@ -5,8 +5,9 @@ A record's revisions are ordered by `revised_at`, then `revision_id`, never by a
 
 from collections.abc import Collection
 from datetime import datetime
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.classifications import SERIES_YEARS, SOURCES
@@ -21,6 +22,11 @@ from tradeloom.sources.scratch import materialize
 
 _ORDER = ("revised_at", "revision_id")
 
+# What stands for a null time, in microseconds, and a null id, and how many ids there are with it.
+_NULL_TIME = -5 * 10**18
+_NULL_ID = Decimal(-(2**63) - 1)
+_ID_COUNT = Decimal(2**64 + 1)
+
 # Values are whole dollars, so a smaller difference is an artefact of summing doubles.
 MIN_CHANGE_USD = 0.5
 
@@ -33,9 +39,18 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
     It is an aggregate rather than a ranking, so a much revised record shrinks before the shuffle.
     """
-    revision = F.struct(VALUE, "withdrawn", "revision_id", "revised_at")
-    latest = F.max_by(revision, F.struct(*_ORDER)).alias("latest")
-    return revisions.groupBy(*RECORD).agg(latest).select(*RECORD, "latest.*")
+    columns = (VALUE, "withdrawn", "revision_id", "revised_at")
+    latest = [F.max_by(name, "recency").alias(name) for name in columns]
+    return revisions.withColumn("recency", _recency()).groupBy(*RECORD).agg(*latest)
+
+
+def _recency() -> Column:
+    """The order of revisions as one number, with nulls first.
+
+    Spark aggregates a number in a hash table, whereas a struct makes it sort all rows twice.
+    """
+    time = F.coalesce(F.unix_micros(F.col("revised_at").cast("timestamp")), F.lit(_NULL_TIME))
+    return time * F.lit(_ID_COUNT) + F.coalesce("revision_id", F.lit(_NULL_ID))
 
 
 def revised_years(revisions: DataFrame, years: Collection[int] = SERIES_YEARS) -> list[int]:
