@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ def passages_seen_before(text, length, seen):
         seen.add(hash(run))
 
 
+def lines_of(text):
+    """Each line's words, and its span with the white space after it."""
+    for line in re.finditer(r"[^ \t-\r][^\n]*[ \t-\r]*", text):
+        yield tuple(literal.words(line[0], lower=True)), line.span()
+
+
 @pytest.mark.parametrize("paragraphs", [False, True])
 def test_only_the_earliest_of_equal_units_stays(spark, paragraphs):
     dice = random.Random(1)
@@ -42,7 +49,7 @@ def test_only_the_earliest_of_equal_units_stays(spark, paragraphs):
         removed = []
         for unit in re.finditer(rf"\S(?:{gap}\S)*\s*", text):
             words = tuple(literal.words(unit[0], lower=True))
-            if len(words) >= 2 and words in seen:
+            if words in seen:
                 removed.append(unit.span())
             seen.add(words)
         expected.append((at, without(text, removed)))
@@ -52,6 +59,20 @@ def test_only_the_earliest_of_equal_units_stays(spark, paragraphs):
     assert all(row.text == without(texts[row.doc_id], row.removed) for row in found)
 
 
+def test_short_lines_go_by_their_count_in_the_whole_corpus(spark):
+    # Made up for the test.
+    boilerplate = {"Shared under the invented open licence.": 2, "Back to top": 3, "Menu": 8}
+    by_chance = {"So it was.": 2, "Yes.": 7}
+    texts, expected = [], []
+    for line, times in (boilerplate | by_chance).items():
+        for turn in range(times):
+            own = f"{prose(len(texts), 30)}\n"
+            texts.append(own + line)
+            expected.append(own if turn and line in boilerplate else own + line)
+    found = remove_repeats(documents(spark, texts)).select("doc_id", "text")
+    assert bag(found) == bag(enumerate(expected))
+
+
 def test_a_passage_is_caught_wherever_it_is_pasted_and_wrapped(spark):
     dice, passage = random.Random(2), [f"pé{number}" for number in range(51)]
 
@@ -117,6 +138,7 @@ def test_the_query_cuts_every_repeated_passage_and_nothing_new(spark, corpus_fol
     result = queries.texts_without_repeats(spark, corpus_folder)
     found = {row.doc_id: row for row in result.collect()}
     seen, passages, lines = {20: set(), 50: set()}, set(), set()
+    times = Counter(words for text in corpus["text"] for words, _ in lines_of(text))
     for doc_id, text in corpus["text"].items():
         repeats = {}
         for width, earlier in seen.items():
@@ -124,13 +146,13 @@ def test_the_query_cuts_every_repeated_passage_and_nothing_new(spark, corpus_fol
             earlier.update(map(hash, runs))
             repeats[width] = len(earlier) - before < len(runs)
         row = found[doc_id]
-        assert repeats[50] <= (row.n_removed > 0) <= repeats[20]
-        expected = list(passages_seen_before(text, 50, passages))
-        for line in re.finditer(r"[^ \t-\r][^\n]*[ \t-\r]*", text):
-            words = tuple(literal.words(line[0], lower=True))
-            if len(words) >= 20 and words in lines:
-                expected.append(line.span())
+        expected = []
+        for words, span in lines_of(text):
+            if words in lines and times[words] * len(words) >= 8:
+                expected.append(span)
             lines.add(words)
+        assert repeats[50] <= (row.n_removed > 0) <= (repeats[20] or bool(expected))
+        expected += passages_seen_before(text, 50, passages)
         cuts = [tuple(map(int, span)) for span in re.findall(r"(\d+):(\d+)", row.removed)]
         assert covered(cuts) == covered(expected)
         assert row.text == without(text, cuts)

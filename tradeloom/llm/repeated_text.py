@@ -35,14 +35,17 @@ from tradeloom.sources.scratch import materialize
 class Units:
     """How texts are cut. Units are compared by their words, with A to Z lower-cased.
 
-    They are lines or, with `paragraphs`, the runs of lines between blank ones. Those of fewer than
-    `min_words` words are left alone, since headings and stock phrases recur in original writing
-    too. Every run of `passage_words` words is a unit as well, wherever its lines break, so a
-    repeated passage at least that long goes from its first word to its last. None turns that off.
+    They are lines or, with `paragraphs`, the runs of lines between blank ones, however short. A few
+    words can recur by chance in original writing, so repeats go once all occurrences in the corpus
+    together hold `min_words` words. By default that takes two of a four-word line, or eight of a
+    single word; a value of 2 spares nothing.
+
+    Every run of `passage_words` words is a unit as well, wherever its lines break, so a repeated
+    passage at least that long goes from its first word to its last. None turns that off.
     """
 
     paragraphs: bool = False
-    min_words: int = 20
+    min_words: int = 8
     passage_words: int | None = 50
 
     def __post_init__(self):
@@ -51,12 +54,16 @@ class Units:
 
 
 class _Runs(NamedTuple):
-    """Each unit's first word, the word after its last, its end in bytes, and its anchor."""
+    """Each unit's first word, the word after its last, its end in bytes, and its anchor.
+
+    `tolerated` is how often the unit may occur in the corpus before its repeats go.
+    """
 
     firsts: np.ndarray
     stops: np.ndarray
     ends: np.ndarray
     anchors: np.ndarray
+    tolerated: np.ndarray
 
 
 def remove_repeats(
@@ -101,11 +108,12 @@ def _where_anchor(found: DataFrame, having: Column) -> DataFrame:
 
 
 def _mark_later(found: DataFrame, keys: Iterable[str], identity: list[str]) -> DataFrame:
-    """Add whether each unit is `later` than another one that equals it in `identity`."""
+    """Add whether each unit is a `later` one of more than are tolerated with its `identity`."""
     nulls_last = [part for name in keys for part in (F.isnull(name).alias(f"no_{name}"), name)]
     place = F.struct(*nulls_last, "start")
-    equal = found.groupBy(*identity).agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    joined = join_summary(found, equal.where(F.col("n") > 1).drop("n"), identity, "left")
+    too_many = (F.count("*") > F.min("tolerated")).alias("too_many")
+    equal = found.groupBy(*identity).agg(F.min(place).alias("first"), too_many)
+    joined = join_summary(found, equal.where("too_many").drop("too_many"), identity, "left")
     later = F.col("first").isNotNull() & (place != F.col("first"))
     return joined.withColumn("later", later).drop("first")
 
@@ -132,7 +140,7 @@ def _take_apart(
         texts.select(*keys, F.inline(pieces))
         .select(*keys, "origin", cut)
         .select(*keys, "origin", F.inline("units"))
-        .select(*keys, "digest", *offsets)
+        .select(*keys, "digest", "tolerated", *offsets)
     )
 
 
@@ -143,7 +151,7 @@ def _digested(column: str, cut: Callable[[Words], _Runs]) -> Column:
         words = Words(texts, lower=True)
         return _digest_runs(words, cut(words))
 
-    kind = "array<struct<anchor: long, digest: binary, start: int, end: int>>"
+    kind = "array<struct<anchor: long, digest: binary, tolerated: int, start: int, end: int>>"
     return map_blocks(column, digest, kind)
 
 
@@ -162,6 +170,7 @@ def _digest_runs(words: Words, runs: _Runs) -> pa.Array:
     found = arrays.as_struct(
         anchor=runs.anchors,
         digest=pa.array(digests, pa.binary()),
+        tolerated=runs.tolerated.astype(np.int32),
         start=in_code_points(words.starts[runs.firsts]),
         end=in_code_points(runs.ends),
     )
@@ -182,11 +191,11 @@ def _lines(words: Words, breaks: int, min_words: int) -> _Runs:
     following = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
     positions, counts = np.unique(following, return_counts=True)
     cuts = np.union1d(positions[counts >= breaks], words.offsets)
-    long_enough = np.diff(cuts) >= min_words
-    firsts, stops = cuts[:-1][long_enough], cuts[1:][long_enough]
+    firsts, stops = cuts[:-1], cuts[1:]
     text_ends = words.text_offsets[np.searchsorted(words.offsets, firsts, "right")]
     ends = np.minimum(np.append(words.starts, len(words.data))[stops], text_ends)
-    return _Runs(firsts, stops, ends, arrays.run_sums(words.hashes, cuts)[long_enough])
+    tolerated = np.maximum((min_words - 1) // (stops - firsts), 1)
+    return _Runs(firsts, stops, ends, arrays.run_sums(words.hashes, cuts), tolerated)
 
 
 def _stretches(words: Words, length: int) -> _Runs:
@@ -199,10 +208,11 @@ def _stretches(words: Words, length: int) -> _Runs:
     heads = np.flatnonzero(np.diff(chosen, prepend=-1))
     firsts = first_words[passages[heads]]
     stops = firsts + np.diff(heads, append=len(chosen)) - 1 + length
-    return _Runs(firsts, stops, words.ends[stops - 1], hashes[chosen[heads]])
+    return _Runs(firsts, stops, words.ends[stops - 1], hashes[chosen[heads]], np.ones_like(firsts))
 
 
 def _passages(words: Words, length: int) -> _Runs:
     """Every run of this length. These are compared by their digests alone, and need no anchor."""
     firsts = arrays.ranges(words.offsets[:-1], np.maximum(words.counts - length + 1, 0))
-    return _Runs(firsts, firsts + length, words.ends[firsts + length - 1], np.zeros_like(firsts))
+    stops = firsts + length
+    return _Runs(firsts, stops, words.ends[stops - 1], np.zeros_like(firsts), np.ones_like(firsts))
