@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from tests.helpers import bag
 from tests.llm.samples import ODD_ROWS, clashes_survive, documents, prose, with_clashes
 from tradeloom.llm import queries
-from tradeloom.llm.corpus import LANGUAGE_WEIGHTS
+from tradeloom.llm.corpus import LANGUAGE_WEIGHTS, language_mixture
 from tradeloom.llm.domains import train_classifier
-from tradeloom.llm.mixing import assign_rates, fit_mixture, mix
+from tradeloom.llm.mixing import assign_rates, fit_mixture, mix, require_targets
 
 LANGUAGES = ["en"] * 7 + ["de"] * 2 + ["fr"]
 PURE = [(at, prose(at, 40 + at % 50, lang), lang, "a") for at, lang in enumerate(LANGUAGES * 20)]
@@ -60,6 +60,17 @@ def test_unreachable_targets_end_at_the_bounds(docs, classifier):
     assert rates.min()["fr"] == rates.max()["fr"] == 2
     assert 0 <= rates.min()["en"] <= rates.max()["en"] < 0.05
     assert mixture.expected_tokens["fr"] < mixture.target_tokens["fr"]
+    with pytest.raises(ValueError, match="misses its weights.*fr gets"):
+        require_targets(mixture)
+
+
+def test_a_scarce_language_reaches_its_share_of_the_whole_budget(spark):
+    languages = ["en"] * 62 + ["de", "fr"] * 18 + ["es"] * 2
+    rows = [(at, prose(at, 100, lang), lang, "a") for at, lang in enumerate(languages * 2)]
+    skewed = documents(spark, rows)
+    mixture = language_mixture(skewed, skewed.select("doc_id", F.lit(1).alias("quality")))
+    rates = assign_rates(skewed, mixture).toPandas().groupby("lang")["rate"]
+    assert dict(rates.sum() / len(rows)) == pytest.approx(LANGUAGE_WEIGHTS, abs=5e-3)
 
 
 def test_a_descent_that_is_cut_short_fails(docs, classifier):

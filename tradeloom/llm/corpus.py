@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.llm.domains import train_classifier
-from tradeloom.llm.mixing import Mixture, fit_mixture
+from tradeloom.llm.mixing import Mixture, fit_mixture, require_targets
 from tradeloom.llm.vocabulary import Vocabulary
 from tradeloom.sources.locations import Location
 
@@ -31,8 +31,9 @@ def language_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
 
     The languages are learned from the documents that `labels` gives `quality` 1. Every document is
     then placed by its text rather than its tag, and one that mixes languages counts towards each.
+    A scarce language is repeated as often as it takes. If no rates meet the weights, this raises.
     """
     vetted = labels.where(F.col("quality") == 1).select("doc_id")
     examples = docs.select("doc_id", F.col("lang").alias("domain")).join(vetted, "doc_id", "semi")
     classifier = train_classifier(docs, examples, list(LANGUAGE_WEIGHTS))
-    return fit_mixture(docs, classifier, LANGUAGE_WEIGHTS)
+    return require_targets(fit_mixture(docs, classifier, LANGUAGE_WEIGHTS))

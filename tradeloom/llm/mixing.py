@@ -2,7 +2,7 @@
 
 A document with t tokens and posteriors p, used r times on average, adds r * t * p to the domains'
 expected token totals. The rates r minimise the squared distance of those totals from the targets,
-each relative to the domain's size, subject to 0 <= r <= `max_rate`.
+each relative to the domain's size, subject to r >= 0 and to a `max_rate`, if the caller sets one.
 
 They are found by accelerated projected gradient descent from r = 1. A step is one aggregate over
 all documents, which returns one number per domain. A document's gradient is its posteriors times
@@ -12,6 +12,7 @@ replaying it gives any document's rate, and rates need be neither stored nor joi
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from math import inf
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -41,7 +42,7 @@ def fit_mixture(
     classifier: DomainClassifier,
     weights: Mapping[str, float],
     total_tokens: int | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = inf,
     tolerance: float = 1e-4,
     max_steps: int = 500,
 ) -> Mixture:
@@ -85,6 +86,19 @@ def fit_mixture(
     raise RuntimeError(f"the rates did not settle in {max_steps} steps")
 
 
+def require_targets(mixture: Mixture, tolerance: float = 0.005) -> Mixture:
+    """The mixture, unless a domain misses its target by more than `tolerance` of all tokens."""
+    allowed = tolerance * sum(mixture.target_tokens.values())
+    missed = [
+        f"{domain} gets {mixture.expected_tokens[domain]:.0f} tokens instead of {target:.0f}"
+        for domain, target in mixture.target_tokens.items()
+        if abs(mixture.expected_tokens[domain] - target) > allowed
+    ]
+    if missed:
+        raise ValueError(f"the mixture misses its weights: {'; '.join(missed)}")
+    return mixture
+
+
 def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add each row's `n_tokens`, `posteriors`, `rate`, and the whole number of `copies` drawn.
 
