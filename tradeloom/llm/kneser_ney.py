@@ -131,6 +131,14 @@ def score(
     )
 
 
+def unknown_perplexity(model: NgramModel, n_tokens: Column) -> Column:
+    """The perplexity of a text of one or more words, none of them known, by its `n_tokens`."""
+    marks = [[_END], *[[_BEGIN] * length for length in range(1, model.order)]]
+    keys = [arrays.hash_tuples(np.array(gram)[:, None]).item() for gram in marks]
+    of_marks = model.table.where(F.col("key").isin(keys)).agg(F.sum("weight")).first()[0]
+    return F.pow(F.lit(10.0), -model.unknown_weight - (of_marks or 0.0) / n_tokens)
+
+
 def _count_longest(docs: DataFrame, words: Sequence[str]) -> DataFrame:
     order = len(words)
 
