@@ -92,6 +92,17 @@ def test_odd_rows_get_exact_counts_and_one_state_is_the_unigram_model(spark, fre
     assert [row.score for row in found] == pytest.approx([row.base_score for row in found])
 
 
+def test_rare_tokens_are_learned_as_well_as_frequent_ones(spark, monkeypatch):
+    monkeypatch.setattr("tradeloom.llm.vector_table._SHARD_KEYS", 500)
+    texts = [prose(at, 60, lang) for at, lang in enumerate(["en", "de", "fr"] * 15 + ["es"])]
+    docs, held_out = documents(spark, texts), F.col("doc_id") >= 39
+    joined, broadcast = (
+        dict(score_likelihood(docs, held_out, 4, 2, size, 25).select("doc_id", "score").collect())
+        for size in (5, 60_000)
+    )
+    assert joined == pytest.approx(broadcast, rel=1e-6)
+
+
 @pytest.mark.parametrize("rows", [[], ["all held out"]])
 def test_nothing_to_learn_from(spark, rows):
     found = score_likelihood(documents(spark, rows), F.lit(True), passes=1).collect()

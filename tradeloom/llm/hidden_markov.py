@@ -2,12 +2,16 @@
 
 The recursions advance all sequences of a batch together, longest first, and rescale at every step
 so that no length underflows.
+
+Every token has its own emission in each state. Those of the frequent tokens are broadcast. Those of
+the rare ones follow from their expected counts, which stay in a table and are joined to the rows.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm import arrays
-from tradeloom.llm.word_counts import SYMBOL
+from tradeloom.llm.vector_table import (
+    COMPONENT,
+    PARCELS,
+    VectorTable,
+    pack,
+    sum_by_key,
+    sum_parcels,
+    unpack,
+)
+from tradeloom.llm.word_counts import SYMBOL, TokenCounts
 
 # How many state probabilities a task holds between the forward and the backward recursion.
 _HELD_PROBABILITIES = 1 << 22
@@ -23,28 +36,49 @@ _HELD_PROBABILITIES = 1 << 22
 _SMOOTHING = 0.1
 # At the outset, how much a state follows its seed sequence and how often it follows itself.
 _SEED_SHARE, _STICKINESS = 0.3, 0.95
+# How many lines of the tasks' expected counts are summed in one place.
+_LINES_PER_ADDRESS = 256
 
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """`transitions` has a row per state, then one for the start; `emissions` one per symbol."""
+    """`transitions` has a row per state, then one for the start; `emissions` one per symbol.
+
+    The last symbol's are those of an unknown token. A rare token's exceed them by its expected
+    counts times `slopes`.
+    """
 
     transitions: np.ndarray
     emissions: np.ndarray
-
-    def log10_likelihood(self, sequences: Column | str) -> Column:
+    slopes: np.ndarray | None = None
+
+    def unfolded(
+        self, symbols: np.ndarray, vectors: pa.Array
+    ) -> tuple[HiddenMarkovModel, np.ndarray]:
+        """A model and symbols in which each rare token, with counts in `vectors`, has its own."""
+        size, states = self.emissions.shape
+        counts = arrays.from_binary(vectors, COMPONENT)[0].reshape(-1, states)
+        own = symbols.astype(np.int32)
+        own[symbols == size - 1] = size + np.arange(len(counts))
+        emissions = np.vstack([self.emissions, counts @ self.slopes])
+        emissions[size:] += self.emissions[-1]
+        return HiddenMarkovModel(self.transitions, emissions), own
+
+    def log10_likelihood(self, sequences: Column | str, vectors: str | None = None) -> Column:
         """The exact log10 probability of each whole sequence, summed over all paths of states."""
 
         @F.arrow_udf("double")
-        def likelihood(batch: pa.Array) -> pa.Array:
-            symbols, offsets = arrays.from_binary(batch, SYMBOL)
+        def likelihood(*columns: pa.Array) -> pa.Array:
+            model, (symbols, offsets) = self, arrays.from_binary(columns[0], SYMBOL)
+            if vectors:
+                model, symbols = self.unfolded(symbols, columns[1])
             order = np.argsort(-np.diff(offsets))
             sums = np.zeros(len(order))
-            for _, _, scales in self._forward(symbols, offsets[order], np.diff(offsets)[order]):
+            for _, _, scales in model._forward(symbols, offsets[order], np.diff(offsets)[order]):
                 sums[: len(scales)] += np.log10(scales)
             return pa.array(sums[np.argsort(order)])
 
-        return likelihood(sequences)
+        return likelihood(sequences, vectors) if vectors else likelihood(sequences)
 
     def expected_counts(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
@@ -84,51 +118,82 @@ class HiddenMarkovModel:
 
 
 def baum_welch(
-    rows: DataFrame, symbol_weights: np.ndarray, states: int, passes: int, segment_length: int
+    rows: DataFrame,
+    counts: TokenCounts,
+    rare: VectorTable | None,
+    states: int,
+    passes: int,
+    segment_length: int,
 ) -> HiddenMarkovModel:
     """Train on the `symbols` of all rows, with expected counts summed across the partitions.
 
-    `symbol_weights` are the symbols' counts in the rows, each raised for smoothing. For training,
-    sequences are cut into segments of `segment_length`, all of which count; this bounds a task's
-    memory.
+    `counts` are those of the rows' tokens. If any are rare, their expected counts are left in the
+    table `rare`. For training, sequences are cut into segments of `segment_length`, all of which
+    count; this bounds a task's memory.
     """
-    overall = symbol_weights / symbol_weights.sum()
-    model = _seeded_model(rows, overall, states, segment_length)
+    if passes < 1:
+        raise ValueError("training needs at least one pass")
+    model = _seeded_model(rows, counts, rare, states, segment_length)
     for _ in range(passes):
-        counts = summed_counts(rows, model, segment_length)
-        moves, emitted = counts[: states + 1] + 1, counts[states + 1 :]
+        expected = summed_counts(rows, model, segment_length, rare)
+        moves, emitted = expected[: states + 1] + 1, expected[states + 1 :]
         model = HiddenMarkovModel(
-            moves / moves.sum(axis=1, keepdims=True), _smoothed(emitted, symbol_weights)
+            moves / moves.sum(axis=1, keepdims=True), *_smoothed(emitted, counts)
         )
     return model
 
 
-def summed_counts(rows: DataFrame, model: HiddenMarkovModel, segment_length: int) -> np.ndarray:
-    """The model's `expected_counts` over all rows. Each task contributes one table of them."""
+def summed_counts(
+    rows: DataFrame, model: HiddenMarkovModel, segment_length: int, rare: VectorTable | None = None
+) -> np.ndarray:
+    """The model's `expected_counts` over all rows. Each task contributes one table of them.
+
+    The last line sums the rare tokens. Their own counts replace those that were read from `rare`.
+    """
     states = model.emissions.shape[1]
     height = states + 1 + len(model.emissions)
-    names = [f"state_{state}" for state in range(states)]
-    shared = rows.sparkSession.sparkContext.broadcast((model.transitions, model.emissions))
+    shards = rare.shards if rare else 0
+    shared = rows.sparkSession.sparkContext.broadcast(astuple(model))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, totals = HiddenMarkovModel(*shared.value), np.zeros((height, states))
-        for batch in batches:
+        totals, capacity = np.zeros((height, states)), _HELD_PROBABILITIES // states
+        for batch in _in_portions(batches, capacity):
+            current = HiddenMarkovModel(*shared.value)
             symbols, offsets = arrays.from_binary(batch["symbols"], SYMBOL)
+            if shards:
+                current, symbols = current.unfolded(symbols, batch["vectors"])
             starts, lengths = _segments(offsets, segment_length)
-            for some in arrays.portions(lengths, _HELD_PROBABILITIES // states):
-                totals += current.expected_counts(symbols, starts[some], lengths[some])
+            expected = np.zeros((states + 1 + len(current.emissions), states))
+            for some in arrays.portions(lengths, capacity):
+                expected += current.expected_counts(symbols, starts[some], lengths[some])
+            totals += expected[:height]
+            if shards:
+                listed, _ = arrays.from_lists(batch["keys"])
+                keys, sums = sum_by_key(listed, expected[height:])
+                totals[-1] += sums.sum(axis=0)
+                yield pack(keys % shards, keys, sums)
+        # Negative addresses keep the model's own lines apart from the shards of rare tokens.
         used = np.flatnonzero(totals.any(axis=1))
-        yield pa.record_batch([used, *totals[used].T], ["line", *names])
+        yield pack(-1 - used // _LINES_PER_ADDRESS, used, totals[used])
 
-    schema = ", ".join(["line long", *[f"{name} double" for name in names]])
-    partial_counts = rows.select("symbols").mapInArrow(count, schema)
-    lines, *sums = partial_counts.groupBy("line").sum(*names).toArrow().columns
+    given = rare.attach(rows.select("block", "symbols", "keys")) if rare else rows.select("symbols")
+    parcels = sum_parcels(given.mapInArrow(count, PARCELS), states)
+    if rare:
+        parcels = rare.store(parcels).where(F.col("address") < 0)
+    lines, sums = unpack(parcels.toArrow(), states)
     shared.unpersist()
     counts = np.zeros((height, states))
-    counts[lines.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
+    counts[lines] = sums
     return counts
 
 
+def _in_portions(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Whole rows in batches of about so many symbols."""
+    for batch in batches:
+        _, offsets = arrays.from_binary(batch["symbols"], SYMBOL)
+        yield from (batch[some] for some in arrays.portions(np.diff(offsets), capacity))
+
+
 def _segments(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the runs' segments, longest first."""
     pieces = -(-np.diff(offsets) // length)
@@ -138,29 +203,50 @@ def _segments(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     return starts[order], lengths[order]
 
 
-def _smoothed(emitted: np.ndarray, symbol_weights: np.ndarray) -> np.ndarray:
-    """Emission probabilities. The states share what the weights have beyond the counts."""
-    occupancy = emitted.sum(axis=0) + 1
-    emitted = emitted + np.outer(symbol_weights - emitted.sum(axis=1), occupancy / occupancy.sum())
-    overall = symbol_weights[:, None] / symbol_weights.sum()
-    return (1 - _SMOOTHING) * emitted / emitted.sum(axis=0) + _SMOOTHING * overall
+def _smoothed(emitted: np.ndarray, counts: TokenCounts) -> tuple[np.ndarray, np.ndarray]:
+    """A model's emissions and slopes. The states share the one that is added to each count."""
+    occupancy = emitted.sum(axis=0)
+    added = (occupancy + 1) / (occupancy + 1).sum()
+    of_state = (1 - _SMOOTHING) / (occupancy + (counts.distinct + 1) * added)
+    of_corpus = _SMOOTHING / counts.smoothed_total
+    unknown, slopes = added * of_state + of_corpus, np.diag(of_state) + of_corpus
+    return np.vstack([unknown + emitted[:-1] @ slopes, unknown]), slopes
 
 
 def _seeded_model(
-    rows: DataFrame, overall: np.ndarray, states: int, segment_length: int
+    rows: DataFrame, counts: TokenCounts, rare: VectorTable | None, states: int, segment_length: int
 ) -> HiddenMarkovModel:
     """Make the states differ by tilting each towards one segment, chosen by hash."""
     segment = F.substring("symbols", 1, segment_length * np.dtype(SYMBOL).itemsize)
-    distinct = rows.groupBy(F.xxhash64("symbols").alias("draw")).count()
-    draws = [row.draw for row in distinct.orderBy("draw").take(states)]
+    draws = [row.draw for row in rows.select("draw").distinct().orderBy("draw").take(states)]
     seeds = (
-        rows.where(F.xxhash64("symbols").isin(draws))
-        .select(F.xxhash64("symbols"), segment)
+        rows.where(F.col("draw").isin(draws))
+        .select("draw", segment, F.slice("keys", 1, segment_length))
         .distinct()
     )
-    emissions = np.tile(overall[:, None], states)
-    for state, (_, seed) in enumerate(sorted(seeds.collect())[:states]):
-        counts = np.bincount(np.frombuffer(seed, SYMBOL), minlength=len(overall))
-        emissions[:, state] += _SEED_SHARE * (counts / counts.sum() - overall)
+    overall = counts.symbol_weights / counts.smoothed_total
+    emissions, tilts = np.tile(overall[:, None], states), defaultdict(lambda: np.zeros(states))
+    for state, (_, seed, keys) in enumerate(sorted(seeds.collect())[:states]):
+        seen = np.bincount(np.frombuffer(seed, SYMBOL), minlength=len(overall))
+        step = _SEED_SHARE / seen.sum()
+        emissions[:, state] += step * np.append(seen[:-1], 0) - _SEED_SHARE * overall
+        for key in keys[: seen[-1]]:
+            tilts[key][state] += step
+    if rare:
+        _store_tilts(tilts, counts, rare)
     moves = _STICKINESS * np.eye(states) + (1 - _STICKINESS) / states
-    return HiddenMarkovModel(np.vstack([moves, np.full(states, 1 / states)]), emissions)
+    transitions = np.vstack([moves, np.full(states, 1 / states)])
+    return HiddenMarkovModel(transitions, emissions, np.eye(states))
+
+
+def _store_tilts(tilts: dict[int, np.ndarray], counts: TokenCounts, rare: VectorTable) -> None:
+    """Store what the seeds add to their rare tokens, divided by those tokens' smoothed counts.
+
+    A factor that all states share changes no expected count. So divided, a rare token outside the
+    seeds is emitted like the unknown one, and needs no entry in the first pass.
+    """
+    found = counts.table.where(F.col("key").isin(list(tilts))).toArrow()
+    keys, weights = found["key"].to_numpy(), found["count"].to_numpy() + 1
+    vectors = np.reshape([tilts[key] for key in keys], (-1, rare.width)) / weights[:, None]
+    parcels = pack(keys % rare.shards, keys, vectors).to_pylist()
+    rare.store(counts.table.sparkSession.createDataFrame(parcels, PARCELS))

@@ -1,7 +1,7 @@
 """Scoring documents with a hidden Markov language model learned from the corpus itself.
 
-The hidden states emit the frequent tokens directly, and one symbol for all others. Which rare token
-that is follows their smoothed counts, with a share for the unknown token, so the model gives a
+Each hidden state learns its own probability for every token of the corpus, however rare, and keeps
+a share for the unknown token. The counts are smoothed by adding one to each, so the model gives a
 probability to every text and can be compared with the unigram model of the same counts.
 """
 
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm import word_counts
 from tradeloom.llm.hidden_markov import baum_welch
+from tradeloom.llm.vector_table import VectorTable
+from tradeloom.sources.scratch import materialize
 
 
 def score_likelihood(
@@ -26,7 +28,8 @@ def score_likelihood(
 
     The result has `doc_id`, `held_out`, `n_tokens`, `n_known` (those seen in training),
     `train_tokens`, and two log10 probabilities of the text: `base_score` under the add-one unigram
-    model and `score` under the hidden Markov model.
+    model and `score` under the hidden Markov model. The emissions of `frequent_tokens` tokens are
+    broadcast and the others joined; the result doesn't depend on that number.
 
     A null or empty text is one end mark. A row whose `held_out` is null is learned from. Repeated
     rows all count and each get their scores. With nothing to learn from, both scores are 0.
@@ -35,17 +38,24 @@ def score_likelihood(
     counts = word_counts.count_tokens(docs.where(~held_out), frequent_tokens)
     rows = word_counts.store_symbols(docs, counts, ["doc_id", held_out.alias("held_out")])
     training = rows.where(~F.col("carried.held_out"))
-    model = baum_welch(training, counts.symbol_weights, states, passes, segment_length)
-
-    scored = rows.withColumn("of_symbols", model.log10_likelihood("symbols"))
+    table = None
+    if counts.distinct > len(counts.frequent):
+        table = VectorTable(states, rows.agg(F.sum("n_rare")).first()[0])
+    model = baum_welch(training, counts, table, states, passes, segment_length)
+
+    if table:
+        score = model.log10_likelihood("symbols", "vectors")
+        joined = table.attach(rows).withColumn("score", score)
+        scored = materialize(joined.drop("symbols", "vectors"))
+    else:
+        scored = rows.withColumn("score", model.log10_likelihood("symbols"))
     tokens, rare = F.col("n_tokens"), F.col("n_rare")
     log_counts = F.col("frequent_log_counts") + F.col("rare_log_counts")
-    among_rare = F.col("rare_log_counts") - rare * log10(counts.symbol_weights[-1])
     return word_counts.with_rare_counts(scored, counts).select(
         "carried.*",
         tokens,
         (tokens - rare + F.col("n_rare_known")).alias("n_known"),
         F.lit(counts.total).cast("long").alias("train_tokens"),
         (log_counts - tokens * log10(counts.smoothed_total)).alias("base_score"),
-        (F.col("of_symbols") + among_rare).alias("score"),
+        "score",
     )

@@ -1,7 +1,8 @@
 """Exact counts of a corpus's tokens, and texts rewritten as symbols under them.
 
 A text's tokens are its words, with A to Z lower-cased, and one end mark. They are known by their
-64-bit hashes. Each frequent token has a symbol of its own, and all others share the last symbol.
+64-bit hashes. Each frequent token has a symbol of its own. The last symbol marks the places of all
+others, whose keys are listed beside the symbols.
 """
 
 from collections.abc import Sequence
@@ -38,9 +39,8 @@ class TokenCounts:
 
     @property
     def symbol_weights(self) -> np.ndarray:
-        """Each symbol's part of the smoothed total."""
-        own = self.frequent["count"] + 1
-        return np.append(own, self.smoothed_total - own.sum())
+        """The smoothed count of each frequent token, and last that of the unknown one."""
+        return np.append(self.frequent["count"], 0) + 1
 
 
 def count_tokens(docs: DataFrame, frequent_tokens: int = MAX_FREQUENT_TOKENS) -> TokenCounts:
@@ -55,7 +55,10 @@ def count_tokens(docs: DataFrame, frequent_tokens: int = MAX_FREQUENT_TOKENS) ->
 def store_symbols(
     docs: DataFrame, counts: TokenCounts, carry: Sequence[Column | str]
 ) -> DataFrame:
-    """Store each text as `symbols`, with the `carry` columns in a struct called `carried`."""
+    """Store each text as `symbols`, with the `carry` columns in a struct called `carried`.
+
+    `draw` is a hash of the text's tokens, and a `block` is some successive rows of bounded size.
+    """
     frequent = counts.frequent
 
     def rewrite(texts: pa.Array) -> pa.Array:
@@ -64,7 +67,10 @@ def store_symbols(
         rare = symbols < 0
         symbols[rare] = len(frequent)
         log_counts = np.log10(np.append(frequent["count"], 0) + 1)
+        placed = arrays.chain_hash(arrays.ranges(0, np.diff(offsets)), tokens)
         return arrays.as_struct(
+            in_block=np.arange(len(texts)),
+            draw=arrays.run_sums(placed, offsets),
             symbols=arrays.as_binary(symbols.astype(SYMBOL), offsets),
             n_tokens=np.diff(offsets),
             n_rare=arrays.run_counts(rare, offsets),
@@ -73,10 +79,11 @@ def store_symbols(
         )
 
     totals = "n_tokens long, n_rare long, frequent_log_counts double"
-    kind = f"symbols binary, {totals}, keys array<long>"
+    kind = f"in_block long, draw long, symbols binary, {totals}, keys array<long>"
     rewritten = map_blocks("text", rewrite, kind).alias("rewritten")
     rows = docs.select(F.struct(*carry).alias("carried"), rewritten)
-    return store_numbered(rows.select("carried", "rewritten.*"), "row")
+    stored = store_numbered(rows.select("carried", "rewritten.*"), "row")
+    return stored.withColumn("block", F.col("row") - F.col("in_block")).drop("in_block")
 
 
 def with_rare_counts(rows: DataFrame, counts: TokenCounts) -> DataFrame:
