@@ -94,7 +94,7 @@ def write_series(
     """Stage every source, then consolidate what was staged."""
     stage_sources(records, correlation, outputs, years, keep_other_years, rules)
     replaced = years if keep_other_years else None
-    reads = [partial(outputs.staged(source).read, replaced) for source in records]
+    reads = [partial(outputs.staged(source).scan, replaced) for source in records]
     outputs.consolidated_trade().write(consolidate(*run_together(outputs.spark, reads)), replaced)
 
 
@@ -114,7 +114,7 @@ def stage_sources(
     replaced = years if keep_other_years else None
 
     def stage(source: str, detail: DataFrame) -> None:
-        stored = _store_detail(source, detail, outputs, replaced).read(replaced)
+        stored = _store_detail(source, detail, outputs, replaced).scan(replaced)
         outputs.staged(source).write(roll_up(stored), replaced)
 
     recoded = recode_all(records, correlation, years, rules)

@@ -177,7 +177,7 @@ def consolidated_by_era(spark: SparkSession, folder: str) -> DataFrame:
     """Run the harmonisation job with one classification per era, and return the stored series."""
     outputs = scratch_outputs(spark)
     harmonise(Inputs(spark, folder), outputs, rules=ERA_RULES)
-    return outputs.consolidated_trade().read()
+    return outputs.consolidated_trade().scan()
 
 
 CONSOLIDATED_BY_ERA_SQL = f"""

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from tradeloom.session import preferring
+from tradeloom.sources import mounted
 from tradeloom.sources.locations import Location
 from tradeloom.sources.reading import conform
 
@@ -14,6 +16,14 @@ from tradeloom.sources.reading import conform
 _SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 # Year folders with nothing below them are listed faster in place than by launching a job.
 _LIST_IN_PLACE = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "200"}
+# Spark splits a large partition across all its folders, which gives each of them one more file.
+# Reporter folders are dealt to at least so many, so that it merges partitions instead.
+_REPORTER_PARTITIONS = 512
+
+
+def opened_in_tasks(location: Location, folders: Sequence[str]) -> bool:
+    """Whether these are reporter folders that tasks can reach without Hadoop."""
+    return "reporter_iso" in folders and location.mounted_path is not None
 
 
 def write_folders(
@@ -22,19 +32,31 @@ def write_folders(
     schema: StructType,
     folders: Sequence[str],
     overwrite: Literal["static", "dynamic"] | None = None,
+    append: bool = False,
 ) -> None:
     """Write few files per folder, sorted so that readers can skip row groups.
 
     Rebalancing sends a folder's rows to one task but lets Spark split the folders that are too
-    large for one, so a dominant reporter or year does not hold up the write.
+    large for one, so a dominant reporter or year does not hold up the write. A location that exists
+    is refused unless there is leave to `overwrite` it or to `append` to it.
     """
     in_files = [field for field in schema if field.name not in folders]
     keys = [field.name for field in in_files if field.dataType != DoubleType()]
-    rows = conform(frame, schema).hint("rebalance", *folders)
-    writer = rows.sortWithinPartitions(*folders, *keys).write.partitionBy(*folders)
-    if overwrite:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    partitions = int(location.spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = [max(partitions, _REPORTER_PARTITIONS)] if "reporter_iso" in folders else []
+    rows = conform(frame, schema).hint("rebalance", *spread, *folders)
     with preferring(location.spark, _SPREAD_WRITES if folders else {}):
+        if opened_in_tasks(location, folders) and (append or not location.exists()):
+            # One number tells folders apart, where their columns take several comparisons.
+            numbered = rows.withColumn("_folder", F.xxhash64(*folders))
+            ordered = numbered.sortWithinPartitions("_folder", *keys).drop("_folder")
+            mounted.add_folders(ordered, location, folders)
+            return
+        writer = rows.sortWithinPartitions(*folders, *keys).write.partitionBy(*folders)
+        if append:
+            writer = writer.mode("append")
+        elif overwrite:
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
         writer.parquet(location.path)
 
 

@@ -36,6 +36,12 @@ class Location:
         """The path with its file system named, so that nothing can take it for a local one."""
         return self._resolve()[1].toString()
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The path for the operating system, or None if only Hadoop can reach it."""
+        uri = self._resolve()[1].toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -95,12 +101,19 @@ def folder_values(relative_path: str) -> dict[str, str]:
     return {name: "" if value == _BLANK_FOLDER else unquote(value) for name, value in pairs}
 
 
+def folder_name(name: str, value: object) -> str:
+    """The `name=value` folder of a text or a whole number, spelled as Spark does."""
+    return f"{name}={_spelled(value)}"
+
+
 def folder_pattern(name: str, values: Collection | None = None) -> str:
     """A pattern for the `name=value` folders of some values, or of all."""
     if values is None:
         return f"{name}=*"
-    spelled = (
-        _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) or _BLANK_FOLDER
-        for value in values
-    )
+    spelled = map(_spelled, values)
     return f"{name}={{" + ",".join(re.sub("[,}]", r"\\\g<0>", one) for one in spelled) + "}"
+
+
+def _spelled(value: object) -> str:
+    text = "" if value is None else str(value)
+    return _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", text) or _BLANK_FOLDER

@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from tradeloom.functions.codes import in_years
 from tradeloom.session import run_together
-from tradeloom.sources.folders import read_folders, write_folders
+from tradeloom.sources.folders import opened_in_tasks, read_folders, write_folders
 from tradeloom.sources.locations import Location, folder_pattern, folder_values
+from tradeloom.sources.mounted import FILE, scan_folders
 from tradeloom.sources.reading import check_schema, empty_frame, read_checked
 
 
@@ -61,6 +62,22 @@ class Table:
             rows = rows.where(F.col(name).isin(list(values)))
         return rows
 
+    def scan(self, years: Collection[int] | None = None, with_files: bool = False) -> DataFrame:
+        """The rows of `read`, for a step that needs them all: later filters may skip no files.
+
+        In return, a mounted reporter folder costs far less to list and to open. `with_files` adds
+        each row's `file_path`, which tells the table's files apart, and its `file_size`.
+        """
+        folders, added = self.stored_folders(), FILE.fields if with_files else []
+        schema, paths = StructType([*self.schema, *added]), []
+        if years is not None and "year" in folders:
+            paths = self._matching(folders[: folders.index("year") + 1], {"year": years})
+            if not paths:
+                return empty_frame(self.root.spark, schema)
+        if opened_in_tasks(self.location, folders) and (paths or years is None) and self.exists():
+            return scan_folders(self.location, schema, folders, only=paths)
+        return self.read(years).select("*", *[f"_metadata.{field.name}" for field in added])
+
     def read_as_stored(self) -> DataFrame:
         """All rows, with whatever columns were published beyond the declared ones."""
         return read_checked(self.location, self.schema, keep_others=True)
