@@ -83,6 +83,7 @@ def test_a_scan_fails_on_a_file_that_lacks_a_column(spark, tmp_path):
     "name",
     [
         "consolidated_by_era",
+        "full_rebuild",
     ],
 )
 def test_a_job_opens_no_reporter_folder_through_hadoop(

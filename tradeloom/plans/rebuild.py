@@ -28,14 +28,14 @@ def rebuild(
     inputs.check_release_tables()
     harmonise(inputs, outputs, years, rules)
     publish_dimensions(inputs, outputs)
-    publish_facts(outputs.consolidated_trade().read(), outputs)
+    publish_facts(outputs.consolidated_trade().scan(), outputs)
 
 
 def inventory(outputs: Outputs) -> DataFrame:
     """The `row_count` and `total_usd` of each stored table of a release."""
 
     def measure(table: Table) -> DataFrame:
-        rows = table.read()
+        rows = table.scan()
         return rows.agg(*_measures(rows))
 
     return _for_each_table(outputs, measure)
