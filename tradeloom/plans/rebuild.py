@@ -49,9 +49,8 @@ def publish_manifest(outputs: Outputs) -> DataFrame:
     """
 
     def measure(table: Table) -> DataFrame:
-        rows, folders = table.read(), table.stored_folders()
-        file = F.col("_metadata")
-        files = rows.groupBy(*folders, file["file_name"], file["file_size"].alias("size_bytes"))
+        rows, folders = table.scan(with_files=True), table.stored_folders()
+        files = rows.groupBy(*folders, "file_path", F.col("file_size").alias("size_bytes"))
         sums = [F.sum(name).alias(name) for name in ("row_count", "total_usd", "size_bytes")]
         absent = {name: F.lit(None) for name in ("source", *FOLDER_COLUMNS) if name not in folders}
         return (
