@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, data_files
 from tests.test_storage import NEW_1991, ROWS, failing, trade
+from tradeloom.plans.harmonisation import resume
 from tradeloom.queries.catalog import QUERIES
 from tradeloom.schemas import FOLDER_COLUMNS, VALUE
 from tradeloom.sources import tables
@@ -102,3 +103,13 @@ def test_a_job_opens_no_reporter_folder_through_hadoop(
     monkeypatch.setattr(tables, "read_folders", coarse_only)
     assert QUERIES[name](spark, worked_folder).collect()
     assert list(tmp_path.rglob("reporter_iso=*")) and not written_through_hadoop(tmp_path)
+
+
+def test_resuming_overwrites_only_the_year_that_was_begun(spark, untidy, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    begun = [(4, "export", 2015, "left over", "bbb", "0101", 1.0)]
+    table = outputs.consolidated_trade().write(trade(spark, begun), [2015])
+    resume(untidy, outputs, [2015, 2019])
+    expected = QUERIES["consolidate_sources"](spark, untidy.folder.path)
+    assert bag(table.read()) == bag(expected.where("year IN (2015, 2019)"))
+    assert written_through_hadoop(tmp_path) == {"year=2015"}

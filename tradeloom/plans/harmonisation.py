@@ -76,7 +76,7 @@ def progress(outputs: Outputs) -> DataFrame:
     run_of_year = F.map_from_arrays(F.lit([*runs]), F.lit([*runs.values()])).cast("map<int,int>")
     return (
         outputs.consolidated_trade()
-        .read()
+        .scan()
         .groupBy("year", "trade_flow")
         .agg(F.count("*").alias("row_count"), total(VALUE).alias(VALUE))
         .withColumn("finished_by_run", run_of_year[F.col("year")])

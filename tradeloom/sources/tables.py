@@ -120,17 +120,22 @@ class Table:
         """Spark replaces only the folders that receive rows, which is usually all of a year's.
 
         A year folder in which earlier files survive has lost a reporter or a flow. It is then
-        written once more as a whole, by one job however many folders vanished from it.
+        written once more as a whole, by one job however many folders vanished from it. Years that
+        have no folder yet are simply added.
         """
         folders = self.stored_folders()
         if "year" not in folders:
             raise ValueError(f"{self.location.path} has no year folders")
         depth = folders.index("year") + 1
         year_folders = self._matching(folders[:depth], {"year": years})
-        earlier = self._surviving_files(year_folders) if year_folders else None
-        write_folders(frame, self.location, self.schema, folders, overwrite="dynamic")
-        if earlier is None:
+        stored = {int(folder_values(path)["year"]) for path in year_folders}
+        if new := set(years) - stored:
+            added = frame.where(in_years(new))
+            write_folders(added, self.location, self.schema, folders, append=True)
+        if not stored:
             return
+        frame, earlier = frame.where(in_years(stored)), self._surviving_files(year_folders)
+        write_folders(frame, self.location, self.schema, folders, overwrite="dynamic")
 
         def replace_whole(path: str) -> None:
             rows, values = frame, folder_values(path)
