@@ -87,6 +87,13 @@ def test_each_language_loses_only_its_own_least_fluent(spark):
     assert kept.columns == docs.columns and clashes_survive(rows)
 
 
+def test_every_trusted_document_is_learned(spark):
+    texts = [f"word{at}" for at in range(2500)]
+    labels = frame(spark, [(at, 1, 0) for at in range(len(texts))], LABELS)
+    model = train_on_trusted(documents(spark, [*texts, "unlabelled"]), labels, order=1)
+    assert bag(model.table.select("count")) == {(1,): len(texts), (len(texts),): 1}
+
+
 @pytest.fixture(scope="module")
 def prose_model(spark):
     return kneser_ney.train(documents(spark, [prose(seed, 200) for seed in range(20)]))
