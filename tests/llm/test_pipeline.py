@@ -58,6 +58,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert bag((row.doc_id, *row.token_ids) for row in encoded) == expected
 
 
+def test_the_quality_stage_learns_from_every_trusted_document(spark, tmp_path):
+    common = [prose(at, 30) for at in range(3100)]
+    # Each of these made-up texts is fluent only to a model that has read it.
+    jargon = [" ".join(f"term{at}x{place}" for place in range(30)) for at in range(30)]
+    labels = [(at, 1, 0) for at in range(3000)]
+    folder = write_corpus(spark, tmp_path, jargon + common, labels)
+    kept = corpus_pipeline.filter_quality(spark, read_table(spark, folder, "documents"), folder)
+    assert kept.where(F.col("doc_id") < len(jargon)).count() == len(jargon)
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows(spark, tmp_path, stage):
     folder = write_corpus(spark, tmp_path, ODD_ROWS, [(5, 1, None), (1, 1, 0), (None, None, None)])
