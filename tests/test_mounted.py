@@ -87,6 +87,7 @@ def test_a_scan_fails_on_a_file_that_lacks_a_column(spark, tmp_path):
         "full_rebuild",
         "consolidated_trade",
         "release_manifest",
+        "summary_tables",
     ],
 )
 def test_a_job_opens_no_reporter_folder_through_hadoop(

@@ -25,7 +25,7 @@ def summarise(
     inputs: Inputs, outputs: Outputs, palette: Sequence[str] = dimensions.PALETTE
 ) -> None:
     """Publish all eleven tables from the consolidated table that is stored in the root."""
-    consolidated = outputs.consolidated_trade().check().read()
+    consolidated = outputs.consolidated_trade().check().scan()
     publish_dimensions(inputs, outputs, palette=palette)
     publish_facts(consolidated, outputs)
 
@@ -93,9 +93,9 @@ def publish_facts(
     communities = outputs.dimension("communities").read()
 
     write({"yrpc": net_trade(consolidated.where(F.col("aggregate_level") == HEADING_DIGITS))})
-    yrpc = outputs.fact("yrpc").read(years)
+    yrpc = outputs.fact("yrpc").scan(years)
     write({"yrp": fact_totals(yrpc, "yrp"), "yrc": fact_totals(yrpc, "yrc")})
-    yrc = outputs.fact("yrc").read(years)
+    yrc = outputs.fact("yrc").scan(years)
     write(
         {
             "yr": fact_totals(yrc, "yr"),
@@ -108,5 +108,5 @@ def publish_facts(
 
 def stored_facts(outputs: Outputs, years: Collection[int] | None = None) -> dict[str, DataFrame]:
     """The seven fact tables as they are stored, whole or for some years, by name."""
-    reads = [partial(outputs.fact(name).read, years) for name in FACTS]
+    reads = [partial(outputs.fact(name).scan, years) for name in FACTS]
     return dict(zip(FACTS, run_together(outputs.spark, reads)))
