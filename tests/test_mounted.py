@@ -88,6 +88,7 @@ def test_a_scan_fails_on_a_file_that_lacks_a_column(spark, tmp_path):
         "consolidated_trade",
         "release_manifest",
         "summary_tables",
+        "six_digit_trade",
     ],
 )
 def test_a_job_opens_no_reporter_folder_through_hadoop(

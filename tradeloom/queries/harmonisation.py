@@ -103,7 +103,7 @@ def six_digit_trade(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     outputs = scratch_outputs(spark)
     write_six_digit(conversion.recode_all(inputs.records(), inputs.correlation()), outputs)
-    return outputs.six_digit_trade().read()
+    return outputs.six_digit_trade().scan()
 
 
 SIX_DIGIT_TRADE_SQL = f"""
