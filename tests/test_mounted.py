@@ -90,6 +90,7 @@ def test_a_scan_fails_on_a_file_that_lacks_a_column(spark, tmp_path):
         "summary_tables",
         "six_digit_trade",
         "refresh_revised_years",
+        "convert_sitc1",
     ],
 )
 def test_a_job_opens_no_reporter_folder_through_hadoop(

@@ -92,7 +92,7 @@ def rollup_hs92(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     outputs = scratch_outputs(spark)
     stage_sources(inputs.records([HS92.name]), None, outputs)
-    return outputs.staged(HS92.name).read()
+    return outputs.staged(HS92.name).scan()
 
 
 ROLLUP_HS92_SQL = f"SELECT * EXCLUDE (source) FROM ({ROLLUP_CODES_SQL}) WHERE source = 'hs92'"
@@ -135,7 +135,7 @@ CONVERT_SITC1_SQL = f"SELECT * EXCLUDE (source) FROM ({SIX_DIGIT_TRADE_SQL}) WHE
 def _stage_converted(inputs: Inputs, source: str) -> DataFrame:
     outputs = scratch_outputs(inputs.spark)
     stage_sources(inputs.records([source]), inputs.correlation(), outputs)
-    return outputs.six_digit_trade().part(source).read()
+    return outputs.six_digit_trade().part(source).scan()
 
 
 def convert_sitc1_strict(spark: SparkSession, folder: str) -> DataFrame:
