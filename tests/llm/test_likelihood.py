@@ -6,16 +6,19 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import frame
+from tests.helpers import frame, physical_plan
 from tests.llm import literal
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 from tradeloom.llm import queries
 from tradeloom.llm.hidden_markov import HiddenMarkovModel, summed_counts
 from tradeloom.llm.likelihood import score_likelihood
 from tradeloom.llm.word_counts import SYMBOL
+from tradeloom.sources.scratch import CHECKPOINT_SETTING
 
 STATES = 3
 _DICE = np.random.default_rng(1)
@@ -103,6 +106,33 @@ def test_rare_tokens_are_learned_as_well_as_frequent_ones(spark, monkeypatch):
     assert joined == pytest.approx(broadcast, rel=1e-6)
 
 
+def test_waves_give_the_same_scores_with_one_worker_a_task_and_one_table_left(
+    spark, monkeypatch, setting, tmp_path
+):
+    texts = [prose(at, 60, lang) for at, lang in enumerate(["en", "de", "fr"] * 15)]
+    docs, held_out = documents(spark, texts), F.col("doc_id") >= 25
+
+    def scores(size):
+        found = score_likelihood(docs, held_out, 4, 2, size, 25)
+        return dict(found.select("doc_id", "score").collect())
+
+    def recording(writer, path):
+        stages.extend(physical_plan(writer._df).split("Exchange"))
+        write(writer, path)
+
+    broadcast, stages, write = scores(60_000), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    monkeypatch.setattr("tradeloom.llm.vector_table._SHARD_KEYS", 200)
+    monkeypatch.setattr("tradeloom.llm.word_counts._BLOCK_TOKENS", 200)
+    setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    setting(CHECKPOINT_SETTING, str(tmp_path))
+
+    assert scores(5) == pytest.approx(broadcast, rel=1e-6)
+    assert max(stage.count("InArrow") + stage.count("ArrowEval") for stage in stages) == 1
+    left = [path for path in tmp_path.rglob("*.parquet") if "vectors" in pq.read_schema(path).names]
+    assert len({path.parent for path in left}) == 1
+
+
 @pytest.mark.parametrize("rows", [[], ["all held out"]])
 def test_nothing_to_learn_from(spark, rows):
     found = score_likelihood(documents(spark, rows), F.lit(True), passes=1).collect()

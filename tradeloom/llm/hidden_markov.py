@@ -64,21 +64,25 @@ class HiddenMarkovModel:
         emissions[size:] += self.emissions[-1]
         return HiddenMarkovModel(self.transitions, emissions), own
 
-    def log10_likelihood(self, sequences: Column | str, vectors: str | None = None) -> Column:
+    def log10_likelihood(self, sequences: Column | str) -> Column:
         """The exact log10 probability of each whole sequence, summed over all paths of states."""
 
         @F.arrow_udf("double")
-        def likelihood(*columns: pa.Array) -> pa.Array:
-            model, (symbols, offsets) = self, arrays.from_binary(columns[0], SYMBOL)
-            if vectors:
-                model, symbols = self.unfolded(symbols, columns[1])
-            order = np.argsort(-np.diff(offsets))
-            sums = np.zeros(len(order))
-            for _, _, scales in model._forward(symbols, offsets[order], np.diff(offsets)[order]):
-                sums[: len(scales)] += np.log10(scales)
-            return pa.array(sums[np.argsort(order)])
-
-        return likelihood(sequences, vectors) if vectors else likelihood(sequences)
+        def likelihood(packed: pa.Array) -> pa.Array:
+            return self.score(packed)
+
+        return likelihood(sequences)
+
+    def score(self, sequences: pa.Array, vectors: pa.Array | None = None) -> pa.Array:
+        """`log10_likelihood` within a task, given the `vectors` of any rare tokens."""
+        model, (symbols, offsets) = self, arrays.from_binary(sequences, SYMBOL)
+        if vectors is not None:
+            model, symbols = self.unfolded(symbols, vectors)
+        order = np.argsort(-np.diff(offsets))
+        sums = np.zeros(len(order))
+        for _, _, scales in model._forward(symbols, offsets[order], np.diff(offsets)[order]):
+            sums[: len(scales)] += np.log10(scales)
+        return pa.array(sums[np.argsort(order)])
 
     def expected_counts(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
@@ -176,10 +180,14 @@ def summed_counts(
         used = np.flatnonzero(totals.any(axis=1))
         yield pack(-1 - used // _LINES_PER_ADDRESS, used, totals[used])
 
-    given = rare.attach(rows.select("block", "symbols", "keys")) if rare else rows.select("symbols")
-    parcels = sum_parcels(given.mapInArrow(count, PARCELS), states)
+    def count_block(block: pa.RecordBatch) -> pa.Table:
+        return pa.Table.from_batches(count(iter([block])))
+
     if rare:
-        parcels = rare.store(parcels).where(F.col("address") < 0)
+        summed = rare.update(rows.select("block", "symbols", "keys"), count_block)
+        parcels = summed.where(F.col("address") < 0)
+    else:
+        parcels = sum_parcels(rows.select("symbols").mapInArrow(count, PARCELS), states)
     lines, sums = unpack(parcels.toArrow(), states)
     shared.unpersist()
     counts = np.zeros((height, states))

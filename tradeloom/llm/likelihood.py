@@ -7,12 +7,14 @@ probability to every text and can be compared with the unigram model of the same
 
 from math import log10
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm import word_counts
 from tradeloom.llm.hidden_markov import baum_welch
 from tradeloom.llm.vector_table import VectorTable
+from tradeloom.operators.frames import union_all
 from tradeloom.sources.scratch import materialize
 
 
@@ -40,13 +42,16 @@ def score_likelihood(
     training = rows.where(~F.col("carried.held_out"))
     table = None
     if counts.distinct > len(counts.frequent):
-        table = VectorTable(states, rows.agg(F.sum("n_rare")).first()[0])
+        table = VectorTable(states, rows)
     model = baum_welch(training, counts, table, states, passes, segment_length)
 
+    def score_block(block: pa.RecordBatch) -> pa.Table:
+        scores = model.score(block["symbols"], block["vectors"])
+        return pa.table(block.drop_columns(["symbols", "vectors"]).append_column("score", scores))
+
     if table:
-        score = model.log10_likelihood("symbols", "vectors")
-        joined = table.attach(rows).withColumn("score", score)
-        scored = materialize(joined.drop("symbols", "vectors"))
+        schema = rows.drop("symbols").withColumn("score", F.lit(0.0)).schema
+        scored = union_all(map(materialize, table.map_waves(rows, score_block, schema)))
     else:
         scored = rows.withColumn("score", model.log10_likelihood("symbols"))
     tokens, rare = F.col("n_tokens"), F.col("n_rare")

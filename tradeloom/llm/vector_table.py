@@ -5,7 +5,8 @@ packed keys and vectors with one `address`, which cost far less to shuffle than
 Vectors are summed in double precision and packed in single precision.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -13,34 +14,63 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradeloom.llm import arrays
-from tradeloom.sources.scratch import materialize
+from tradeloom.sources.scratch import ScratchTable
 
 COMPONENT = "<f4"
 PARCELS = "address long, keys binary, vectors binary"
 _PARCEL_KEYS = 128
 # How many occurrences of keys a shard answers for.
 _SHARD_KEYS = 1 << 18
+# How many waves there are, unless the table has so few shards that more jobs would not pay.
+_WAVES, _ONE_WAVE_SHARDS = 3, 8
+
+BlockFunction = Callable[[pa.RecordBatch], pa.Table]
 
 
 class VectorTable:
-    """Vectors of a `width` for rows that list so many `occurrences` of keys in all."""
+    """Vectors of a `width` for the stored `rows`, which list `n_rare` keys each.
+
+    The rows meet the table in *waves* of whole blocks. Each wave's shuffles are released before the
+    next begins, so only that share of them is on disk at a time.
+    """
 
-    def __init__(self, width: int, occurrences: int):
+    def __init__(self, width: int, rows: DataFrame):
+        shares = [wave / _WAVES for wave in range(1, _WAVES)]
+        summary = rows.agg(F.sum("n_rare"), F.percentile_approx("block", shares), F.max("block"))
+        occurrences, borders, last = summary.first()
         self.width, self.shards = width, occurrences // _SHARD_KEYS + 1
+        self._borders = sorted({-1, last, *(borders if self.shards > _ONE_WAVE_SHARDS else [])})
+        self._stored: ScratchTable | None = None
 
-    def store(self, parcels: DataFrame) -> DataFrame:
+    def store(self, parcels: DataFrame) -> None:
         """Store parcels of distinct keys. Those addressed to a shard become the table."""
-        stored = materialize(parcels)
-        self._parcels = stored.where(F.col("address") >= 0)
-        return stored
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the packed `vectors` of each row's `keys`, which are zero for an absent key.
-
-        The rows of a `block` are handled by one task, and ask together for a key that they share.
+        self._stored = _succeed(self._stored, ScratchTable(parcels))
+
+    def update(self, rows: DataFrame, function: BlockFunction) -> DataFrame:
+        """Sum the parcels that a function makes of each block, store them and return them."""
+        sums = None
+        for parcels in self.map_waves(rows, function, PARCELS):
+            so_far = parcels.union(sums.rows) if sums else parcels
+            sums = _succeed(sums, ScratchTable(sum_parcels(so_far, self.width)))
+        self._stored = _succeed(self._stored, sums)
+        return sums.rows
+
+    def map_waves(
+        self, rows: DataFrame, function: BlockFunction, schema: StructType | str
+    ) -> Iterator[DataFrame]:
+        """Per wave, what a function makes of each `block` of rows.
+
+        It gets them with the packed `vectors` of their `keys`, which are zero for an absent key. It
+        runs in the worker that looks them up, so a task needs no second one.
         """
+        for after, last in pairwise(self._borders):
+            yield self._map(rows.where(F.col("block").between(after + 1, last)), function, schema)
+
+    def _map(self, rows: DataFrame, function: BlockFunction, schema: StructType | str) -> DataFrame:
+        """The rows of a block ask together for a key that they share."""
         width, shards = self.width, self.shards
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,20 +89,31 @@ class VectorTable:
             found = at >= 0
             return pa.table(pack(blocks[found], asked[found], vectors[at[found]]))
 
-        def fill(block: pa.Table, answers: pa.Table) -> pa.Table:
+        def fill(block: pa.Table, answers: pa.Table) -> pa.RecordBatch:
             listed, offsets = arrays.from_lists(block["keys"].combine_chunks())
             keys, vectors = unpack(answers, width)
             numbers, distinct = pd.factorize(np.concatenate([keys, listed]))
             known = np.zeros((len(distinct), width), COMPONENT)
             known[numbers[: len(keys)]] = vectors
             own = known.take(numbers[len(keys) :], axis=0).ravel()
-            return block.append_column("vectors", arrays.as_binary(own, offsets * width))
+            filled = block.append_column("vectors", arrays.as_binary(own, offsets * width))
+            return filled.combine_chunks().to_batches()[0]
+
+        def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
+            return function(fill(block, answers))
 
         requests = rows.select("block", "keys").mapInArrow(ask, f"{PARCELS}, block long")
-        by_shard = requests.groupBy("address").cogroup(self._parcels.groupBy("address"))
+        parcels = self._stored.rows.where(F.col("address") >= 0)
+        by_shard = requests.groupBy("address").cogroup(parcels.groupBy("address"))
         answers = by_shard.applyInArrow(answer, PARCELS)
         by_block = rows.groupBy("block").cogroup(answers.groupBy("address"))
-        return by_block.applyInArrow(fill, rows.withColumn("vectors", F.lit(b"")).schema)
+        return by_block.applyInArrow(apply, schema)
+
+
+def _succeed(earlier: ScratchTable | None, later: ScratchTable) -> ScratchTable:
+    if earlier:
+        earlier.discard()
+    return later
 
 
 def pack(addresses: np.ndarray, keys: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:

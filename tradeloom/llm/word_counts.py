@@ -21,6 +21,8 @@ from tradeloom.llm.words import Words, count_items, map_blocks
 SYMBOL = "<u2"
 MAX_FREQUENT_TOKENS = 65_535
 _END = 2
+# How many tokens a block holds, and what a row counts for besides its own.
+_BLOCK_TOKENS, _ROW_TOKENS = 1 << 19, 16
 
 
 @dataclass(frozen=True)
@@ -59,17 +61,20 @@ def store_symbols(
 
     `draw` is a hash of the text's tokens, and a `block` is some successive rows of bounded size.
     """
-    frequent = counts.frequent
+    frequent, passed = counts.frequent, 0
 
     def rewrite(texts: pa.Array) -> pa.Array:
+        nonlocal passed
         tokens, offsets = _tokens(texts)
+        places = passed + offsets + _ROW_TOKENS * np.arange(len(offsets))
+        passed = places[-1]
         symbols = frequent.find(tokens)
         rare = symbols < 0
         symbols[rare] = len(frequent)
         log_counts = np.log10(np.append(frequent["count"], 0) + 1)
         placed = arrays.chain_hash(arrays.ranges(0, np.diff(offsets)), tokens)
         return arrays.as_struct(
-            in_block=np.arange(len(texts)),
+            block=places[:-1] // _BLOCK_TOKENS,
             draw=arrays.run_sums(placed, offsets),
             symbols=arrays.as_binary(symbols.astype(SYMBOL), offsets),
             n_tokens=np.diff(offsets),
@@ -79,11 +84,11 @@ def store_symbols(
         )
 
     totals = "n_tokens long, n_rare long, frequent_log_counts double"
-    kind = f"in_block long, draw long, symbols binary, {totals}, keys array<long>"
+    kind = f"block long, draw long, symbols binary, {totals}, keys array<long>"
     rewritten = map_blocks("text", rewrite, kind).alias("rewritten")
     rows = docs.select(F.struct(*carry).alias("carried"), rewritten)
-    stored = store_numbered(rows.select("carried", "rewritten.*"), "row")
-    return stored.withColumn("block", F.col("row") - F.col("in_block")).drop("in_block")
+    block = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block")
+    return store_numbered(rows.select("carried", "rewritten.*").withColumn("block", block), "row")
 
 
 def with_rare_counts(rows: DataFrame, counts: TokenCounts) -> DataFrame:

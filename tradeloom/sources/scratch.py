@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.session import preferring
+from tradeloom.sources.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,8 +49,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint, a Parquet table lets later steps read only the columns they need,
     and tells the optimiser its true size when it decides whether to broadcast.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark)
-    with preferring(spark, _RELEASE_SHUFFLES):
-        frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return ScratchTable(frame).rows
+
+
+class ScratchTable:
+    """A result's `rows`, stored in a new folder that can be given up once they have served."""
+
+    def __init__(self, frame: DataFrame):
+        spark = frame.sparkSession
+        self._folder = Location(spark, scratch_path(spark))
+        with preferring(spark, _RELEASE_SHUFFLES):
+            frame.write.parquet(self._folder.path)
+        self.rows = spark.read.schema(frame.schema).parquet(self._folder.path)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made."""
+        files, path = self._folder._resolve()
+        files.delete(path, True)
