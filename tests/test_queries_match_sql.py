@@ -27,7 +27,8 @@ def pending(request, spark, untidy_folder):
     def run(name):
         return QUERIES[name](spark, untidy_folder).toArrow().to_pandas()
 
-    selected = [test for test in request.session.items if "pending" in test.fixturenames]
+    here = [test for test in request.session.items if test.module is request.module]
+    selected = [test for test in here if "pending" in test.fixturenames]
     names = [test.callspec.params["name"] for test in selected]
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in names}
