@@ -1,9 +1,11 @@
 """Revisions and their history, when one record holds much of the data."""
 
+import re
 from datetime import timedelta
 from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_table, bag, frame, physical_plan, run_sql, write_inputs
@@ -14,7 +16,7 @@ from tradeloom.operators.revisions import (
     revision_history,
     valid_at,
 )
-from tradeloom.queries.corrections import REVISION_HISTORY_SQL
+from tradeloom.queries.corrections import EARLIER_RELEASE_SQL, REVISION_HISTORY_SQL, earlier_release
 from tradeloom.schemas import REVISIONS, SOURCED_TRADE, VALUE
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.scratch import materialize
@@ -64,3 +66,17 @@ def test_the_history_gives_the_winners_of_any_moment(untidy, minutes):
     expected = latest_revisions(feed.where(F.col("revised_at") <= moment))
     found = valid_at(revision_history(feed), moment)
     assert bag(found.select("revision_id")) == bag(expected.select("revision_id"))
+
+
+def test_an_earlier_release_takes_more_tasks_for_more_input(spark, untidy, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    monkeypatch.setattr("tradeloom.session._TASK_BYTES", untidy.correction_bytes() // 20)
+    release = earlier_release(spark, untidy.folder.path)
+    assert set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ENSURE", plans[-1])) == {"20"}
+    assert_same_table(release, run_sql(untidy.folder.path, EARLIER_RELEASE_SQL))

@@ -12,7 +12,7 @@ from tradeloom.operators.extraction import Records
 from tradeloom.operators.frames import stack
 from tradeloom.plans.harmonisation import write_series
 from tradeloom.plans.summary import publish_facts
-from tradeloom.session import run_together
+from tradeloom.session import bounded_tasks, run_together
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.outputs import Outputs
 from tradeloom.sources.scratch import materialize
@@ -39,10 +39,11 @@ def refresh_revised_years(
     """
     if years is None:
         years = outputs.finished_years().runs() or SERIES_YEARS
-    winners = materialize(revisions.latest_revisions(inputs.revisions()))
-    revised = revisions.revised_years(winners, years)
-    corrected = revisions.correct_records(inputs.records(), winners)
-    update_years(corrected, inputs.correlation(), outputs, revised)
+    with bounded_tasks(inputs.spark, inputs.correction_bytes()):
+        winners = materialize(revisions.latest_revisions(inputs.revisions()))
+        revised = revisions.revised_years(winners, years)
+        corrected = revisions.correct_records(inputs.records(), winners)
+        update_years(corrected, inputs.correlation(), outputs, revised)
     return revised
 
 

@@ -17,6 +17,7 @@ from tradeloom.queries.harmonisation import (
     RAW_RECORDS_SQL,
 )
 from tradeloom.queries.indicators import PROFILES_FROM_TOTALS_SQL, country_profiles
+from tradeloom.session import bounded_tasks
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.outputs import scratch_outputs
 from tradeloom.sources.scratch import materialize
@@ -127,9 +128,10 @@ def earlier_release(
     (latest,) = inputs.revisions().agg(F.max(F.unix_micros("revised_at"))).first()
     moment = F.timestamp_micros(F.lit(latest).cast("long") - age // timedelta.resolution)
     known_then = inputs.revisions().where(F.col("revised_at") <= moment)
-    winners = materialize(revisions.latest_revisions(known_then))
-    corrected = revisions.correct_records(inputs.records(), winners)
-    return consolidate_records(corrected, inputs.correlation())
+    with bounded_tasks(spark, inputs.correction_bytes()):
+        winners = materialize(revisions.latest_revisions(known_then))
+        corrected = revisions.correct_records(inputs.records(), winners)
+        return materialize(consolidate_records(corrected, inputs.correlation()))
 
 
 EARLIER_RELEASE_SQL = f"""

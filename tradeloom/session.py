@@ -3,13 +3,15 @@
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
+# Stored records per task. In its sorts and hash tables they take some thirty times as much.
+_TASK_BYTES = 16 << 20
 
 # How many `preferring` blocks, in any thread, rely on each setting of each session.
 _holders: Counter[tuple[SparkSession, str]] = Counter()
@@ -48,6 +50,18 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     spark.conf.unset(name)
 
 
+def bounded_tasks(spark: SparkSession, stored_bytes: int) -> AbstractContextManager[None]:
+    """Within a block, meet a larger input with more tasks instead of larger ones."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual, stored_bytes // _TASK_BYTES)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(_TASK_BYTES),
+        "spark.sql.files.openCostInBytes": str(_TASK_BYTES // 32),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+    return preferring(spark, settings)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Submit independent actions at once, so that one's last tasks leave no executor idle.
 

@@ -50,6 +50,10 @@ class Inputs:
         opened = run_together(self.spark, [partial(self.raw, source) for source in sources])
         return dict(zip(sources, opened))
 
+    def correction_bytes(self) -> int:
+        """The stored size of the raw records and their revisions."""
+        return sum(self._find(f"trade_{name}")[0].size() for name in (*SOURCES, "revisions"))
+
     def landing(self) -> DataFrame:
         """An HS92 delivery whose folder names are still unparsed."""
         return self._read("hs92_landing")

@@ -55,6 +55,11 @@ class Location:
         files, path = self._resolve()
         return files.isFile(path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        files, path = self._resolve()
+        return files.getContentSummary(path).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match, relative to it and sorted."""
         files, path = (Location(self.spark, self.escaped) / pattern)._resolve()
