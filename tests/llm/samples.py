@@ -63,3 +63,9 @@ def with_clashes(table):
 
 def clashes_survive(rows):
     return all(row[name] == "untouched" for row in rows for name in CLASHING)
+
+
+def unrepeated_texts(count):
+    """Texts of a thousand made-up words each, in which hardly any run of three recurs."""
+    words = [f"word{at}" for at in range(2000)]
+    return [" ".join(random.Random(seed).choices(words, k=1000)) for seed in range(count)]

@@ -7,10 +7,19 @@ import pytest
 
 from tests.helpers import bag, frame
 from tests.llm import literal
-from tests.llm.samples import LABELS, ODD_ROWS, clashes_survive, documents, prose, with_clashes
+from tests.llm.samples import (
+    LABELS,
+    ODD_ROWS,
+    clashes_survive,
+    documents,
+    prose,
+    unrepeated_texts,
+    with_clashes,
+)
 from tradeloom.llm import kneser_ney
 from tradeloom.llm.corpus import read_table
 from tradeloom.llm.perplexity_filter import Cutoff, judge_perplexity, keep_fluent, train_on_trusted
+from tradeloom.sources import scratch
 
 TRUSTED = [*[prose(seed, 12 * seed) for seed in range(12)], "One", "one TWO", None]
 
@@ -74,6 +83,30 @@ def test_scores_equal_the_textbook_however_many_ngrams_are_hot(spark, order, hot
             assert row[2:] == pytest.approx(expected, rel=1e-9)
 
 
+@pytest.mark.parametrize(("order", "hot_words"), [(1, 3), (2, 3), (3, 0), (3, 7), (4, 7)])
+def test_scores_equal_the_textbook_however_the_work_is_split(spark, monkeypatch, order, hot_words):
+    monkeypatch.setattr(kneser_ney, "_SHARD_TOKENS", 100)
+    monkeypatch.setattr(kneser_ney, "_LANE_WINDOWS", 100)
+    monkeypatch.setattr(kneser_ney, "_WAVES", 2)
+    monkeypatch.setattr(kneser_ney, "_LEAST_WAVE_WINDOWS", 1)
+    model = kneser_ney.train(documents(spark, TRUSTED), order, hot_words)
+    texts = [*TRUSTED, *[prose(seed, 40) for seed in (50, 51, 51)], "two Zanzibar one", ""]
+    found = kneser_ney.score(documents(spark, texts), model, ["text"], 5).collect()
+    assert len(model.waves) == 2 and Counter(row.text for row in found) == Counter(texts)
+    textbook = Textbook(TRUSTED, order)
+    for row in found:
+        expected = len(textbook.grams(row.text)), textbook.score(row.text), textbook.seen(row.text)
+        assert (*row[1:3], row.n_seen) == pytest.approx(expected, rel=1e-9)
+
+
+def test_training_stores_less_than_twice_its_text(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    texts = unrepeated_texts(200)
+    kneser_ney.train(documents(spark, texts))
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < 2 * sum(map(len, texts))
+
+
 def test_each_language_loses_only_its_own_least_fluent(spark):
     fluent = [(at, prose(at), "en" if at % 2 else None, "a") for at in range(10, 70)]
     garbled = prose(1).replace(" ", "$ ")

@@ -117,9 +117,18 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """One hash for each slice of some bytes, which are taken eight at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+
+    def hash_pieces(skipped: np.ndarray | int, firsts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        surplus_bits = 8 * np.maximum(8 - left, 0)
+        return chain_hash(skipped, eight_from[firsts] << surplus_bits.view(np.uint64))
+
+    # Most words are one piece, so only the further pieces of the others are listed.
     lengths = ends - starts
-    pieces = (lengths + 7) // 8
-    skipped = 8 * ranges(0, pieces)
-    surplus_bits = 8 * np.maximum(skipped + 8 - np.repeat(lengths, pieces), 0)
-    values = eight_from[np.repeat(starts, pieces) + skipped] << surplus_bits.view(np.uint64)
-    return chain_hash(lengths, run_sums(chain_hash(skipped, values), offsets_of(pieces)))
+    sums = hash_pieces(0, starts, lengths)
+    sums[lengths == 0] = 0
+    long = np.flatnonzero(lengths > 8)
+    pieces = (lengths[long] - 1) // 8
+    owners, skipped = np.repeat(long, pieces), 8 * ranges(1, pieces)
+    further = hash_pieces(skipped, starts[owners] + skipped, lengths[owners] - skipped)
+    np.add.at(sums, owners, further)
+    return chain_hash(lengths, sums)

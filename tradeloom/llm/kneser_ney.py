@@ -1,82 +1,115 @@
-"""An interpolated modified Kneser-Ney n-gram model, trained and applied with joins.
+"""An interpolated modified Kneser-Ney n-gram model, trained and applied with shuffles.
 
 A text's tokens are its words, with A to Z lower-cased, and an end mark. Words and n-grams are known
 by their 64-bit hashes.
 
-The model is stored so that scoring is a sum. A token's log probability starts as that of an unknown
-word. Each context that training saw adds the log of its interpolation weight, and each n-gram that
-it saw adds what its own count contributes on top. So a text's log probability is the sum of one
-`weight` per n-gram in it, and an n-gram needs only a one-way trip to its shard of the table.
+Scoring is a sum. A token's log probability starts as that of an unknown word. Each context that
+training saw adds the log of its interpolation weight, and each n-gram that it saw adds what its own
+count contributes on top. So a text's log probability is the sum of one `weight` per n-gram in it.
+
+Most n-grams occur once, and a row with a key and a weight for each would be several times the size
+of the text. So the model is stored as compressed counts, from which each shard derives its weights.
+Texts meet the shards in *waves*, and a wave's shuffles are released before the next one begins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import log10
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm import arrays
-from tradeloom.llm.lookups import HotEntries, KeyFilter, joined_totals
-from tradeloom.llm.rows import store_numbered
-from tradeloom.llm.words import Words, map_blocks
+from tradeloom.llm import arrays, bundles
+from tradeloom.llm.lookups import HotEntries, KeyFilter
+from tradeloom.llm.ngram_shards import (
+    BEGIN,
+    END,
+    PAIRS,
+    TALLIES,
+    UNKNOWN,
+    WINDOWS,
+    Entries,
+    Shard,
+    Sharding,
+    Smoothing,
+    Weighting,
+    summed,
+)
+from tradeloom.llm.rows import join_summary, text_digest
+from tradeloom.llm.words import Words, blocks, count_items
 from tradeloom.operators.frames import union_all
-from tradeloom.sources.scratch import materialize
+from tradeloom.session import preferring
+from tradeloom.sources.scratch import ScratchTable, materialize
 
-_BEGIN, _END = 1, 2
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Training tokens per shard, and how few may be left to give every shuffle partition a shard.
+_SHARD_TOKENS, _LEAST_SHARD_TOKENS = 1 << 19, 1 << 14
+# A shard that is asked for more windows than this is copied to several *lanes*, which share them.
+_LANE_WINDOWS = 1 << 22
+# How many waves there are, unless they would have so few windows that another scan would not pay.
+_WAVES, _LEAST_WAVE_WINDOWS = 5, 12 << 20
+# How much text is cut into windows at once. Each of its words is in several of them.
+_BLOCK_BYTES = 1 << 19
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+_ENTRIES = "key long, length int, weight double, count long"
+# The tags of the bundles that return to a portion of texts.
+_TEXTS, _SUMS = 0, 1
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """`table` has each n-gram's `key`, `length`, `weight` and `count` in the training text."""
-
-    order: int
-    table: DataFrame
-    unknown_weight: float
+    """Stored bundles of `counts`, the `waves` that share them evenly, and their `weighting`."""
+
+    counts: DataFrame
+    waves: list[slice]
+    weighting: Weighting
+
+    @property
+    def order(self) -> int:
+        return self.weighting.sharding.order
+
+    @property
+    def unknown_weight(self) -> float:
+        return log10(self.weighting.smoothing.unknown)
+
+    @property
+    def table(self) -> DataFrame:
+        """Each n-gram's `key`, `length`, `weight` and `count` in the training text."""
+        words = self.weighting.words
+        codes = np.flatnonzero(words.counts)
+        frequent = Entries(slice(-2, -1), codes[None], words.weights[codes], words.counts[codes])
+        listed = _entry_rows(self.weighting.sharding, frequent)
+        entries = _sharded_entries(self.counts, self.weighting).union(
+            self.counts.sparkSession.createDataFrame(listed, _ENTRIES)
+        )
+        by_gram = entries.groupBy("key", "length")
+        return by_gram.agg(F.sum("weight").alias("weight"), F.max("count").alias("count"))
 
 
-def train(docs: DataFrame, order: int = 3) -> NgramModel:
+def train(docs: DataFrame, order: int = 3, max_hot_words: int = 250_000) -> NgramModel:
     """Estimate a model from all the given texts. Without any, it gives every text probability 1.
 
     The longest n-grams are counted as they occur, and shorter ones by how many different words they
-    follow. Single words are interpolated with a uniform choice among them and one unknown word.
+    follow. Single words are interpolated with a uniform choice among them and one unknown word. The
+    `max_hot_words` most frequent words are broadcast; the model doesn't depend on that number.
     """
-    words = [f"word_{place}" for place in range(order)]
-    levels = [materialize(_count_longest(docs, words))]
-    for dropped in range(1, order):
-        shorter = levels[0].groupBy(*words[dropped:])
-        counts = F.count("*").alias("evidence"), F.sum("count").alias("count")
-        levels.insert(0, materialize(shorter.agg(*counts)))
-
-    lower, unknown = _word_probabilities(levels[0])
-    entries = [_entries(lower, words[-1:], F.log10(F.col("probability") / unknown), "count")]
-    for length, level in enumerate(levels[1:], 2):
-        gram = words[-length:]
-        discounted = level.withColumn("discount", _discount(level))
-        contexts = materialize(
-            discounted.groupBy(*gram[:-1]).agg(
-                F.sum("evidence").alias("total"),
-                (F.sum("discount") / F.sum("evidence")).alias("spared"),
-            )
-        )
-        own = (F.col("evidence") - F.col("discount")) / F.col("total")
-        inherited = F.col("spared") * F.col("probability")
-        lower = materialize(
-            discounted.join(contexts, gram[:-1])
-            .join(lower.select(*gram[1:], "probability"), gram[1:])
-            .withColumns({"probability": own + inherited, "gain": F.log10(1 + own / inherited)})
-            .select(*gram, "count", "gain", *(["probability"] if length < order else []))
-        )
-        entries.append(_entries(lower, gram, F.col("gain"), "count"))
-        entries.append(_entries(contexts, gram[:-1], F.log10("spared"), "total"))
-
-    by_gram = union_all(entries).groupBy("key", "length")
-    table = by_gram.agg(F.sum("weight").alias("weight"), F.max("count").alias("count"))
-    return NgramModel(order, materialize(table), log10(unknown))
+    spark = docs.sparkSession
+    texts = ScratchTable(docs.select("text"))
+    with preferring(spark, _SMALL_BATCHES):
+        words = count_items(texts.rows, lambda block: pa.array(Words(block, True).hashes), "long")
+        tokens = (words.agg(F.sum("count")).first()[0] or 0) + texts.rows.count()
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        least = max(min(tokens // _LEAST_SHARD_TOKENS, partitions), _WAVES)
+        shards = max(tokens // _SHARD_TOKENS, least)
+        sharding = Sharding(order, shards, HotEntries(words, max_hot_words), KeyFilter(words))
+        waves = _waves(np.full(shards, tokens // shards))
+        counts = union_all([materialize(_count(texts.rows, sharding, wave)) for wave in waves])
+    texts.discard()
+    return NgramModel(counts.where(F.col("tag") != TALLIES), waves, _estimate(counts, sharding))
 
 
 def score(
@@ -90,111 +123,287 @@ def score(
     These are `n_tokens`, `log10_probability`, `perplexity` and `n_seen`, the number of tokens whose
     longest n-gram occurs in the training text.
 
-    A document's n-grams are joined with the shards of the model. Single words and n-grams that
-    recur in the training text would be that join's hot keys, so the `max_hot_ngrams` most frequent
-    of them are broadcast instead; the result doesn't depend on that number. A null or empty text is
-    scored as its end mark, and repeated rows each get their score.
+    A document's n-grams are shuffled to the shards of the model. Up to `max_hot_ngrams` that recur
+    in the training text are broadcast instead; the result doesn't depend on that number. A null or
+    empty text is scored as its end mark, and repeated rows each get their score.
     """
-    recurring = model.table.where((F.col("length") == 1) | (F.col("count") > 1))
-    hot, known, order = HotEntries(recurring, max_hot_ngrams), KeyFilter(model.table), model.order
-
-    def look_up(texts: pa.Array) -> pa.Array:
-        words = Words(texts, lower=True)
-        keys, offsets = _all_keys(words, order)
-        likely = known.may_hold(keys)
-        keys, offsets = keys[likely], arrays.offsets_after(likely, offsets)
-        found = hot.find(keys)
-        is_hot = found >= 0
-        entries, hot_offsets = found[is_hot], arrays.offsets_after(is_hot, offsets)
-        return arrays.as_struct(
-            n_tokens=words.counts + 1,
-            hot_weight=arrays.run_sums(hot["weight"][entries], hot_offsets),
-            hot_seen=arrays.run_counts(hot["length"][entries] == order, hot_offsets),
-            keys=arrays.as_lists(keys[~is_hot], arrays.offsets_after(~is_hot, offsets)),
-        )
-
-    kind = "n_tokens long, hot_weight double, hot_seen long, keys array<long>"
-    partly = map_blocks("text", look_up, kind)
-    rows = docs.select(F.struct(*carry).alias("carried"), partly.alias("partly"))
-    rows = store_numbered(rows.select("carried", "partly.*"), "row")
-    seen = F.count_if(F.col("length") == order).alias("joined_seen")
-    summed = joined_totals(rows, model.table, [F.sum("weight").alias("joined_weight"), seen])
-
-    tokens = F.col("n_tokens")
-    total = tokens * model.unknown_weight + F.col("hot_weight") + F.col("joined_weight")
-    return summed.select(
+    hot, digest = _hot_windows(model, max_hot_ngrams), text_digest().alias("digest")
+    with preferring(docs.sparkSession, _SMALL_BATCHES):
+        loads = _loads(docs, model.weighting.sharding, hot)
+        texts, lanes = docs.select(digest, "text"), loads // _LANE_WINDOWS + 1
+        parts = [materialize(_weigh(texts, model, hot, lanes, wave)) for wave in _waves(loads)]
+    sums = [F.sum(name).alias(name) for name in ("windows", "weight", "n_seen")]
+    rows = docs.select(F.struct(*carry).alias("carried"), digest)
+    scored = join_summary(rows, union_all(parts).groupBy("digest").agg(*sums), "digest")
+
+    tokens = F.col("windows") - 1
+    total = tokens * model.unknown_weight + F.col("weight")
+    return scored.select(
         "carried.*",
-        tokens,
+        tokens.alias("n_tokens"),
         total.alias("log10_probability"),
         F.pow(F.lit(10.0), -total / tokens).alias("perplexity"),
-        (F.col("hot_seen") + F.col("joined_seen")).alias("n_seen"),
+        "n_seen",
     )
 
 
 def unknown_perplexity(model: NgramModel, n_tokens: Column) -> Column:
     """The perplexity of a text of one or more words, none of them known, by its `n_tokens`."""
-    marks = [[_END], *[[_BEGIN] * length for length in range(1, model.order)]]
-    keys = [arrays.hash_tuples(np.array(gram)[:, None]).item() for gram in marks]
-    of_marks = model.table.where(F.col("key").isin(keys)).agg(F.sum("weight")).first()[0]
-    return F.pow(F.lit(10.0), -model.unknown_weight - (of_marks or 0.0) / n_tokens)
+    sharding, begin = model.weighting.sharding, np.array([BEGIN])
+    keys = [arrays.hash_tuples([begin] * length).item() for length in range(2, model.order)]
+    shard = model.counts.where(F.col("address") == sharding.address(begin, begin).item())
+    openings = _sharded_entries(shard, model.weighting).where(F.col("key").isin(keys))
+    of_openings = openings.agg(F.sum("weight")).first()[0] or 0.0
+    of_marks = model.weighting.words.weights[[BEGIN, END]].sum().item()
+    return F.pow(F.lit(10.0), -model.unknown_weight - (of_openings + of_marks) / n_tokens)
 
 
-def _count_longest(docs: DataFrame, words: Sequence[str]) -> DataFrame:
-    order = len(words)
+def _waves(loads: np.ndarray) -> list[slice]:
+    """Ranges of shards with about as many windows each."""
+    return list(arrays.portions(loads, max(loads.sum() // _WAVES + 1, _LEAST_WAVE_WINDOWS)))
 
-    def ngrams(texts: pa.Array) -> pa.Array:
-        tokens, offsets = Words(texts, lower=True).framed([_BEGIN] * (order - 1), [_END])
-        counts = np.diff(offsets) - (order - 1)
-        firsts = arrays.ranges(offsets[:-1], counts)
-        columns = {name: tokens[firsts + place] for place, name in enumerate(words)}
-        return arrays.as_lists(arrays.as_struct(**columns), arrays.offsets_of(counts))
 
-    fields = ", ".join(f"{name}: long" for name in words)
-    found = docs.select(F.inline(map_blocks("text", ngrams, f"array<struct<{fields}>>")))
-    return found.groupBy(*words).count().withColumn("evidence", F.col("count"))
+def _in_wave(counts: DataFrame, wave: slice) -> DataFrame:
+    return counts.where(F.col("address").between(int(wave.start), int(wave.stop) - 1))
 
 
-def _discount(level: DataFrame) -> Column:
-    """What each n-gram gives up, estimated from how many have an `evidence` of 1 to 4."""
-    seen = level.agg(*[F.count_if(F.col("evidence") == times) for times in (1, 2, 3, 4)]).first()
+def _count(texts: DataFrame, sharding: Sharding, wave: slice) -> DataFrame:
+    """Count windows where their last two words belong, which also shows their endings' evidence."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (
+            [sharding.windows(block, wave, by_ending=True)[0]]
+            for batch in batches
+            for block in blocks(batch["text"], _BLOCK_BYTES)
+        )
+        for (windows,) in bundles.gathered(found):
+            counted = summed(windows[:, windows[-2] != END])
+            yield sharding.pack(*counted[-3:-1], WINDOWS, counted)
+
+    def add(delivered: pa.Table) -> pa.Table:
+        counted = np.empty((sharding.width + 1, 0), np.int64)
+        pieces = ([columns] for _, columns in bundles.each(delivered, len(counted)))
+        for (more,) in bundles.gathered(pieces):
+            both = np.hstack([counted, more])
+            counted = summed(both[:-1], both[-1])
+        return sharding.deal(counted)
+
+    sent = texts.mapInArrow(send, bundles.SCHEMA)
+    return sent.groupBy("address").applyInArrow(add, bundles.SCHEMA)
+
+
+def _estimate(counts: DataFrame, sharding: Sharding) -> Weighting:
+    """Sum what no shard knows alone: the totals of frequent words, and how evidence is spread."""
+    occurrences, evidence, following, *followers = _frequent_word_sums(counts, sharding)
+    tallies = _tallies(counts, sharding.order)
+    tallies[1] += [*((evidence == times).sum() for times in (1, 2, 3, 4)), 0, 0]
+    tallies[1][-2:] += np.count_nonzero(evidence), evidence.sum()
+    discounts = {length: _discounts(tally[:4].tolist()) for length, tally in tallies.items()}
+
+    once, twice, _, _, size, total = tallies[1].tolist()
+    spared = discounts[1][1:] @ [once, twice, size - once - twice]
+    smoothing = Smoothing(discounts, total, float(spared / total / (size + 1)) if size else 1.0)
+    weights = np.log10(smoothing.word_probability(evidence) / smoothing.unknown)
+    discounted = discounts.get(2, np.zeros(4))[1:] @ followers
+    followed = following > 0
+    weights[followed] += np.log10(discounted[followed] / following[followed])
+    words = weights, np.maximum(occurrences, following), evidence, following, discounted
+    return Weighting(sharding, smoothing, counts.sparkSession.sparkContext.broadcast(words))
+
+
+def _frequent_word_sums(counts: DataFrame, sharding: Sharding) -> np.ndarray:
+    """By small code: count, evidence, that of the pairs it begins, and how many have 1, 2, more."""
+    names = ["count", "evidence", "following", "once", "twice", "more"]
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rare = sharding.small_codes
+        sums = np.zeros((len(names), rare + 1), np.int64)
+        for batch in batches:
+            for _, pairs in bundles.each(batch, 5):
+                first, second = np.where(sharding.is_rare(pairs[:2]), rare, pairs[:2])
+                count, evidence = pairs[2:4]
+                np.add.at(sums[0], second, count)
+                np.add.at(sums[1], second, count if sharding.order == 1 else 1)
+                if sharding.order > 1:
+                    np.add.at(sums[2], first, evidence)
+                    np.add.at(sums, (2 + np.minimum(evidence, 3), first), 1)
+        codes = np.flatnonzero(sums[:, :rare].any(axis=0))
+        yield pa.record_batch([codes, *sums.take(codes, axis=1)], ["code", *names])
+
+    schema = ", ".join(f"{name} long" for name in ["code", *names])
+    partly = counts.where(F.col("tag") == PAIRS).mapInArrow(partial_sums, schema)
+    found = materialize(partly.groupBy("code").agg(*[F.sum(name).alias(name) for name in names]))
+    codes, *columns = (column.to_numpy() for column in found.toArrow().columns)
+    sums = np.zeros((len(names), sharding.small_codes), np.int64)
+    sums[:, codes] = columns
+    return sums
+
+
+def _tallies(counts: DataFrame, order: int) -> dict[int, np.ndarray]:
+    """Per length, how many sharded n-grams have an evidence of 1 to 4 or of any, and its sum."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, columns in bundles.each(batch, 3):
+                yield pa.record_batch(list(columns), ["length", "evidence", "grams"])
+
+    stored = counts.where(F.col("tag") == TALLIES)
+    grams, evidence = F.col("grams"), F.col("evidence")
+    seen = [F.sum(F.when(evidence == times, grams).otherwise(0)) for times in (1, 2, 3, 4)]
+    by_length = stored.mapInArrow(rows, "length long, evidence long, grams long").groupBy("length")
+    sums = by_length.agg(F.array(*seen, F.sum(grams), F.sum(grams * evidence)))
+    found = dict(sums.collect())
+    return {length: np.array(found.get(length, [0] * 6)) for length in range(1, order + 1)}
+
+
+def _discounts(seen: Sequence[int]) -> np.ndarray:
+    """What an n-gram gives up by its evidence, estimated from how many have one of 1 to 4."""
     discounts = _FALLBACK_DISCOUNTS
     if all(seen):
         base = seen[0] / (seen[0] + 2 * seen[1])
         estimates = [k - (k + 1) * base * seen[k] / seen[k - 1] for k in (1, 2, 3)]
         if min(estimates) > 0:
             discounts = estimates
-    return F.element_at(F.lit(list(discounts)), F.least("evidence", F.lit(3)).cast("int"))
+    return np.array([0.0, *discounts])
 
 
-def _word_probabilities(level: DataFrame) -> tuple[DataFrame, float]:
-    """The single words with their `probability`, and the probability of an unknown one."""
-    discount = _discount(level)
-    size, total, spared = level.agg(F.count("*"), F.sum("evidence"), F.sum(discount)).first()
-    unknown = spared / total / (size + 1) if size else 1.0
-    own = (F.col("evidence") - discount) / F.lit(total)
-    return level.withColumn("probability", own + unknown), unknown
+def _entry_rows(sharding: Sharding, entries: Entries) -> pa.Table:
+    return pa.table(
+        {
+            "key": sharding.keys(entries.grams),
+            "length": np.full(len(entries.weights), len(entries.grams), np.int32),
+            "weight": entries.weights,
+            "count": entries.counts.astype(np.int64),
+        }
+    )
 
 
-def _entries(rows: DataFrame, gram: Sequence[str], weight: Column, count: str) -> DataFrame:
-    @F.arrow_udf("long")
-    def key_of(*columns: pa.Array) -> pa.Array:
-        return pa.array(arrays.hash_tuples(column.to_numpy() for column in reversed(columns)))
+def _sharded_entries(counts: DataFrame, weighting: Weighting) -> DataFrame:
+    def listed(shard: pa.Table) -> pa.Table:
+        parts = weighting.entries(shard)
+        return pa.concat_tables(_entry_rows(weighting.sharding, entries) for entries in parts)
+
+    return counts.groupBy("address").applyInArrow(listed, _ENTRIES)
 
-    return rows.select(
-        key_of(*gram).alias("key"),
-        F.lit(len(gram)).alias("length"),
-        weight.alias("weight"),
-        F.col(count).alias("count"),
-    )
 
+def _hot_windows(model: NgramModel, size: int) -> HotEntries:
+    """The weights of at most `size` windows: those that recur most in each shard."""
+    weighting, sharding = model.weighting, model.weighting.sharding
 
-def _all_keys(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the n-grams of all lengths that end at a token or just before the first one."""
-    tokens, offsets = words.framed([_BEGIN] * order, [_END])
-    counts = words.counts + 2
-    lasts = arrays.ranges(offsets[:-1] + order - 1, counts)
-    keys = np.empty((len(lasts), order), np.int64)
-    latest = 0
-    for back in range(order):
-        latest = keys[:, back] = arrays.chain_hash(latest, tokens[lasts - back])
-    return keys.ravel(), order * arrays.offsets_of(counts)
+    def recurring(shard: pa.Table) -> pa.Table:
+        stored = bundles.unpack(shard, WINDOWS, sharding.width + 3)
+        stored = stored[:, stored[-3] > 1]
+        top = stored.take(np.argsort(-stored[-3])[: size // sharding.shards + 1], axis=1)
+        weights, seen = Shard(weighting, shard).weigh(top[:-3])
+        keys = arrays.hash_tuples(top[:-3])
+        return pa.table({"key": keys, "count": top[-3], "weight": weights, "seen": seen})
+
+    schema = "key long, count long, weight double, seen long"
+    by_shard = [_in_wave(model.counts, wave).groupBy("address") for wave in model.waves]
+    contenders = [materialize(shards.applyInArrow(recurring, schema)) for shards in by_shard]
+    return HotEntries(union_all(contenders), size)
+
+
+def _sift(windows: np.ndarray, hot: HotEntries) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's hot entry or -1, and which need a shard. An unknown pivot weighs nothing."""
+    found = hot.find(arrays.hash_tuples(windows))
+    return found, (found < 0) & (windows[-2] != UNKNOWN)
+
+
+def _loads(docs: DataFrame, sharding: Sharding, hot: HotEntries) -> np.ndarray:
+    """How many windows each shard will be asked for."""
+
+    def addresses(texts: pa.Array) -> pa.Array:
+        asked = []
+        for block in blocks(texts, _BLOCK_BYTES):
+            windows, _ = sharding.windows(block, slice(0, sharding.shards))
+            asked.append(sharding.address(*windows[-3:-1])[_sift(windows, hot)[1]])
+        return pa.array(np.concatenate(asked))
+
+    counted = count_items(docs, addresses, "long").toArrow()
+    loads = np.zeros(sharding.shards, np.int64)
+    loads[counted["key"].to_numpy()] = counted["count"].to_numpy()
+    return loads
+
+
+def _weigh(
+    texts: DataFrame, model: NgramModel, hot: HotEntries, lanes: np.ndarray, wave: slice
+) -> DataFrame:
+    """Per `digest`, the `weight` and `n_seen` of that text's `windows` in one wave.
+
+    Texts ask in portions, within which they go by small numbers. A portion has a negative address,
+    at which the list of its texts meets the sums that the shards return.
+    """
+    weighting, sharding = model.weighting, model.weighting.sharding
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            digests = arrays.from_binary(batch["digest"], "<i8")[0].reshape(-1, 2)
+            for block in blocks(batch["text"], _BLOCK_BYTES):
+                windows, offsets = sharding.windows(block, wave)
+                yield windows, np.vstack([digests[: len(block)].T, np.diff(offsets)])
+                digests = digests[len(block) :]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = arrays.chain_hash(0, np.array([TaskContext.get().partitionId()]))
+        weights, seen = np.append(hot["weight"], 0.0), np.append(hot["seen"], 0)
+        for windows, listed in bundles.gathered(pieces(batches)):
+            numbers = np.arange(listed.shape[1])
+            name = arrays.chain_hash(name, arrays.chain_hash(numbers, listed[0]).sum(keepdims=True))
+            portion = name.item() | -(1 << 63)
+            owners, (found, sent) = np.repeat(numbers, listed[-1]), _sift(windows, hot)
+            yield bundles.pack(portion, _TEXTS, [numbers, *listed])
+            yield _sums(portion, owners[~sent], weights[found[~sent]], seen[found[~sent]])
+            asked = np.vstack([owners, windows]).compress(sent, axis=1)
+            shards = sharding.address(*asked[-3:-1])
+            yield bundles.pack(shards + sharding.shards * (portion % lanes)[shards], portion, asked)
+
+    def answer(key: tuple[pa.Scalar], requests: pa.Table, stored: pa.Table) -> pa.Table:
+        if key[0].as_py() < 0 or not len(requests):
+            return requests
+        shard = Shard(weighting, stored)
+        return pa.Table.from_batches(
+            _sums(portion, asked[0], *shard.weigh(asked[1:]))
+            for portion, asked in bundles.each(requests, sharding.width + 1)
+        ).combine_chunks()
+
+    copies = pa.table({"address": np.arange(sharding.shards)[wave], "lanes": lanes[wave]})
+    stored = (
+        _in_wave(model.counts, wave)
+        .join(F.broadcast(texts.sparkSession.createDataFrame(copies)), "address")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        .withColumn("address", F.col("address") + sharding.shards * F.col("lane"))
+        .drop("lane")
+    )
+    requests = texts.mapInArrow(ask, bundles.SCHEMA).groupBy("address")
+    answers = requests.cogroup(stored.groupBy("address")).applyInArrow(answer, bundles.SCHEMA)
+    schema = "digest binary, windows long, weight double, n_seen long"
+    by_row = answers.groupBy("address").applyInArrow(_settle, schema)
+    return by_row.groupBy("digest").agg(*[F.max(name).alias(name) for name in by_row.columns[1:]])
+
+
+def _sums(
+    portion: int, owners: np.ndarray, weights: np.ndarray, seen: np.ndarray
+) -> pa.RecordBatch:
+    """Bundles of what some windows, in the order of their texts, add to each text of a portion."""
+    offsets = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(owners))
+    sums = arrays.run_sums(weights, offsets).view(np.int64), arrays.run_sums(seen, offsets)
+    return bundles.pack(portion, _SUMS, [owners[offsets[:-1]], np.diff(offsets), *sums])
+
+
+def _settle(returned: pa.Table) -> pa.Table:
+    """Add up what has come back for each text of a portion."""
+    listed = bundles.unpack(returned, _TEXTS, 4)
+    listed = listed.take(np.argsort(listed[0]), axis=1)
+    owners, windows, weights, seen = bundles.unpack(returned, _SUMS, 4)
+    size = listed.shape[1]
+    if not np.array_equal(np.bincount(owners, windows, size), listed[-1]):
+        raise RuntimeError("a retried task read other texts than before; score a stored table")
+    return pa.table(
+        {
+            "digest": arrays.as_binary(listed[1:3].T.ravel(), 2 * np.arange(size + 1)),
+            "windows": listed[-1],
+            "weight": np.bincount(owners, weights.view(np.float64), size).astype(np.float64),
+            "n_seen": np.bincount(owners, seen, size).astype(np.int64),
+        }
+    )

@@ -4,9 +4,11 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.llm.lookups import KeyFilter
 from tradeloom.sources.scratch import materialize
 
 # The largest sample whose ids are broadcast, at some tens of bytes each.
@@ -82,8 +84,22 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int | None) ->
     Given `max_rows`, only that many labels are taken: those whose hashes come first.
     """
     chosen = labels.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
-    if max_rows is not None:
+    if max_rows is None:
+        docs = _likely_labelled(docs.select("doc_id", "text"), labels)
+    else:
         chosen = chosen.orderBy(F.xxhash64(*labels.columns)).limit(max_rows)
         if max_rows <= _MAX_BROADCAST_IDS:
             chosen = F.broadcast(chosen)
     return docs.select("doc_id", "text").join(chosen, "doc_id")
+
+
+def _likely_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled documents and few others, so that a join needn't shuffle every text."""
+    key = F.xxhash64("doc_id")
+    labelled = KeyFilter(docs.join(labels, "doc_id", "left_semi").select(key.alias("key")))
+
+    @F.arrow_udf("boolean")
+    def likely(keys: pa.Array) -> pa.Array:
+        return pa.array(labelled.may_hold(keys.to_numpy()))
+
+    return docs.where(likely.asNondeterministic()(key))

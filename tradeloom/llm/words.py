@@ -63,11 +63,11 @@ def is_continuation(data: np.ndarray) -> np.ndarray:
     return (data & 0xC0) == 0x80
 
 
-def blocks(values: pa.Array) -> Iterator[pa.Array]:
+def blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Texts, binary values or lists in blocks of bounded size. No value is ever cut."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = measure(values).fill_null(0).to_numpy() + _ROW_BYTES
-    return (values[portion] for portion in arrays.portions(sizes, BLOCK_BYTES))
+    return (values[portion] for portion in arrays.portions(sizes, size))
 
 
 def map_blocks(column: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
