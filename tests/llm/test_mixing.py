@@ -73,6 +73,15 @@ def test_a_scarce_language_reaches_its_share_of_the_whole_budget(spark):
     assert dict(rates.sum() / len(rows)) == pytest.approx(LANGUAGE_WEIGHTS, abs=5e-3)
 
 
+def test_languages_are_learned_from_every_vetted_document(spark):
+    languages = ["en"] * 8001 + ["de"] * 3002
+    texts = {lang: prose(1, 10, lang) for lang in ("en", "de")}
+    many = documents(spark, [(at, texts[lang], lang, "a") for at, lang in enumerate(languages)])
+    mixture = language_mixture(many, many.select("doc_id", F.lit(1).alias("quality")))
+    words = np.array([languages.count(lang) * len(text.split()) for lang, text in texts.items()])
+    assert np.exp(mixture.classifier.log_priors) == pytest.approx(words / words.sum(), rel=1e-9)
+
+
 def test_a_descent_that_is_cut_short_fails(docs, classifier):
     with pytest.raises(RuntimeError, match="did not settle"):
         fit_mixture(docs, classifier, {"en": 1, "de": 1}, max_steps=1)

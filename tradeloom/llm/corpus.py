@@ -29,7 +29,7 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 def language_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
     """Rates that bring the corpus to `LANGUAGE_WEIGHTS`.
 
-    The languages are learned from the documents that `labels` gives `quality` 1. Every document is
+    The languages are learned from all documents that `labels` gives `quality` 1. Every document is
     then placed by its text rather than its tag, and one that mixes languages counts towards each.
     A scarce language is repeated as often as it takes. If no rates meet the weights, this raises.
     """

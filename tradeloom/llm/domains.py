@@ -13,7 +13,6 @@ from tradeloom.llm import arrays
 from tradeloom.llm.rows import labelled_texts
 from tradeloom.llm.words import Words, map_blocks
 
-MAX_EXAMPLES = 10_000
 # Words are hashed into this many features. With the most domains allowed, the model takes 32 MB.
 _FEATURES = 1 << 16
 _MAX_DOMAINS = 64
@@ -55,12 +54,12 @@ def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
     domains: Sequence[str],
-    max_examples: int | None = MAX_EXAMPLES,
+    max_examples: int | None = None,
     evidence_words: float = 2.0,
 ) -> DomainClassifier:
     """Learn the `domains` from the documents to which `labels` gives one as their `domain`.
 
-    At most `max_examples` labels are used, chosen by hash, or all if that is None. Labels that are
+    All labels are used, unless the caller asks for `max_examples`, chosen by hash. Labels that are
     null or name another domain are ignored, and a domain without a labelled word is left out.
     """
     if not 0 < len(domains) <= _MAX_DOMAINS:
