@@ -51,7 +51,7 @@ _SHARD_TOKENS, _LEAST_SHARD_TOKENS = 1 << 19, 1 << 14
 # A shard that is asked for more windows than this is copied to several *lanes*, which share them.
 _LANE_WINDOWS = 1 << 22
 # How many waves there are, unless they would have so few windows that another scan would not pay.
-_WAVES, _LEAST_WAVE_WINDOWS = 5, 12 << 20
+_WAVES, _LEAST_WAVE_WINDOWS = 6, 12 << 20
 # How much text is cut into windows at once. Each of its words is in several of them.
 _BLOCK_BYTES = 1 << 19
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
