@@ -19,6 +19,7 @@ from tradeloom.llm.mixing import mix
 from tradeloom.llm.near_duplicates import Likeness, drop_near_duplicates
 from tradeloom.llm.perplexity_filter import keep_fluent, train_on_trusted
 from tradeloom.llm.secret_scan import redact_secrets
+from tradeloom.llm.words import small_batches
 from tradeloom.session import build_session
 from tradeloom.sources.scratch import materialize
 
@@ -36,7 +37,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null ids come last. Documents without words are copies of nothing but their own repeated rows.
     """
-    return drop_near_duplicates(docs, Likeness(shingle_words=5, similarity=0.8))
+    with small_batches(spark):
+        return drop_near_duplicates(docs, Likeness(shingle_words=5, similarity=0.8))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +51,17 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Repeated rows get the same draw. Without labelled documents, every row stays once.
     """
-    return mix(docs, language_mixture(docs, read_table(spark, sf_dir, "labels")))
+    with small_batches(spark):
+        mixture = language_mixture(docs, read_table(spark, sf_dir, "labels"))
+        return materialize(mix(docs, mixture))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every row's text by its `token_ids` and their number. A null text has none."""
-    encoded = bpe.encode(docs, bpe.build_encoder(docs, default_vocabulary()))
-    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
+    with small_batches(spark):
+        encoded = bpe.encode(docs, bpe.build_encoder(docs, default_vocabulary()))
+        n_tokens = F.size("token_ids").cast("long")
+        return materialize(encoded.drop("text").withColumn("n_tokens", n_tokens))
 
 
 STAGES = [
@@ -65,15 +71,18 @@ STAGES = [
     ("mixing", mix_languages),
     ("bpe_encoding", tokenize),
 ]
+# These end by passing all texts through Python, so they store their rows while batches are small.
+_STORING_STAGES = (mix_languages, tokenize)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, passing them on through the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    for _, stage in STAGES:
+        docs = stage(spark, docs, sf_dir)
+        if stage not in _STORING_STAGES:
+            docs = materialize(docs)
+    return docs
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -1,8 +1,10 @@
 """The n-gram model against the textbook recursion, and the filter against held-out labels."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tests.helpers import bag, frame
@@ -16,8 +18,9 @@ from tests.llm.samples import (
     unrepeated_texts,
     with_clashes,
 )
-from tradeloom.llm import kneser_ney
+from tradeloom.llm import kneser_ney, ngram_shards
 from tradeloom.llm.corpus import read_table
+from tradeloom.llm.ngram_shards import END, Shard, summed
 from tradeloom.llm.perplexity_filter import Cutoff, judge_perplexity, keep_fluent, train_on_trusted
 from tradeloom.sources import scratch
 
@@ -107,6 +110,42 @@ def test_training_stores_less_than_twice_its_text(spark, monkeypatch, tmp_path):
     assert 0 < stored < 2 * sum(map(len, texts))
 
 
+def peak_bytes(function, *arguments):
+    tracemalloc.start()
+    try:
+        function(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_full_shard_takes_little_more_memory_than_its_counts(spark, monkeypatch, setting):
+    monkeypatch.setattr(kneser_ney, "_WAVES", 1)
+    setting("spark.sql.shuffle.partitions", "1")
+    texts = unrepeated_texts(500)
+    model = kneser_ney.train(documents(spark, texts))
+    sharding = model.weighting.sharding
+    windows, _ = sharding.windows(pa.array(texts), slice(0, 1))
+    counted = summed(windows[:, windows[-2] != END])
+    assert sharding.shards == 1
+    assert peak_bytes(Shard, model.weighting, model.counts.toArrow()) < 4 * counted.nbytes
+    assert peak_bytes(sharding.deal, counted) < 4 * counted.nbytes
+
+
+@pytest.mark.parametrize(("order", "hot_words"), [(1, 3), (2, 3), (3, 7), (4, 7)])
+def test_scores_equal_the_textbook_when_shards_have_many_parts(
+    spark, monkeypatch, order, hot_words
+):
+    monkeypatch.setattr(ngram_shards, "_PART_ROWS", 5)
+    model = kneser_ney.train(documents(spark, TRUSTED), order, hot_words)
+    texts, textbook = [*TRUSTED, prose(50), "two Zanzibar one"], Textbook(TRUSTED, order)
+    found = kneser_ney.score(documents(spark, texts), model, ["text"], 5).collect()
+    assert Counter(row.text for row in found) == Counter(texts)
+    for row in found:
+        expected = textbook.score(row.text), textbook.seen(row.text)
+        assert (row.log10_probability, row.n_seen) == pytest.approx(expected, rel=1e-9)
+
+
 def test_each_language_loses_only_its_own_least_fluent(spark):
     fluent = [(at, prose(at), "en" if at % 2 else None, "a") for at in range(10, 70)]
     garbled = prose(1).replace(" ", "$ ")

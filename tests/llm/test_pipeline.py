@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -77,6 +78,23 @@ def test_each_stage_takes_odd_rows(spark, tmp_path, stage):
     assert bag(row[:1] for row in rows) == expected and clashes_survive(rows)
 
 
+@pytest.mark.parametrize("stage", ["mixing", "bpe_encoding"])
+def test_long_texts_reach_python_in_small_batches(spark, tmp_path, stage):
+    @F.arrow_udf("string")
+    def if_small(texts: pa.Array) -> pa.Array:
+        if texts.nbytes > 5 << 20:
+            raise MemoryError(f"a batch of {texts.nbytes} bytes")
+        return texts
+
+    folder = write_corpus(spark, tmp_path, [prose(0, 10_000)], [(0, 1, 0)])
+    copies = read_table(spark, folder, "documents").withColumn(
+        "doc_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(99)))
+    )
+    docs = materialize(copies).withColumn("text", if_small("text"))
+    assert len(dict(corpus_pipeline.STAGES)[stage](spark, docs, folder).toArrow()) == 100
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     corpus_pipeline.main([write_corpus(spark, tmp_path, [], []), f"{tmp_path}/tokens"])
     result = spark.read.parquet(f"{tmp_path}/tokens")

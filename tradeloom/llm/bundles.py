@@ -23,15 +23,24 @@ _HELD_ROWS = 1 << 19
 _LARGE = (1 << 24) - 1
 
 
-def pack(addresses: np.ndarray | int, tag: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """Bundles that take each row to its address, in the given order."""
-    columns = np.asarray(columns, np.int64)
-    addresses = np.broadcast_to(np.asarray(addresses, np.int64), columns.shape[1])
+def pack(
+    addresses: np.ndarray | int,
+    tag: int,
+    columns: Sequence[np.ndarray],
+    order: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """Bundles that take each row to its address, as they come or in the `order` of their numbers."""
+    addresses = np.broadcast_to(np.asarray(addresses, np.int64), len(columns[0]))
     numbers, different = pd.factorize(addresses, size_hint=256)
-    order = np.argsort(numbers.astype(np.min_scalar_type(len(different))), kind="stable")
     changes = arrays.offsets_of(np.bincount(numbers))
+    numbers = numbers.astype(np.min_scalar_type(len(different)))
+    if order is None:
+        order = np.argsort(numbers, kind="stable")
+    else:
+        order = order[np.argsort(numbers[order], kind="stable")]
     offsets = np.union1d(changes, np.arange(0, len(order), _BUNDLE_ROWS))
-    data = [_compress(columns.take(order[start:end], axis=1)) for start, end in pairwise(offsets)]
+    bundled = (order[start:end] for start, end in pairwise(offsets))
+    data = [_compress(np.array([column[rows] for column in columns], np.int64)) for rows in bundled]
     return pa.record_batch(
         {
             "address": addresses[order[offsets[:-1]]],
@@ -49,8 +58,12 @@ def each(bundles: pa.Table | pa.RecordBatch, width: int) -> Iterator[tuple[int,
 
 def unpack(bundles: pa.Table, tag: int, width: int) -> np.ndarray:
     """The `width` columns of all bundles with a tag."""
-    tagged = each(bundles.filter(pc.equal(bundles["tag"], tag)), width)
-    return np.hstack([np.empty((width, 0), np.int64), *(columns for _, columns in tagged)])
+    tagged = bundles.filter(pc.equal(bundles["tag"], tag))
+    sizes = [struct.unpack_from("<I", data.as_buffer())[0] // width for data in tagged["data"]]
+    joined = np.empty((width, sum(sizes)), np.int64)
+    for (start, end), (_, columns) in zip(pairwise(arrays.offsets_of(sizes)), each(tagged, width)):
+        joined[:, start:end] = columns
+    return joined
 
 
 def gathered(pieces: Iterable[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]]:

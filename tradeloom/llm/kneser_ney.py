@@ -39,9 +39,8 @@ from tradeloom.llm.ngram_shards import (
     summed,
 )
 from tradeloom.llm.rows import join_summary, text_digest
-from tradeloom.llm.words import Words, blocks, count_items
+from tradeloom.llm.words import Words, blocks, count_items, small_batches
 from tradeloom.operators.frames import union_all
-from tradeloom.session import preferring
 from tradeloom.sources.scratch import ScratchTable, materialize
 
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
@@ -54,7 +53,6 @@ _LANE_WINDOWS = 1 << 22
 _WAVES, _LEAST_WAVE_WINDOWS = 6, 12 << 20
 # How much text is cut into windows at once. Each of its words is in several of them.
 _BLOCK_BYTES = 1 << 19
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 _ENTRIES = "key long, length int, weight double, count long"
 # The tags of the bundles that return to a portion of texts.
 _TEXTS, _SUMS = 0, 1
@@ -99,7 +97,7 @@ def train(docs: DataFrame, order: int = 3, max_hot_words: int = 250_000) -> Ngra
     """
     spark = docs.sparkSession
     texts = ScratchTable(docs.select("text"))
-    with preferring(spark, _SMALL_BATCHES):
+    with small_batches(spark):
         words = count_items(texts.rows, lambda block: pa.array(Words(block, True).hashes), "long")
         tokens = (words.agg(F.sum("count")).first()[0] or 0) + texts.rows.count()
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -128,7 +126,7 @@ def score(
     empty text is scored as its end mark, and repeated rows each get their score.
     """
     hot, digest = _hot_windows(model, max_hot_ngrams), text_digest().alias("digest")
-    with preferring(docs.sparkSession, _SMALL_BATCHES):
+    with small_batches(docs.sparkSession):
         loads = _loads(docs, model.weighting.sharding, hot)
         texts, lanes = docs.select(digest, "text"), loads // _LANE_WINDOWS + 1
         parts = [materialize(_weigh(texts, model, hot, lanes, wave)) for wave in _waves(loads)]
@@ -177,7 +175,7 @@ def _count(texts: DataFrame, sharding: Sharding, wave: slice) -> DataFrame:
             for block in blocks(batch["text"], _BLOCK_BYTES)
         )
         for (windows,) in bundles.gathered(found):
-            counted = summed(windows[:, windows[-2] != END])
+            counted = summed(windows.compress(windows[-2] != END, axis=1))
             yield sharding.pack(*counted[-3:-1], WINDOWS, counted)
 
     def add(delivered: pa.Table) -> pa.Table:
@@ -281,7 +279,7 @@ def _entry_rows(sharding: Sharding, entries: Entries) -> pa.Table:
 def _sharded_entries(counts: DataFrame, weighting: Weighting) -> DataFrame:
     def listed(shard: pa.Table) -> pa.Table:
         parts = weighting.entries(shard)
-        return pa.concat_tables(_entry_rows(weighting.sharding, entries) for entries in parts)
+        return pa.concat_tables(_entry_rows(weighting.sharding, entries) for _, entries in parts)
 
     return counts.groupBy("address").applyInArrow(listed, _ENTRIES)
 

@@ -9,8 +9,10 @@ An n-gram's *evidence* is its count if it is of the model's order, and otherwise
 different words that it follows.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,8 @@ MARKS = UNKNOWN, BEGIN, END = 0, 1, 2
 # two, and that of the last one if it is rare. A tally is a length, an evidence, and how many
 # n-grams have both.
 WINDOWS, PAIRS, TALLIES = 0, 1, 2
+# About how many rows of a shard are worked on at once. Each needs some hundreds of bytes meanwhile.
+_PART_ROWS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -54,8 +58,18 @@ class Sharding:
         return np.where(self.is_rare(codes), rare, values.take(codes, mode="clip"))
 
     def address(self, before: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-        hashes = arrays.chain_hash(before * ~self.is_rare(pivots), pivots)
-        return (hashes & 0xFFFFFFFF) * self.shards >> 32
+        return (self._placing(before, pivots) & 0xFFFFFFFF) * self.shards >> 32
+
+    def parts(self, before: np.ndarray, pivots: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows of a shard in parts, each as self-contained as a shard of its own would be."""
+        count = len(pivots) // _PART_ROWS + 1
+        numbers = (self._placing(before, pivots) >> 32 & 0xFFFFFFFF) * count >> 32
+        order = np.argsort(numbers.astype(np.min_scalar_type(count)), kind="stable")
+        offsets = arrays.offsets_of(np.bincount(numbers, minlength=count))
+        return (order[start:end] for start, end in pairwise(offsets))
+
+    def _placing(self, before: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+        return arrays.chain_hash(before * ~self.is_rare(pivots), pivots)
 
     def windows(
         self, texts: pa.Array, wave: slice, by_ending: bool = False
@@ -89,6 +103,28 @@ class Sharding:
 
     def deal(self, counted: np.ndarray) -> pa.Table:
         """The bundles to store, given all distinct windows that end in the pairs of one shard."""
+        endings, tallies = np.empty((3, counted.shape[1]), np.int64), []
+        for rows in self.parts(*counted[-3:-1]):
+            endings[:, rows], found = self._endings(counted.take(rows, axis=1))
+            tallies += found
+        windows = self.pack(*counted[-4:-2], WINDOWS, [*counted, *endings[1:]])
+
+        rows = np.flatnonzero(endings[0])
+        (first, second), endings = counted[-3:-1].take(rows, axis=1), endings.take(rows, axis=1)
+        # A rare word's own shard weighs the pairs that it begins, so its hash needn't be kept here.
+        kept = np.where(self.is_rare(first), self.small_codes, first)
+        pairs = self.pack(first, second, PAIRS, [kept, second, *endings])
+        tallies = np.hstack(tallies)
+        return pa.Table.from_batches(
+            [windows, pairs, bundles.pack(-1, TALLIES, summed(tallies[:-1], tallies[-1]))]
+        )
+
+    def _endings(self, counted: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Three columns on how some windows end, and their tallies.
+
+        The columns are the count of the last two words, in only one of the windows that share them,
+        their evidence, and that of the last word if it is rare.
+        """
         words, counts = counted[:-1], counted[-1]
         evidences, tallies = [np.zeros_like(counts)] * self.width, []
         for length in range(1, self.order + 1):
@@ -98,30 +134,17 @@ class Sharding:
                 evidence *= self.is_rare(words[-1, rows])
             evidences[length - 1] = evidence[numbers]
             values, grams = np.unique(evidence[evidence > 0], return_counts=True)
-            tallies.append([np.full_like(values, length), values, grams])
+            tallies.append(np.array([np.full_like(values, length), values, grams]))
 
-        numbers, rows = distinct(words[-2:])
-        first, second = words[-2:, rows]
-        # A rare word's own shard weighs the pairs that it begins, so its hash needn't be kept here.
-        pairs = [np.where(self.is_rare(first), self.small_codes, first), second]
-        pairs += [np.bincount(numbers, counts), evidences[1][rows], evidences[0][rows]]
-        return pa.Table.from_batches(
-            [
-                self.pack(*words[-3:-1], WINDOWS, [*counted, evidences[1], evidences[0]]),
-                self.pack(first, second, PAIRS, pairs),
-                bundles.pack(-1, TALLIES, np.hstack(tallies)),
-            ]
-        )
+        (numbers, rows), of_pairs = distinct(words[-2:]), np.zeros_like(counts)
+        of_pairs[rows] = np.bincount(numbers, counts)
+        return [of_pairs, evidences[1], evidences[0]], tallies
 
     def pack(
         self, before: np.ndarray, pivots: np.ndarray, tag: int, columns: Sequence[np.ndarray]
     ) -> pa.RecordBatch:
         """Bundles for the shards of some pivots, in whose order rows compress better."""
-        order = np.argsort(pivots)
-        ordered = np.empty((len(columns), len(order)), np.int64)
-        for at, column in enumerate(columns):
-            ordered[at] = column[order]
-        return bundles.pack(self.address(before, pivots)[order], tag, ordered)
+        return bundles.pack(self.address(before, pivots), tag, columns, np.argsort(pivots))
 
     def evidence(
         self, words: np.ndarray, counts: np.ndarray, length: int, numbers: np.ndarray
@@ -181,10 +204,20 @@ class Weighting:
     def words(self) -> WordTotals:
         return WordTotals(*self.word_columns.value)
 
-    def entries(self, shard: pa.Table) -> Iterator[Entries]:
-        """A shard's part of the model. The weights of frequent words are in none."""
-        yield from self._of_pairs(bundles.unpack(shard, PAIRS, 5))
-        yield from self._of_windows(bundles.unpack(shard, WINDOWS, self.sharding.width + 3))
+    def entries(self, shard: pa.Table) -> Iterator[tuple[int, Entries]]:
+        """A shard's share of the model, part by part, each with a number for its kind of entries.
+
+        The weights of frequent words are in no shard.
+        """
+        for stored in self._parts(bundles.unpack(shard, PAIRS, 5), pivot=1):
+            yield from enumerate(self._of_pairs(stored))
+        width = self.sharding.width
+        for stored in self._parts(bundles.unpack(shard, WINDOWS, width + 3), pivot=width - 2):
+            yield from enumerate(self._of_windows(stored), 2)
+
+    def _parts(self, stored: np.ndarray, pivot: int) -> Iterator[np.ndarray]:
+        for rows in self.sharding.parts(stored[pivot - 1], stored[pivot]):
+            yield stored.take(rows, axis=1)
 
     def _last_word_probability(self, stored: np.ndarray) -> np.ndarray:
         evidence = self.sharding.look_up(self.words.evidence, stored[-4], stored[-1])
@@ -233,10 +266,15 @@ class Shard:
 
     def __init__(self, weighting: Weighting, stored: pa.Table):
         self._sharding, self._words = weighting.sharding, weighting.words
-        self._entries = [
-            (place, len(grams), pd.Index(arrays.hash_tuples(grams)), np.append(weights, 0.0))
-            for place, grams, weights, _ in weighting.entries(stored)
-        ]
+        shapes, keys, listed = {}, defaultdict(list), defaultdict(list)
+        for kind, (place, grams, weights, _) in weighting.entries(stored):
+            shapes[kind] = place, len(grams)
+            keys[kind].append(arrays.hash_tuples(grams))
+            listed[kind].append(weights)
+        self._entries = []
+        for kind, shape in shapes.items():
+            index = pd.Index(np.concatenate(keys.pop(kind)))
+            self._entries.append((*shape, index, np.concatenate([*listed.pop(kind), [0.0]])))
 
     def weigh(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each window's weight, and how many n-grams of the model's order it is credited with."""
@@ -267,4 +305,4 @@ def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def summed(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
     """The different n-grams, with their total count as a last column."""
     numbers, rows = distinct(grams)
-    return np.vstack([grams[:, rows], np.bincount(numbers, counts).astype(np.int64)])
+    return np.vstack([grams.take(rows, axis=1), np.bincount(numbers, counts).astype(np.int64)])

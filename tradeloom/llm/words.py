@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.llm import arrays
+from tradeloom.session import preferring
 from tradeloom.sources.scratch import materialize
 
 # How much text is worked on at once. The arrays derived from it are some tens of times larger.
 BLOCK_BYTES = 2 << 20
+# How much Spark hands to a task's Python worker at once. Both hold several copies of it.
+_BATCH_BYTES = 4 << 20
 # What a row weighs besides its text, so that a block of empty texts is bounded as well.
 _ROW_BYTES = 256
 # How many partial counts a task gathers before it sums them and passes them on.
@@ -70,6 +74,11 @@ def blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     return (values[portion] for portion in arrays.portions(sizes, size))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a while, bound the batches that reach Python by their size and not just their rows."""
+    return preferring(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
+
+
 def map_blocks(column: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of type `kind`, computed from another one a block at a time."""
 
@@ -85,6 +94,7 @@ def count_items(docs: DataFrame, items_of: Callable[[pa.Array], pa.Array], kind:
     """Store each distinct item of all texts as a `key` with its `count`, summed in tasks first."""
 
     def summed(counts: list[pa.Array]) -> list[pa.RecordBatch]:
+        _release_memory()
         table = pa.Table.from_struct_array(pa.chunked_array(counts))
         sums = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
         return sums.select(["values", "counts_sum"]).rename_columns(["key", "count"]).to_batches()
@@ -99,6 +109,14 @@ def count_items(docs: DataFrame, items_of: Callable[[pa.Array], pa.Array], kind:
                     held = []
         if held:
             yield from summed(held)
+            held = []
+        _release_memory()
 
     partial_counts = docs.select("text").mapInArrow(count, f"key {kind}, count long")
     return materialize(partial_counts.groupBy("key").agg(F.sum("count").alias("count")))
+
+
+def _release_memory() -> None:
+    """Return freed memory to the system. Arrow and NumPy cannot reuse what the other has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
