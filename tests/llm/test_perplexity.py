@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from tests.helpers import bag, frame
 from tests.llm import literal
@@ -22,6 +23,7 @@ from tradeloom.llm import kneser_ney, ngram_shards
 from tradeloom.llm.corpus import read_table
 from tradeloom.llm.ngram_shards import END, Shard, summed
 from tradeloom.llm.perplexity_filter import Cutoff, judge_perplexity, keep_fluent, train_on_trusted
+from tradeloom.llm.rows import text_digest
 from tradeloom.sources import scratch
 
 TRUSTED = [*[prose(seed, 12 * seed) for seed in range(12)], "One", "one TWO", None]
@@ -102,6 +104,47 @@ def test_scores_equal_the_textbook_however_the_work_is_split(spark, monkeypatch,
         assert (*row[1:3], row.n_seen) == pytest.approx(expected, rel=1e-9)
 
 
+@pytest.mark.parametrize("waves", [1, 3])
+def test_a_text_becomes_one_row_however_many_waves_there_are(
+    spark, monkeypatch, prose_model, waves
+):
+    monkeypatch.setattr(kneser_ney, "_WAVES", waves)
+    monkeypatch.setattr(kneser_ney, "_LEAST_WAVE_WINDOWS", 1)
+    apply, made = GroupedData.applyInArrow, []
+
+    def recorded(*arguments):
+        made.append(apply(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", recorded)
+    texts = [prose(seed) for seed in range(100, 130)]
+    kneser_ney.score(documents(spark, texts), prose_model, max_hot_ngrams=5)
+    assert sum(rows.count() for rows in made if "digest" in rows.columns) == len(texts)
+
+
+def test_scores_hold_when_waves_find_the_rows_in_other_places(spark, monkeypatch):
+    model, textbook = kneser_ney.train(documents(spark, TRUSTED)), Textbook(TRUSTED, 3)
+    monkeypatch.setattr(kneser_ney, "_WAVES", 3)
+    monkeypatch.setattr(kneser_ney, "_LEAST_WAVE_WINDOWS", 1)
+    weigh, partitions = kneser_ney._weigh, [2, 2, 5]
+    steady = [prose(50), prose(51), prose(51), None]
+    moving = [*TRUSTED, prose(50), prose(52), prose(52), ""]
+
+    def with_digests(texts):
+        return documents(spark, texts).select(text_digest().alias("digest"), "text")
+
+    def dealt_anew(_, *arguments):
+        moved = with_digests(moving).repartition(partitions.pop())
+        return weigh(with_digests(steady).union(moved), *arguments)
+
+    monkeypatch.setattr(kneser_ney, "_weigh", dealt_anew)
+    found = kneser_ney.score(documents(spark, steady + moving), model, ["text"], 5).collect()
+    assert not partitions and Counter(row.text for row in found) == Counter(steady + moving)
+    for row in found:
+        expected = len(textbook.grams(row.text)), textbook.score(row.text), textbook.seen(row.text)
+        assert (*row[1:3], row.n_seen) == pytest.approx(expected, rel=1e-9)
+
+
 def test_training_stores_less_than_twice_its_text(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     texts = unrepeated_texts(200)

@@ -10,6 +10,7 @@ count contributes on top. So a text's log probability is the sum of one `weight`
 Most n-grams occur once, and a row with a key and a weight for each would be several times the size
 of the text. So the model is stored as compressed counts, from which each shard derives its weights.
 Texts meet the shards in *waves*, and a wave's shuffles are released before the next one begins.
+A wave leaves one bundle of subtotals for each *page* of texts, and these are added up at the end.
 """
 
 from collections.abc import Iterator, Sequence
@@ -56,6 +57,8 @@ _BLOCK_BYTES = 1 << 19
 _ENTRIES = "key long, length int, weight double, count long"
 # The tags of the bundles that return to a portion of texts.
 _TEXTS, _SUMS = 0, 1
+_TOTALS = "digest binary, wave long, windows long, weight double, n_seen long"
+_ALL_WAVES = -1
 
 
 @dataclass(frozen=True)
@@ -129,10 +132,9 @@ def score(
     with small_batches(docs.sparkSession):
         loads = _loads(docs, model.weighting.sharding, hot)
         texts, lanes = docs.select(digest, "text"), loads // _LANE_WINDOWS + 1
-        parts = [materialize(_weigh(texts, model, hot, lanes, wave)) for wave in _waves(loads)]
-    sums = [F.sum(name).alias(name) for name in ("windows", "weight", "n_seen")]
+        subtotals = [materialize(_weigh(texts, model, hot, lanes, wave)) for wave in _waves(loads)]
     rows = docs.select(F.struct(*carry).alias("carried"), digest)
-    scored = join_summary(rows, union_all(parts).groupBy("digest").agg(*sums), "digest")
+    scored = join_summary(rows, _totals(subtotals), "digest")
 
     tokens = F.col("windows") - 1
     total = tokens * model.unknown_weight + F.col("weight")
@@ -327,27 +329,30 @@ def _loads(docs: DataFrame, sharding: Sharding, hot: HotEntries) -> np.ndarray:
 def _weigh(
     texts: DataFrame, model: NgramModel, hot: HotEntries, lanes: np.ndarray, wave: slice
 ) -> DataFrame:
-    """Per `digest`, the `weight` and `n_seen` of that text's `windows` in one wave.
+    """For each page of texts, a bundle of their subtotals in one wave.
 
     Texts ask in portions, within which they go by small numbers. A portion has a negative address,
-    at which the list of its texts meets the sums that the shards return.
+    at which the list of its texts meets the sums that the shards return. Portions differ from wave
+    to wave, but a page is named by its place and its texts, which a repeated scan finds again.
     """
     weighting, sharding = model.weighting, model.weighting.sharding
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        page = _task_name()
         for batch in batches:
             digests = arrays.from_binary(batch["digest"], "<i8")[0].reshape(-1, 2)
             for block in blocks(batch["text"], _BLOCK_BYTES):
                 windows, offsets = sharding.windows(block, wave)
-                yield windows, np.vstack([digests[: len(block)].T, np.diff(offsets)])
-                digests = digests[len(block) :]
+                own, digests = digests[: len(block)].T, digests[len(block) :]
+                page = _next_name(page, own[0])
+                yield windows, np.vstack([own, page.repeat(len(block)), np.diff(offsets)])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = arrays.chain_hash(0, np.array([TaskContext.get().partitionId()]))
+        name = _task_name()
         weights, seen = np.append(hot["weight"], 0.0), np.append(hot["seen"], 0)
         for windows, listed in bundles.gathered(pieces(batches)):
             numbers = np.arange(listed.shape[1])
-            name = arrays.chain_hash(name, arrays.chain_hash(numbers, listed[0]).sum(keepdims=True))
+            name = _next_name(name, listed[0])
             portion = name.item() | -(1 << 63)
             owners, (found, sent) = np.repeat(numbers, listed[-1]), _sift(windows, hot)
             yield bundles.pack(portion, _TEXTS, [numbers, *listed])
@@ -375,9 +380,19 @@ def _weigh(
     )
     requests = texts.mapInArrow(ask, bundles.SCHEMA).groupBy("address")
     answers = requests.cogroup(stored.groupBy("address")).applyInArrow(answer, bundles.SCHEMA)
-    schema = "digest binary, windows long, weight double, n_seen long"
-    by_row = answers.groupBy("address").applyInArrow(_settle, schema)
-    return by_row.groupBy("digest").agg(*[F.max(name).alias(name) for name in by_row.columns[1:]])
+    return answers.groupBy("address").applyInArrow(
+        lambda returned: _subtotals(returned, wave), bundles.SCHEMA
+    )
+
+
+def _task_name() -> np.ndarray:
+    return arrays.chain_hash(0, np.array([TaskContext.get().partitionId()]))
+
+
+def _next_name(name: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """A name for the texts that a task reads after those with the given one."""
+    places = np.arange(len(digests))
+    return arrays.chain_hash(name, arrays.chain_hash(places, digests).sum(keepdims=True))
 
 
 def _sums(
@@ -389,19 +404,53 @@ def _sums(
     return bundles.pack(portion, _SUMS, [owners[offsets[:-1]], np.diff(offsets), *sums])
 
 
-def _settle(returned: pa.Table) -> pa.Table:
-    """Add up what has come back for each text of a portion."""
-    listed = bundles.unpack(returned, _TEXTS, 4)
-    listed = listed.take(np.argsort(listed[0]), axis=1)
+def _subtotals(returned: pa.Table, wave: slice) -> pa.Table:
+    """Add up what has come back for each text of a portion, and bundle that by page."""
+    listed = bundles.unpack(returned, _TEXTS, 5)
+    _, *digests, pages, asked = listed.take(np.argsort(listed[0]), axis=1)
     owners, windows, weights, seen = bundles.unpack(returned, _SUMS, 4)
     size = listed.shape[1]
-    if not np.array_equal(np.bincount(owners, windows, size), listed[-1]):
+    if not np.array_equal(np.bincount(owners, windows, size), asked):
         raise RuntimeError("a retried task read other texts than before; score a stored table")
+    weights = np.bincount(owners, weights.view(np.float64), size).astype(np.float64)
+    columns = [asked, weights.view(np.int64), np.bincount(owners, seen, size).astype(np.int64)]
+    return pa.Table.from_batches([bundles.pack(pages, wave.start, [*digests, *columns])])
+
+
+def _totals(subtotals: Sequence[DataFrame]) -> DataFrame:
+    """Per `digest`, the `weight` and `n_seen` of all that text's `windows`. Copies count once."""
+    waves, names = len(subtotals), ("windows", "weight", "n_seen")
+    pages = union_all(subtotals).groupBy("address")
+    settled = pages.applyInArrow(lambda page: _settle(page, waves), _TOTALS)
+    once = settled.groupBy("digest", "wave").agg(*[F.max(name).alias(name) for name in names])
+
+    def total(name: str) -> Column:
+        complete = F.max(F.when(F.col("wave") == _ALL_WAVES, F.col(name)))
+        return F.coalesce(complete, F.sum(name)).alias(name)
+
+    return once.groupBy("digest").agg(*map(total, names))
+
+
+def _settle(page: pa.Table, waves: int) -> pa.Table:
+    """One row for each text of a page, with its totals over all waves.
+
+    Rows that come in another order on every scan form pages that only some waves know. Their texts
+    get a row for each such `wave` instead.
+    """
+    tags = page["tag"].unique().to_pylist()
+    found = (bundles.unpack(page, tag, 5) for tag in tags)
+    aligned = np.stack([columns[:, np.lexsort(columns[:2])] for columns in found], axis=1)
+    digests, sums = aligned[:2], [aligned[2], aligned[3].view(np.float64), aligned[4]]
+    if len(tags) == waves:
+        tags, digests, sums = [_ALL_WAVES], digests[:, :1], [each.sum(axis=0) for each in sums]
+    windows, weights, seen = (each.ravel() for each in sums)
+    offsets = 2 * np.arange(len(windows) + 1)
     return pa.table(
         {
-            "digest": arrays.as_binary(listed[1:3].T.ravel(), 2 * np.arange(size + 1)),
-            "windows": listed[-1],
-            "weight": np.bincount(owners, weights.view(np.float64), size).astype(np.float64),
-            "n_seen": np.bincount(owners, seen, size).astype(np.int64),
+            "digest": arrays.as_binary(digests.reshape(2, -1).T.ravel(), offsets),
+            "wave": np.repeat(tags, digests.shape[-1]),
+            "windows": windows,
+            "weight": weights,
+            "n_seen": seen,
         }
     )

@@ -31,6 +31,7 @@ MARKS = UNKNOWN, BEGIN, END = 0, 1, 2
 WINDOWS, PAIRS, TALLIES = 0, 1, 2
 # About how many rows of a shard are worked on at once. Each needs some hundreds of bytes meanwhile.
 _PART_ROWS = 1 << 15
+_BEFORE_FACTOR, _PLACING_FACTOR = np.uint64(0xD1342543DE82EF95), np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -58,18 +59,24 @@ class Sharding:
         return np.where(self.is_rare(codes), rare, values.take(codes, mode="clip"))
 
     def address(self, before: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-        return (self._placing(before, pivots) & 0xFFFFFFFF) * self.shards >> 32
+        return (self._placing(before, pivots) >> 32).view(np.int64) * self.shards >> 32
 
     def parts(self, before: np.ndarray, pivots: np.ndarray) -> Iterator[np.ndarray]:
         """The rows of a shard in parts, each as self-contained as a shard of its own would be."""
         count = len(pivots) // _PART_ROWS + 1
-        numbers = (self._placing(before, pivots) >> 32 & 0xFFFFFFFF) * count >> 32
+        hashes = arrays.scramble(self._placing(before, pivots))
+        numbers = (hashes >> 32).view(np.int64) * count >> 32
         order = np.argsort(numbers.astype(np.min_scalar_type(count)), kind="stable")
         offsets = arrays.offsets_of(np.bincount(numbers, minlength=count))
         return (order[start:end] for start, end in pairwise(offsets))
 
     def _placing(self, before: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-        return arrays.chain_hash(before * ~self.is_rare(pivots), pivots)
+        """A hash whose high bits are even. It is a plain product, as every wave takes it anew."""
+        hashes = before.view(np.uint64) * _BEFORE_FACTOR
+        hashes[self.is_rare(pivots)] = 0
+        hashes += pivots.view(np.uint64)
+        hashes *= _PLACING_FACTOR
+        return hashes
 
     def windows(
         self, texts: pa.Array, wave: slice, by_ending: bool = False
@@ -86,15 +93,17 @@ class Sharding:
         codes[others] = np.where(self.known.may_hold(hashes), hashes, UNKNOWN)
 
         offsets = arrays.offsets_of(words.counts + self.width + 1)
-        tokens = np.full(offsets[-1], BEGIN, np.int64)
-        tokens[arrays.ranges(offsets[:-1] + self.width - 1, words.counts)] = codes
+        tokens, is_word = np.full(offsets[-1], BEGIN, np.int64), np.ones(offsets[-1], bool)
+        is_word[offsets[:-1, None] + np.arange(-2, self.width - 1)] = False
+        tokens[is_word] = codes
         tokens[offsets[1:, None] - [2, 1]] = END, UNKNOWN
         pairs = tokens[self.width - 2 :] if by_ending else tokens[self.width - 3 : -1]
         addresses = self.address(pairs[:-1], pairs[1:])
         chosen = (wave.start <= addresses) & (addresses < wave.stop)
         chosen[offsets[1:-1, None] - np.arange(1, self.width)] = False
         firsts = np.flatnonzero(chosen)
-        return tokens[firsts + np.arange(self.width)[:, None]], np.searchsorted(firsts, offsets)
+        windows = np.array([tokens[shift:].take(firsts) for shift in range(self.width)])
+        return windows, np.searchsorted(firsts, offsets)
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
         """The hash of each n-gram's words, whatever their codes."""
