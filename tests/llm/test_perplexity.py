@@ -1,7 +1,6 @@
 """The n-gram model against the textbook recursion, and the filter against held-out labels."""
 
 import math
-import tracemalloc
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql import GroupedData
 
 from tests.helpers import bag, frame
 from tests.llm import literal
+from tests.llm.memory import peak_bytes
 from tests.llm.samples import (
     LABELS,
     ODD_ROWS,
@@ -153,15 +153,6 @@ def test_training_stores_less_than_twice_its_text(spark, monkeypatch, tmp_path):
     assert 0 < stored < 2 * sum(map(len, texts))
 
 
-def peak_bytes(function, *arguments):
-    tracemalloc.start()
-    try:
-        function(*arguments)
-        return tracemalloc.get_traced_memory()[1]
-    finally:
-        tracemalloc.stop()
-
-
 def test_a_full_shard_takes_little_more_memory_than_its_counts(spark, monkeypatch, setting):
     monkeypatch.setattr(kneser_ney, "_WAVES", 1)
     setting("spark.sql.shuffle.partitions", "1")

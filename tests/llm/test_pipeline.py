@@ -11,8 +11,10 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.helpers import bag, frame
 from tests.llm import literal
+from tests.llm.memory import peak_bytes
 from tests.llm.samples import LABELS, ODD_ROWS, clashes_survive, documents, prose, with_clashes
 from tradeloom.llm.corpus import LANGUAGE_WEIGHTS, TOKENIZER_FILE, read_table
+from tradeloom.llm.pretokens import WordCutter
 from tradeloom.sources.scratch import materialize
 
 # Made up for the test.
@@ -95,6 +97,14 @@ def test_long_texts_reach_python_in_small_batches(spark, tmp_path, stage):
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
 
 
+def test_cutting_a_block_for_encoding_takes_a_few_times_its_size():
+    texts = pa.array([prose(0, 300)] * 1000)
+    words, offsets = WordCutter().cut(texts)
+    assert b"".join(words.to_pylist()).decode() == "".join(texts.to_pylist())
+    assert offsets.tolist() == list(range(0, 300_001, 300))
+    assert peak_bytes(WordCutter().cut, texts) < 6 * texts.nbytes
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     corpus_pipeline.main([write_corpus(spark, tmp_path, [], []), f"{tmp_path}/tokens"])
     result = spark.read.parquet(f"{tmp_path}/tokens")

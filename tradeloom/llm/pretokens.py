@@ -17,10 +17,12 @@ import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tradeloom.llm import arrays
-from tradeloom.llm.words import is_continuation
+from tradeloom.llm.words import blocks, is_continuation
 
 _UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+# How much text is cut at once. Each of its characters takes some tens of bytes meanwhile.
+_PIECE_BYTES = 1 << 18
 
 
 class WordCutter:
@@ -32,6 +34,11 @@ class WordCutter:
 
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, as binary values, and their offsets."""
+        pieces = [self._cut(piece) for piece in list(blocks(texts, _PIECE_BYTES)) or [texts]]
+        counts = np.concatenate([np.diff(offsets) for _, offsets in pieces])
+        return pa.concat_arrays([words for words, _ in pieces]), arrays.offsets_of(counts)
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, text_offsets = arrays.from_binary(texts)
         content = data.tobytes()
         characters = np.frombuffer(content.decode().encode("utf-32-le"), "<u4")

@@ -18,12 +18,16 @@ from tradeloom.sources.scratch import materialize
 
 # How much text is worked on at once. The arrays derived from it are some tens of times larger.
 BLOCK_BYTES = 2 << 20
-# How much Spark hands to a task's Python worker at once. Both hold several copies of it.
-_BATCH_BYTES = 4 << 20
 # What a row weighs besides its text, so that a block of empty texts is bounded as well.
 _ROW_BYTES = 256
 # How many partial counts a task gathers before it sums them and passes them on.
 _HELD_COUNTS = 1 << 20
+_SMALL_BATCHES = {
+    # A task and its Python worker each hold several copies of a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    # A vectored read takes a row group's texts at once, and its threads keep buffers of that size.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 
 class Words:
@@ -75,14 +79,16 @@ def blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """For a while, bound the batches that reach Python by their size and not just their rows."""
-    return preferring(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
+    """For a while, read texts and pass them to Python with little memory outside the heap."""
+    return preferring(spark, _SMALL_BATCHES)
 
 
 def map_blocks(column: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of type `kind`, computed from another one a block at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, so this one may still hold what an earlier step has freed.
+        _release_memory()
         for batch in batches:
             yield from map(function, blocks(batch))
 
@@ -100,6 +106,7 @@ def count_items(docs: DataFrame, items_of: Callable[[pa.Array], pa.Array], kind:
         return sums.select(["values", "counts_sum"]).rename_columns(["key", "count"]).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
         held = []
         for batch in batches:
             for block in blocks(batch["text"]):
