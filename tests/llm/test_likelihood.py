@@ -1,11 +1,13 @@
 """The hidden Markov model against sums over every path, and its scores on held-out text."""
 
 import math
+import re
 import zlib
 from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, physical_plan
 from tests.llm import literal
+from tests.llm.memory import peak_bytes
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 from tradeloom.llm import queries
 from tradeloom.llm.hidden_markov import HiddenMarkovModel, summed_counts
 from tradeloom.llm.likelihood import score_likelihood
-from tradeloom.llm.word_counts import SYMBOL
+from tradeloom.llm.vector_table import COMPONENT
+from tradeloom.llm.word_counts import SYMBOL, TokenCounts, count_digits, rare_totals
 from tradeloom.sources.scratch import CHECKPOINT_SETTING
 
 STATES = 3
@@ -52,6 +56,22 @@ def test_a_very_long_sequence_does_not_underflow(spark):
     assert found[0] == pytest.approx(40_000 * math.log10(0.25))
 
 
+@pytest.mark.parametrize("chance", [1.0, 1e-3, 1e-60, 1e-250])
+def test_unlikely_symbols_do_not_underflow_between_rescalings(chance):
+    model = HiddenMarkovModel(MODEL.transitions, np.full((1, STATES), chance))
+    lengths = np.array([700, 333, 2])
+    scores = model.score(pa.array([np.zeros(length, SYMBOL).tobytes() for length in lengths]))
+    assert scores.to_numpy() == pytest.approx(lengths * math.log10(chance))
+    counts = model.expected_counts(np.zeros(700, SYMBOL), np.zeros(3, int), lengths)
+    assert [counts[:-1].sum(), counts[-1].sum()] == pytest.approx([lengths.sum()] * 2)
+
+
+def test_training_holds_the_state_probabilities_once():
+    symbols, starts = np.zeros(200_000, SYMBOL), np.arange(0, 200_000, 100)
+    peak = peak_bytes(MODEL.expected_counts, symbols, starts, np.full(len(starts), 100))
+    assert peak < 1.5 * len(symbols) * STATES * 8
+
+
 @pytest.mark.parametrize("segment_length", [4, 100])
 def test_counts_summed_across_partitions_are_those_of_every_path(spark, segment_length):
     expected = np.zeros((STATES + 1 + 4, STATES))
@@ -133,6 +153,39 @@ def test_waves_give_the_same_scores_with_one_worker_a_task_and_one_table_left(
     assert len({path.parent for path in left}) == 1
 
 
+def test_tasks_grow_with_the_corpus_and_no_token_becomes_a_row(spark, monkeypatch):
+    def recording(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    monkeypatch.setattr("tradeloom.llm.vector_table._TASK_TOKENS", 40, raising=False)
+    for size, tasks in [(30, "3"), (60, "5")]:
+        plans.clear()
+        docs = documents(spark, [f"word{at} word{at // 2}" for at in range(size)])
+        plans.append(physical_plan(score_likelihood(docs, None, 2, 1, 1)))
+        found = re.findall(r"hashpartitioning\((?:address|block)#\w+, (\d+)\)", "".join(plans))
+        assert set(found) == {tasks} and "explode" not in "".join(plans)
+
+
+def test_a_block_that_spans_batches_may_ask_for_a_token_twice(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    rows = [(at, f"shared words and word{at}", "en", "a") for at in range(6)]
+    found = score_likelihood(documents(spark, rows).coalesce(1), None, 1, 1, 1).collect()
+    assert_unigram_columns(found, unigram_rows([row[:2] for row in rows], lambda at: False))
+    assert [row.score for row in found] == pytest.approx([row.base_score for row in found])
+
+
+def test_counts_beyond_single_precision_stay_exact(spark):
+    counts = [0, 1, 2**24 + 1, 2**40 + 2**10 + 1]
+    table = frame(spark, list(enumerate(counts)), "key long, count long")
+    digits = np.array(sorted(count_digits(TokenCounts(table, None, 0, 0)).collect()), COMPONENT)
+    logs, known = rare_totals(digits[:, 1:], np.arange(len(counts) + 1))
+    assert logs == pytest.approx([math.log10(count + 1) for count in counts], rel=1e-14)
+    assert known.tolist() == [0, 1, 1, 1]
+
+
 @pytest.mark.parametrize("rows", [[], ["all held out"]])
 def test_nothing_to_learn_from(spark, rows):
     found = score_likelihood(documents(spark, rows), F.lit(True), passes=1).collect()

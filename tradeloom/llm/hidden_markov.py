@@ -1,7 +1,7 @@
 """A hidden Markov model over sequences of symbols: Baum-Welch training and exact likelihoods.
 
-The recursions advance all sequences of a batch together, longest first, and rescale at every step
-so that no length underflows.
+The recursions advance all sequences of a batch together, longest first, and rescale just often
+enough that no length underflows.
 
 Every token has its own emission in each state. Those of the frequent tokens are broadcast. Those of
 the rare ones follow from their expected counts, which stay in a table and are joined to the rows.
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tradeloom.llm import arrays
 from tradeloom.llm.vector_table import (
     COMPONENT,
+    KEY,
     PARCELS,
     VectorTable,
     pack,
@@ -32,6 +34,8 @@ from tradeloom.llm.word_counts import SYMBOL, TokenCounts
 
 # How many state probabilities a task holds between the forward and the backward recursion.
 _HELD_PROBABILITIES = 1 << 22
+# How many powers of ten probabilities may lose before they are rescaled. A double holds 307.
+_HEADROOM = 200
 # The share of a state's emissions that follows the whole corpus, so that none is impossible.
 _SMOOTHING = 0.1
 # At the outset, how much a state follows its seed sequence and how often it follows itself.
@@ -60,7 +64,9 @@ class HiddenMarkovModel:
         counts = arrays.from_binary(vectors, COMPONENT)[0].reshape(-1, states)
         own = symbols.astype(np.int32)
         own[symbols == size - 1] = size + np.arange(len(counts))
-        emissions = np.vstack([self.emissions, counts @ self.slopes])
+        emissions = np.empty((size + len(counts), states))
+        emissions[:size] = self.emissions
+        np.matmul(counts, self.slopes, out=emissions[size:])
         emissions[size:] += self.emissions[-1]
         return HiddenMarkovModel(self.transitions, emissions), own
 
@@ -80,8 +86,9 @@ class HiddenMarkovModel:
             model, symbols = self.unfolded(symbols, vectors)
         order = np.argsort(-np.diff(offsets))
         sums = np.zeros(len(order))
-        for _, _, scales in model._forward(symbols, offsets[order], np.diff(offsets)[order]):
-            sums[: len(scales)] += np.log10(scales)
+        for seen, _, scales in model._forward(symbols, offsets[order], np.diff(offsets)[order]):
+            if scales is not None:
+                sums[len(seen) - len(scales) : len(seen)] += np.log10(scales)
         return pa.array(sums[np.argsort(order)])
 
     def expected_counts(
@@ -90,36 +97,52 @@ class HiddenMarkovModel:
         """How often each transition and, below them, each emission is expected to be used."""
         order = np.argsort(-lengths)
         steps = list(self._forward(symbols, starts[order], lengths[order]))
-        moves = self.transitions[:-1]
-        flows = np.zeros_like(moves)
-        ahead = np.empty((0, len(moves)))
-        for seen, belief, scales in reversed(steps):
-            flows += belief[: len(ahead)].T @ ahead
-            backward = ahead @ moves.T
-            belief[: len(backward)] *= backward
-            ahead = self.emissions.take(seen, axis=0) / scales[:, None]
+        moves, states = self.transitions[:-1], self.emissions.shape[1]
+        counts = np.zeros((states + 1 + len(self.emissions), states))
+        flows, emitted = counts[:states], counts[states + 1 :].ravel()
+        back, of_state = moves.T.copy(), np.arange(states)[:, None]
+        belief = ahead = np.empty((0, states))
+        while steps:
+            seen, belief, scales = steps.pop()
+            continued, backward = belief[: len(ahead)], ahead.dot(back)
+            flows += continued.T.dot(ahead)
+            continued *= backward
+            np.add.at(emitted, (seen.astype(np.intp) * states + of_state).ravel(), belief.T.ravel())
+            ahead = self.emissions.take(seen, axis=0)
+            if scales is not None:
+                ahead[-len(scales) :] /= scales[:, None]
             ahead[: len(backward)] *= backward
-
-        seen = np.concatenate([step[0] for step in steps]).astype(np.intp)
-        posteriors = np.concatenate([step[1].T for step in steps], axis=1)
-        emitted = [np.bincount(seen, of_state, len(self.emissions)) for of_state in posteriors]
-        return np.vstack([flows * moves, steps[0][1].sum(axis=0), np.transpose(emitted)])
+        flows *= moves
+        counts[states] = belief.sum(axis=0)
+        return counts
 
     def _forward(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per step, the unfinished sequences' symbols, state probabilities and scale factors."""
-        unfinished = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-        predicted, ones = self.transitions[-1:], np.ones(self.emissions.shape[1])
-        for step, count in enumerate(unfinished):
-            seen = symbols[starts[:count] + step]
-            belief = self.emissions.take(seen, axis=0)
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+        """Per step, the unfinished sequences' symbols and state weights, and any scale factors.
+
+        The factors have brought the weights of as many last sequences to a sum of one: of all from
+        time to time, and otherwise of those that end at this step.
+        """
+        unfinished = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0) + 1))
+        moves, predicted = self.transitions[:-1], self.transitions[-1:]
+        ones, stride = np.ones(len(moves)), self._safe_steps()
+        for step, (count, continuing) in enumerate(pairwise(unfinished.tolist())):
+            seen = symbols[step:].take(starts[:count])
+            belief, scales = self.emissions.take(seen, axis=0), None
             belief *= predicted[:count]
-            scales = belief @ ones
-            belief /= scales[:, None]
-            predicted = belief @ self.transitions[:-1]
+            unscaled = continuing if step % stride else 0
+            if unscaled < count:
+                scales = belief[unscaled:].dot(ones)
+                belief[unscaled:] /= scales[:, None]
+            predicted = belief.dot(moves)
             yield seen, belief, scales
 
+    def _safe_steps(self) -> int:
+        """How many steps need only one rescaling, even if each has the least likely emission."""
+        least = np.clip(self.emissions.min(), 10.0**-_HEADROOM, 0.1)
+        return max(int(_HEADROOM / -np.log10(least)), 1)
+
 
 def baum_welch(
     rows: DataFrame,
@@ -167,12 +190,13 @@ def summed_counts(
             if shards:
                 current, symbols = current.unfolded(symbols, batch["vectors"])
             starts, lengths = _segments(offsets, segment_length)
-            expected = np.zeros((states + 1 + len(current.emissions), states))
-            for some in arrays.portions(lengths, capacity):
+            first, *others = [*arrays.portions(lengths, capacity)] or [slice(0)]
+            expected = current.expected_counts(symbols, starts[first], lengths[first])
+            for some in others:
                 expected += current.expected_counts(symbols, starts[some], lengths[some])
             totals += expected[:height]
             if shards:
-                listed, _ = arrays.from_lists(batch["keys"])
+                listed, _ = arrays.from_binary(batch["keys"], KEY)
                 keys, sums = sum_by_key(listed, expected[height:])
                 totals[-1] += sums.sum(axis=0)
                 yield pack(keys % shards, keys, sums)
@@ -226,19 +250,16 @@ def _seeded_model(
 ) -> HiddenMarkovModel:
     """Make the states differ by tilting each towards one segment, chosen by hash."""
     segment = F.substring("symbols", 1, segment_length * np.dtype(SYMBOL).itemsize)
+    listed = F.substring("keys", 1, segment_length * np.dtype(KEY).itemsize)
     draws = [row.draw for row in rows.select("draw").distinct().orderBy("draw").take(states)]
-    seeds = (
-        rows.where(F.col("draw").isin(draws))
-        .select("draw", segment, F.slice("keys", 1, segment_length))
-        .distinct()
-    )
+    seeds = rows.where(F.col("draw").isin(draws)).select("draw", segment, listed).distinct()
     overall = counts.symbol_weights / counts.smoothed_total
     emissions, tilts = np.tile(overall[:, None], states), defaultdict(lambda: np.zeros(states))
     for state, (_, seed, keys) in enumerate(sorted(seeds.collect())[:states]):
         seen = np.bincount(np.frombuffer(seed, SYMBOL), minlength=len(overall))
         step = _SEED_SHARE / seen.sum()
         emissions[:, state] += step * np.append(seen[:-1], 0) - _SEED_SHARE * overall
-        for key in keys[: seen[-1]]:
+        for key in np.frombuffer(keys, KEY)[: seen[-1]].tolist():
             tilts[key][state] += step
     if rare:
         _store_tilts(tilts, counts, rare)

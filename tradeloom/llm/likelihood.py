@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm import word_counts
-from tradeloom.llm.hidden_markov import baum_welch
-from tradeloom.llm.vector_table import VectorTable
+from tradeloom.llm import arrays, word_counts
+from tradeloom.llm.hidden_markov import HiddenMarkovModel, baum_welch
+from tradeloom.llm.vector_table import COMPONENT, VectorTable
+from tradeloom.llm.word_counts import count_digits, rare_totals
 from tradeloom.operators.frames import union_all
 from tradeloom.sources.scratch import materialize
 
@@ -45,18 +46,14 @@ def score_likelihood(
         table = VectorTable(states, rows)
     model = baum_welch(training, counts, table, states, passes, segment_length)
 
-    def score_block(block: pa.RecordBatch) -> pa.Table:
-        scores = model.score(block["symbols"], block["vectors"])
-        return pa.table(block.drop_columns(["symbols", "vectors"]).append_column("score", scores))
-
     if table:
-        schema = rows.drop("symbols").withColumn("score", F.lit(0.0)).schema
-        scored = union_all(map(materialize, table.map_waves(rows, score_block, schema)))
+        table.widen(count_digits(counts))
+        scored = _scored_in_waves(rows, model, table)
     else:
-        scored = rows.withColumn("score", model.log10_likelihood("symbols"))
+        scored = rows.withColumns({**_no_totals(), "score": model.log10_likelihood("symbols")})
     tokens, rare = F.col("n_tokens"), F.col("n_rare")
     log_counts = F.col("frequent_log_counts") + F.col("rare_log_counts")
-    return word_counts.with_rare_counts(scored, counts).select(
+    return scored.select(
         "carried.*",
         tokens,
         (tokens - rare + F.col("n_rare_known")).alias("n_known"),
@@ -64,3 +61,25 @@ def score_likelihood(
         (log_counts - tokens * log10(counts.smoothed_total)).alias("base_score"),
         "score",
     )
+
+
+def _no_totals() -> dict[str, Column]:
+    """The totals of a text none of whose rare tokens were seen in training."""
+    return {"rare_log_counts": F.lit(0.0), "n_rare_known": F.lit(0).cast("long")}
+
+
+def _scored_in_waves(rows: DataFrame, model: HiddenMarkovModel, table: VectorTable) -> DataFrame:
+    """Score under both models with one lookup: a vector holds expected counts, then the count."""
+    states, width, packed = model.emissions.shape[1], table.width, ["symbols", "keys"]
+    schema = rows.drop(*packed).withColumns({**_no_totals(), "score": F.lit(0.0)}).schema
+    names = schema.fieldNames()
+
+    def score_block(block: pa.RecordBatch) -> pa.Table:
+        components, offsets = arrays.from_binary(block["vectors"], COMPONENT)
+        vectors, offsets = components.reshape(-1, width), offsets // width
+        expected = arrays.as_binary(vectors[:, :states].ravel(), offsets * states)
+        totals = rare_totals(vectors[:, states:], offsets)
+        kept = block.drop_columns([*packed, "vectors"]).columns
+        return pa.table([*kept, *totals, model.score(block["symbols"], expected)], names)
+
+    return union_all(map(materialize, table.map_waves(rows, score_block, schema)))

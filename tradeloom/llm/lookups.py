@@ -1,17 +1,16 @@
-"""Summing, per document, the entries of a table that is too large to broadcast.
+"""Looking up the entries of a table that is too large to broadcast.
 
 The few frequent keys would be the hot keys of a join, so they are broadcast and looked up in
 place. A Bloom filter of fixed size can rule out most absent keys. Only the rest are shuffled to
 the shards of the table.
 """
 
-from collections.abc import Sequence
 from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key's lowest bits choose one of these 64-bit words, 4 MB in all.
@@ -75,10 +74,3 @@ class KeyFilter:
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         bits = reduce(np.bitwise_or, (1 << ((keys >> shift) & 63) for shift in _FILTER_SHIFTS))
         return (self._words.value[keys & (_FILTER_WORDS - 1)] & bits) == bits
-
-
-def joined_totals(rows: DataFrame, table: DataFrame, totals: Sequence[Column]) -> DataFrame:
-    """Replace each numbered `row`'s list of `keys` by totals over the entries they match, or 0."""
-    matches = rows.select("row", F.explode("keys").alias("key")).join(table, "key")
-    sums = matches.groupBy("row").agg(*totals)
-    return rows.drop("keys").join(sums, "row", "left").fillna(0, sums.columns).drop("row")

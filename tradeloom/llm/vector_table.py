@@ -12,26 +12,30 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeloom.llm import arrays
 from tradeloom.sources.scratch import ScratchTable
 
-COMPONENT = "<f4"
+KEY, COMPONENT = "<i8", "<f4"
 PARCELS = "address long, keys binary, vectors binary"
 _PARCEL_KEYS = 128
 # How many occurrences of keys a shard answers for.
 _SHARD_KEYS = 1 << 18
 # How many waves there are, unless the table has so few shards that more jobs would not pay.
 _WAVES, _ONE_WAVE_SHARDS = 3, 8
+# How many tokens a task takes of a wave: some tens of megabytes, which repay starting it.
+_TASK_TOKENS = 1 << 22
 
 BlockFunction = Callable[[pa.RecordBatch], pa.Table]
 
 
 class VectorTable:
-    """Vectors of a `width` for the stored `rows`, which list `n_rare` keys each.
+    """Vectors of a `width` for the stored `rows`, whose `keys` are packed 64-bit integers.
+
+    A row has `n_rare` keys for its `n_tokens` tokens.
 
     The rows meet the table in *waves* of whole blocks. Each wave's shuffles are released before the
     next begins, so only that share of them is on disk at a time.
@@ -39,10 +43,13 @@ class VectorTable:
 
     def __init__(self, width: int, rows: DataFrame):
         shares = [wave / _WAVES for wave in range(1, _WAVES)]
-        summary = rows.agg(F.sum("n_rare"), F.percentile_approx("block", shares), F.max("block"))
-        occurrences, borders, last = summary.first()
+        occurrences, tokens, borders, last = rows.agg(
+            F.sum("n_rare"), F.sum("n_tokens"), F.percentile_approx("block", shares), F.max("block")
+        ).first()
         self.width, self.shards = width, occurrences // _SHARD_KEYS + 1
         self._borders = sorted({-1, last, *(borders if self.shards > _ONE_WAVE_SHARDS else [])})
+        cores = min(rows.sparkSession.sparkContext.defaultParallelism, 2 * self.shards)
+        self._tasks = max(cores, tokens // (len(self._borders) - 1) // _TASK_TOKENS + 1)
         self._stored: ScratchTable | None = None
 
     def store(self, parcels: DataFrame) -> None:
@@ -54,10 +61,28 @@ class VectorTable:
         sums = None
         for parcels in self.map_waves(rows, function, PARCELS):
             so_far = parcels.union(sums.rows) if sums else parcels
-            sums = _succeed(sums, ScratchTable(sum_parcels(so_far, self.width)))
+            sums = _succeed(sums, ScratchTable(sum_parcels(self._dealt(so_far), self.width)))
         self._stored = _succeed(self._stored, sums)
         return sums.rows
 
+    def widen(self, entries: DataFrame) -> None:
+        """Append to each vector the columns after `key` in its row of `entries`, or else zeros."""
+        width, added, shards = self.width, len(entries.columns) - 1, self.shards
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys, *components = (column.to_numpy() for column in batch.columns)
+                yield pack(keys % shards, keys, np.column_stack(components))
+
+        def append(shard: pa.Table, delivered: pa.Table) -> pa.Table:
+            keys, vectors = unpack(shard, width)
+            wider = np.hstack([vectors, _look_up(keys, delivered, added)])
+            return pa.table(pack(keys % shards, keys, wider))
+
+        parcels = self._dealt(entries.mapInArrow(deal, PARCELS)).groupBy("address")
+        self.store(self._by_shard().cogroup(parcels).applyInArrow(append, PARCELS))
+        self.width += added
+
     def map_waves(
         self, rows: DataFrame, function: BlockFunction, schema: StructType | str
     ) -> Iterator[DataFrame]:
@@ -77,7 +102,7 @@ class VectorTable:
             for batch in batches:
                 for block in batch["block"].unique():
                     listed = batch["keys"].filter(pc.equal(batch["block"], block))
-                    keys = listed.flatten().unique().to_numpy()
+                    keys = pd.unique(arrays.from_binary(listed, KEY)[0])
                     parcels = pack(keys % shards, keys, np.empty((len(keys), 0)))
                     yield parcels.append_column("block", pa.repeat(block, len(parcels)))
 
@@ -90,25 +115,36 @@ class VectorTable:
             return pa.table(pack(blocks[found], asked[found], vectors[at[found]]))
 
         def fill(block: pa.Table, answers: pa.Table) -> pa.RecordBatch:
-            listed, offsets = arrays.from_lists(block["keys"].combine_chunks())
-            keys, vectors = unpack(answers, width)
-            numbers, distinct = pd.factorize(np.concatenate([keys, listed]))
-            known = np.zeros((len(distinct), width), COMPONENT)
-            known[numbers[: len(keys)]] = vectors
-            own = known.take(numbers[len(keys) :], axis=0).ravel()
+            listed, offsets = arrays.from_binary(block["keys"].combine_chunks(), KEY)
+            own = _look_up(listed, answers, width).ravel()
             filled = block.append_column("vectors", arrays.as_binary(own, offsets * width))
             return filled.combine_chunks().to_batches()[0]
 
         def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
             return function(fill(block, answers))
 
-        requests = rows.select("block", "keys").mapInArrow(ask, f"{PARCELS}, block long")
-        parcels = self._stored.rows.where(F.col("address") >= 0)
-        by_shard = requests.groupBy("address").cogroup(parcels.groupBy("address"))
-        answers = by_shard.applyInArrow(answer, PARCELS)
-        by_block = rows.groupBy("block").cogroup(answers.groupBy("address"))
+        lists = rows.select("block", "keys").coalesce(self._tasks)
+        requests = self._dealt(lists.mapInArrow(ask, f"{PARCELS}, block long")).groupBy("address")
+        answers = self._dealt(requests.cogroup(self._by_shard()).applyInArrow(answer, PARCELS))
+        by_block = self._dealt(rows, "block").groupBy("block").cogroup(answers.groupBy("address"))
         return by_block.applyInArrow(apply, schema)
 
+    def _by_shard(self) -> GroupedData:
+        return self._dealt(self._stored.rows.where(F.col("address") >= 0)).groupBy("address")
+
+    def _dealt(self, frame: DataFrame, column: str = "address") -> DataFrame:
+        """Partition by the work to do. Going by bytes, Spark would cut packed rows too finely."""
+        return frame.repartition(self._tasks, column)
+
+
+def _look_up(wanted: np.ndarray, parcels: pa.Table, width: int) -> np.ndarray:
+    """The vector that some parcels hold for each wanted key, or zeros. Keys may repeat."""
+    keys, vectors = unpack(parcels, width)
+    numbers, distinct = pd.factorize(np.concatenate([keys, wanted]))
+    known = np.zeros((len(distinct), width), COMPONENT)
+    known[numbers[: len(keys)]] = vectors
+    return known.take(numbers[len(keys) :], axis=0)
+
 
 def _succeed(earlier: ScratchTable | None, later: ScratchTable) -> ScratchTable:
     if earlier:
@@ -118,13 +154,15 @@ def _succeed(earlier: ScratchTable | None, later: ScratchTable) -> ScratchTable:
 
 def pack(addresses: np.ndarray, keys: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
     """Parcels that take each key and its vector to its address."""
-    order = np.argsort(addresses, kind="stable")
-    addresses, components = addresses[order], vectors.astype(COMPONENT).take(order, axis=0).ravel()
-    changes = np.flatnonzero(np.diff(addresses)) + 1
-    offsets = np.union1d(changes, [*range(0, len(keys), _PARCEL_KEYS), len(keys)])
+    # Numbered in few bits, addresses are sorted in linear time.
+    numbers, different = pd.factorize(addresses, size_hint=256)
+    order = np.argsort(numbers.astype(np.min_scalar_type(len(different))), kind="stable")
+    components = vectors.astype(COMPONENT, copy=False).take(order, axis=0).ravel()
+    changes = arrays.offsets_of(np.bincount(numbers))
+    offsets = np.union1d(changes, np.arange(0, len(keys), _PARCEL_KEYS))
     return pa.record_batch(
         {
-            "address": addresses[offsets[:-1]],
+            "address": addresses[order[offsets[:-1]]],
             "keys": arrays.as_binary(keys[order], offsets),
             "vectors": arrays.as_binary(components, offsets * vectors.shape[1]),
         }
@@ -133,8 +171,8 @@ def pack(addresses: np.ndarray, keys: np.ndarray, vectors: np.ndarray) -> pa.Rec
 
 def unpack(parcels: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys and vectors in some parcels."""
-    keys = np.frombuffer(b"".join(parcels["keys"].to_pylist()), np.int64)
-    vectors = np.frombuffer(b"".join(parcels["vectors"].to_pylist()), COMPONENT)
+    keys, _ = arrays.from_binary(parcels["keys"].combine_chunks(), KEY)
+    vectors, _ = arrays.from_binary(parcels["vectors"].combine_chunks(), COMPONENT)
     return keys, vectors.reshape(len(keys), width)
 
 

@@ -2,7 +2,7 @@
 
 A text's tokens are its words, with A to Z lower-cased, and one end mark. They are known by their
 64-bit hashes. Each frequent token has a symbol of its own. The last symbol marks the places of all
-others, whose keys are listed beside the symbols.
+others, whose keys are packed beside the symbols.
 """
 
 from collections.abc import Sequence
@@ -14,15 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm import arrays
-from tradeloom.llm.lookups import HotEntries, joined_totals
-from tradeloom.llm.rows import store_numbered
-from tradeloom.llm.words import Words, count_items, map_blocks
+from tradeloom.llm.lookups import HotEntries
+from tradeloom.llm.vector_table import KEY
+from tradeloom.llm.words import Words, blocks, count_items, map_blocks
+from tradeloom.sources.scratch import materialize
 
 SYMBOL = "<u2"
 MAX_FREQUENT_TOKENS = 65_535
 _END = 2
 # How many tokens a block holds, and what a row counts for besides its own.
 _BLOCK_TOKENS, _ROW_TOKENS = 1 << 19, 16
+# How much text is split into tokens at once, so that its arrays stay in the processor's cache.
+_PIECE_BYTES = 1 << 17
+# Single precision holds whole numbers of this many bits exactly.
+_DIGIT_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -80,28 +85,30 @@ def store_symbols(
             n_tokens=np.diff(offsets),
             n_rare=arrays.run_counts(rare, offsets),
             frequent_log_counts=arrays.run_sums(log_counts[symbols], offsets),
-            keys=arrays.as_lists(tokens[rare], arrays.offsets_after(rare, offsets)),
+            keys=arrays.as_binary(tokens[rare].astype(KEY), arrays.offsets_after(rare, offsets)),
         )
 
     totals = "n_tokens long, n_rare long, frequent_log_counts double"
-    kind = f"block long, draw long, symbols binary, {totals}, keys array<long>"
+    kind = f"block long, draw long, symbols binary, {totals}, keys binary"
     rewritten = map_blocks("text", rewrite, kind).alias("rewritten")
     rows = docs.select(F.struct(*carry).alias("carried"), rewritten)
     block = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block")
-    return store_numbered(rows.select("carried", "rewritten.*").withColumn("block", block), "row")
+    return materialize(rows.select("carried", "rewritten.*").withColumn("block", block))
 
 
-def with_rare_counts(rows: DataFrame, counts: TokenCounts) -> DataFrame:
-    """Join the rare tokens of stored texts with their counts c.
+def count_digits(counts: TokenCounts) -> DataFrame:
+    """Each `key` with its count as two digits, which stay exact as components of a vector."""
+    high, low = F.shiftright("count", _DIGIT_BITS), F.col("count") % (1 << _DIGIT_BITS)
+    return counts.table.select("key", high.alias("high"), low.alias("low"))
 
-    This adds `rare_log_counts`, their sum of log10(c + 1), and `n_rare_known`, how many have c > 0.
-    """
-    totals = [
-        F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
-        F.count("*").alias("n_rare_known"),
-    ]
-    return joined_totals(rows, counts.table, totals)
+
+def rare_totals(digits: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the sum of log10(c + 1) and how many c > 0, given `count_digits` of counts c."""
+    counts = digits.astype(np.float64) @ [1 << _DIGIT_BITS, 1]
+    return arrays.run_sums(np.log10(counts + 1), offsets), arrays.run_counts(counts > 0, offsets)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return Words(texts, lower=True).framed([], [_END])
+    pieces = list(blocks(texts, _PIECE_BYTES)) or [texts]
+    tokens, offsets = zip(*(Words(piece, lower=True).framed([], [_END]) for piece in pieces))
+    return np.concatenate(tokens), arrays.offsets_of(np.concatenate([*map(np.diff, offsets)]))
