full_rebuild: shuffle the rows once per job, not twice per table

Symptom: A rebuild shuffled about 14 times the bytes of its input.
Evidence: Every table was shuffled once for its sum and again for its folders, although those sums keep year and reporter among their keys. On 0.01 GB that made 130 MB written and 130 MB read.
Fix: Harmonisation and summary each count rows per reporter folder, repartition once into a number of tasks that follows the count, and then sum and write in place, keeping rows on local disk between tables. Oversized folders and blank keys take the earlier path. Draft folders are flat, so more tasks add no directory trees to merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2792 -> 2801 s, shuffle 9.77 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 6.27 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 772 -> 369 MB; at 6 GB of input CPU 12443 -> 11078 s, shuffle 50.70 -> 13.15 GB, spill 3.96 -> 0.00 GB, read 5.08 -> 34.09 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 1 GB of input CPU 3144 -> 2891 s, shuffle 10.79 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 7.11 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 772 -> 470 MB.

@@ -1,6 +1,7 @@
 """The harmonisation job: three classifications in, one four-digit HS92 series out."""
 
 from collections.abc import Collection
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,13 @@ from tradeloom.classifications import CONVERTED_SOURCES, SERIES_YEARS, USUAL_RUL
 from tradeloom.functions.values import total
 from tradeloom.operators.consolidation import consolidate
 from tradeloom.operators.conversion import recode_all, roll_up, sum_cells
-from tradeloom.operators.extraction import Records
-from tradeloom.schemas import VALUE
+from tradeloom.operators.extraction import Records, extract
+from tradeloom.operators.frames import union_all
+from tradeloom.schemas import FILING, VALUE
 from tradeloom.session import run_together
+from tradeloom.sources.dealing import Dealt, dealer, undealt
 from tradeloom.sources.inputs import Inputs
-from tradeloom.sources.outputs import Outputs
-from tradeloom.sources.tables import Table
+from tradeloom.sources.outputs import Layout, Outputs
 
 YEARS_PER_STEP = 10
 
@@ -92,10 +94,12 @@ def write_series(
     rules: SourceRules = USUAL_RULES,
 ) -> None:
     """Stage every source, then consolidate what was staged."""
-    stage_sources(records, correlation, outputs, years, keep_other_years, rules)
     replaced = years if keep_other_years else None
-    reads = [partial(outputs.staged(source).scan, replaced) for source in records]
-    outputs.consolidated_trade().write(consolidate(*run_together(outputs.spark, reads)), replaced)
+    with ExitStack() as held:
+        first, *others = stage_sources(
+            records, correlation, outputs, years, keep_other_years, rules, held
+        )
+        outputs.consolidated_trade().write(first.transform(consolidate, *others), replaced)
 
 
 def stage_sources(
@@ -105,31 +109,42 @@ def stage_sources(
     years: Collection[int] = SERIES_YEARS,
     keep_other_years: bool = False,
     rules: SourceRules = USUAL_RULES,
-) -> None:
+    held: ExitStack | None = None,
+) -> list[Dealt]:
     """Store the six-digit HS92 rows and four-digit sums of some sources, leaving others alone.
 
-    The sums are taken from the stored rows, so each raw table is read and converted once. The
-    native source needs no `correlation`.
+    Each raw table is converted and dealt to tasks once, all in the same way. The sums are returned
+    and, until `held` is closed, stay with those tasks. The native source needs no `correlation`.
     """
-    replaced = years if keep_other_years else None
+    replaced, deal = years if keep_other_years else None, undealt
+    if outputs.layout is Layout.BY_REPORTER and records:
+        kept = [extract(raw, source, years, rules=rules) for source, raw in records.items()]
+        deal = dealer(union_all(kept), ("trade_flow", *FILING))
 
-    def stage(source: str, detail: DataFrame) -> None:
-        stored = _store_detail(source, detail, outputs, replaced).scan(replaced)
-        outputs.staged(source).write(roll_up(stored), replaced)
+    def stage(source: str, detail: DataFrame) -> Dealt:
+        with ExitStack() as own:
+            stored = _store_detail(source, deal(detail), outputs, replaced, own)
+            return outputs.staged(source).store(stored.transform(roll_up), replaced, held)
 
     recoded = recode_all(records, correlation, years, rules)
-    run_together(outputs.spark, [partial(stage, *each) for each in recoded.items()])
+    return run_together(outputs.spark, [partial(stage, *each) for each in recoded.items()])
 
 
 def write_six_digit(recoded: Records, outputs: Outputs) -> None:
     """Store only the six-digit rows of some sources."""
-    writes = [partial(_store_detail, source, rows, outputs) for source, rows in recoded.items()]
+    writes = [
+        partial(_store_detail, source, undealt(rows), outputs) for source, rows in recoded.items()
+    ]
     run_together(outputs.spark, writes)
 
 
 def _store_detail(
-    source: str, detail: DataFrame, outputs: Outputs, years: Collection[int] | None = None
-) -> Table:
+    source: str,
+    detail: Dealt,
+    outputs: Outputs,
+    years: Collection[int] | None = None,
+    held: ExitStack | None = None,
+) -> Dealt:
     """Native rows are stored as they were reported, and converted ones summed per code."""
-    rows = sum_cells(detail) if source in CONVERTED_SOURCES else detail
-    return outputs.six_digit_trade().part(source).write(rows, years)
+    rows = detail.transform(sum_cells) if source in CONVERTED_SOURCES else detail
+    return outputs.six_digit_trade().part(source).store(rows, years, held)

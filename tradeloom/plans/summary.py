@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 
@@ -9,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.classifications import HEADING_DIGITS
+from tradeloom.functions.codes import in_years
 from tradeloom.operators import dimensions
 from tradeloom.operators.frames import stack
 from tradeloom.operators.netting import net_trade
 from tradeloom.operators.totals import fact_totals, lookup_totals
-from tradeloom.schemas import DIMENSIONS, FACTS
+from tradeloom.schemas import DIMENSIONS, FACTS, FILING
 from tradeloom.session import run_together
+from tradeloom.sources.dealing import Dealt, dealer, on_disk, undealt
 from tradeloom.sources.inputs import Inputs
-from tradeloom.sources.outputs import Outputs
+from tradeloom.sources.outputs import Layout, Outputs
 
 log = logging.getLogger(__name__)
 
@@ -81,29 +84,49 @@ def publish_facts(
 ) -> None:
     """Write the seven fact tables, whole or for some years, against the stored dimensions.
 
-    Each is summed from the smallest stored table that has its keys, so the large `yrpc` is read
-    twice and `yrc` serves the other four.
+    The rows are dealt to tasks by filing once, and netted and summed where they lie. Each table
+    is summed from the smallest one that has its keys: `yrpc` serves two and `yrc` the other four.
     """
 
-    def write(tables: dict[str, DataFrame]) -> None:
-        writes = [partial(outputs.fact(name).write, rows, years) for name, rows in tables.items()]
-        run_together(outputs.spark, writes)
-
-    commodities = outputs.dimension("commodities").read()
-    communities = outputs.dimension("communities").read()
-
-    write({"yrpc": net_trade(consolidated.where(F.col("aggregate_level") == HEADING_DIGITS))})
-    yrpc = outputs.fact("yrpc").scan(years)
-    write({"yrp": fact_totals(yrpc, "yrp"), "yrc": fact_totals(yrpc, "yrc")})
-    yrc = outputs.fact("yrc").scan(years)
-    write(
-        {
-            "yr": fact_totals(yrc, "yr"),
-            "yc": fact_totals(yrc, "yc"),
-            "yr_groups": lookup_totals(yrc, commodities, "yr_groups"),
-            "yr_communities": lookup_totals(yrc, communities, "yr_communities"),
+    def write(name: str, rows: DataFrame | Dealt) -> None:
+        outputs.fact(name).write(rows, years)
+
+    def totals(facts: Dealt, name: str) -> Dealt:
+        return facts.transform(partial(fact_totals, name=name))
+
+    def write_by_product(yrpc: Dealt, held: ExitStack) -> None:
+        yrc = outputs.fact("yrc").store(totals(yrpc, "yrc"), years, held)
+        tables = {
+            "yr": totals(yrc, "yr"),
+            # This sum spans reporters. The fewer tasks of a scan shrink it more before its shuffle.
+            "yc": fact_totals(outputs.fact("yrc").scan(years), "yc"),
+            **{
+                name: yrc.transform(partial(lookup_totals, dimension=lookup, name=name))
+                for name, lookup in lookups.items()
+            },
         }
-    )
+        run_together(outputs.spark, [partial(write, *each) for each in tables.items()])
+
+    lookups = {
+        "yr_groups": outputs.dimension("commodities").read(),
+        "yr_communities": outputs.dimension("communities").read(),
+    }
+    with ExitStack() as held:
+        yrpc = _store_net_trade(consolidated, outputs, years, held)
+        jobs = [partial(write, "yrp", totals(yrpc, "yrp")), partial(write_by_product, yrpc, held)]
+        run_together(outputs.spark, jobs)
+
+
+def _store_net_trade(
+    consolidated: DataFrame, outputs: Outputs, years: Collection[int] | None, held: ExitStack
+) -> Dealt:
+    table = outputs.fact("yrpc")
+    rows = consolidated.where(F.col("aggregate_level") == HEADING_DIGITS)
+    if outputs.layout is not Layout.BY_REPORTER:
+        return table.store(undealt(rows).transform(net_trade), years, held)
+    # Kept, the rows are read only once, although they are counted before they are dealt.
+    with on_disk(rows if years is None else rows.where(in_years(years))) as rows:
+        return table.store(dealer(rows, FILING)(rows).transform(net_trade), years, held)
 
 
 def stored_facts(outputs: Outputs, years: Collection[int] | None = None) -> dict[str, DataFrame]:

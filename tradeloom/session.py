@@ -62,6 +62,12 @@ def bounded_tasks(spark: SparkSession, stored_bytes: int) -> AbstractContextMana
     return preferring(spark, settings)
 
 
+def advisory_bytes(spark: SparkSession) -> int:
+    """The size at which the session aims for the partitions of a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Submit independent actions at once, so that one's last tasks leave no executor idle.
 

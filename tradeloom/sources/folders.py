@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from tradeloom.session import preferring
 from tradeloom.sources import mounted
+from tradeloom.sources.dealing import Dealt
 from tradeloom.sources.locations import Location
 from tradeloom.sources.reading import conform
 
@@ -27,7 +28,7 @@ def opened_in_tasks(location: Location, folders: Sequence[str]) -> bool:
 
 
 def write_folders(
-    frame: DataFrame,
+    frame: DataFrame | Dealt,
     location: Location,
     schema: StructType,
     folders: Sequence[str],
@@ -36,15 +37,11 @@ def write_folders(
 ) -> None:
     """Write few files per folder, sorted so that readers can skip row groups.
 
-    Rebalancing sends a folder's rows to one task but lets Spark split the folders that are too
-    large for one, so a dominant reporter or year does not hold up the write. A location that exists
-    is refused unless there is leave to `overwrite` it or to `append` to it.
+    A location that exists is refused unless there is leave to `overwrite` it or to `append` to it.
     """
     in_files = [field for field in schema if field.name not in folders]
     keys = [field.name for field in in_files if field.dataType != DoubleType()]
-    partitions = int(location.spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = [max(partitions, _REPORTER_PARTITIONS)] if "reporter_iso" in folders else []
-    rows = conform(frame, schema).hint("rebalance", *spread, *folders)
+    rows = _by_folder(frame, schema, folders)
     with preferring(location.spark, _SPREAD_WRITES if folders else {}):
         if opened_in_tasks(location, folders) and (append or not location.exists()):
             # One number tells folders apart, where their columns take several comparisons.
@@ -60,6 +57,21 @@ def write_folders(
         writer.parquet(location.path)
 
 
+def _by_folder(frame: DataFrame | Dealt, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together, unless they have been placed so already.
+
+    Rebalancing sends a folder's rows to one task but lets Spark split the folders that are too
+    large for one, so a dominant reporter or year does not hold up the write.
+    """
+    if isinstance(frame, Dealt):
+        if "reporter_iso" not in folders:
+            return _by_folder(frame.rows(), schema, folders)
+        return conform(frame.placed, schema).union(_by_folder(frame.loose, schema, folders))
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = [max(partitions, _REPORTER_PARTITIONS)] if "reporter_iso" in folders else []
+    return conform(frame, schema).hint("rebalance", *spread, *folders)
+
+
 def read_folders(
     location: Location, schema: StructType, folders: Sequence[str], only: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,6 +5,7 @@ creates, which costs far more than a reporter's rows of one year. Spark still sh
 rows here; its tasks only open the files themselves. Nothing stored is ever replaced this way.
 """
 
+import json
 import os
 import shutil
 from collections.abc import Iterable, Iterator, Sequence
@@ -39,16 +40,18 @@ def add_folders(rows: DataFrame, location: Location, folders: Sequence[str]) ->
     """Store each run of rows with the same folder values as a new file.
 
     Every task attempt writes to a hidden folder of its own. Only the files of the attempts that
-    Spark accepted are moved into place, once all have ended, so retries double nothing.
+    Spark accepted are moved into place, once all have ended, so retries double nothing. An
+    attempt numbers its folders and lists their paths, so that many tasks don't each build a tree.
     """
     root = location.mounted_path
     drafts = f"{root}/_drafts-{uuid4().hex}"
     in_files = to_arrow_schema(rows.drop(*folders).schema.toNullable())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        attempt = uuid4().hex
+        attempt, paths = uuid4().hex, []
         for number, (path, runs) in enumerate(groupby(_runs(batches, in_files), itemgetter(0))):
-            os.makedirs(folder := f"{drafts}/{attempt}/{path}", exist_ok=True)
+            paths.append(path)
+            os.makedirs(folder := f"{drafts}/{attempt}/{number}")
             name = f"{folder}/part-{number:05d}-{attempt}.snappy.parquet"
             with (
                 pa.output_stream(name, None, buffer_size=1 << 16) as file,
@@ -56,7 +59,8 @@ def add_folders(rows: DataFrame, location: Location, folders: Sequence[str]) ->
             ):
                 for group in _gathered(runs, _GROUP_ROWS):
                     writer.write_table(pa.Table.from_batches([run for _, run in group]))
-        if os.path.isdir(f"{drafts}/{attempt}"):
+        if paths:
+            Path(drafts, attempt, "paths.json").write_text(json.dumps(paths))
             yield pa.record_batch({"attempt": [attempt]})
 
     os.makedirs(drafts)
@@ -133,11 +137,16 @@ def _gathered(pieces: Iterable[tuple], rows: int) -> Iterator[list[tuple]]:
         yield held
 
 
-def _move_into(source: str, target: str) -> None:
-    present = set(os.listdir(target))
-    for name in os.listdir(source):
-        move = _move_into if name in present else os.rename
-        move(f"{source}/{name}", f"{target}/{name}")
+def _move_into(attempt: str, root: str) -> None:
+    for number, path in enumerate(json.loads(Path(attempt, "paths.json").read_text())):
+        source, target = f"{attempt}/{number}", f"{root}/{path}"
+        if os.path.isdir(target):
+            (name,) = os.listdir(source)
+            os.rename(f"{source}/{name}", f"{target}/{name}")
+            continue
+        if not os.path.isdir(parent := os.path.dirname(target)):
+            os.makedirs(parent)
+        os.rename(source, target)
 
 
 def _data_files(root: str, below: str) -> Iterator[tuple[str, int]]:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,11 @@ from pyspark.sql.types import StructType
 
 from tradeloom.functions.codes import in_years
 from tradeloom.session import run_together
+from tradeloom.sources.dealing import Dealt, on_disk
 from tradeloom.sources.folders import opened_in_tasks, read_folders, write_folders
 from tradeloom.sources.locations import Location, folder_pattern, folder_values
 from tradeloom.sources.mounted import FILE, scan_folders
-from tradeloom.sources.reading import check_schema, empty_frame, read_checked
+from tradeloom.sources.reading import check_schema, conform, empty_frame, read_checked
 
 
 @dataclass(frozen=True)
@@ -92,15 +94,31 @@ class Table:
         sample = self.location.first_data_file()
         return self.folders if sample is None else tuple(folder_values(sample))
 
-    def write(self, frame: DataFrame, years: Collection[int] | None = None) -> Table:
+    def write(self, frame: DataFrame | Dealt, years: Collection[int] | None = None) -> Table:
         """Replace the whole table or, given `years`, those years and no other file."""
         self._claim()
         if years is None:
             write_folders(frame, self.location, self.schema, self.folders, overwrite="static")
         elif years:
-            self._write_years(frame.where(in_years(years)), years)
+            rows = frame.rows() if isinstance(frame, Dealt) else frame
+            self._write_years(rows.where(in_years(years)), years)
         return self
 
+    def store(self, rows: Dealt, years: Collection[int] | None, held: ExitStack | None) -> Dealt:
+        """Like `write`, but give the rows back, for making further tables until `held` is closed.
+
+        So long, the placed rows stay in their partitions, and the loose ones are read back from
+        the table. Without `held`, using either again means computing them again.
+        """
+        if held is None:
+            self.write(rows, years)
+            return rows
+        rows = replace(rows, placed=held.enter_context(on_disk(conform(rows.placed, self.schema))))
+        self.write(rows, years)
+        if rows.is_loose is None:
+            return rows
+        return replace(rows, loose=self.scan(years).where(rows.is_loose))
+
     @property
     def _claim_note(self) -> Location:
         return self.root / "_tables" / self.name
