@@ -1,16 +1,20 @@
 """The ready-made queries write the default folders, however small their input is."""
 
+import re
 from pathlib import Path
 
 import pytest
 
-from tests.helpers import assert_same_table, data_files, folder_levels, run_sql
+from tests.helpers import assert_same_table, bag, data_files, folder_levels, physical_plan, run_sql
+from tests.test_storage import ROWS, trade
 from tradeloom.plans.rebuild import publish_manifest
 from tradeloom.queries.catalog import QUERIES
 from tradeloom.queries.facts import FOLDER_TOTALS_SQL
 from tradeloom.schemas import DIMENSIONS, FILING, FOLDER_COLUMNS
-from tradeloom.sources.outputs import Outputs
+from tradeloom.sources.folders import write_folders
+from tradeloom.sources.outputs import Layout, Outputs
 from tradeloom.sources.scratch import CHECKPOINT_SETTING
+from tradeloom.sources.tables import Table
 
 SIX_DIGIT = {"six_digit_trade": ("source", *FOLDER_COLUMNS)}
 SERIES = {"consolidated_trade": FOLDER_COLUMNS}
@@ -74,3 +78,27 @@ def test_the_manifest_measures_every_stored_folder(spark, worked_folder, find_ro
     tables = {item for item in data_files(root).items() if not item[0].startswith("manifest")}
     assert set(publish_manifest(Outputs(spark, root)).collect()) == set(entries)
     assert tables < data_files(root).items()
+
+
+@pytest.mark.parametrize("layout", [Layout.BY_REPORTER, Layout.BY_YEAR])
+def test_the_manifest_counts_each_file_once_in_a_single_sum(spark, tmp_path, monkeypatch, layout):
+    outputs, rows = Outputs(spark, tmp_path, layout), trade(spark, 5 * ROWS)
+    table = outputs.consolidated_trade().write(rows)
+    write_folders(rows, table.location, table.schema, table.folders, append=True)
+    empty = outputs.staged("hs92").write(rows.limit(0))
+    plans, write = [], Table.write
+
+    def recording(target, frame):
+        plans.append(physical_plan(frame))
+        return write(target, frame)
+
+    monkeypatch.setattr(Table, "write", recording)
+    monkeypatch.setattr(Outputs, "release", lambda _: {"series": table, "empty": empty})
+    monkeypatch.setattr("tradeloom.sources.mounted._BATCH_ROWS", 2)
+    manifest = publish_manifest(outputs)
+
+    assert len(re.findall("Exchange hashpartitioning", plans[0])) == 2
+    sizes = [path.stat().st_size for path in Path(table.location.path).rglob("*.parquet")]
+    totals = manifest.groupBy().sum("row_count", "total_usd", "file_count", "size_bytes")
+    assert bag(totals) == bag([(60, 110, len(sizes), sum(sizes))])
+    assert bag(manifest.select("file_count").distinct()) == bag([(2,)])

release_manifest: measure each folder in one sum

Symptom: Besides the rebuild, the manifest shuffled a row with the full path of every stored file.
Evidence: Its plan summed rows per file, shuffled them, and shuffled again to sum the files per folder.
Fix: A scan can give each row's index in its file, so a file is counted and sized at its first row and one sum per folder is enough.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4252 -> 3590 s, shuffle 9.82 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 6.28 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 772 -> 369 MB; at 6 GB of input CPU 18700 -> 16404 s, shuffle 50.76 -> 13.18 GB, spill 3.96 -> 0.00 GB, read 5.09 -> 34.10 GB, longest task 42 -> 12 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 1 GB of input CPU 4213 -> 4623 s, shuffle 10.84 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 7.11 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 772 -> 470 MB.

@@ -50,13 +50,13 @@ def publish_manifest(outputs: Outputs) -> DataFrame:
 
     def measure(table: Table) -> DataFrame:
         rows, folders = table.scan(with_files=True), table.stored_folders()
-        files = rows.groupBy(*folders, "file_path", F.col("file_size").alias("size_bytes"))
-        sums = [F.sum(name).alias(name) for name in ("row_count", "total_usd", "size_bytes")]
+        # Counting each file at its first row spares a shuffle by file.
+        size = F.when(F.col("row_index") == 0, F.col("file_size"))
+        files = [F.count(size).alias("file_count"), F.sum(size).alias("size_bytes")]
         absent = {name: F.lit(None) for name in ("source", *FOLDER_COLUMNS) if name not in folders}
         return (
-            files.agg(*_measures(rows))
-            .groupBy(*folders)
-            .agg(*sums, F.count("*").alias("file_count"))
+            rows.groupBy(*folders)
+            .agg(*_measures(rows), *files)
             .where(F.col("file_count") > 0)
             .withColumns(absent)
         )

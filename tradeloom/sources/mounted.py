@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tradeloom.sources.locations import Location, folder_name, folder_values
 
 FILE = StructType([StructField("file_path", StringType()), StructField("file_size", LongType())])
+ROW_INDEX = StructField("row_index", LongType())
 
 # How many rows a task gathers for one row group, and for one batch that it hands to Spark.
 _GROUP_ROWS, _BATCH_ROWS = 1 << 19, 1 << 15
@@ -77,17 +78,23 @@ def add_folders(rows: DataFrame, location: Location, folders: Sequence[str]) ->
 def scan_folders(
     location: Location, schema: StructType, folders: Sequence[str], only: Sequence[str] = ()
 ) -> DataFrame:
-    """Every row of all folders, or of `only` some. The schema may ask for the `FILE` columns."""
+    """Every row of all folders, or of `only` some. The schema may add `FILE` and `ROW_INDEX`."""
     root, context = location.mounted_path, location.spark.sparkContext
     schema = schema.toNullable()
     wanted = to_arrow_schema(schema)
     of_paths = [field for field in wanted if field.name in (*folders, *FILE.names)]
-    in_files = pa.schema([field for field in wanted if field not in of_paths])
+    numbered = ROW_INDEX.name in wanted.names
+    in_files = pa.schema([f for f in wanted if f not in of_paths and f.name != ROW_INDEX.name])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
         for file in (file for batch in batches for file in batch.to_pylist()):
             values = file | folder_values(os.path.dirname(file["file_path"]))
+            start = 0
             for piece in _read_file(f"{root}/{file['file_path']}", in_files):
+                if numbered:
+                    columns = [*piece.columns, pa.array(start + np.arange(len(piece)))]
+                    piece = pa.record_batch(columns, [*in_files.names, ROW_INDEX.name])
+                    start += len(piece)
                 yield values, piece
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

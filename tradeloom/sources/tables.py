@@ -16,7 +16,7 @@ from tradeloom.session import run_together
 from tradeloom.sources.dealing import Dealt, on_disk
 from tradeloom.sources.folders import opened_in_tasks, read_folders, write_folders
 from tradeloom.sources.locations import Location, folder_pattern, folder_values
-from tradeloom.sources.mounted import FILE, scan_folders
+from tradeloom.sources.mounted import FILE, ROW_INDEX, scan_folders
 from tradeloom.sources.reading import check_schema, conform, empty_frame, read_checked
 
 
@@ -68,9 +68,10 @@ class Table:
         """The rows of `read`, for a step that needs them all: later filters may skip no files.
 
         In return, a mounted reporter folder costs far less to list and to open. `with_files` adds
-        each row's `file_path`, which tells the table's files apart, and its `file_size`.
+        each row's `file_path`, which tells the table's files apart, its `file_size`, and its
+        `row_index` in that file, from 0.
         """
-        folders, added = self.stored_folders(), FILE.fields if with_files else []
+        folders, added = self.stored_folders(), [*FILE, ROW_INDEX] if with_files else []
         schema, paths = StructType([*self.schema, *added]), []
         if years is not None and "year" in folders:
             paths = self._matching(folders[: folders.index("year") + 1], {"year": years})
