@@ -15,6 +15,7 @@ from tradeloom.plans import harmonisation
 from tradeloom.plans.rebuild import inventory, rebuild
 from tradeloom.plans.summary import stored_facts
 from tradeloom.queries.facts import FULL_REBUILD_SQL, SUMMARY_TABLES_SQL
+from tradeloom.queries.harmonisation import CONSOLIDATED_TRADE_SQL
 from tradeloom.schemas import FILING
 from tradeloom.sources import mounted
 from tradeloom.sources.dealing import dealer
@@ -56,6 +57,18 @@ def test_a_rebuild_shuffles_neither_to_sum_nor_to_write_reporter_folders(
     assert cached(spark) <= before
 
 
+def test_resuming_writes_its_years_where_their_rows_lie(
+    spark, worked, worked_folder, tmp_path, shuffles
+):
+    outputs = Outputs(spark, tmp_path)
+    begun = [(4, "export", 1990, "left over", "bbb", "0101", 1.0)]
+    table = outputs.consolidated_trade().write(trade(spark, begun), [1990])
+    shuffles.clear()
+    harmonisation.resume(worked, outputs, years_per_step=100)
+    assert list(shuffles.values()) == 7 * [{"REPARTITION_BY_NUM"}]
+    assert_same_table(table.scan(), run_sql(worked_folder, CONSOLIDATED_TRADE_SQL))
+
+
 def test_untidy_rows_give_the_right_release_with_a_filing_left_out(
     spark, tmp_path, setting, shuffles
 ):

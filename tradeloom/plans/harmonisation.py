resume_after_stop: write resumed years without shuffling them again

Symptom: A resumed run shuffled every table again before writing it, and the consolidated table twice.
Evidence: Writes of single years ignored that their rows were already partitioned by folder, and their year filter made the union of the staged tables lose that partitioning. Both showed as exchanges in the plan.
Fix: Year filters keep dealt rows in their partitions, and the consolidated rows are kept on local disk for the several writes that replacing years takes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2156 -> 1950 s, shuffle 7.70 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 5.80 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 504 -> 218 MB; at 6 GB of input CPU 10028 -> 9636 s, shuffle 42.14 -> 10.37 GB, spill 2.66 -> 0.00 GB, read 9.53 -> 33.75 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 2366 -> 2446 s, shuffle 8.23 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 6.44 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 705 -> 336 MB.

@@ -99,7 +99,10 @@ def write_series(
         first, *others = stage_sources(
             records, correlation, outputs, years, keep_other_years, rules, held
         )
-        outputs.consolidated_trade().write(first.transform(consolidate, *others), replaced)
+        series = first.transform(consolidate, *others)
+        # Replacing years takes several filtered writes. Unless the rows are kept, each would
+        # consolidate anew, and by a shuffle: a filtered union forgets how it is partitioned.
+        outputs.consolidated_trade().store(series, replaced, held if keep_other_years else None)
 
 
 def stage_sources(

@@ -43,6 +43,10 @@ class Dealt:
         placed = step(*[each.placed for each in inputs])
         return replace(self, placed=placed, loose=step(*[each.loose for each in inputs]))
 
+    def where(self, condition: Column) -> Dealt:
+        """The rows that meet a condition, still in their partitions."""
+        return self.transform(lambda part: part.where(condition))
+
     def rows(self) -> DataFrame:
         """Both parts as one table."""
         return self.placed.unionByName(self.loose)

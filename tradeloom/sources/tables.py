@@ -101,8 +101,7 @@ class Table:
         if years is None:
             write_folders(frame, self.location, self.schema, self.folders, overwrite="static")
         elif years:
-            rows = frame.rows() if isinstance(frame, Dealt) else frame
-            self._write_years(rows.where(in_years(years)), years)
+            self._write_years(frame.where(in_years(years)), years)
         return self
 
     def store(self, rows: Dealt, years: Collection[int] | None, held: ExitStack | None) -> Dealt:
@@ -135,7 +134,7 @@ class Table:
         levels = [folder_pattern(name, wanted.get(name)) for name in folders]
         return self.location.glob("/".join(levels)) if all(wanted.values()) else []
 
-    def _write_years(self, frame: DataFrame, years: Collection[int]) -> None:
+    def _write_years(self, frame: DataFrame | Dealt, years: Collection[int]) -> None:
         """Spark replaces only the folders that receive rows, which is usually all of a year's.
 
         A year folder in which earlier files survive has lost a reporter or a flow. It is then
